@@ -165,3 +165,16 @@ def candles_unzip(responses: DataFrame) -> DataFrame:
         at("open_interest").cast("long").alias("oi"),
         F.col("i").alias("entry"),
     )
+
+
+def nearest_expiry(lists: DataFrame) -> DataFrame:
+    """Earliest valid YYYY-MM-DD entry on or after the IST date of the poll; junk is skipped."""
+    from strikeline.functions.timecols import ist_date
+
+    dates = F.transform(
+        F.col("expiries"),
+        lambda e: F.when(e.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(e, "yyyy-MM-dd")),
+    )
+    today = ist_date("fetched_at")
+    usable = F.filter(dates, lambda d: d.isNotNull() & (d >= today))
+    return lists.select("response_id", "underlying", "fetched_at", F.array_min(usable).alias("nearest_expiry"))
