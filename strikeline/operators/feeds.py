@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikeline import config
+from strikeline.functions.numeric import round_half_even_exact
 from strikeline.functions.timecols import floor_seconds, in_market_hours, minute_floor
 
 
@@ -19,7 +20,7 @@ def sentiment_columns(entities: Column, threshold: float = config.SENTIMENT_THRE
     scores = F.filter(F.transform(entities, lambda e: e["sentiment_score"]), lambda s: s.isNotNull())
     n = F.size(scores)
     total = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s)
-    score = F.when(entities.isNotNull() & (n > 0), F.bround(total / n, 4))
+    score = F.when(entities.isNotNull() & (n > 0), round_half_even_exact(total / n, 4))
     label = (
         F.when(score > threshold, F.lit("positive"))
         .when(score < -threshold, F.lit("negative"))

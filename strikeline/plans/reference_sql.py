@@ -481,7 +481,7 @@ s AS (
 ),
 m AS (
     SELECT batch_id, idx,
-        CASE WHEN len(scores) > 0 THEN round((list_sum(scores) / len(scores))::DECIMAL(38, 18), 4)::DOUBLE END
+        CASE WHEN len(scores) > 0 THEN format('{:.4f}', list_reduce(list_prepend(0.0::DOUBLE, scores), lambda a, b: a + b) / len(scores))::DOUBLE END
             AS sentiment_score
     FROM s
 )

@@ -29,3 +29,13 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def read_evolved(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Read Parquet file sets written before and after columns were added, as one table.
+
+    The explicit target schema makes columns missing from older files read
+    as null, with no rewrite of the old files and no per-file schema merge
+    on the driver.
+    """
+    return spark.read.schema(schema).parquet(*paths)
