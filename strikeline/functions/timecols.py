@@ -53,6 +53,12 @@ def minute_floor(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(60 * _MICROS)) * F.lit(60 * _MICROS))
 
 
+def minute_ceil(ts: Column | str) -> Column:
+    """The first whole UTC minute at or after an instant."""
+    m = 60 * _MICROS
+    return F.timestamp_micros(-F.floor(-F.unix_micros(_col(ts)) / F.lit(m)) * F.lit(m))
+
+
 def floor_seconds(ts: Column | str, seconds: int) -> Column:
     """Instant truncated to a multiple of some seconds since the epoch."""
     step = seconds * _MICROS

@@ -186,18 +186,26 @@ def _tick_writes(rows: DataFrame) -> DataFrame:
     )
 
 
-def store_tick_batch(spark: SparkSession, source_dir: str, labelled: DataFrame, component: str = "tick_data") -> DataFrame:
-    """Validate, deduplicate and append one batch of labelled ticks; returns the ticks newly stored."""
+def store_tick_batch(spark: SparkSession, source_dir: str, labelled: DataFrame, component: str = "tick_data",
+                     table: str = "ticks", batch_ref: str | None = None) -> DataFrame:
+    """Validate, deduplicate and append one batch of labelled ticks; returns the ticks newly stored.
+
+    Rejects are logged once per IST day of the batch, tagged with `batch_ref`
+    when given so that each micro-batch logs its own warning.
+    """
     checked = ticks.with_tick_validity(labelled)
     clean = ticks.tick_dedup(labelled)
     new = sinks.append_new(
-        clean, _path(spark, source_dir, "ticks"), list(ticks.TICK_KEY) + ["trade_date"], ["trade_date"]
+        clean, _path(spark, source_dir, table), list(ticks.TICK_KEY) + ["trade_date"], ["trade_date"]
     )
+    ref = F.col("day").cast("string")
+    if batch_ref is not None:
+        ref = F.concat(F.lit(f"{batch_ref}:"), ref)
     rejects = checked.filter(~F.col("valid")).groupBy(ist_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("fetched_at")
-    )
+    ).withColumn("_ref", ref)
     msg = F.format_string("%s: %d record(s) rejected on validation", F.lit(component), F.col("n"))
-    _append_log(spark, source_dir, _log_rows(rejects.withColumn("_msg", msg), component, "warning", "day", "_msg"))
+    _append_log(spark, source_dir, _log_rows(rejects.withColumn("_msg", msg), component, "warning", "_ref", "_msg"))
     _heartbeats(spark, source_dir, _tick_writes(new))
     return new
 

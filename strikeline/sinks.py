@@ -70,6 +70,9 @@ def append_new(
     if table_exists(spark, path):
         stored = spark.read.schema(df.schema).parquet(path).select(*key)
         new = df.join(stored, key, "left_anti")
+    # Materialise the new rows before writing: the anti join reads the table
+    # this write changes, so the returned rows must not be recomputed after it.
+    new = cut_lineage(new)
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
