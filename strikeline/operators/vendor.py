@@ -20,11 +20,13 @@ _MICROS = 1_000_000
 
 
 def rate_limit_signal(
-    success: Column = F.col("success"),
-    remarks: Column = F.col("remarks"),
+    success: Column | None = None,
+    remarks: Column | None = None,
     phrases: tuple[str, ...] = config.RATE_LIMIT_PHRASES,
 ) -> Column:
     """A failed call whose lower-cased remarks contain any rate-limit phrase."""
+    success = F.col("success") if success is None else success
+    remarks = F.col("remarks") if remarks is None else remarks
     low = F.lower(remarks)
     hit = reduce(lambda a, b: a | b, [F.contains(low, F.lit(p)) for p in phrases])
     return F.coalesce(~success & hit, F.lit(False))
