@@ -69,30 +69,36 @@ def asof_join(
     return best.select(*lcols, *[F.col("_best")[c].alias(c) for c in right_fields])
 
 
-def futures_basis(snapshots: DataFrame, futures: DataFrame, quotes: DataFrame,
-                  max_age_seconds: float = config.BASIS_MAX_AGE_SECONDS) -> DataFrame:
-    """Latest fresh polled futures price minus spot, per snapshot.
+def with_futures_basis(snapshots: DataFrame, quotes: DataFrame,
+                       max_age_seconds: float = config.BASIS_MAX_AGE_SECONDS) -> DataFrame:
+    """Add futures_basis: latest fresh polled futures price minus spot, per snapshot.
 
-    `snapshots`: (underlying, expiry, fetched_at, spot, trade_date);
-    `futures`: nearest future per (underlying, trade_date);
-    `quotes`: (security_id, fetched_at, price) with usable prices only.
+    `snapshots` carries (underlying, expiry, fetched_at, spot, future_id) and
+    any other snapshot columns, which pass through; `quotes` is
+    (security_id, fetched_at, price) with usable prices only.
     """
-    s = snapshots.join(futures, ["underlying", "trade_date"], "left")
-    q = quotes.select("security_id", F.col("fetched_at").alias("quote_at"), "price")
+    q = quotes.select("security_id", F.col("fetched_at").alias("_quote_at"), F.col("price").alias("_price"))
     m = asof_join(
-        s.select("underlying", "expiry", "fetched_at", "spot", "future_id"),
+        snapshots,
         q,
         left_id=["underlying", "expiry", "fetched_at"],
         left_key="future_id",
         right_key="security_id",
         left_time="fetched_at",
-        right_time="quote_at",
+        right_time="_quote_at",
         tolerance_seconds=max_age_seconds,
-        right_fields=["price", "quote_at"],
-        right_tiebreak=[F.col("price")],
+        right_fields=["_price"],
+        right_tiebreak=[F.col("_price")],
     )
-    return m.select(
-        "underlying", "expiry", "fetched_at", (F.col("price") - F.col("spot")).alias("futures_basis")
+    return m.withColumn("futures_basis", F.col("_price") - F.col("spot")).drop("_price")
+
+
+def futures_basis(snapshots: DataFrame, futures: DataFrame, quotes: DataFrame,
+                  max_age_seconds: float = config.BASIS_MAX_AGE_SECONDS) -> DataFrame:
+    """futures_basis per snapshot, given the nearest future per (underlying, trade_date)."""
+    s = snapshots.join(futures.select("underlying", "trade_date", "future_id"), ["underlying", "trade_date"], "left")
+    return with_futures_basis(s, quotes, max_age_seconds).select(
+        "underlying", "expiry", "fetched_at", "futures_basis"
     )
 
 

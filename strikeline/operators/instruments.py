@@ -79,6 +79,34 @@ def nearest_future(dates: DataFrame, scan: DataFrame, exch_id: str = "NSE", segm
     )
 
 
+def futures_candidates(scan: DataFrame, exch_id: str = "NSE", segment: str = "D") -> DataFrame:
+    """Listed futures with a usable expiry: (_u underlying, _id, _exp)."""
+    return scan.filter(
+        (F.col("exch_id") == exch_id)
+        & (F.col("segment") == segment)
+        & F.col("instrument_type").startswith("FUT")
+        & F.col("expiry").isNotNull()
+    ).select(F.col("underlying_symbol").alias("_u"), F.col("security_id").alias("_id"), F.col("expiry").alias("_exp"))
+
+
+def with_nearest_future(rows: DataFrame, scan: DataFrame, row_key: list[str]) -> DataFrame:
+    """Add future_id, the nearest future of each row's underlying on its trade_date.
+
+    The candidate table is the listed futures, a dimension; after the join
+    the choice is a window over the rows' own key, which reuses the rows'
+    existing partitioning instead of joining a per-date table back.
+    """
+    futs = futures_candidates(scan)
+    cand = rows.join(futs, (rows["underlying"] == futs["_u"]) & (futs["_exp"] >= rows["trade_date"]), "left")
+    w = Window.partitionBy(*row_key).orderBy(F.col("_exp").asc_nulls_last(), F.col("_id"))
+    return (
+        cand.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .drop("_rn", "_u", "_exp")
+        .withColumnRenamed("_id", "future_id")
+    )
+
+
 def id_drift(
     instruments: DataFrame,
     index_symbol: str = config.INDEX_SYMBOL,

@@ -12,44 +12,44 @@ from pyspark.sql import functions as F
 
 from strikeline import config
 
-CHAIN_NON_NEGATIVE = ("ltp", "oi", "prev_oi", "volume", "iv", "bid", "ask", "underlying_ltp")
 TICK_NON_NEGATIVE = ("ltp", "volume", "oi")
 OPTION_TYPES = ("CE", "PE")
 
 
-def _negative_or_nan(df: DataFrame, name: str) -> Column:
-    c = F.col(name)
-    if dict(df.dtypes)[name] in ("double", "float"):
-        return F.coalesce((c < 0) | F.isnan(c), F.lit(False))
-    return F.coalesce(c < 0, F.lit(False))
+# Chain input contract: (failure message, SQL condition that fails the rule).
+# Stated as SQL text so the whole rule set is built in one call per column.
+CHAIN_RULES: tuple[tuple[str, str], ...] = (
+    ("fetched_at is missing", "fetched_at IS NULL"),
+    ("expiry is missing", "expiry IS NULL"),
+    ("strike must be a positive number", "strike IS NULL OR isnan(strike) OR strike <= 0"),
+    ("option_type must be CE or PE", "NOT coalesce(option_type IN ('CE', 'PE'), false)"),
+    *[(f"{c} must be a non-negative number", f"coalesce({c} < 0 OR isnan({c}), false)") for c in ("ltp",)],
+    *[(f"{c} must be a non-negative integer", f"coalesce({c} < 0, false)") for c in ("oi", "prev_oi", "volume")],
+    *[(f"{c} must be a non-negative number", f"coalesce({c} < 0 OR isnan({c}), false)")
+      for c in ("iv", "bid", "ask", "underlying_ltp")],
+)
 
 
-def chain_rule_failures(df: DataFrame) -> list[tuple[str, Column]]:
-    """The eleven chain-leg rules, each as (message, failing condition)."""
-    strike = F.col("strike")
-    rules = [
-        ("fetched_at is missing", F.col("fetched_at").isNull()),
-        ("expiry is missing", F.col("expiry").isNull()),
-        ("strike must be a positive number", strike.isNull() | F.isnan(strike) | (strike <= 0)),
-        ("option_type must be CE or PE", ~F.coalesce(F.col("option_type").isin(*OPTION_TYPES), F.lit(False))),
-    ]
-    for name in CHAIN_NON_NEGATIVE:
-        rules.append((f"{name} must be a non-negative number", _negative_or_nan(df, name)))
-    return rules
+def _rule_sql(rules: tuple[tuple[str, str], ...]) -> tuple[str, str]:
+    count = " + ".join(f"CASE WHEN {cond} THEN 1 ELSE 0 END" for _, cond in rules)
+    messages = ", ".join(f"CASE WHEN {cond} THEN '{msg}' END" for msg, cond in rules)
+    return f"CAST({count} AS INT)", f"array_compact(array({messages}))"
 
 
-def _error_columns(rules: list[tuple[str, Column]]) -> tuple[Column, Column]:
-    count = sum((F.when(cond, 1).otherwise(0) for _, cond in rules), F.lit(0)).cast("int")
-    messages = F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for msg, cond in rules]))
-    return count, messages
+_CHAIN_COUNT_SQL, _CHAIN_ERRORS_SQL = _rule_sql(CHAIN_RULES)
 
 
 def with_chain_validation(df: DataFrame) -> DataFrame:
-    """Add error_count, valid and the list of failed-rule messages to chain legs."""
-    count, messages = _error_columns(chain_rule_failures(df))
-    return df.withColumn("error_count", count).withColumn("errors", messages).withColumn(
-        "valid", F.col("error_count") == 0
-    )
+    """Add error_count, the failed-rule messages and valid to chain legs.
+
+    A bad row is rejected alone: the checks are per-row expressions that run
+    in the scan's codegen stage with no shuffle.
+    """
+    return df.select(
+        "*",
+        F.expr(_CHAIN_COUNT_SQL).alias("error_count"),
+        F.expr(_CHAIN_ERRORS_SQL).alias("errors"),
+    ).withColumn("valid", F.col("error_count") == 0)
 
 
 def validate_chain(legs: DataFrame) -> DataFrame:
@@ -57,29 +57,24 @@ def validate_chain(legs: DataFrame) -> DataFrame:
     return with_chain_validation(legs).select("poll_id", "pos", "valid", "error_count")
 
 
+# Data-quality flags of a stored leg: (flag, SQL condition). Only true flags are kept.
+QUALITY_FLAGS: tuple[tuple[str, str], ...] = (
+    ("missing_ltp", "coalesce(ltp = 0, true)"),
+    ("missing_oi", "oi IS NULL"),
+    ("zero_volume", "coalesce(volume = 0, true)"),
+    ("missing_greeks", "delta IS NULL OR theta IS NULL OR gamma IS NULL OR vega IS NULL"),
+    ("bid_gt_ask", "coalesce(bid <> 0 AND ask <> 0 AND bid > ask, false)"),
+    ("stale_snapshot", "coalesce(ltp = 0, true) AND coalesce(oi = 0, true) AND coalesce(volume = 0, true)"),
+)
+
+_FLAGS_SQL = "map_filter(map({}), (k, v) -> v)".format(
+    ", ".join(f"'{name}', {cond}" for name, cond in QUALITY_FLAGS)
+)
+
+
 def quality_flags_column() -> Column:
     """Map of the data-quality flags that hold, or null when none holds."""
-
-    def zero_or_null(c: str) -> Column:
-        return F.coalesce(F.col(c) == 0, F.lit(True))
-
-    greeks_missing = F.col("delta").isNull() | F.col("theta").isNull() | F.col("gamma").isNull() | F.col(
-        "vega"
-    ).isNull()
-    bid, ask = F.col("bid"), F.col("ask")
-    bid_gt_ask = F.coalesce((bid != 0) & (ask != 0) & (bid > ask), F.lit(False))
-    flags = [
-        ("missing_ltp", zero_or_null("ltp")),
-        ("missing_oi", F.col("oi").isNull()),
-        ("zero_volume", zero_or_null("volume")),
-        ("missing_greeks", greeks_missing),
-        ("bid_gt_ask", bid_gt_ask),
-        ("stale_snapshot", zero_or_null("ltp") & zero_or_null("oi") & zero_or_null("volume")),
-    ]
-    full = F.map_filter(
-        F.create_map(*[x for name, cond in flags for x in (F.lit(name), cond)]), lambda k, v: v
-    )
-    return F.when(F.cardinality(full) > 0, full)
+    return F.expr(f"CASE WHEN cardinality({_FLAGS_SQL}) > 0 THEN {_FLAGS_SQL} END")
 
 
 def validate_ticks_column() -> Column:

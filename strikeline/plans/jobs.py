@@ -162,7 +162,7 @@ def chain_response_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def derived_metrics_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute and store all derived metrics and the latest market packet per chain."""
-    t = Landed(spark, source_dir)
+    t = Landed(spark, source_dir, share_clean=True)
     long = t.metrics_long.withColumn("trade_date", ist_date("fetched_at"))
     path = _path(spark, source_dir, "derived")
     # Rerun dates are replaced as a whole, so reruns never duplicate metric rows.

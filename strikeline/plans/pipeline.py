@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strikeline import sinks
 from strikeline.functions.timecols import ist_date
 from strikeline.operators import asof, chain, feeds, instruments, rolling, ticks
 from strikeline.sources import payloads
@@ -94,9 +95,17 @@ def market_packet(wide: DataFrame) -> DataFrame:
 class Landed:
     """The landed tables under one folder and the views derived from them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, share_clean: bool = False):
+        """`share_clean` materialises the clean legs once in the checkpoint folder.
+
+        Jobs that feed several outputs from the clean legs (per-snapshot,
+        per-contract and per-leg metrics, reports, heartbeats) set it, so the
+        scan, validation and deduplication shuffle run once instead of once
+        per consumer; single-output queries keep the fully pipelined plan.
+        """
         self.spark = spark
         self.source_dir = source_dir
+        self.share_clean = share_clean
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -104,7 +113,8 @@ class Landed:
     # Option chain -------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
-        return chain.clean_legs(self.table("chain_legs"))
+        clean = chain.clean_legs(self.table("chain_legs"))
+        return sinks.cut_lineage(clean) if self.share_clean else clean
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -124,14 +134,15 @@ class Landed:
         return payloads.futures_quotes(self.table("rest_responses"))
 
     @cached_property
-    def basis(self) -> DataFrame:
-        snaps = self.metrics.select(*chain.SNAPSHOT, "spot").withColumn("trade_date", ist_date("fetched_at"))
-        return asof.futures_basis(snaps, self.futures, self.futures_quotes)
+    def wide(self) -> DataFrame:
+        """Snapshot metrics with the nearest future and the futures basis, in one pass."""
+        m = self.metrics.withColumn("trade_date", ist_date("fetched_at"))
+        m = instruments.with_nearest_future(m, self.scan, list(chain.SNAPSHOT))
+        return asof.with_futures_basis(m, self.futures_quotes).drop("trade_date", "future_id")
 
     @cached_property
-    def wide(self) -> DataFrame:
-        """Snapshot metrics with the futures basis."""
-        return self.metrics.join(self.basis, list(chain.SNAPSHOT), "left")
+    def basis(self) -> DataFrame:
+        return self.wide.select(*chain.SNAPSHOT, "futures_basis")
 
     @cached_property
     def rolling_legs(self) -> DataFrame:

@@ -59,7 +59,7 @@ def market_packet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metrics_long(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Landed(spark, source_dir).metrics_long
+    return Landed(spark, source_dir, share_clean=True).metrics_long
 
 
 def oi_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,20 +255,20 @@ def outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 # Monitoring ----------------------------------------------------------------------------------
 
 def heartbeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitor.heartbeats(Landed(spark, source_dir).writes)
+    return monitor.heartbeats(Landed(spark, source_dir, share_clean=True).writes)
 
 
 def watch_coverage(spark: SparkSession, source_dir: str, news_enabled: bool = True) -> DataFrame:
-    beats = monitor.heartbeats(Landed(spark, source_dir).writes)
+    beats = monitor.heartbeats(Landed(spark, source_dir, share_clean=True).writes)
     return monitor.watch_coverage(spark, beats, news_enabled)
 
 
 def gap_detect(spark: SparkSession, source_dir: str, news_enabled: bool = True) -> DataFrame:
-    return monitor.gap_detect(Landed(spark, source_dir).writes, news_enabled)
+    return monitor.gap_detect(Landed(spark, source_dir, share_clean=True).writes, news_enabled)
 
 
 def alert_cooldown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitor.alert_cooldown(monitor.gap_detect(Landed(spark, source_dir).writes))
+    return monitor.alert_cooldown(monitor.gap_detect(Landed(spark, source_dir, share_clean=True).writes))
 
 
 # Daily report --------------------------------------------------------------------------------
@@ -279,7 +279,7 @@ def _cycles(t: Landed) -> DataFrame:
 
 
 def cycle_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cycles(Landed(spark, source_dir))
+    return _cycles(Landed(spark, source_dir, share_clean=True))
 
 
 def tick_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,18 +313,18 @@ def longest_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def completeness(spark: SparkSession, source_dir: str, mode: str = "safe") -> DataFrame:
-    return report.completeness(_cycles(Landed(spark, source_dir)), mode)
+    return report.completeness(_cycles(Landed(spark, source_dir, share_clean=True)), mode)
 
 
 def daily_verdict(spark: SparkSession, source_dir: str, mode: str = "safe") -> DataFrame:
-    t = Landed(spark, source_dir)
+    t = Landed(spark, source_dir, share_clean=True)
     api = report.api_counts(t.table("request_log"))
     return report.daily_verdict(_cycles(t), api, t.table("gap_log"), mode)
 
 
 def daily_report_rows(spark: SparkSession, source_dir: str, mode: str = "safe") -> DataFrame:
     """The daily summary records, without writing them."""
-    t = Landed(spark, source_dir)
+    t = Landed(spark, source_dir, share_clean=True)
     app = t.table("app_log")
     cycles = _cycles(t)
     api = report.api_counts(t.table("request_log"))
