@@ -535,6 +535,196 @@ SELECT response_id, underlying, fetched_at,
 FROM r
 """
 
+
+CHAIN_FLATTEN_SQL = """
+WITH r AS (
+    SELECT response_id, fetched_at, source_account, request, body FROM rest_responses
+    WHERE endpoint = 'optionchain' AND status_code = 200 AND json_valid(body)
+      AND json_type(body, '$.data.data') = 'OBJECT'
+),
+k AS (SELECT r.*, unnest(json_keys(body, '$.data.data.oc')) AS strike_key FROM r
+      WHERE json_type(body, '$.data.data.oc') = 'OBJECT'),
+s AS (SELECT k.*, unnest(['ce', 'pe']) AS side FROM k),
+l AS (
+    SELECT s.*, json_extract(body, '$.data.data.oc."' || strike_key || '".' || side) AS leg
+    FROM s
+)
+SELECT response_id, fetched_at, source_account,
+    json_extract_string(request, '$.underlying') AS underlying,
+    try_cast(json_extract_string(request, '$.expiry') AS DATE) AS expiry,
+    try_cast(strike_key AS DOUBLE) AS strike,
+    upper(side) AS option_type,
+    try_cast(json_extract_string(leg, '$.last_price') AS DOUBLE) AS ltp,
+    try_cast(json_extract_string(leg, '$.oi') AS BIGINT) AS oi,
+    try_cast(json_extract_string(leg, '$.previous_oi') AS BIGINT) AS prev_oi,
+    try_cast(json_extract_string(leg, '$.volume') AS BIGINT) AS volume,
+    try_cast(json_extract_string(leg, '$.implied_volatility') AS DOUBLE) AS iv,
+    try_cast(json_extract_string(leg, '$.greeks.delta') AS DOUBLE) AS delta,
+    try_cast(json_extract_string(leg, '$.greeks.theta') AS DOUBLE) AS theta,
+    try_cast(json_extract_string(leg, '$.greeks.gamma') AS DOUBLE) AS gamma,
+    try_cast(json_extract_string(leg, '$.greeks.vega') AS DOUBLE) AS vega,
+    try_cast(json_extract_string(leg, '$.top_bid_price') AS DOUBLE) AS bid,
+    try_cast(json_extract_string(leg, '$.top_ask_price') AS DOUBLE) AS ask,
+    try_cast(json_extract_string(body, '$.data.data.last_price') AS DOUBLE) AS underlying_ltp,
+    json_extract_string(leg, '$.security_id') AS security_id
+FROM l
+WHERE leg IS NOT NULL AND json_type(leg) = 'OBJECT' AND json_keys(leg) <> []
+"""
+
+_FUTURES_QUOTES_CTE = """
+fq AS (
+    SELECT r.response_id, r.fetched_at, k.id AS security_id,
+        try_cast(json_extract_string(r.body, '$.data.data.NSE_FNO."' || k.id || '".last_price') AS DOUBLE) AS price
+    FROM rest_responses r,
+        LATERAL (SELECT unnest(json_keys(r.body, '$.data.data.NSE_FNO')) AS id) k
+    WHERE r.endpoint = 'marketquote' AND r.status_code = 200 AND json_valid(r.body)
+      AND json_type(r.body, '$.data.data') = 'OBJECT' AND json_type(r.body, '$.data.data.NSE_FNO') = 'OBJECT'
+),
+quotes AS (SELECT * FROM fq WHERE price IS NOT NULL AND price <> 0)"""
+
+FUTURES_BASIS_SQL = f"""
+WITH {CLEAN_LEGS_CTE}, {_FUTURES_QUOTES_CTE},
+spot AS (
+    SELECT underlying, expiry, fetched_at, max(underlying_ltp) AS spot,
+        (timezone('Asia/Kolkata', fetched_at))::DATE AS trade_date
+    FROM clean GROUP BY ALL
+),
+f AS (
+    SELECT underlying_symbol, security_id,
+        try_strptime(regexp_extract(sm_expiry_date, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '%Y-%m-%d')::DATE AS fexp
+    FROM instruments WHERE exch_id = 'NSE' AND segment = 'D' AND starts_with(instrument_type, 'FUT')
+),
+nf AS (
+    SELECT s.*, (SELECT f.security_id FROM f WHERE f.underlying_symbol = s.underlying AND f.fexp IS NOT NULL
+                 AND f.fexp >= s.trade_date ORDER BY f.fexp, f.security_id LIMIT 1) AS future_id
+    FROM spot s
+),
+m AS (
+    SELECT nf.*, (SELECT struct_pack(t := q.fetched_at, p := q.price) FROM quotes q
+                  WHERE q.security_id = nf.future_id AND q.fetched_at <= nf.fetched_at
+                  ORDER BY q.fetched_at DESC, q.price DESC LIMIT 1) AS q
+    FROM nf
+)
+SELECT underlying, expiry, fetched_at,
+    CASE WHEN q IS NOT NULL AND epoch_us(fetched_at) - epoch_us(q.t) <= 60000000 THEN q.p - spot END AS futures_basis
+FROM m
+"""
+
+_TICK_NORMALIZE_CTE = """
+tn AS (
+    SELECT msg_id, fetched_at, source_account, security_id,
+        CASE WHEN ltp IS NULL OR trim(ltp) = '' THEN NULL
+             WHEN regexp_full_match(trim(ltp), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN trim(ltp)::DOUBLE END AS ltp,
+        ltp IS NOT NULL AND trim(ltp) <> ''
+            AND NOT regexp_full_match(trim(ltp), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') AS ltp_bad,
+        CASE WHEN ltt_epoch > 0 THEN make_timestamp((ltt_epoch - 19800) * 1000000)::TIMESTAMPTZ END AS ltt,
+        volume, oi,
+        list_transform(depth, lambda d: struct_pack(price := d.bid_price, quantity := d.bid_quantity,
+                                                    orders := d.bid_orders)) AS bid_depth,
+        list_transform(depth, lambda d: struct_pack(price := d.ask_price, quantity := d.ask_quantity,
+                                                    orders := d.ask_orders)) AS ask_depth
+    FROM tick_messages WHERE security_id IS NOT NULL
+)"""
+
+TICK_NORMALIZE_SQL = f"WITH {_TICK_NORMALIZE_CTE} SELECT * FROM tn"
+
+_SYMBOL_MAP_CTE = f"""
+{CLEAN_LEGS_CTE},
+master AS (
+    SELECT security_id,
+        coalesce(min(CASE WHEN instrument_type IN ('INDEX', 'EQUITY') THEN underlying_symbol END),
+                 min(CASE WHEN instrument_type IN ('FUTIDX', 'FUTSTK', 'FUTCUR') THEN underlying_symbol END) || '_FUT')
+            AS sym
+    FROM instruments GROUP BY security_id
+),
+opt AS (
+    SELECT security_id, arg_max(CASE WHEN strike = floor(strike) AND abs(strike) < 1e7
+                                     THEN printf('%.1f', strike) ELSE strike::VARCHAR END || option_type,
+                                fetched_at) AS sym
+    FROM clean WHERE security_id IS NOT NULL GROUP BY security_id
+),
+labelled AS (
+    SELECT tn.*, coalesce(master.sym, opt.sym, tn.security_id) AS symbol
+    FROM tn LEFT JOIN master USING (security_id) LEFT JOIN opt USING (security_id)
+)"""
+
+SYMBOL_ENRICH_SQL = f"""
+WITH {_TICK_NORMALIZE_CTE}, {_SYMBOL_MAP_CTE}
+SELECT msg_id, security_id, symbol FROM labelled
+"""
+
+_VALID_TICK = """fetched_at IS NOT NULL AND security_id IS NOT NULL AND symbol IS NOT NULL AND NOT ltp_bad
+    AND (ltp IS NULL OR (NOT isnan(ltp) AND ltp >= 0)) AND (volume IS NULL OR volume >= 0) AND (oi IS NULL OR oi >= 0)"""
+
+VALIDATE_TICKS_SQL = f"""
+WITH {_TICK_NORMALIZE_CTE}, {_SYMBOL_MAP_CTE}
+SELECT msg_id, coalesce({_VALID_TICK}, false) AS valid FROM labelled
+"""
+
+_CLEAN_TICKS_CTE = f"""
+{_TICK_NORMALIZE_CTE}, {_SYMBOL_MAP_CTE},
+clean_ticks AS (
+    SELECT * EXCLUDE (rn, ltp_bad), (timezone('Asia/Kolkata', fetched_at))::DATE AS trade_date FROM (
+        SELECT *, row_number() OVER (PARTITION BY security_id, source_account, fetched_at ORDER BY msg_id) AS rn
+        FROM labelled WHERE {_VALID_TICK}
+    ) WHERE rn = 1
+)"""
+
+TICK_DEDUP_SQL = f"WITH {_CLEAN_TICKS_CTE} SELECT * FROM clean_ticks"
+
+LATEST_STATE_SQL = f"""
+WITH {_CLEAN_TICKS_CTE},
+a AS (
+    SELECT *, timezone('Asia/Kolkata', trade_date + INTERVAL 15 HOUR + INTERVAL 35 MINUTE) AS as_of FROM clean_ticks
+),
+w AS (
+    SELECT *, row_number() OVER (PARTITION BY trade_date, security_id ORDER BY fetched_at DESC, msg_id DESC) AS rn
+    FROM a WHERE fetched_at <= as_of AND epoch_us(as_of) - epoch_us(fetched_at) <= 7200000000
+)
+SELECT trade_date, security_id, as_of, msg_id, fetched_at, ltp, volume, oi,
+    (epoch_us(as_of) - epoch_us(fetched_at)) / 1e6 AS age_seconds
+FROM w WHERE rn = 1
+"""
+
+ATM_UNIVERSE_SQL = f"""
+WITH {CLEAN_LEGS_CTE}, {SNAPSHOT_ATM_CTE},
+n AS (
+    SELECT c.*, a.atm_strike,
+        dense_rank() OVER (PARTITION BY c.underlying, c.expiry, c.fetched_at ORDER BY c.strike) AS k
+    FROM clean c JOIN atm a USING (underlying, expiry, fetched_at)
+),
+n2 AS (
+    SELECT *, max(CASE WHEN strike = atm_strike THEN k END) OVER (PARTITION BY underlying, expiry, fetched_at) AS atm_k
+    FROM n
+)
+SELECT underlying, expiry, fetched_at, strike, option_type, security_id FROM n2
+WHERE security_id IS NOT NULL AND atm_k IS NOT NULL AND abs(k - atm_k) <= 10
+"""
+
+CANDLES_UNZIP_SQL = """
+WITH r AS (
+    SELECT response_id, fetched_at, source_account, request,
+        try_cast(json_extract(body, '$.data.timestamp') AS DOUBLE[]) AS ts,
+        try_cast(json_extract(body, '$.data.open') AS DOUBLE[]) AS o,
+        try_cast(json_extract(body, '$.data.high') AS DOUBLE[]) AS h,
+        try_cast(json_extract(body, '$.data.low') AS DOUBLE[]) AS lo,
+        try_cast(json_extract(body, '$.data.close') AS DOUBLE[]) AS c,
+        try_cast(json_extract(body, '$.data.volume') AS DOUBLE[]) AS v,
+        try_cast(json_extract(body, '$.data.open_interest') AS DOUBLE[]) AS oi
+    FROM rest_responses
+    WHERE endpoint = 'intraday' AND status_code = 200 AND json_valid(body) AND json_type(body, '$.data') = 'OBJECT'
+),
+e AS (SELECT r.*, unnest(range(len(ts))) AS i FROM r WHERE ts IS NOT NULL)
+SELECT response_id, fetched_at, source_account,
+    json_extract_string(request, '$.security_id') AS security_id,
+    json_extract_string(request, '$.symbol') AS symbol,
+    json_extract_string(request, '$.interval') AS interval,
+    make_timestamp((ts[i + 1] * 1000000)::BIGINT)::TIMESTAMPTZ AS bar_timestamp,
+    o[i + 1] AS open, h[i + 1] AS high, lo[i + 1] AS low, c[i + 1] AS close,
+    v[i + 1]::BIGINT AS volume, oi[i + 1]::BIGINT AS oi
+FROM e
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "put_call_ratio": PUT_CALL_RATIO_SQL,
@@ -570,4 +760,13 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_key_audit": DUPLICATE_KEY_AUDIT_SQL,
     "outage_episodes": OUTAGE_EPISODES_SQL,
     "nearest_expiry": NEAREST_EXPIRY_SQL,
+    "chain_flatten": CHAIN_FLATTEN_SQL,
+    "futures_basis": FUTURES_BASIS_SQL,
+    "tick_normalize": TICK_NORMALIZE_SQL,
+    "symbol_enrich": SYMBOL_ENRICH_SQL,
+    "validate_ticks": VALIDATE_TICKS_SQL,
+    "tick_dedup": TICK_DEDUP_SQL,
+    "latest_state": LATEST_STATE_SQL,
+    "atm_universe": ATM_UNIVERSE_SQL,
+    "candles_unzip": CANDLES_UNZIP_SQL,
 }
