@@ -725,6 +725,240 @@ SELECT response_id, fetched_at, source_account,
 FROM e
 """
 
+
+_QUOTES_CTE = """
+qr AS (
+    SELECT response_id, fetched_at, source_account, body FROM rest_responses
+    WHERE endpoint = 'marketquote' AND status_code = 200 AND json_valid(body)
+      AND json_type(body, '$.data.data') = 'OBJECT'
+),
+qs AS (SELECT qr.*, unnest(json_keys(body, '$.data.data')) AS segment FROM qr),
+qi AS (
+    SELECT qs.*, unnest(json_keys(body, '$.data.data."' || segment || '"')) AS security_id FROM qs
+    WHERE json_type(body, '$.data.data."' || segment || '"') = 'OBJECT'
+),
+quotes_flat AS (
+    SELECT response_id, fetched_at, source_account || '_quote' AS source_account, segment, security_id,
+        json_extract(body, '$.data.data."' || segment || '"."' || security_id || '"') AS q
+    FROM qi
+),
+quote_rows AS (
+    SELECT response_id, fetched_at, source_account, segment, security_id,
+        try_cast(json_extract_string(q, '$.last_price') AS DOUBLE) AS ltp,
+        try_strptime(json_extract_string(q, '$.last_trade_time') || ' +05:30', '%d/%m/%Y %H:%M:%S %z') AS ltt,
+        try_cast(json_extract_string(q, '$.volume') AS BIGINT) AS volume,
+        try_cast(json_extract_string(q, '$.oi') AS BIGINT) AS oi,
+        try_cast(json_extract(q, '$.depth.buy') AS STRUCT(price DOUBLE, quantity BIGINT, orders BIGINT)[]) AS bid_depth,
+        try_cast(json_extract(q, '$.depth.sell') AS STRUCT(price DOUBLE, quantity BIGINT, orders BIGINT)[]) AS ask_depth
+    FROM quotes_flat
+)"""
+
+QUOTE_FLATTEN_SQL = f"WITH {_QUOTES_CTE} SELECT * FROM quote_rows"
+
+FEED_RECONCILE_SQL = f"""
+WITH {_CLEAN_TICKS_CTE}, {_QUOTES_CTE},
+q AS (SELECT * FROM quote_rows WHERE ltp IS NOT NULL AND ltp <> 0),
+m AS (
+    SELECT q.response_id, q.segment, q.security_id, q.fetched_at, q.ltp AS quote_ltp,
+        (SELECT struct_pack(l := t.ltp, f := t.fetched_at) FROM clean_ticks t
+         WHERE t.security_id = q.security_id AND t.ltp IS NOT NULL AND t.fetched_at <= q.fetched_at
+           AND epoch_us(q.fetched_at) - epoch_us(t.fetched_at) <= 60000000
+         ORDER BY t.fetched_at DESC, t.msg_id DESC LIMIT 1) AS t
+    FROM q
+)
+SELECT response_id, segment, security_id, fetched_at, quote_ltp, t.l AS tick_ltp, t.f AS tick_fetched_at,
+    quote_ltp - t.l AS diff
+FROM m
+"""
+
+NEWS_NORMALIZE_SQL = """
+WITH a AS (
+    SELECT batch_id, fetched_at, unnest(range(len(articles))) AS idx, unnest(articles) AS a FROM news_batches
+),
+s AS (
+    SELECT *, list_filter(list_transform(a.entities, lambda e: e.sentiment_score), lambda x: x IS NOT NULL) AS scores
+    FROM a WHERE a.url IS NOT NULL AND a.url <> ''
+),
+m AS (
+    SELECT *, CASE WHEN len(scores) > 0 THEN format('{:.4f}',
+        list_reduce(list_prepend(0.0::DOUBLE, scores), lambda x, y: x + y) / len(scores))::DOUBLE END AS score
+    FROM s
+)
+SELECT batch_id, idx::INTEGER AS idx, fetched_at, left(a.title, 500) AS headline,
+    left(coalesce(nullif(a.description, ''), nullif(a.snippet, ''), ''), 2000) AS summary,
+    a.source AS source, a.url AS url,
+    CASE WHEN regexp_full_match(trim(a.published_at),
+            '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,6})?)?(Z|[+-]\\d{2}:\\d{2})')
+         THEN try_cast(trim(a.published_at) AS TIMESTAMPTZ) END AS published_at,
+    score AS sentiment_score,
+    CASE WHEN score > 0.1 THEN 'positive' WHEN score < -0.1 THEN 'negative'
+         WHEN score IS NOT NULL THEN 'neutral' END AS sentiment
+FROM m
+"""
+
+_STORED_TICKS_CTE = f"""
+{_CLEAN_TICKS_CTE}, {_QUOTES_CTE},
+quote_ticks AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT qr2.*, row_number() OVER (PARTITION BY security_id, source_account, fetched_at ORDER BY response_id) AS rn
+        FROM (SELECT q.*, coalesce(master.sym, opt.sym, q.security_id) AS symbol
+              FROM quote_rows q LEFT JOIN master USING (security_id) LEFT JOIN opt USING (security_id)) qr2
+        WHERE fetched_at IS NOT NULL AND security_id IS NOT NULL AND symbol IS NOT NULL
+          AND (ltp IS NULL OR (NOT isnan(ltp) AND ltp >= 0)) AND (volume IS NULL OR volume >= 0) AND (oi IS NULL OR oi >= 0)
+    ) WHERE rn = 1
+),
+stored_ticks AS (
+    SELECT fetched_at, source_account, security_id, symbol FROM clean_ticks
+    UNION ALL SELECT fetched_at, source_account, security_id, symbol FROM quote_ticks
+)"""
+
+TICK_COUNTS_SQL = f"""
+WITH {_STORED_TICKS_CTE}
+SELECT (timezone('Asia/Kolkata', fetched_at))::DATE AS day, source_account, symbol, count(*)::BIGINT AS ticks
+FROM stored_ticks GROUP BY ALL
+"""
+
+_MINUTE_FIRSTS_CTE = f"""
+gq AS ({GLOBAL_QUOTE_CHANGES_SQL}),
+minute_firsts AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date_trunc('minute', fetched_at)
+                                               ORDER BY fetched_at, quote_id) AS rn FROM gq) WHERE rn = 1
+)"""
+
+HEARTBEATS_SQL = f"""
+WITH {_STORED_TICKS_CTE}, {_MINUTE_FIRSTS_CTE},
+writes AS (
+    SELECT 'option_chain_snapshots:' || source_account AS stream, fetched_at AS t FROM clean
+    UNION ALL SELECT concat_ws(':', 'tick_data', source_account, symbol), fetched_at FROM stored_ticks
+    UNION ALL SELECT DISTINCT 'derived_analytics', fetched_at FROM clean
+    UNION ALL SELECT 'global_indices', fetched_at FROM minute_firsts
+    UNION ALL SELECT 'news_sentiment', fetched_at FROM news_batches
+)
+SELECT stream, max(t) AS last_write,
+    count(*)::BIGINT AS writes
+FROM (SELECT stream, t FROM writes WHERE stream <> 'derived_analytics' AND t IS NOT NULL
+      UNION ALL
+      SELECT 'derived_analytics', fetched_at FROM (SELECT DISTINCT underlying, expiry, fetched_at FROM clean))
+GROUP BY stream
+"""
+
+FEED_COUNTS_SQL = f"""
+WITH {_MINUTE_FIRSTS_CTE}, {_APP_SPINE},
+a AS (SELECT batch_id, fetched_at, unnest(range(len(articles))) AS idx, unnest(articles) AS a FROM news_batches),
+firsts AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY a.url ORDER BY fetched_at, batch_id, idx) AS rn
+                   FROM a WHERE a.url IS NOT NULL AND a.url <> '') WHERE rn = 1
+)
+SELECT (timezone('Asia/Kolkata', fetched_at))::DATE AS day, 'global_indices:' || symbol AS feed, count(*)::BIGINT AS rows
+FROM minute_firsts GROUP BY ALL
+UNION ALL
+SELECT s.day, 'news', count(f.fetched_at)::BIGINT FROM spine s
+    LEFT JOIN firsts f ON (timezone('Asia/Kolkata', f.fetched_at))::DATE = s.day GROUP BY ALL
+UNION ALL
+SELECT s.day, 'error_rows', count(l.fetched_at)::BIGINT FROM spine s
+    LEFT JOIN app_log l ON (timezone('Asia/Kolkata', l.fetched_at))::DATE = s.day GROUP BY ALL
+"""
+
+
+_SNAP = "underlying, expiry, fetched_at"
+
+METRICS_LONG_SQL = f"""
+WITH pcr AS ({PUT_CALL_RATIO_SQL}), mp AS ({MAX_PAIN_SQL}), sk AS ({IV_SKEW_SQL}),
+tot AS ({CHAIN_TOTALS_SQL}), pk AS ({PEAK_STRIKES_SQL}), fb AS ({FUTURES_BASIS_SQL}),
+oc AS ({OI_CHANGE_SQL}), vz AS ({VOLUME_ZSCORE_SQL}), mn AS ({MONEYNESS_SQL}),
+wide AS (
+    SELECT {_SNAP}, pcr_oi, pcr_volume, max_pain::DOUBLE AS max_pain, otm_put_skew AS iv_skew_otm_put,
+        otm_call_skew AS iv_skew_otm_call, futures_basis, atm_strike, highest_call_oi_strike,
+        highest_put_oi_strike, highest_call_volume_strike, highest_put_volume_strike,
+        total_call_oi::DOUBLE AS total_call_oi, total_put_oi::DOUBLE AS total_put_oi,
+        total_call_volume::DOUBLE AS total_call_volume, total_put_volume::DOUBLE AS total_put_volume
+    FROM pcr JOIN mp USING (underlying, expiry, fetched_at) JOIN sk USING (underlying, expiry, fetched_at)
+        JOIN tot USING (underlying, expiry, fetched_at) JOIN pk USING (underlying, expiry, fetched_at)
+        JOIN fb USING (underlying, expiry, fetched_at)
+),
+snap AS (
+    UNPIVOT wide ON pcr_oi, pcr_volume, max_pain, iv_skew_otm_put, iv_skew_otm_call, futures_basis, atm_strike,
+        highest_call_oi_strike, highest_put_oi_strike, highest_call_volume_strike, highest_put_volume_strike,
+        total_call_oi, total_put_oi, total_call_volume, total_put_volume
+    INTO NAME metric_name VALUE value
+)
+SELECT {_SNAP}, metric_name, NULL::DOUBLE AS strike, NULL::VARCHAR AS option_type, value, NULL::VARCHAR AS label
+FROM snap WHERE value IS NOT NULL
+UNION ALL
+SELECT {_SNAP}, 'oi_change', strike, option_type, oi_change::DOUBLE, NULL FROM oc WHERE oi_change IS NOT NULL
+UNION ALL
+SELECT {_SNAP}, 'volume_zscore', strike, option_type, volume_zscore, NULL FROM vz WHERE volume_zscore IS NOT NULL
+UNION ALL
+SELECT {_SNAP}, 'moneyness', strike, option_type, NULL, moneyness FROM mn WHERE moneyness IS NOT NULL
+"""
+
+CYCLE_COUNTS_SQL = f"""
+WITH {_STORED_TICKS_CTE},
+ml AS ({METRICS_LONG_SQL}),
+spine AS (
+    SELECT unnest(generate_series(min((timezone('Asia/Kolkata', fetched_at))::DATE),
+                                  max((timezone('Asia/Kolkata', fetched_at))::DATE), INTERVAL 1 DAY))::DATE AS day
+    FROM chain_legs
+),
+ch AS (
+    SELECT (timezone('Asia/Kolkata', fetched_at))::DATE AS day, count(*) AS n, count(DISTINCT fetched_at) AS cyc
+    FROM clean GROUP BY ALL
+),
+dm AS (
+    SELECT (timezone('Asia/Kolkata', fetched_at))::DATE AS day, count(*) AS n, count(DISTINCT fetched_at) AS cyc
+    FROM ml GROUP BY ALL
+),
+tk AS (
+    SELECT (timezone('Asia/Kolkata', fetched_at))::DATE AS day,
+        count(DISTINCT CASE WHEN source_account = 'acct1_quote' THEN fetched_at END) AS qc,
+        count(*) FILTER (WHERE source_account = 'acct1_ws' AND symbol = 'IDX50') AS wi
+    FROM stored_ticks GROUP BY ALL
+)
+SELECT s.day, coalesce(ch.n, 0)::BIGINT AS option_chain_rows, coalesce(ch.cyc, 0)::BIGINT AS option_chain_cycles,
+    coalesce(dm.n, 0)::BIGINT AS derived_rows, coalesce(dm.cyc, 0)::BIGINT AS derived_cycles,
+    coalesce(tk.qc, 0)::BIGINT AS quote_cycles, coalesce(tk.wi, 0)::BIGINT AS ws_index_rows
+FROM spine s LEFT JOIN ch USING (day) LEFT JOIN dm USING (day) LEFT JOIN tk USING (day)
+"""
+
+COMPLETENESS_SQL = f"""
+WITH cc AS ({CYCLE_COUNTS_SQL}),
+streams AS (SELECT * FROM (VALUES ('option_chain', 6.0), ('quote', 15.0), ('ws_index', 5.0)) t(stream, cadence))
+SELECT day, stream, 'safe' AS mode, floor(23700 / cadence)::BIGINT AS expected,
+    (CASE stream WHEN 'option_chain' THEN option_chain_cycles WHEN 'quote' THEN quote_cycles ELSE ws_index_rows END)::BIGINT
+        AS actual,
+    CASE WHEN floor(23700 / cadence) <= 0 THEN 0.0
+         ELSE greatest(0.0, (floor(23700 / cadence) - actual) / floor(23700 / cadence)) END AS missing_pct
+FROM cc, streams
+"""
+
+DAILY_VERDICT_SQL = f"""
+WITH c AS ({COMPLETENESS_SQL}),
+r AS (SELECT (timezone('Asia/Kolkata', fetched_at))::DATE AS day, count(*) FILTER (WHERE rate_limited) AS r
+      FROM request_log GROUP BY ALL),
+g AS (SELECT DISTINCT (timezone('Asia/Kolkata', fetched_at))::DATE AS day FROM gap_log WHERE severity = 'critical'),
+d AS (
+    SELECT day,
+        max(CASE WHEN stream = 'option_chain' THEN missing_pct END) AS oc,
+        max(CASE WHEN stream = 'quote' THEN missing_pct END) AS qc,
+        max(CASE WHEN stream = 'ws_index' THEN missing_pct END) AS wi
+    FROM c GROUP BY day
+),
+x AS (
+    SELECT d.day, coalesce(r.r, 0)::BIGINT AS rate_limited,
+        list_filter([
+            CASE WHEN oc > 0.01 THEN 'chain_cycles_missing' END,
+            CASE WHEN qc > 0.01 THEN 'quote_cycles_missing' END,
+            CASE WHEN wi > 0.01 THEN 'index_ticks_missing' END,
+            CASE WHEN g.day IS NOT NULL THEN 'critical_gap' END,
+            CASE WHEN coalesce(r.r, 0) > 0 THEN 'rate_limit_warn' END], lambda z: z IS NOT NULL) AS reasons
+    FROM d LEFT JOIN r USING (day) LEFT JOIN g USING (day)
+)
+SELECT day, 'safe' AS mode, rate_limited, reasons,
+    CASE WHEN list_contains(reasons, 'rate_limit_fail') THEN 'FAIL' WHEN len(reasons) > 0 THEN 'WARN' ELSE 'PASS' END
+        AS verdict
+FROM x
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "put_call_ratio": PUT_CALL_RATIO_SQL,
@@ -769,4 +1003,14 @@ REFERENCE_SQL: dict[str, str] = {
     "latest_state": LATEST_STATE_SQL,
     "atm_universe": ATM_UNIVERSE_SQL,
     "candles_unzip": CANDLES_UNZIP_SQL,
+    "quote_flatten": QUOTE_FLATTEN_SQL,
+    "feed_reconcile": FEED_RECONCILE_SQL,
+    "news_normalize": NEWS_NORMALIZE_SQL,
+    "tick_counts": TICK_COUNTS_SQL,
+    "heartbeats": HEARTBEATS_SQL,
+    "feed_counts": FEED_COUNTS_SQL,
+    "metrics_long": METRICS_LONG_SQL,
+    "cycle_counts": CYCLE_COUNTS_SQL,
+    "completeness": COMPLETENESS_SQL,
+    "daily_verdict": DAILY_VERDICT_SQL,
 }
