@@ -959,6 +959,63 @@ SELECT day, 'safe' AS mode, rate_limited, reasons,
 FROM x
 """
 
+
+_WATCH_VALUES = """
+watch AS (SELECT * FROM (VALUES
+    ('option_chain_snapshots:acct1', 3, 15), ('derived_analytics', 3, 15),
+    ('tick_data:acct1_ws:IDX50', 5, 30), ('tick_data:acct1_ws:IDX50_FUT', 5, 30),
+    ('tick_data:acct1_quote:IDX50', 5, 30), ('tick_data:acct1_quote:IDX50_FUT', 5, 30),
+    ('tick_data:acct1_ws:ORBITEL', 5, 30), ('tick_data:acct1_ws:KESTRAL', 5, 30),
+    ('tick_data:acct1_ws:VANTIX', 5, 30), ('tick_data:acct1_ws:MERIDA', 5, 30),
+    ('tick_data:acct1_ws:TORQEN', 5, 30), ('global_indices', 300, 600),
+    ('instrument_master', 86400, 600), ('news_sentiment', 300, 600)) t(stream, interval_s, grace_s))"""
+
+GAP_DETECT_SQL = f"""
+WITH {_STORED_TICKS_CTE}, {_MINUTE_FIRSTS_CTE}, {_WATCH_VALUES},
+writes AS (
+    SELECT 'option_chain_snapshots:' || source_account AS stream, fetched_at AS t FROM clean
+    UNION ALL SELECT concat_ws(':', 'tick_data', source_account, symbol), fetched_at FROM stored_ticks
+    UNION ALL SELECT 'derived_analytics', fetched_at FROM clean
+    UNION ALL SELECT 'global_indices', fetched_at FROM minute_firsts
+    UNION ALL SELECT 'news_sentiment', fetched_at FROM news_batches
+),
+w AS (SELECT stream, epoch_us(t) AS t FROM writes WHERE t IS NOT NULL),
+b AS (SELECT (-floor(-min(t) / 60000000))::BIGINT AS lo, floor(max(t) / 60000000)::BIGINT AS hi FROM w),
+grid AS (
+    SELECT watch.*, m * 60000000 AS c, (SELECT lo FROM b) * 60000000 AS start
+    FROM watch, (SELECT unnest(range((SELECT lo FROM b), (SELECT hi FROM b) + 1)) AS m)
+),
+j AS (SELECT grid.*, w.t AS last FROM grid ASOF LEFT JOIN w ON grid.stream = w.stream AND w.t <= grid.c)
+SELECT make_timestamp(c)::TIMESTAMPTZ AS check_time, stream AS data_type,
+    CASE WHEN last IS NOT NULL THEN 'warning' ELSE 'critical' END AS severity,
+    (CASE WHEN last IS NOT NULL THEN c - last ELSE c - start END) / 1e6 AS gap_seconds,
+    make_timestamp(CASE WHEN last IS NOT NULL THEN last + interval_s * 1000000 ELSE c END)::TIMESTAMPTZ
+        AS expected_fetch_time,
+    make_timestamp(c)::TIMESTAMPTZ AS actual_fetch_time,
+    split_part(stream, ':', 2) AS sa, split_part(stream, ':', 3) AS sy,
+    nullif(sa, '') AS source_account, nullif(sy, '') AS symbol
+FROM j
+WHERE (last IS NOT NULL AND c - last > 3 * interval_s * 1000000)
+   OR (last IS NULL AND c - start >= grace_s * 1000000)
+"""
+
+ALERT_COOLDOWN_SQL = f"""
+WITH RECURSIVE g AS ({GAP_DETECT_SQL}),
+cand AS (SELECT data_type, epoch_us(check_time) AS t, severity, gap_seconds, expected_fetch_time FROM g),
+nxt AS (
+    SELECT a.data_type, a.t, b.t AS next_t
+    FROM cand a ASOF LEFT JOIN cand b ON a.data_type = b.data_type AND b.t >= a.t + 600000000
+),
+emit(data_type, t) AS (
+    SELECT data_type, min(t) FROM cand GROUP BY data_type
+    UNION ALL
+    SELECT n.data_type, n.next_t FROM emit e JOIN nxt n ON n.data_type = e.data_type AND n.t = e.t
+    WHERE n.next_t IS NOT NULL
+)
+SELECT make_timestamp(c.t)::TIMESTAMPTZ AS check_time, c.data_type, c.severity, c.gap_seconds, c.expected_fetch_time
+FROM cand c JOIN emit e ON c.data_type = e.data_type AND c.t = e.t
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "put_call_ratio": PUT_CALL_RATIO_SQL,
@@ -1013,4 +1070,6 @@ REFERENCE_SQL: dict[str, str] = {
     "cycle_counts": CYCLE_COUNTS_SQL,
     "completeness": COMPLETENESS_SQL,
     "daily_verdict": DAILY_VERDICT_SQL,
+    "gap_detect": GAP_DETECT_SQL,
+    "alert_cooldown": ALERT_COOLDOWN_SQL,
 }
