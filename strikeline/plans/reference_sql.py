@@ -1000,9 +1000,9 @@ WHERE (last IS NOT NULL AND c - last > 3 * interval_s * 1000000)
 """
 
 ALERT_COOLDOWN_SQL = f"""
-WITH RECURSIVE g AS ({GAP_DETECT_SQL}),
-cand AS (SELECT data_type, epoch_us(check_time) AS t, severity, gap_seconds, expected_fetch_time FROM g),
-nxt AS (
+WITH RECURSIVE g AS MATERIALIZED ({GAP_DETECT_SQL}),
+cand AS MATERIALIZED (SELECT data_type, epoch_us(check_time) AS t, severity, gap_seconds, expected_fetch_time FROM g),
+nxt AS MATERIALIZED (
     SELECT a.data_type, a.t, b.t AS next_t
     FROM cand a ASOF LEFT JOIN cand b ON a.data_type = b.data_type AND b.t >= a.t + 600000000
 ),

@@ -10,6 +10,10 @@ from strikeline.plans.reference_sql import REFERENCE_SQL
 
 FOLDERS = ("sf0.01", "odd")
 
+# Statements whose brute-force form is too slow at the small scale; each has an
+# exact check of its own at that scale elsewhere in the suite.
+SLOW_AT_SCALE = {"alert_cooldown"}
+
 
 @pytest.fixture(scope="module")
 def connections(data_root):
@@ -26,6 +30,8 @@ def connections(data_root):
 def test_query_matches_reference(spark, connections, folder, name):
     if folder not in connections:
         pytest.skip(f"{folder} tables not present")
+    if folder != "odd" and name in SLOW_AT_SCALE:
+        pytest.skip(f"{name} is checked by a direct walk at {folder}")
     path, con = connections[folder]
     df = getattr(queries, name)(spark, path)
     got = compare.rows_of_spark(df)

@@ -106,3 +106,25 @@ def test_atm_universe_clips_at_chain_ends(spark):
     assert len(out) == 22
     assert max(r["strike"] for r in out) == 200.0
     assert at(0)
+
+
+def test_alert_cooldown_matches_a_greedy_walk_at_small_scale(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from strikeline.plans import queries
+
+    source = os.path.join(data_root, "sf0.01")
+    candidates = defaultdict(list)
+    for r in queries.gap_detect(spark, source).select("data_type", "check_time").collect():
+        candidates[r["data_type"]].append(r["check_time"])
+    want = set()
+    for name, times in candidates.items():
+        last = None
+        for t in sorted(times):
+            if last is None or (t - last).total_seconds() >= 600:
+                want.add((name, t))
+                last = t
+    got = {(r["data_type"], r["check_time"])
+           for r in queries.alert_cooldown(spark, source).select("data_type", "check_time").collect()}
+    assert got == want
