@@ -31,6 +31,8 @@ LOG_MESSAGE_CHARS = 2000
 
 # Futures basis: a polled futures quote older than this is stale.
 BASIS_MAX_AGE_SECONDS = 60
+# A skipped basis is logged at most once per this many seconds per underlying.
+BASIS_WARN_COOLDOWN_SECONDS = 300
 
 # Feed reconciliation: a pushed tick older than this does not match a quote.
 RECONCILE_MAX_AGE_SECONDS = 60

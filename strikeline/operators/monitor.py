@@ -143,9 +143,9 @@ GAP_SCHEMA = (
 )
 
 
-def _cooldown_fold(pdf: pd.DataFrame, cooldown_micros: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("check_time", kind="mergesort")
-    times = pdf["check_time"].astype("int64").to_numpy() // 1000  # nanoseconds to microseconds
+def _cooldown_fold(pdf: pd.DataFrame, order: list[str], cooldown_micros: int) -> pd.DataFrame:
+    pdf = pdf.sort_values(order, kind="mergesort")
+    times = pdf[order[0]].astype("int64").to_numpy() // 1000  # nanoseconds to microseconds
     keep = []
     last = None
     for t in times:
@@ -156,16 +156,41 @@ def _cooldown_fold(pdf: pd.DataFrame, cooldown_micros: int) -> pd.DataFrame:
     return pdf[keep]
 
 
-def alert_cooldown(gaps: DataFrame, cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS) -> DataFrame:
-    """Emit a stream's first gap row, then only rows at least `cooldown_seconds` after the last emitted one.
-
-    Suppressed rows never restart the period, so each decision depends on the
-    previous emitted row: a grouped pandas fold per stream, over at most one
-    candidate per stream and minute.
+def once_per_cooldown(
+    rows: DataFrame, key: list[str], time_col: str, cooldown_seconds: int, tiebreak: list[str] | None = None
+) -> DataFrame:
+    """Per key, emit the first row, then only rows at least `cooldown_seconds`
+    after the last emitted one; suppressed rows never restart the period.
+
+    Each decision depends on the previous emitted row, so the rule is a
+    sequential fold. To keep a busy key's history out of one task, rows are
+    cut into segments that cannot influence each other: a UTC day whose first
+    row comes at least one cooldown after the previous non-empty day's last row
+    always emits that first row, so the fold restarts there exactly. The cut
+    points come from a per-(key, day) table of first and last times; only days
+    that run into each other are folded together. Rows with equal times are
+    ordered by `tiebreak`.
     """
-    cols = ["check_time", "data_type", "severity", "gap_seconds", "expected_fetch_time"]
-    schema = (
-        "check_time timestamp, data_type string, severity string, gap_seconds double, expected_fetch_time timestamp"
-    )
+    order = [time_col, *(tiebreak or [])]
     micros = cooldown_seconds * _MICROS
-    return gaps.select(*cols).groupBy("data_type").applyInPandas(lambda p: _cooldown_fold(p, micros)[cols], schema)
+    cols = rows.columns
+    day = F.floor(F.unix_micros(F.col(time_col)) / F.lit(86_400 * _MICROS)).cast("long")
+    r = rows.withColumn("_day", day)
+    days = r.groupBy(*key, "_day").agg(
+        F.unix_micros(F.min(time_col)).alias("_first"), F.unix_micros(F.max(time_col)).alias("_last")
+    )
+    w = Window.partitionBy(*key).orderBy("_day")
+    prev_last = F.lag("_last").over(w)
+    starts = F.when(prev_last.isNull() | (F.col("_first") - prev_last >= F.lit(micros)), 1).otherwise(0)
+    days = days.withColumn("_segment", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    seg = r.join(days.select(*key, "_day", "_segment"), [*key, "_day"])
+    schema = rows.select(*cols).schema
+    return seg.groupBy(*key, "_segment").applyInPandas(
+        lambda p: _cooldown_fold(p, order, micros)[cols], schema
+    )
+
+
+def alert_cooldown(gaps: DataFrame, cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS) -> DataFrame:
+    """Emit a stream's first gap row, then only rows at least `cooldown_seconds` after the last emitted one."""
+    cols = ["check_time", "data_type", "severity", "gap_seconds", "expected_fetch_time"]
+    return once_per_cooldown(gaps.select(*cols), ["data_type"], "check_time", cooldown_seconds)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline import config
+from strikeline.functions.timecols import ist_date
 
 TICK_NON_NEGATIVE = ("ltp", "volume", "oi")
 OPTION_TYPES = ("CE", "PE")
@@ -57,6 +58,21 @@ def validate_chain(legs: DataFrame) -> DataFrame:
     return with_chain_validation(legs).select("poll_id", "pos", "valid", "error_count")
 
 
+def reject_rule_counts(legs: DataFrame) -> DataFrame:
+    """Per IST day and chain rule, how many distinct landed legs failed it.
+
+    A leg is (poll_id, pos); landed copies of a leg count once. The day is
+    that of fetched_at, or of landed_at when fetched_at itself is missing.
+    Only failing legs are exploded, and both counts are partial aggregates.
+    """
+    failed = with_chain_validation(legs).filter(~F.col("valid")).select(
+        ist_date(F.coalesce(F.col("fetched_at"), F.col("landed_at"))).alias("day"),
+        "poll_id", "pos", F.explode("errors").alias("rule"),
+    )
+    per_leg = failed.dropDuplicates(["day", "rule", "poll_id", "pos"])
+    return per_leg.groupBy("day", "rule").agg(F.count(F.lit(1)).alias("failed_legs"))
+
+
 # Data-quality flags of a stored leg: (flag, SQL condition). Only true flags are kept.
 QUALITY_FLAGS: tuple[tuple[str, str], ...] = (
     ("missing_ltp", "coalesce(ltp = 0, true)"),

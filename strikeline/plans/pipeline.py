@@ -134,11 +134,15 @@ class Landed:
         return payloads.futures_quotes(self.table("rest_responses"))
 
     @cached_property
-    def wide(self) -> DataFrame:
-        """Snapshot metrics with the nearest future and the futures basis, in one pass."""
+    def wide_with_future(self) -> DataFrame:
+        """Snapshot metrics with trade_date, the nearest future and the futures basis, in one pass."""
         m = self.metrics.withColumn("trade_date", ist_date("fetched_at"))
         m = instruments.with_nearest_future(m, self.scan, list(chain.SNAPSHOT))
-        return asof.with_futures_basis(m, self.futures_quotes).drop("trade_date", "future_id")
+        return asof.with_futures_basis(m, self.futures_quotes)
+
+    @cached_property
+    def wide(self) -> DataFrame:
+        return self.wide_with_future.drop("trade_date", "future_id")
 
     @cached_property
     def basis(self) -> DataFrame:

@@ -16,6 +16,7 @@ from strikeline.operators import asof, chain, feeds, instruments, monitor, repor
 from strikeline.operators.quality import validate_chain as _validate_chain
 from strikeline.operators.quality import with_chain_validation, reject_summary as _reject_summary
 from strikeline.operators.quality import quarantine as _quarantine
+from strikeline.operators.quality import reject_rule_counts as _reject_rule_counts
 from strikeline.plans.pipeline import Landed, market_packet as _market_packet
 from strikeline.sources import payloads
 
@@ -84,6 +85,11 @@ def chain_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return Landed(spark, source_dir).clean
 
 
+def reject_rule_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which input rule the landed chain legs break, per IST day: failing legs per rule."""
+    return _reject_rule_counts(Landed(spark, source_dir).table("chain_legs"))
+
+
 def quality_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return chain.quality_flags(Landed(spark, source_dir).clean)
 
@@ -267,6 +273,26 @@ def gap_detect(spark: SparkSession, source_dir: str, news_enabled: bool = True)
     return monitor.gap_detect(Landed(spark, source_dir, share_clean=True).writes, news_enabled)
 
 
+def basis_stale_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warnings for snapshots whose futures basis was skipped, at most one per
+    underlying every 300 seconds counted from the last warning logged.
+
+    Each row gives the snapshot, why the basis was skipped (no quote of the
+    nearest future yet, or its latest quote older than 60 seconds), the quote
+    age and the log message. Snapshots of several expiries polled at the same
+    instant compete for one warning; the nearest expiry wins.
+    """
+    t = Landed(spark, source_dir)
+    skipped = asof.basis_staleness(t.wide_with_future, t.futures_quotes)
+    # One candidate per underlying and poll instant: the others at that instant
+    # can never be logged, so they are dropped before the sequential rule.
+    first = skipped.groupBy("underlying", "fetched_at").agg(
+        F.min_by(F.struct("expiry", "reason", "quote_age_seconds", "message"), F.col("expiry")).alias("s")
+    ).select("underlying", "fetched_at", "s.*")
+    out = monitor.once_per_cooldown(first, ["underlying"], "fetched_at", config.BASIS_WARN_COOLDOWN_SECONDS)
+    return out.select("underlying", "expiry", "fetched_at", "reason", "quote_age_seconds", "message")
+
+
 def alert_cooldown(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitor.alert_cooldown(monitor.gap_detect(Landed(spark, source_dir, share_clean=True).writes))
 

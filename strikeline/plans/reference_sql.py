@@ -232,6 +232,28 @@ SELECT poll_id, pos,
 FROM chain_legs)
 """
 
+REJECT_RULE_COUNTS_SQL = """
+WITH failed AS (
+    SELECT poll_id, pos, (timezone('Asia/Kolkata', coalesce(fetched_at, landed_at)))::DATE AS day,
+        unnest(list_filter([
+            CASE WHEN fetched_at IS NULL THEN 'fetched_at is missing' END,
+            CASE WHEN expiry IS NULL THEN 'expiry is missing' END,
+            CASE WHEN strike IS NULL OR isnan(strike) OR strike <= 0 THEN 'strike must be a positive number' END,
+            CASE WHEN option_type IS NULL OR option_type NOT IN ('CE', 'PE') THEN 'option_type must be CE or PE' END,
+            CASE WHEN ltp < 0 OR isnan(ltp) THEN 'ltp must be a non-negative number' END,
+            CASE WHEN oi < 0 THEN 'oi must be a non-negative integer' END,
+            CASE WHEN prev_oi < 0 THEN 'prev_oi must be a non-negative integer' END,
+            CASE WHEN volume < 0 THEN 'volume must be a non-negative integer' END,
+            CASE WHEN iv < 0 OR isnan(iv) THEN 'iv must be a non-negative number' END,
+            CASE WHEN bid < 0 OR isnan(bid) THEN 'bid must be a non-negative number' END,
+            CASE WHEN ask < 0 OR isnan(ask) THEN 'ask must be a non-negative number' END,
+            CASE WHEN underlying_ltp < 0 OR isnan(underlying_ltp) THEN 'underlying_ltp must be a non-negative number' END
+        ], lambda x: x IS NOT NULL)) AS rule
+    FROM chain_legs
+)
+SELECT day, rule, count(*) AS failed_legs FROM (SELECT DISTINCT * FROM failed) GROUP BY ALL
+"""
+
 _FLAGS = """
     list_filter([
         {'k': 'missing_ltp', 'v': ltp IS NULL OR ltp = 0},
@@ -582,8 +604,8 @@ fq AS (
 ),
 quotes AS (SELECT * FROM fq WHERE price IS NOT NULL AND price <> 0)"""
 
-FUTURES_BASIS_SQL = f"""
-WITH {CLEAN_LEGS_CTE}, {_FUTURES_QUOTES_CTE},
+_BASIS_LOOKUP_CTE = f"""
+{CLEAN_LEGS_CTE}, {_FUTURES_QUOTES_CTE},
 spot AS (
     SELECT underlying, expiry, fetched_at, max(underlying_ltp) AS spot,
         (timezone('Asia/Kolkata', fetched_at))::DATE AS trade_date
@@ -604,12 +626,26 @@ m AS (
                   WHERE q.security_id = nf.future_id AND q.fetched_at <= nf.fetched_at
                   ORDER BY q.fetched_at DESC, q.price DESC LIMIT 1) AS q
     FROM nf
-)
+)"""
+
+FUTURES_BASIS_SQL = f"""
+WITH {_BASIS_LOOKUP_CTE}
 SELECT underlying, expiry, fetched_at,
     CASE WHEN q IS NOT NULL AND epoch_us(fetched_at) - epoch_us(q.t) <= 60000000 THEN q.p - spot END AS futures_basis
 FROM m
 """
 
+# Snapshots with a spot whose basis is skipped: no quote of the nearest future
+# at or before the snapshot, or its latest one more than 60 seconds old.
+BASIS_SKIPPED_SQL = f"""
+WITH {_BASIS_LOOKUP_CTE}
+SELECT underlying, expiry, fetched_at,
+    CASE WHEN q IS NULL THEN 'missing' ELSE 'stale' END AS reason,
+    (epoch_us(fetched_at) - epoch_us(q.t)) / 1000000.0 AS quote_age_seconds
+FROM m
+WHERE spot IS NOT NULL AND (q IS NULL OR epoch_us(fetched_at) - epoch_us(q.t) > 60000000)
+"""
+
 _TICK_NORMALIZE_CTE = """
 tn AS (
     SELECT msg_id, fetched_at, source_account, security_id,
@@ -1029,6 +1065,7 @@ REFERENCE_SQL: dict[str, str] = {
     "volume_zscore": VOLUME_ZSCORE_SQL,
     "partial_snapshot": PARTIAL_SNAPSHOT_SQL,
     "validate_chain": VALIDATE_CHAIN_SQL,
+    "reject_rule_counts": REJECT_RULE_COUNTS_SQL,
     "chain_dedup": CHAIN_DEDUP_SQL,
     "quality_flags": QUALITY_FLAGS_SQL,
     "market_hours": MARKET_HOURS_SQL,

@@ -51,6 +51,10 @@ def _norm(v):
     return v
 
 
+def norm_row(values) -> tuple:
+    return tuple(_norm(x) for x in values)
+
+
 def rows_of_spark(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 

@@ -6,7 +6,7 @@ import pytest
 
 import compare
 from strikeline.plans import queries
-from strikeline.plans.reference_sql import REFERENCE_SQL
+from strikeline.plans.reference_sql import BASIS_SKIPPED_SQL, REFERENCE_SQL
 
 FOLDERS = ("sf0.01", "odd")
 
@@ -38,3 +38,27 @@ def test_query_matches_reference(spark, connections, folder, name):
     want = compare.rows_of_duck(con, REFERENCE_SQL[name], df.columns)
     problem = compare.diff(got, want)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_basis_warnings_follow_the_skipped_snapshots_once_per_cooldown(spark, connections, folder):
+    if folder not in connections:
+        pytest.skip(f"{folder} tables not present")
+    path, con = connections[folder]
+    skipped = con.sql(BASIS_SKIPPED_SQL).fetchall()
+    by_underlying = {}
+    for underlying, expiry, fetched_at, reason, age in skipped:
+        by_underlying.setdefault(underlying, []).append((fetched_at, expiry, reason, age))
+    want = []
+    for underlying, rows in by_underlying.items():
+        last = None
+        for fetched_at, expiry, reason, age in sorted(rows, key=lambda r: (r[0], r[1])):
+            if last is None or (fetched_at - last).total_seconds() >= 300:
+                text = (f"Cached futures quote is stale ({age:.0f}s old) -- skipping futures_basis" if reason == "stale"
+                        else "No cached futures quote yet -- skipping futures_basis")
+                want.append(compare.norm_row((underlying, expiry, fetched_at, reason, age, text)))
+                last = fetched_at
+    got = compare.rows_of_spark(queries.basis_stale_warnings(spark, path))
+    assert want, "the tables should hold skipped snapshots"
+    problem = compare.diff(got, want)
+    assert problem is None, problem
