@@ -128,3 +128,13 @@ def test_alert_cooldown_matches_a_greedy_walk_at_small_scale(spark, data_root):
     got = {(r["data_type"], r["check_time"])
            for r in queries.alert_cooldown(spark, source).select("data_type", "check_time").collect()}
     assert got == want
+
+
+def test_cooldown_carries_across_midnight_and_restarts_after_a_quiet_day(spark):
+    t0 = dt.datetime(2026, 3, 2, 23, 58, tzinfo=UTC)
+    offsets = (0, 180, 630, 700, 86_400 * 2, 86_400 * 2 + 599, 86_400 * 2 + 600)
+    rows = [(t0 + dt.timedelta(seconds=s), "k", float(i)) for i, s in enumerate(offsets)]
+    df = spark.createDataFrame(rows, "at timestamp, key string, v double")
+    got = sorted(r["v"] for r in monitor.once_per_cooldown(df, ["key"], "at", 600).collect())
+    # 180 s after midnight's emit is suppressed although it falls on the next day.
+    assert got == [0.0, 2.0, 4.0, 6.0]
