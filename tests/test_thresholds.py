@@ -97,3 +97,53 @@ def test_outage_alert_needs_an_error_past_two_minutes(spark):
     got = {r["source_account"]: r["alert_at"] for r in vendor.outage_episodes(df).collect()}
     assert got["a"] is None
     assert got["b"].replace(tzinfo=UTC) == t0 + dt.timedelta(seconds=120, microseconds=1)
+
+
+def test_nearest_expiry_counts_the_ist_date_and_skips_junk(spark):
+    from strikeline.sources.payloads import nearest_expiry
+
+    # 20:00 UTC on 1 March is already 2 March in IST.
+    late = dt.datetime(2026, 3, 1, 20, 0, tzinfo=UTC)
+    lists = spark.createDataFrame(
+        [(1, "IDX50", late, ["2026-03-05", "junk", "2026-03-01", "2026-03-02", "2026-3-9", ""]),
+         (2, "IDX50", late, ["not a date", "2026-02-27"]),
+         (3, "IDX50", late, [])],
+        "response_id long, underlying string, fetched_at timestamp, expiries array<string>",
+    )
+    got = {r["response_id"]: r["nearest_expiry"] for r in nearest_expiry(lists).collect()}
+    assert got == {1: dt.date(2026, 3, 2), 2: None, 3: None}
+
+
+def test_nearest_future_keeps_the_contract_on_its_expiry_day_and_rolls_after(spark):
+    from strikeline.operators.instruments import nearest_future
+
+    scan = spark.createDataFrame(
+        [("NSE", "D", "IDX50", "FUTIDX", "F1", dt.date(2026, 3, 26)),
+         ("NSE", "D", "IDX50", "FUTIDX", "F2", dt.date(2026, 4, 30)),
+         ("NSE", "D", "IDX50", "OPTIDX", "O1", dt.date(2026, 3, 27)),
+         ("BSE", "D", "IDX50", "FUTIDX", "B1", dt.date(2026, 3, 27))],
+        "exch_id string, segment string, underlying_symbol string, instrument_type string, "
+        "security_id string, expiry date",
+    )
+    dates = spark.createDataFrame(
+        [("IDX50", dt.date(2026, 3, 26)), ("IDX50", dt.date(2026, 3, 27)), ("IDX50", dt.date(2026, 5, 1))],
+        "underlying string, trade_date date",
+    )
+    got = {r["trade_date"]: r["future_id"] for r in nearest_future(dates, scan).collect()}
+    assert got == {dt.date(2026, 3, 26): "F1", dt.date(2026, 3, 27): "F2", dt.date(2026, 5, 1): None}
+
+
+def test_latest_state_keeps_a_tick_exactly_two_hours_before_the_close(spark):
+    from strikeline.operators.ticks import latest_state
+
+    close = dt.datetime(2026, 3, 2, 15, 35, tzinfo=IST).astimezone(UTC)
+    day = dt.date(2026, 3, 2)
+    two_hours = dt.timedelta(hours=2)
+    ticks = spark.createDataFrame(
+        [(day, "A", close - two_hours, 1, 10.0), (day, "B", close - two_hours - dt.timedelta(microseconds=1), 2, 11.0),
+         (day, "C", close + dt.timedelta(seconds=1), 3, 12.0)],
+        "trade_date date, security_id string, fetched_at timestamp, msg_id long, ltp double",
+    ).withColumn("volume", F.lit(None).cast("long")).withColumn("oi", F.lit(None).cast("long"))
+    got = {r["security_id"]: r["age_seconds"] for r in latest_state(ticks).collect()}
+    # A tick after the close is not yet known at the close.
+    assert got == {"A": 7200.0}
