@@ -83,6 +83,11 @@ CADENCE_SECONDS = {
 }
 MISSING_WARN_SHARE = 0.01
 
+# Seven-day soak run: the mode of each trading day in the run, and its targets.
+SOAK_DAY_MODES = ("safe", "normal", "production", "production", "production", "production", "production")
+SOAK_MIN_COMPLETE_SHARE = 0.98
+SOAK_MAX_DOWNTIME_SECONDS = 120
+
 # Underlyings the collector checks at start-up.
 INDEX_SYMBOL = "IDX50"
 INDEX_EXPECTED_ID = "26001"

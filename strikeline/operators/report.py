@@ -7,11 +7,11 @@ per calendar day and are built from the data's own date range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline import config
-from strikeline.functions.timecols import ist_date
+from strikeline.functions.timecols import ist_date, ist_instant, is_market_day, micros_between
 
 SESSION_SECONDS = config.SESSION_LENGTH_SECONDS
 
@@ -226,3 +226,102 @@ def daily_report(
         "reasons",
         "verdict",
     )
+
+
+def session_downtime(outages: DataFrame) -> DataFrame:
+    """Seconds of feed outage inside each IST day's session, per day.
+
+    Each outage is cut at the session open and close of every IST date it
+    spans (one row per spanned date, so a long outage is spread over days).
+    An outage with no reconnect in the data counts to the close of the day
+    it started on.
+    """
+    o = outages.filter(F.col("started_at").isNotNull()).select(
+        "started_at",
+        F.coalesce(
+            F.col("ended_at"), ist_instant(ist_date("started_at"), config.SESSION_CLOSE_SECONDS)
+        ).alias("_end"),
+    )
+    o = o.filter(F.col("_end") > F.col("started_at"))
+    spans = o.select(
+        "started_at", "_end", F.explode(F.sequence(ist_date("started_at"), ist_date("_end"))).alias("day")
+    )
+    lo = F.greatest(F.col("started_at"), ist_instant(F.col("day"), config.SESSION_OPEN_SECONDS))
+    hi = F.least(F.col("_end"), ist_instant(F.col("day"), config.SESSION_CLOSE_SECONDS))
+    overlap = F.greatest(micros_between(hi, lo), F.lit(0)) / F.lit(1_000_000.0)
+    return spans.groupBy("day").agg(F.sum(overlap).alias("downtime_seconds"))
+
+
+def soak_summary(
+    cycles: DataFrame,
+    api: DataFrame,
+    outages: DataFrame,
+    first_day: str | None = None,
+    holidays: list[str] | tuple[str, ...] = (),
+) -> DataFrame:
+    """Grade the trading days of seven-day soak runs against the soak targets.
+
+    Trading days (weekdays that are not holidays) from `first_day` on, or from
+    the first day with data, are numbered in order; each run of seven takes
+    the modes safe, normal, then production for five days. A day meets the
+    targets when each critical stream (chain cycles, quote cycles, index
+    ticks) reaches 98% of the cycles expected in that day's mode, feed
+    downtime inside the session is under two minutes, and, in normal or
+    production mode, no request was rate limited. A run is ready when it has
+    all seven days and every one meets the targets.
+
+    The day spine holds one row per calendar day, so numbering the days is a
+    window over a table of at most a few hundred rows.
+    """
+    days = cycles.select("day").filter(is_market_day(F.col("day"), holidays))
+    if first_day is not None:
+        days = days.filter(F.col("day") >= F.lit(first_day).cast("date"))
+    idx = F.row_number().over(Window.orderBy("day")) - 1
+    modes = F.array(*[F.lit(m) for m in config.SOAK_DAY_MODES])
+    n = len(config.SOAK_DAY_MODES)
+    days = days.withColumn("_i", idx).select(
+        "day",
+        (F.floor(F.col("_i") / n) + 1).cast("int").alias("run"),
+        (F.col("_i") % n + 1).cast("int").alias("day_in_run"),
+        F.element_at(modes, (F.col("_i") % n + 1).cast("int")).alias("mode"),
+    )
+    comp = None
+    for mode in sorted(set(config.SOAK_DAY_MODES)):
+        part = completeness(cycles, mode)
+        comp = part if comp is None else comp.unionByName(part)
+    share = comp.groupBy("day", "mode").pivot("stream", [s for s, _ in STREAMS]).agg(
+        F.first(F.lit(1.0) - F.col("missing_pct"))
+    )
+    rl = api.groupBy("day").agg(F.sum("rate_limited").alias("_rl"))
+    down = session_downtime(outages)
+    d = (
+        days.join(share, ["day", "mode"], "left")
+        .join(rl, "day", "left")
+        .join(down, "day", "left")
+        .select(
+            "run", "day_in_run", "day", "mode",
+            F.col("option_chain").alias("chain_complete"),
+            F.col("quote").alias("quote_complete"),
+            F.col("ws_index").alias("index_ticks_complete"),
+            F.coalesce(F.col("_rl"), F.lit(0)).cast("long").alias("rate_limited"),
+            F.coalesce(F.col("downtime_seconds"), F.lit(0.0)).alias("downtime_seconds"),
+        )
+    )
+    target = config.SOAK_MIN_COMPLETE_SHARE
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("mode").isin("normal", "production") & (F.col("rate_limited") > 0), F.lit("rate_limited")),
+            F.when(F.col("chain_complete") < target, F.lit("chain_cycles_below_target")),
+            F.when(F.col("quote_complete") < target, F.lit("quote_cycles_below_target")),
+            F.when(F.col("index_ticks_complete") < target, F.lit("index_ticks_below_target")),
+            F.when(
+                F.col("downtime_seconds") >= config.SOAK_MAX_DOWNTIME_SECONDS, F.lit("feed_downtime_over_target")
+            ),
+        )
+    )
+    d = d.withColumn("reasons", reasons).withColumn("day_ok", F.size("reasons") == 0)
+    per_run = Window.partitionBy("run")
+    return d.withColumn("run_days", F.count(F.lit(1)).over(per_run).cast("int")).withColumn(
+        "run_ready", (F.col("run_days") == n) & F.min(F.col("day_ok").cast("int")).over(per_run).cast("boolean")
+    )
+

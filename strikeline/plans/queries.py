@@ -348,6 +348,13 @@ def daily_verdict(spark: SparkSession, source_dir: str, mode: str = "safe") -> D
     return report.daily_verdict(_cycles(t), api, t.table("gap_log"), mode)
 
 
+def soak_summary(spark: SparkSession, source_dir: str, first_day: str | None = None) -> DataFrame:
+    """Each trading day of seven-day soak runs graded against the soak targets."""
+    t = Landed(spark, source_dir, share_clean=True)
+    outages = vendor.outage_episodes(t.table("feed_events"))
+    return report.soak_summary(_cycles(t), report.api_counts(t.table("request_log")), outages, first_day)
+
+
 def daily_report_rows(spark: SparkSession, source_dir: str, mode: str = "safe") -> DataFrame:
     """The daily summary records, without writing them."""
     t = Landed(spark, source_dir, share_clean=True)
