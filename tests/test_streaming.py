@@ -68,3 +68,11 @@ def test_rolling_state_over_micro_batches(spark, data_root, isolated_store, scra
         rolling.partial_snapshot(clean).select(*chain.SNAPSHOT, "partial"), list(chain.SNAPSHOT)
     )
     same(got, want)
+
+
+def test_gap_alerts_stream_gives_the_batch_alerts(spark, data_root, isolated_store):
+    from strikeline.streaming import monitor as stream_monitor
+
+    source = os.path.join(data_root, "sf0.01")
+    got = stream_monitor.stream_gap_alerts(spark, source)
+    same(got, queries.alert_cooldown(spark, source))
