@@ -23,15 +23,25 @@ STORE_CONF = "strikeline.store.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared work folder: `strikeline.store.dir`, else the checkpoint folder.
 
-    When neither is configured (a local session, as in tests) a fresh local
-    folder is made and registered as the checkpoint folder.
+    On a cluster the checkpoint folder must be a shared one, named by
+    `spark.checkpoint.dir`; a machine-local folder would vanish with its
+    executor. Only a local-mode session (as in tests) with neither setting
+    gets a fresh local folder, registered as its checkpoint folder.
     """
     explicit = spark.conf.get(STORE_CONF, None)
     if explicit:
         return explicit
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current and not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+        current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or strikeline.store.dir) to a shared folder: "
+                "jobs store their state and lineage cuts there"
+            )
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="strikeline-"))
         current = sc.getCheckpointDir()
     return current
