@@ -1052,6 +1052,30 @@ SELECT make_timestamp(c.t)::TIMESTAMPTZ AS check_time, c.data_type, c.severity,
 FROM cand c JOIN emit e ON c.data_type = e.data_type AND c.t = e.t
 """
 
+BASIS_STALE_WARNINGS_SQL = f"""
+WITH RECURSIVE skipped AS MATERIALIZED ({BASIS_SKIPPED_SQL}),
+cand AS MATERIALIZED (
+    SELECT underlying, epoch_us(fetched_at) AS t, fetched_at,
+        arg_min(struct_pack(expiry := expiry, reason := reason, age := quote_age_seconds), expiry) AS s
+    FROM skipped GROUP BY underlying, fetched_at
+),
+nxt AS MATERIALIZED (
+    SELECT a.underlying, a.t, b.t AS next_t
+    FROM cand a ASOF LEFT JOIN cand b ON a.underlying = b.underlying AND b.t >= a.t + 300000000
+),
+emit(underlying, t) AS (
+    SELECT underlying, min(t) FROM cand GROUP BY underlying
+    UNION ALL
+    SELECT n.underlying, n.next_t FROM emit e JOIN nxt n ON n.underlying = e.underlying AND n.t = e.t
+    WHERE n.next_t IS NOT NULL
+)
+SELECT c.underlying, c.s.expiry AS expiry, c.fetched_at, c.s.reason AS reason, c.s.age AS quote_age_seconds,
+    CASE WHEN c.s.reason = 'stale'
+         THEN 'Cached futures quote is stale (' || format('{{:.0f}}', c.s.age) || 's old) -- skipping futures_basis'
+         ELSE 'No cached futures quote yet -- skipping futures_basis' END AS message
+FROM cand c JOIN emit e ON c.underlying = e.underlying AND c.t = e.t
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "put_call_ratio": PUT_CALL_RATIO_SQL,
@@ -1109,4 +1133,5 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_verdict": DAILY_VERDICT_SQL,
     "gap_detect": GAP_DETECT_SQL,
     "alert_cooldown": ALERT_COOLDOWN_SQL,
+    "basis_stale_warnings": BASIS_STALE_WARNINGS_SQL,
 }
