@@ -1076,6 +1076,14 @@ SELECT c.underlying, c.s.expiry AS expiry, c.fetched_at, c.s.reason AS reason, c
 FROM cand c JOIN emit e ON c.underlying = e.underlying AND c.t = e.t
 """
 
+WATCH_COVERAGE_SQL = f"""
+WITH hb AS ({HEARTBEATS_SQL}), {_WATCH_VALUES}
+SELECT w.stream, w.interval_s::INTEGER AS interval_seconds, w.grace_s::INTEGER AS grace_seconds,
+    true AS enabled, NULL::VARCHAR AS disabled_reason,
+    EXISTS (SELECT 1 FROM hb WHERE hb.stream = w.stream) AS ever_written
+FROM watch w
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "put_call_ratio": PUT_CALL_RATIO_SQL,
@@ -1134,4 +1142,5 @@ REFERENCE_SQL: dict[str, str] = {
     "gap_detect": GAP_DETECT_SQL,
     "alert_cooldown": ALERT_COOLDOWN_SQL,
     "basis_stale_warnings": BASIS_STALE_WARNINGS_SQL,
+    "watch_coverage": WATCH_COVERAGE_SQL,
 }
