@@ -1084,6 +1084,24 @@ SELECT w.stream, w.interval_s::INTEGER AS interval_seconds, w.grace_s::INTEGER A
 FROM watch w
 """
 
+ID_DRIFT_SQL = """
+WITH wanted(name, expected_id, itype) AS (VALUES
+    ('IDX50', '26001', 'INDEX'), ('ORBITEL', NULL, 'EQUITY'), ('KESTRAL', NULL, 'EQUITY'),
+    ('VANTIX', NULL, 'EQUITY'), ('MERIDA', NULL, 'EQUITY'), ('TORQEN', NULL, 'EQUITY')),
+n AS (
+    SELECT w.name, w.expected_id,
+        (SELECT count(DISTINCT i.security_id) FROM instruments i
+         WHERE i.exch_id = 'NSE' AND i.instrument_type = w.itype AND i.underlying_symbol = w.name) AS n_ids,
+        (SELECT min(i.security_id) FROM instruments i
+         WHERE i.exch_id = 'NSE' AND i.instrument_type = w.itype AND i.underlying_symbol = w.name) AS one
+    FROM wanted w
+)
+SELECT name, expected_id::VARCHAR AS expected_id, CASE WHEN n_ids = 1 THEN one END AS resolved_id,
+    CASE WHEN n_ids = 1 AND expected_id IS NOT NULL AND one <> expected_id THEN 'drift'
+         WHEN n_ids = 1 THEN 'ok' WHEN n_ids = 0 THEN 'missing' ELSE 'ambiguous' END AS status
+FROM n
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "put_call_ratio": PUT_CALL_RATIO_SQL,
@@ -1143,4 +1161,5 @@ REFERENCE_SQL: dict[str, str] = {
     "alert_cooldown": ALERT_COOLDOWN_SQL,
     "basis_stale_warnings": BASIS_STALE_WARNINGS_SQL,
     "watch_coverage": WATCH_COVERAGE_SQL,
+    "id_drift": ID_DRIFT_SQL,
 }
