@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strikeline import config
+from strikeline import config, sinks
 from strikeline.functions.timecols import ist_date, micros_between
 
 _MICROS = 1_000_000
@@ -131,58 +131,50 @@ def feed_reconcile(quotes: DataFrame, ticks: DataFrame,
     )
 
 
-def basis_staleness(snapshots: DataFrame, quotes: DataFrame,
-                    max_age_seconds: float = config.BASIS_MAX_AGE_SECONDS) -> DataFrame:
+def basis_staleness(snapshots: DataFrame, quotes: DataFrame) -> DataFrame:
     """Snapshots with a spot but no fresh futures quote, and why the basis was skipped.
 
     `snapshots` carries (underlying, expiry, fetched_at, spot, future_id,
-    trade_date, futures_basis); `quotes` is (security_id, fetched_at, price)
+    trade_date, futures_basis), futures_basis being null when no quote of
+    the future is fresh enough; `quotes` is (security_id, fetched_at, price)
     with usable prices only. Reason is 'missing' when the future has no quote
     at or before the snapshot, else 'stale' with the age of its latest quote.
 
     The latest quote at any age is found without scanning one future's whole
     history in a task: within an IST trade date it is a running maximum over
     (future, date), and the carry from earlier dates comes from a small
-    per-(future, date) table of last quote times.
+    per-(future, date) table of last quote times. Skipped snapshots and
+    quotes form one event table, materialised once in the shared checkpoint
+    folder because both steps read it.
     """
     skipped = snapshots.filter(F.col("spot").isNotNull() & F.col("futures_basis").isNull()).select(
-        "underlying", "expiry", "fetched_at", "future_id", "trade_date"
+        "underlying", "expiry", "fetched_at", "future_id", "trade_date",
+        F.lit(None).cast("timestamp").alias("_quote_at"), F.lit(1).alias("_kind"),
     )
     q = quotes.select(
+        F.lit(None).cast("string").alias("underlying"),
+        F.lit(None).cast("date").alias("expiry"),
+        "fetched_at",
         F.col("security_id").alias("future_id"),
-        F.col("fetched_at").alias("_quote_at"),
         ist_date("fetched_at").alias("trade_date"),
+        F.col("fetched_at").alias("_quote_at"),
+        F.lit(0).alias("_kind"),
     )
-    day_last = q.groupBy("future_id", "trade_date").agg(F.max("_quote_at").alias("_day_last"))
-    days = skipped.filter(F.col("future_id").isNotNull()).select("future_id", "trade_date").distinct()
-    days = days.withColumn("_day_last", F.lit(None).cast("timestamp")).unionByName(day_last)
+    events = sinks.cut_lineage(skipped.unionByName(q))
     earlier = (
         Window.partitionBy("future_id").orderBy(F.unix_date("trade_date"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    carry = days.groupBy("future_id", "trade_date").agg(F.max("_day_last").alias("_day_last")).select(
+    carry = events.groupBy("future_id", "trade_date").agg(F.max("_quote_at").alias("_day_last")).select(
         "future_id", "trade_date", F.max("_day_last").over(earlier).alias("_carry")
     )
-    events = skipped.select(
-        "underlying", "expiry", "fetched_at", "future_id", "trade_date",
-        F.lit(None).cast("timestamp").alias("_quote_at"), F.lit(1).alias("_kind"),
-    ).unionByName(
-        q.select(
-            F.lit(None).cast("string").alias("underlying"), F.lit(None).cast("date").alias("expiry"),
-            F.col("_quote_at").alias("fetched_at"), "future_id", "trade_date", "_quote_at", F.lit(0).alias("_kind"),
-        ).join(days.select("future_id", "trade_date").distinct(), ["future_id", "trade_date"], "left_semi")
-    )
     within = Window.partitionBy("future_id", "trade_date").orderBy("fetched_at", "_kind").rowsBetween(
         Window.unboundedPreceding, 0
     )
     latest = events.withColumn("_latest", F.max("_quote_at").over(within)).filter(F.col("_kind") == 1)
-    with_future = latest.join(carry, ["future_id", "trade_date"], "left").select(
+    out = latest.join(carry, ["future_id", "trade_date"], "left").select(
         "underlying", "expiry", "fetched_at", F.coalesce("_latest", "_carry").alias("latest_quote_at")
     )
-    no_future = skipped.filter(F.col("future_id").isNull()).select(
-        "underlying", "expiry", "fetched_at", F.lit(None).cast("timestamp").alias("latest_quote_at")
-    )
-    out = with_future.unionByName(no_future)
     age = micros_between(F.col("fetched_at"), F.col("latest_quote_at")) / F.lit(float(_MICROS))
     stale = F.col("latest_quote_at").isNotNull()
     message = F.when(
