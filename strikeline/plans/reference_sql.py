@@ -1102,6 +1102,39 @@ SELECT name, expected_id::VARCHAR AS expected_id, CASE WHEN n_ids = 1 THEN one E
 FROM n
 """
 
+REJECT_SUMMARY_SQL = f"""
+WITH failed AS (
+    SELECT poll_id, pos, strike, option_type,
+        list_filter([
+            CASE WHEN fetched_at IS NULL THEN 'fetched_at is missing' END,
+            CASE WHEN expiry IS NULL THEN 'expiry is missing' END,
+            CASE WHEN strike IS NULL OR isnan(strike) OR strike <= 0 THEN 'strike must be a positive number' END,
+            CASE WHEN option_type IS NULL OR option_type NOT IN ('CE', 'PE') THEN 'option_type must be CE or PE' END,
+            CASE WHEN ltp < 0 OR isnan(ltp) THEN 'ltp must be a non-negative number' END,
+            CASE WHEN oi < 0 THEN 'oi must be a non-negative integer' END,
+            CASE WHEN prev_oi < 0 THEN 'prev_oi must be a non-negative integer' END,
+            CASE WHEN volume < 0 THEN 'volume must be a non-negative integer' END,
+            CASE WHEN iv < 0 OR isnan(iv) THEN 'iv must be a non-negative number' END,
+            CASE WHEN bid < 0 OR isnan(bid) THEN 'bid must be a non-negative number' END,
+            CASE WHEN ask < 0 OR isnan(ask) THEN 'ask must be a non-negative number' END,
+            CASE WHEN underlying_ltp < 0 OR isnan(underlying_ltp) THEN 'underlying_ltp must be a non-negative number' END
+        ], lambda x: x IS NOT NULL) AS errors
+    FROM chain_legs
+),
+per_poll AS (
+    SELECT poll_id, count(*) AS rejected, arg_min(struct_pack(pos := pos, strike := strike,
+        option_type := option_type, errors := errors), pos) AS f
+    FROM failed WHERE len(errors) > 0 GROUP BY poll_id
+)
+SELECT poll_id, 'option_chain_snapshots' AS component, 'warning' AS severity, rejected::BIGINT AS rejected,
+    substring('option_chain_snapshots: ' || rejected || ' record(s) rejected on validation. First error: '
+        || substring('pos ' || f.pos || ' strike '
+            || CASE WHEN f.strike IS NULL THEN 'null' WHEN isnan(f.strike) THEN 'NaN' ELSE f.strike::VARCHAR END
+            || ' type ' || coalesce(f.option_type, 'null') || ': ' || array_to_string(f.errors, '; '), 1, 300),
+        1, 2000) AS message
+FROM per_poll
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "put_call_ratio": PUT_CALL_RATIO_SQL,
@@ -1162,4 +1195,5 @@ REFERENCE_SQL: dict[str, str] = {
     "basis_stale_warnings": BASIS_STALE_WARNINGS_SQL,
     "watch_coverage": WATCH_COVERAGE_SQL,
     "id_drift": ID_DRIFT_SQL,
+    "reject_summary": REJECT_SUMMARY_SQL,
 }
