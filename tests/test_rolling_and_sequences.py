@@ -138,3 +138,32 @@ def test_cooldown_carries_across_midnight_and_restarts_after_a_quiet_day(spark):
     got = sorted(r["v"] for r in monitor.once_per_cooldown(df, ["key"], "at", 600).collect())
     # 180 s after midnight's emit is suppressed although it falls on the next day.
     assert got == [0.0, 2.0, 4.0, 6.0]
+
+
+def test_universe_diff_matches_set_differences_of_successive_universes(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from strikeline.plans import queries
+    from strikeline.plans.pipeline import Landed
+
+    source = os.path.join(data_root, "sf0.01")
+    clean = Landed(spark, source).clean
+    recentred = defaultdict(list)
+    for r in universe.universe_hysteresis(clean).filter("recentred").collect():
+        recentred[(r["underlying"], r["expiry"], r["trade_date"])].append(r["fetched_at"])
+    ids = defaultdict(set)
+    for r in universe.atm_universe(clean).collect():
+        ids[(r["underlying"], r["expiry"], r["fetched_at"])].add(r["security_id"])
+    want = set()
+    for (underlying, expiry, day), times in recentred.items():
+        current = set()
+        for t in sorted(times):
+            new = ids[(underlying, expiry, t)]
+            want |= {(underlying, expiry, day, t, i, "subscribe") for i in new - current}
+            want |= {(underlying, expiry, day, t, i, "unsubscribe") for i in current - new}
+            current = new
+    got = [tuple(r) for r in queries.universe_diff(spark, source).collect()]
+    assert want, "the tables should re-centre at least once"
+    assert len(got) == len(set(got))
+    assert set(got) == want
