@@ -139,3 +139,22 @@ def test_quality_flags_keep_only_true_entries(spark):
         "bid_gt_ask": True, "stale_snapshot": True,
     }
     assert got[110.0] is None and got[120.0] is None
+
+
+def test_market_packet_json_round_trips_to_its_columns(spark, data_root):
+    import datetime as dt
+    import json
+    import os
+
+    from strikeline.plans import queries
+    from strikeline.plans.pipeline import PACKET_FIELDS
+
+    rows = queries.market_packet(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert rows
+    for r in rows:
+        packet = json.loads(r["packet"])
+        assert list(packet) == ["fetched_at", "expiry", *PACKET_FIELDS]
+        assert packet["expiry"] == r["expiry"].isoformat()
+        assert dt.datetime.fromisoformat(packet["fetched_at"]) == r["fetched_at"].replace(tzinfo=UTC)
+        for f in PACKET_FIELDS:
+            assert packet[f] == r[f], (f, packet[f], r[f])
