@@ -52,3 +52,21 @@ def test_derived_metrics_rerun_replaces_dates(spark, data_root, isolated_store):
     first = jobs.derived_metrics_run(spark, source).count()
     assert jobs.derived_metrics_run(spark, source).count() == first
     assert first == queries.metrics_long(spark, source).count()
+
+
+def test_tick_backfill_stores_the_clean_ticks_and_reruns_add_nothing(spark, data_root, isolated_store):
+    source = os.path.join(data_root, "sf0.01")
+    stored = jobs.tick_feed_backfill(spark, source)
+    want = queries.tick_dedup(spark, source).select(*[c for c in stored.columns if c != "trade_date"])
+    assert compare.diff(rows(stored.drop("trade_date")), rows(want)) is None
+    assert jobs.tick_feed_backfill(spark, source).count() == stored.count()
+
+
+def test_quote_and_overseas_ingest_reruns_add_nothing(spark, data_root, isolated_store):
+    source = os.path.join(data_root, "sf0.01")
+    quotes = jobs.quote_ingest(spark, source).count()
+    assert quotes > 0 and jobs.quote_ingest(spark, source).count() == quotes
+    overseas = jobs.global_indices_ingest(spark, source)
+    n = overseas.count()
+    assert n > 0 and jobs.global_indices_ingest(spark, source).count() == n
+    assert overseas.select("symbol", "minute").distinct().count() == n
