@@ -76,3 +76,27 @@ def test_gap_alerts_stream_gives_the_batch_alerts(spark, data_root, isolated_sto
     source = os.path.join(data_root, "sf0.01")
     got = stream_monitor.stream_gap_alerts(spark, source)
     same(got, queries.alert_cooldown(spark, source))
+
+
+def test_chain_metrics_stream_over_micro_batches_gives_the_batch_metrics(spark, data_root, isolated_store, scratch):
+    from strikeline.functions.timecols import ist_date
+    from strikeline.operators import asof, instruments, quality
+    from strikeline.plans.pipeline import unpivot_snapshot_metrics
+    from strikeline.sources import payloads
+
+    source = os.path.join(data_root, "sf0.01")
+    landed = split_files(spark, source, "rest_responses", os.path.join(scratch, "responses"), 3,
+                         ["landed_at", "response_id"])
+    got = stream_chain.stream_chain_metrics(spark, source, stream_dir=landed, max_files_per_trigger=1)
+
+    t = Landed(spark, source)
+    responses = t.table("rest_responses")
+    valid = quality.with_chain_validation(payloads.chain_flatten(responses)).filter("valid")
+    clean = chain.dedup_first_arrival(valid.drop("error_count", "errors", "valid"), ("landed_at", "response_id"))
+    metrics = chain.snapshot_metrics(clean)
+    snaps = metrics.select(*chain.SNAPSHOT, "spot").withColumn("trade_date", ist_date("fetched_at"))
+    futures = instruments.nearest_future(snaps.select("underlying", "trade_date"), t.scan)
+    basis = asof.futures_basis(snaps, futures, payloads.futures_quotes(responses))
+    want = unpivot_snapshot_metrics(metrics.join(basis, list(chain.SNAPSHOT), "left"))
+    assert want.count() > 0
+    same(got, want)
