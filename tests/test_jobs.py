@@ -70,3 +70,18 @@ def test_quote_and_overseas_ingest_reruns_add_nothing(spark, data_root, isolated
     n = overseas.count()
     assert n > 0 and jobs.global_indices_ingest(spark, source).count() == n
     assert overseas.select("symbol", "minute").distinct().count() == n
+
+
+def test_daily_report_round_trips_through_json_and_agrees_with_its_parts(spark, data_root, isolated_store):
+    source = os.path.join(data_root, "sf0.01")
+    written = jobs.daily_report(spark, source)
+    in_memory = queries.daily_report_rows(spark, source)
+    assert compare.diff(rows(written), rows(in_memory.select(*written.columns))) is None
+    got = {r["day"]: r for r in written.collect()}
+    cycles = {r["day"]: r for r in queries.cycle_counts(spark, source).collect()}
+    verdicts = {r["day"]: r for r in queries.daily_verdict(spark, source).collect()}
+    assert set(got) == set(cycles) == set(verdicts)
+    for day, r in got.items():
+        assert r["option_chain_cycles"] == cycles[day]["option_chain_cycles"]
+        assert r["quote_cycles"] == cycles[day]["quote_cycles"]
+        assert (r["verdict"], list(r["reasons"])) == (verdicts[day]["verdict"], list(verdicts[day]["reasons"]))
