@@ -85,3 +85,21 @@ def test_daily_report_round_trips_through_json_and_agrees_with_its_parts(spark,
         assert r["option_chain_cycles"] == cycles[day]["option_chain_cycles"]
         assert r["quote_cycles"] == cycles[day]["quote_cycles"]
         assert (r["verdict"], list(r["reasons"])) == (verdicts[day]["verdict"], list(verdicts[day]["reasons"]))
+
+
+def test_instrument_refresh_publishes_the_dimension_and_stops_on_drift(spark, data_root, isolated_store, scratch):
+    source = os.path.join(data_root, "sf0.01")
+    published = jobs.instrument_refresh(spark, source)
+    want = Landed(spark, source).scan.distinct()
+    assert compare.diff(rows(published), rows(want.select(*published.columns))) is None
+
+    # A made-up master whose index id differs from the expected one.
+    drifted = os.path.join(scratch, "drifted")
+    master = Landed(spark, source).table("instruments").withColumn(
+        "security_id",
+        F.when((F.col("underlying_symbol") == "IDX50") & (F.col("instrument_type") == "INDEX"), F.lit("99999"))
+        .otherwise(F.col("security_id")),
+    )
+    master.write.parquet(os.path.join(drifted, "instruments.parquet"))
+    with pytest.raises(jobs.InstrumentDriftError, match="IDX50=drift"):
+        jobs.instrument_refresh(spark, drifted)
