@@ -103,3 +103,18 @@ def test_instrument_refresh_publishes_the_dimension_and_stops_on_drift(spark, da
     master.write.parquet(os.path.join(drifted, "instruments.parquet"))
     with pytest.raises(jobs.InstrumentDriftError, match="IDX50=drift"):
         jobs.instrument_refresh(spark, drifted)
+
+
+def test_chain_response_ingest_stores_first_valid_legs_and_reruns_add_nothing(spark, data_root, isolated_store):
+    from strikeline.operators import chain, quality
+    from strikeline.sources import payloads
+
+    source = os.path.join(data_root, "sf0.01")
+    stored = jobs.chain_response_ingest(spark, source)
+    flat = payloads.chain_flatten(Landed(spark, source).table("rest_responses"))
+    valid = quality.with_chain_validation(flat).filter("valid").drop("error_count", "errors", "valid")
+    want = chain.dedup_first_arrival(valid, ("landed_at", "response_id"))
+    cols = [c for c in stored.columns if c in want.columns]
+    assert {"underlying", "expiry", "strike", "option_type", "fetched_at"} <= set(cols)
+    assert compare.diff(rows(stored.select(*cols)), rows(want.select(*cols))) is None
+    assert jobs.chain_response_ingest(spark, source).count() == stored.count()
