@@ -75,17 +75,19 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 def split_groups(members: DataFrame, group: str, member: str, size: str, block: int = BLOCK) -> DataFrame:
     """Deal each group's members to tasks `part` so that any two members meet in one of them.
 
-    Groups of up to two blocks stay whole. Larger ones are cut into blocks by
-    a hash of the member and every two blocks meet in a part of their own, so
-    no task holds more than two blocks, however large the group is.
+    Groups of up to two blocks stay whole (part and block 0). Larger ones are
+    cut into blocks by a hash of the member, and every two blocks meet in a
+    part of their own, numbered low block * 2**31 + high block. So no task
+    holds more than two blocks, however large the group is.
     """
     blocks = F.ceil(F.col(size) / block).cast("long")
-    own = F.pmod(F.xxhash64(member), blocks)
-    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda j: j != own)
-    part = F.when(F.col(size) <= 2 * block, F.array(F.lit(0).cast("long"))).otherwise(
-        F.transform(others, lambda j: F.least(j, own) * blocks + F.greatest(j, own))
+    whole = F.col(size) <= 2 * block
+    own = F.when(whole, F.lit(0).cast("long")).otherwise(F.pmod(F.xxhash64(member), blocks))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda j: j != F.col("block"))
+    part = F.when(whole, F.array(F.lit(0).cast("long"))).otherwise(
+        F.transform(others, lambda j: F.least(j, "block") * 2**31 + F.greatest(j, "block"))
     )
-    return members.withColumn("part", F.explode(part)).drop(size)
+    return members.withColumn("block", own).withColumn("part", F.explode(part)).drop(size)
 
 
 def linked_stars(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
