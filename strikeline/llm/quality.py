@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strikeline.llm.tables import by_bytes, keep, read_table
 from strikeline.llm.textbytes import SHINGLE_WORDS, flat_bytes, shingles, spread, word_bounds, word_hashes
@@ -74,13 +75,18 @@ def measure(column: pa.Array) -> list[np.ndarray]:
     return [counts, characters, symbols, dup_lines, repeated]
 
 
-def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, "text"):
-        found = [pa.array(x.astype(np.int64)) for x in measure(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "lang", "source", "text_hash")), *found],
-            names=["doc_id", "lang", "source", "text_hash", *MEASURES],
-        )
+def with_measures(documents: DataFrame) -> DataFrame:
+    """All columns of `documents`, which has a column text, and the measures of each text."""
+    names = documents.columns
+    at = names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes([batch.rename_columns([f"c{i}" for i in range(batch.num_columns)])], f"c{at}"):
+                found = [pa.array(x.astype(np.int64)) for x in measure(part.column(at))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], names=[*names, *MEASURES])
+
+    return documents.mapInArrow(run, StructType([*documents.schema.fields, *(StructField(m, LongType()) for m in MEASURES)]))
 
 
 #: What follows the language and source, as text over the measures.
@@ -121,29 +127,20 @@ def group_limits(measured: DataFrame) -> DataFrame:
     return limits.drop(*RATES, "level")
 
 
-def judge(documents: DataFrame) -> DataFrame:
-    """Measure every document and decide which to keep.
+def _rated(measured: DataFrame) -> DataFrame:
+    """Add base_failed and the rates."""
+    failed = F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")
+    rates = {r: F.expr(f"case when n_words > 0 then {rule} end") for r, rule in RATES.items()}
+    return measured.withColumns({"base_failed": failed, **rates})
 
-    Returns for every row doc_id, lang, source, text_hash, the measures
-    n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words, base_failed
-    (under ten words, or over a fifth of the words in repeated five-word
-    windows) and kept. A document that passes the base rules is dropped only
-    if it has far more symbols or repeated lines, or far longer or shorter
-    words, than is usual for its language and source. A null text counts as
-    empty and fails; null languages and sources are groups of their own.
-    """
-    texts = documents.select(F.col("doc_id").cast("long"), "lang", "source", F.xxhash64("text").alias("text_hash"), "text")
-    texts = texts.withColumns({c: F.col(c).cast("string") for c in ("lang", "source")})
-    schema = "doc_id long, lang string, source string, text_hash long, " + ", ".join(f"{m} long" for m in MEASURES)
-    measured = keep(texts.mapInArrow(_measures, schema))
-    measured = measured.withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
-    measured = measured.withColumns({r: F.expr(f"case when n_words > 0 then {rule} end") for r, rule in RATES.items()})
-    limits = keep(group_limits(measured))
+
+def _verdicts(rated: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add kept by the limits of each row's group, or of its language where the group is small."""
     own = limits.where(f"not is_language and n >= {LEAST_GROUP}").drop("is_language", "n").alias("own")
     wide = limits.where("is_language").drop("is_language", "source", "n").alias("wide")
-    rows = measured.alias("d")
-    same_lang = F.col("d.lang").eqNullSafe(F.col("own.lang")) & F.col("d.source").eqNullSafe(F.col("own.source"))
-    joined = rows.join(own, same_lang, "left").join(wide, F.col("d.lang").eqNullSafe(F.col("wide.lang")), "left")
+    lang, source = (F.col(f"d.{c}").cast("string") for c in ("lang", "source"))
+    joined = rated.alias("d").join(own, lang.eqNullSafe(F.col("own.lang")) & source.eqNullSafe(F.col("own.source")), "left")
+    joined = joined.join(wide, lang.eqNullSafe(F.col("wide.lang")), "left")
     usual = F.lit(True)
     for r in RATES:
         middle, reach = (F.coalesce(f"own.{r}_{x}", f"wide.{r}_{x}") for x in ("middle", "reach"))
@@ -151,17 +148,41 @@ def judge(documents: DataFrame) -> DataFrame:
         if r == "word_length":
             away = F.abs(away)
         usual = usual & (away <= reach + SCATTER[r] / F.sqrt("d.n_words"))
-    columns = ["doc_id", "lang", "source", "text_hash", *MEASURES, "base_failed"]
-    return joined.select(*(f"d.{c}" for c in columns), (~F.col("d.base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"))
+    return joined.select("d.*", (~F.col("d.base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"))
+
+
+def _measured(documents: DataFrame) -> DataFrame:
+    columns = [F.col("doc_id").cast("long"), *(F.col(c).cast("string") for c in ("lang", "source")), "text"]
+    return _rated(keep(with_measures(documents.select(*columns)).drop("text")))
+
+
+def judge(documents: DataFrame) -> DataFrame:
+    """Measure every document and decide which to keep.
+
+    Returns for every row doc_id, the measures n_words, word_chars, n_symbols,
+    n_dup_lines and n_repeat_words, base_failed (under ten words, or over a
+    fifth of the words in repeated five-word windows) and kept. A document
+    that passes the base rules is dropped only if it has far more symbols or
+    repeated lines, or far longer or shorter words, than is usual for its
+    language and source. A null text counts as empty and fails; null languages
+    and sources are groups of their own.
+    """
+    measured = _measured(documents)
+    return _verdicts(measured, keep(group_limits(measured))).select("doc_id", *MEASURES, "base_failed", "kept")
 
 
 def drop_poor(documents: DataFrame) -> DataFrame:
-    """The documents that `judge` keeps, with their own columns."""
-    poor = judge(documents).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return documents.join(poor, same, "left_anti")
+    """The documents that `judge` keeps, with their own columns.
+
+    Texts are measured again where they lie, so only the limits are sent around.
+    """
+    limits = keep(group_limits(_measured(documents)))
+    names = documents.columns
+    plain = documents.toDF(*(n if n in ("text", "lang", "source") else f"_{i}" for i, n in enumerate(names)))
+    kept = _verdicts(_rated(with_measures(plain)), limits).where("kept")
+    return kept.select(*plain.columns).toDF(*names)
 
 
 def quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge(read_table(spark, source_dir, "documents")).drop("lang", "source", "text_hash")
+    return judge(read_table(spark, source_dir, "documents"))
