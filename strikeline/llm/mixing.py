@@ -155,7 +155,7 @@ def mix(documents: DataFrame) -> DataFrame:
     turns = turns.join(line, "row_key").where("2 * taken >= size")
     turns = turns.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "turn").agg(F.min("_slot").alias("_slot"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return documents.join(turns, same).sortWithinPartitions("_slot").select(*(documents[c] for c in documents.columns))
+    return documents.hint("merge").join(turns, same).sortWithinPartitions("_slot").select(*(documents[c] for c in documents.columns))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -300,7 +300,7 @@ def repeated_bounds(documents: DataFrame) -> DataFrame:
     shared = (
         postings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated(buckets), "doc_id long, key long")
     )
-    keyed = documents.join(shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "doc_id")
+    keyed = documents.hint("merge").join(shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "doc_id")
     fragments = keyed.where("text is not null").mapInArrow(
         _fragments(buckets), "doc_id long, text_hash long, position long, anchor long, fragment binary"
     )
@@ -332,7 +332,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").withColumn("text_hash", F.xxhash64("text"))
     return (
-        texts.join(repeated_bounds(texts), ["doc_id", "text_hash"], "left")
+        texts.hint("merge").join(repeated_bounds(texts), ["doc_id", "text_hash"], "left")
         .select("doc_id", "text", "bounds")
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
@@ -345,7 +345,7 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
     own = {n: f"c{i}" for i, n in enumerate(names)}
     hashed = texts.withColumns({"doc_id": F.col(own["doc_id"]).cast("long"), "text_hash": F.xxhash64(own["text"])})
     bounds = repeated_bounds(hashed.select("doc_id", F.col(own["text"]).alias("text"), "text_hash"))
-    joined = hashed.join(bounds, ["doc_id", "text_hash"], "left").drop("doc_id", "text_hash")
+    joined = hashed.hint("merge").join(bounds, ["doc_id", "text_hash"], "left").drop("doc_id", "text_hash")
     joined = joined.withColumnRenamed(own["text"], "text")
     return joined.mapInArrow(_cut_characters, joined.drop("bounds").schema).toDF(*names)
 
