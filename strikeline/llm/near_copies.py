@@ -20,6 +20,8 @@ POSTED = 12
 #: Pairs that agree in fewer coordinates are skipped; at similarity 0.75 that
 #: befalls about 3 pairs in a million.
 MATCHES = 32
+#: Members of a posting list that one task compares; signatures are small, so more than usual.
+LIST_BLOCK = 2048
 #: Least similarity in percent: 100 * shared shingles >= 75 * all shingles of both.
 SIMILARITY = 75
 
@@ -100,7 +102,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, column = row[shared], (np.cumsum(times > 1) - 1)[column[shared]]
             order = np.argsort(column, kind="stable")
             row, column = row[order], column[order]
-            both = np.zeros((b - a, b - a), dtype=np.float64)
+            both = np.zeros((b - a, b - a), dtype=np.float32)  # exact up to 16 million shingles
             for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
                 i, j = np.searchsorted(column, [first, first + 4096])
                 has = np.zeros((b - a, 4096), dtype=np.float32)
@@ -136,7 +138,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
 
     posts = distinct.select("doc_id", F.posexplode("posted")).select("doc_id", F.xxhash64("pos", "col").alias("post"))
     shared = posts.groupBy("post").agg(F.count("*").alias("n")).where("n > 1")
-    meeting = split_groups(posts.join(shared, "post"), "post", "doc_id", "n")
+    meeting = split_groups(posts.join(shared, "post"), "post", "doc_id", "n", LIST_BLOCK)
     meeting = meeting.join(distinct.select("doc_id", "sketch"), "doc_id")
     candidates = (
         meeting.repartition("post", "part").sortWithinPartitions("post", "part").mapInArrow(_matching, "a long, b long")
@@ -146,7 +148,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     links = (
         split_groups(families.join(sizes, "family"), "family", "doc_id", "n")
-        .join(texts, "doc_id")
+        .join(texts.hint("merge"), "doc_id")  # shuffled at every size: families aren't bounded
         .repartition("family", "part")
         .sortWithinPartitions("family", "part")
         .mapInArrow(_confirmed, "a long, b long")
@@ -172,7 +174,7 @@ def drop_near_copies(documents: DataFrame) -> DataFrame:
     """
     kept = near_copy_groups(documents).where("kept and doc_id is not null").select(F.col("doc_id").alias("_kept_id")).distinct()
     first = F.row_number().over(Window.partitionBy("_kept_id").orderBy("_kept_id"))
-    stay = documents.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept_id"))
+    stay = documents.where("doc_id is not null").hint("merge").join(kept, F.col("doc_id") == F.col("_kept_id"))
     stay = stay.withColumn("_copy", first).where("_copy = 1").drop("_copy", "_kept_id")
     return stay.unionByName(documents.where("doc_id is null"))
 

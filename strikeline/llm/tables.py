@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from strikeline.sinks import work_root
 
 #: Members of a group that one task compares with each other; larger groups are split.
-BLOCK = 512
+BLOCK = 1024
 #: Bytes of text that a task works on at a time.
 TEXT_BYTES = 4 << 20
 
@@ -94,9 +94,9 @@ def linked_stars(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.nd
     """Each linked member with the least id it can reach: the links a group needs, not all its pairs."""
     order = np.argsort(ids, kind="stable")
     linked, ids = linked[np.ix_(order, order)], ids[order]
-    label = np.arange(len(ids))
+    label = np.arange(len(ids), dtype=np.int32)
     while True:
-        best = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(axis=1))
+        best = np.minimum(label, np.where(linked, label[None, :], np.int32(len(ids))).min(axis=1))
         best = best[best]
         if (best == label).all():
             break
