@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, byte for byte.
 
 A repeated passage is found through anchors: every window of 50 bytes
-designates its 20 bytes with the least hash, so equal windows designate equal
+designates its 16 bytes with the least hash, so equal windows designate equal
 anchors. Anchors that occur in one document only are dropped; around the
 others, fragments of text meet by anchor, and a suffix array over the
 fragments, with the tree of its common-prefix intervals, yields the maximal
@@ -10,11 +10,13 @@ repeats with all their occurrences.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from strikeline.llm.tables import TEXT_BYTES, by_bytes, keep, read_table, whole_groups
 from strikeline.llm.textbytes import BASE, byte_values, flat_bytes, spread
@@ -22,11 +24,11 @@ from strikeline.llm.textbytes import BASE, byte_values, flat_bytes, spread
 #: Least length of a repeat in bytes.
 WINDOW = 50
 #: Bytes of an anchor.
-ANCHOR = 20
+ANCHOR = 16
 #: Window starts handled at a time; positions within fit the low bits of a sort key.
 STRETCH = 1 << 20
-#: Longest fragment: all windows that can share one anchor.
-FRAGMENT = 2 * WINDOW - ANCHOR
+#: Room for the longest fragment (all windows that can share one anchor) in whole machine words.
+FRAGMENT = math.ceil((2 * WINDOW - ANCHOR) / 8) * 8
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -91,10 +93,11 @@ def _postings(buckets: int):
             order = np.lexsort([third, bucket])
             docs, grams, third, bucket = docs[order], grams[order], third[order], bucket[order]
             cuts = [0, *(np.flatnonzero((np.diff(bucket) != 0) | (third[1:] != third[:-1])) + 1), len(docs)]
-            rows = [
-                (int(bucket[a]), bool(third[a]), docs[a:b].tobytes(), (grams[a:b] if third[a] else _short(grams[a:b])).tobytes())
-                for a, b in zip(cuts, cuts[1:])
-            ]
+            rows = []
+            for a, b in zip(cuts, cuts[1:]):
+                by_doc = a + np.argsort(docs[a:b], kind="stable")
+                own = grams[by_doc] if third[a] else _short(grams[by_doc])
+                rows.append((int(bucket[a]), bool(third[a]), _packed(docs[by_doc]), own.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.bool_(), pa.binary(), pa.binary()))],
                 names=["bucket", "known", "docs", "grams"],
@@ -103,6 +106,18 @@ def _postings(buckets: int):
     return run
 
 
+def _packed(ascending: np.ndarray) -> bytes:
+    """Ascending numbers as the first one and the steps between them, in as few bytes as the largest step takes."""
+    steps = np.diff(ascending)
+    kind = next(k for k in ("<u1", "<u2", "<u4", "<u8") if not len(steps) or steps.max() < 256 ** int(k[2]))
+    return kind[2].encode() + ascending[:1].astype("<i8").tobytes() + steps.astype(kind).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed[9:], dtype=f"<u{packed[:1].decode()}").astype(np.int64)
+    return np.cumsum(np.concatenate([np.frombuffer(packed[1:9], dtype="<i8"), steps]))
+
+
 def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
     return ((grams >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
 
@@ -127,9 +142,9 @@ def _repeated(buckets: int):
                 for i, old in enumerate(known):
                     if old:
                         own = np.frombuffer(grams[i], dtype=np.uint64)
-                        yield _keys(np.frombuffer(docs[i], dtype=np.int64), _key(_bucket(own, buckets), _short(own)))
+                        yield _keys(_unpacked(docs[i]), _key(_bucket(own, buckets), _short(own)))
                 if fresh:
-                    doc = np.frombuffer(b"".join(docs[i] for i in fresh), dtype=np.int64)
+                    doc = np.concatenate([_unpacked(docs[i]) for i in fresh])
                     gram = np.frombuffer(b"".join(grams[i] for i in fresh), dtype=np.uint32)
                     order = np.lexsort([doc, gram])
                     doc, gram = doc[order], gram[order]
@@ -145,14 +160,41 @@ def _keys(docs: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(keys)], names=["doc_id", "key"])
 
 
+def _squeezed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with compressed texts, the length in front: texts make up most of what is shuffled."""
+    codec = pa.Codec("zstd", 3)
+    for batch in by_bytes(batches, "text"):
+        texts = [None if t is None else t.encode() for t in batch.column("text").to_pylist()]
+        small = [None if t is None else len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) for t in texts]
+        yield _replaced(batch, pa.array(small, pa.binary()))
+
+
+def _restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with their texts, in slices of bounded size."""
+    codec = pa.Codec("zstd")
+    for batch in by_bytes(batches, "text", TEXT_BYTES // 2):
+        texts = [
+            None if t is None else codec.decompress(t[8:], int.from_bytes(t[:8], "little"), asbytes=True)
+            for t in batch.column("text").to_pylist()
+        ]
+        yield _replaced(batch, pa.array(texts, pa.binary()).cast(pa.string()))
+
+
+def _replaced(batch: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+    columns = [texts if name == "text" else column for name, column in zip(batch.schema.names, batch.columns)]
+    return pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+
 def _fragments(buckets: int):
     """The text around each shared anchor: all windows that designate it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text"):
+        for batch in _restored(batches):
+            batch = batch.filter(batch.column("keys").is_valid())
             data, offsets = flat_bytes(batch.column("text"))
-            keys = batch.column("keys")
-            shared = np.sort(keys.flatten().to_numpy())
+            shared = np.sort(batch.column("keys").flatten().to_numpy())
+            if not len(shared):
+                continue
             ids, marks = batch.column("doc_id").to_numpy(), batch.column("text_hash").to_numpy()
             whole = data.tobytes()
             for text, begin, end, gram in _anchors(data, offsets):
@@ -164,7 +206,7 @@ def _fragments(buckets: int):
                     [
                         pa.array(ids[text]),
                         pa.array(marks[text]),
-                        pa.array(begin - offsets[text]),
+                        pa.array((begin - offsets[text]).astype(np.int32)),
                         pa.array(gram.view(np.int64)),
                         pa.array([whole[a : b + WINDOW] for a, b in zip(begin.tolist(), end.tolist())], pa.binary()),
                     ],
@@ -255,10 +297,16 @@ def _without(bounds: list[dict] | None, size: int) -> tuple[np.ndarray, int]:
     return stays, int((~stays[:1]).sum() + (stays[:-1] & ~stays[1:]).sum())
 
 
+def _own_bounds(batch: pa.RecordBatch) -> Iterator[list[dict]]:
+    """Each row's ranges, without those of another text that has the same doc_id."""
+    for text_hash, bounds in zip(batch.column("text_hash").to_pylist(), batch.column("bounds").to_pylist()):
+        yield [x for x in bounds or () if x["text_hash"] == text_hash]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches, "text"):
+    for batch in _restored(batches):
         rows = []
-        for text, bounds in zip(batch.column("text").to_pylist(), batch.column("bounds").to_pylist()):
+        for text, bounds in zip(batch.column("text").to_pylist(), _own_bounds(batch)):
             data = (text or "").encode()
             stays, spans = _without(bounds, len(data)) if bounds else (None, 0)
             kept = data if stays is None else np.frombuffer(data, dtype=np.uint8)[stays].tobytes()
@@ -272,53 +320,67 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches with shortened texts; a character goes only if all its bytes do."""
-    for batch in by_bytes(batches, "text"):
+    for batch in _restored(batches):
         texts = batch.column("text").to_pylist()
-        for i, bounds in enumerate(batch.column("bounds").to_pylist()):
+        for i, bounds in enumerate(_own_bounds(batch)):
             if bounds and texts[i]:
                 data = np.frombuffer(texts[i].encode(), dtype=np.uint8)
                 stays, _ = _without(bounds, len(data))
                 leads = np.flatnonzero((data & 0xC0) != 0x80)
                 whole = np.repeat(np.logical_or.reduceat(stays, leads), np.diff(np.append(leads, len(data))))
                 texts[i] = data[whole].tobytes().decode()
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns("bounds")
+        yield _replaced(batch, pa.array(texts, pa.string())).drop_columns(["bounds", "text_hash"])
+
 
+def with_bounds(documents: DataFrame) -> DataFrame:
+    """Add `bounds`: the byte ranges of each text that also occur in a document with a smaller doc_id; texts come out squeezed.
 
-def repeated_bounds(documents: DataFrame) -> DataFrame:
-    """Byte ranges of each text that also occur in a document with a smaller doc_id.
+    `documents` has doc_id, text and text_hash, and any other columns. Ranges
+    may overlap, and carry the hash of the text they belong to.
 
-    `documents` has doc_id, text and text_hash. Returns doc_id, text_hash and
-    bounds, an array of (begin, end) that may overlap, for texts that have any.
+    Texts are dealt out by doc_id once: Spark reuses that shuffle where the
+    fragments are cut and where the ranges come back. Exact copies of an
+    earlier text are told by their hash and length and not looked into.
     """
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    postings = (
-        documents.where("doc_id is not null and text is not null")
-        .select("doc_id", "text")
-        .mapInArrow(_postings(buckets), "bucket long, known boolean, docs binary, grams binary")
+    spark = documents.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * parts
+    usable = documents.where("doc_id is not null and text is not null")
+    same = ["text_hash", "n_bytes"]
+    ids = keep(usable.select("doc_id", "text_hash", F.octet_length("text").cast("long").alias("n_bytes")))
+    firsts = ids.groupBy(same).agg(F.min("doc_id").alias("first_id"))
+    copies = ids.join(firsts, same).where(f"doc_id > first_id and n_bytes >= {WINDOW}")
+    copies = copies.selectExpr("doc_id", "text_hash", "0L as begin", "n_bytes as end")
+
+    postings = usable.select("doc_id", "text").mapInArrow(
+        _postings(buckets), "bucket long, known boolean, docs binary, grams binary"
     )
     shared = (
         postings.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated(buckets), "doc_id long, key long")
     )
-    keyed = documents.hint("merge").join(shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "doc_id")
-    fragments = keyed.where("text is not null").mapInArrow(
-        _fragments(buckets), "doc_id long, text_hash long, position long, anchor long, fragment binary"
+    keys = shared.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    keys = keep(keys.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
+    kinds = [StructField(f.name, BinaryType()) if f.name == "text" else f for f in documents.schema.fields]
+    dealt = documents.mapInArrow(_squeezed, StructType(kinds)).repartition(parts, "doc_id")
+    fragments = (
+        dealt.join(keys.hint("merge"), "doc_id", "left")
+        .select("doc_id", "text", "text_hash", "keys")
+        .mapInArrow(_fragments(buckets), "doc_id long, text_hash long, position int, anchor long, fragment binary")
     )
-    fragments = keep(fragments.withColumn("fragment_hash", F.xxhash64("fragment")))
-    distinct = fragments.groupBy("anchor", "fragment").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    distinct = fragments.select("doc_id", "anchor", "fragment").repartition("anchor").groupBy("anchor", "fragment").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     covers = (
-        distinct.repartition("anchor")
-        .sortWithinPartitions("anchor")
+        distinct.sortWithinPartitions("anchor")
         .mapInArrow(_covers, "anchor long, fragment binary, begin long, end long, earlier_id long")
-        .select("anchor", F.xxhash64("fragment").alias("fragment_hash"), "begin", "end", "earlier_id")
+        .select(F.xxhash64("fragment").alias("fragment_hash"), F.length("fragment").alias("size"), "begin", "end", "earlier_id")
     )
-    return (
-        fragments.select("doc_id", "text_hash", "position", "anchor", "fragment_hash")
-        .join(covers, ["anchor", "fragment_hash"])
+    found = (
+        fragments.select("doc_id", "text_hash", "position", F.xxhash64("fragment").alias("fragment_hash"), F.length("fragment").alias("size"))
+        .join(covers, ["fragment_hash", "size"])
         .where("earlier_id < doc_id")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.expr("struct(position + begin as begin, position + end as end)")).alias("bounds"))
+        .selectExpr("doc_id", "text_hash", "position + begin as begin", "position + end as end")
     )
+    bounds = found.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "begin", "end")).alias("bounds"))
+    return dealt.join(bounds.hint("merge"), "doc_id", "left")
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
@@ -332,8 +394,8 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").withColumn("text_hash", F.xxhash64("text"))
     return (
-        texts.hint("merge").join(repeated_bounds(texts), ["doc_id", "text_hash"], "left")
-        .select("doc_id", "text", "bounds")
+        with_bounds(texts)
+        .select("doc_id", "text", "text_hash", "bounds")
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
@@ -343,11 +405,11 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
     names = documents.columns
     texts = documents.toDF(*(f"c{i}" for i in range(len(names))))
     own = {n: f"c{i}" for i, n in enumerate(names)}
-    hashed = texts.withColumns({"doc_id": F.col(own["doc_id"]).cast("long"), "text_hash": F.xxhash64(own["text"])})
-    bounds = repeated_bounds(hashed.select("doc_id", F.col(own["text"]).alias("text"), "text_hash"))
-    joined = hashed.hint("merge").join(bounds, ["doc_id", "text_hash"], "left").drop("doc_id", "text_hash")
-    joined = joined.withColumnRenamed(own["text"], "text")
-    return joined.mapInArrow(_cut_characters, joined.drop("bounds").schema).toDF(*names)
+    texts = texts.withColumnRenamed(own["text"], "text").withColumns(
+        {"doc_id": F.col(own["doc_id"]).cast("long"), "text_hash": F.xxhash64("text")}
+    )
+    schema = texts.drop("doc_id", "text_hash").schema
+    return with_bounds(texts).drop("doc_id").mapInArrow(_cut_characters, schema).toDF(*names)
 
 
 def repeats(spark: SparkSession, source_dir: str) -> DataFrame:
