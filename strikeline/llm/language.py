@@ -73,7 +73,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 5:
         parts = np.arange(1, 2 ** max(languages - 1, 0))
-        return np.array([[1 - 2 * (p >> i & 1) for p in parts] for i in range(languages)]).reshape(languages, -1)
+        return np.array([[1 - 2 * (p >> i & 1) for p in parts] for i in range(languages)]).reshape(languages, len(parts))
     random = np.random.default_rng(20260304)
     columns = 10 * math.ceil(math.log2(languages))
     halves = np.where(np.arange(languages) < languages // 2, 1, -1)
