@@ -44,9 +44,6 @@ UNIVERSE_RECENTRE_POSITIONS = 1
 # Latest-value lifetimes, in seconds.
 TICK_LIFETIME_SECONDS = 7200
 
-# Stream duplicate horizon.
-STREAM_DEDUP_SECONDS = 60
-
 # Gap monitoring.
 GAP_STALE_FACTOR = 3
 GAP_ALERT_COOLDOWN_SECONDS = 600

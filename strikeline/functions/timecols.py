@@ -35,11 +35,6 @@ def ist_time_of_day_micros(ts: Column | str) -> Column:
     return F.pmod(ist_micros(ts), F.lit(_DAY_MICROS))
 
 
-def ist_wall_time(ts: Column | str) -> Column:
-    """The instant shown as IST wall time, as a zone-less timestamp."""
-    return F.timestamp_micros(ist_micros(ts)).cast("timestamp_ntz")
-
-
 def ist_instant(day: Column | str, seconds_after_midnight: Column | int) -> Column:
     """The instant of an IST wall time on a calendar date."""
     secs = seconds_after_midnight if isinstance(seconds_after_midnight, Column) else F.lit(seconds_after_midnight)

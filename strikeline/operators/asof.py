@@ -180,11 +180,10 @@ def basis_staleness(snapshots: DataFrame, quotes: DataFrame) -> DataFrame:
     message = F.when(
         stale,
         F.concat(
-            F.lit("Cached futures quote is stale ("),
-            F.bround(F.col("quote_age_seconds"), 0).cast("long").cast("string"),
-            F.lit("s old) -- skipping futures_basis"),
+            F.col("underlying"), F.lit(": no futures basis, the nearest contract last traded "),
+            F.bround(F.col("quote_age_seconds"), 0).cast("long").cast("string"), F.lit(" seconds earlier"),
         ),
-    ).otherwise(F.lit("No cached futures quote yet -- skipping futures_basis"))
+    ).otherwise(F.concat(F.col("underlying"), F.lit(": no futures basis, the nearest contract has no price")))
     return (
         out.withColumn("reason", F.when(stale, F.lit("stale")).otherwise(F.lit("missing")))
         .withColumn("quote_age_seconds", F.when(stale, age))

@@ -163,9 +163,3 @@ def symbol_enrich(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """Add `symbol` to rows keyed by security_id, falling back to the id itself."""
     out = rows.join(symbols, "security_id", "left")
     return out.withColumn("symbol", F.coalesce(F.col("mapped_symbol"), F.col("security_id"))).drop("mapped_symbol")
-
-
-def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The row with the greatest `order` per key, as a window over the key."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -67,27 +67,28 @@ def _heartbeats(spark: SparkSession, source_dir: str, writes: DataFrame) -> None
     sinks.append_new(beats, _path(spark, source_dir, "heartbeats"), ["stream", "written_at"])
 
 
-def _partial_warnings(clean: DataFrame) -> DataFrame:
+def _partial_warnings(clean: DataFrame, job: str = "") -> DataFrame:
+    """A warning per partial snapshot; `job` keeps the warnings of two jobs in one store apart."""
     p = rolling.partial_snapshot(clean).filter("partial")
     msg = F.format_string(
         "partial snapshot: %s %s stored %d legs, recent median %d",
         F.col("underlying"), F.col("expiry").cast("string"), F.col("stored_count"), F.col("history_median"),
     )
-    ref = F.concat_ws("|", F.col("underlying"), F.col("expiry").cast("string"), F.col("fetched_at").cast("string"))
+    ref = F.concat_ws("|", *([F.lit(job)] if job else []), F.col("underlying"), F.col("expiry").cast("string"), F.col("fetched_at").cast("string"))
     return _log_rows(p.withColumn("_msg", msg).withColumn("_ref", ref), "option_chain_snapshots", "warning", "_ref", "_msg")
 
 
 # Option chain ---------------------------------------------------------------------------
 
-def store_chain_batch(spark: SparkSession, source_dir: str, legs: DataFrame) -> DataFrame:
-    """Store one arrival batch of landed legs; returns the legs newly stored.
+def store_chain_batch(spark: SparkSession, source_dir: str, legs: DataFrame) -> None:
+    """Store one arrival batch of landed legs.
 
     Batches must be processed in landed_at order: a leg already stored by an
     earlier batch keeps its first arrival.
     """
     validated = quality.with_chain_validation(legs)
     clean = chain.clean_legs(legs)
-    new = sinks.append_new(
+    sinks.append_new(
         clean, _path(spark, source_dir, "chain"), list(chain.LEG_KEY) + ["trade_date"], ["trade_date"]
     )
     rejects = validated.filter(~F.col("valid")).select(
@@ -106,10 +107,9 @@ def store_chain_batch(spark: SparkSession, source_dir: str, legs: DataFrame) ->
     _append_log(spark, source_dir, _partial_warnings(stored))
     _heartbeats(
         spark, source_dir,
-        new.select(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
+        clean.select(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
                    F.col("fetched_at").alias("written_at")),
     )
-    return new
 
 
 def chain_snapshot_store(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,23 +134,23 @@ def chain_response_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         "trade_date", ist_date("fetched_at")
     ).drop("landed_at")
     path = _path(spark, source_dir, "response_chain")
-    new = sinks.append_new(clean, path, list(chain.LEG_KEY) + ["trade_date"], ["trade_date"])
+    sinks.append_new(clean, path, list(chain.LEG_KEY) + ["trade_date"], ["trade_date"])
     by_resp = validated.withColumnRenamed("response_id", "poll_id").withColumn(
         "pos", F.row_number().over(Window.partitionBy("poll_id").orderBy("strike", "option_type")) - 1
     )
     summary = quality.reject_summary(by_resp).join(
         responses.select(F.col("response_id").alias("poll_id"), "fetched_at"), "poll_id"
-    )
-    _append_log(spark, source_dir, _log_rows(summary, "option_chain_snapshots", "warning", "poll_id", "message"))
+    ).withColumn("_ref", F.concat(F.lit("response|"), F.col("poll_id")))
+    _append_log(spark, source_dir, _log_rows(summary, "option_chain_snapshots", "warning", "_ref", "message"))
     quarantined = quality.quarantine(by_resp).join(
         responses.select(F.col("response_id").alias("poll_id"), "landed_at"), "poll_id"
     ).withColumn("component", F.lit("option_chain_snapshots"))
     sinks.append_new(quarantined, _path(spark, source_dir, "bad_payloads_responses"), ["poll_id"])
     stored = sinks.read_stored(spark, path, clean.schema)
-    _append_log(spark, source_dir, _partial_warnings(stored))
+    _append_log(spark, source_dir, _partial_warnings(stored, "response"))
     _heartbeats(
         spark, source_dir,
-        new.select(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
+        clean.select(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
                    F.col("fetched_at").alias("written_at")),
     )
     return stored.select(
@@ -187,32 +187,35 @@ def _tick_writes(rows: DataFrame) -> DataFrame:
 
 
 def store_tick_batch(spark: SparkSession, source_dir: str, labelled: DataFrame, component: str = "tick_data",
-                     table: str = "ticks", batch_ref: str | None = None) -> DataFrame:
-    """Validate, deduplicate and append one batch of labelled ticks; returns the ticks newly stored.
+                     table: str = "ticks", batch_ref: str | None = None) -> None:
+    """Validate, deduplicate and append one batch of labelled ticks.
 
-    Rejects are logged once per IST day of the batch, tagged with `batch_ref`
-    when given so that each micro-batch logs its own warning.
+    A later batch may bring a repeat with a smaller msg_id; it is stored too,
+    and `stored_ticks` returns the least. Rejects are logged once per IST day,
+    or once for the batch when `batch_ref` names it.
     """
     checked = ticks.with_tick_validity(labelled)
     clean = ticks.tick_dedup(labelled)
-    new = sinks.append_new(
-        clean, _path(spark, source_dir, table), list(ticks.TICK_KEY) + ["trade_date"], ["trade_date"]
+    sinks.append_new(
+        clean, _path(spark, source_dir, table), [*ticks.TICK_KEY, "msg_id", "trade_date"], ["trade_date"]
     )
-    ref = F.col("day").cast("string")
-    if batch_ref is not None:
-        ref = F.concat(F.lit(f"{batch_ref}:"), ref)
-    rejects = checked.filter(~F.col("valid")).groupBy(ist_date("fetched_at").alias("day")).agg(
+    ref = F.lit(batch_ref) if batch_ref else ist_date("fetched_at").cast("string")
+    rejects = checked.filter(~F.col("valid")).groupBy(ref.alias("_ref")).agg(
         F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("fetched_at")
-    ).withColumn("_ref", ref)
+    )
     msg = F.format_string("%s: %d record(s) rejected on validation", F.lit(component), F.col("n"))
     _append_log(spark, source_dir, _log_rows(rejects.withColumn("_msg", msg), component, "warning", "_ref", "_msg"))
-    _heartbeats(spark, source_dir, _tick_writes(new))
-    return new
+    _heartbeats(spark, source_dir, _tick_writes(clean))
+
+
+def stored_ticks(spark: SparkSession, source_dir: str, table: str = "ticks") -> DataFrame:
+    """The stored ticks, of repeats the one with the least msg_id, in whatever order they arrived."""
+    return ticks.dedup_ticks(sinks.read_stored(spark, _path(spark, source_dir, table)), "msg_id")
 
 
 def tick_feed_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     store_tick_batch(spark, source_dir, Landed(spark, source_dir).ticks_labelled)
-    stored = sinks.read_stored(spark, _path(spark, source_dir, "ticks"))
+    stored = stored_ticks(spark, source_dir)
     return stored.select(
         "msg_id", "fetched_at", "source_account", "security_id", "symbol", "ltp", "ltt", "volume", "oi", "trade_date"
     )
@@ -223,16 +226,19 @@ def quote_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Landed(spark, source_dir)
     q = t.quote_ticks
     path = _path(spark, source_dir, "quote_ticks")
-    new = sinks.append_new(q, path, list(ticks.TICK_KEY) + ["trade_date"], ["trade_date"])
-    fut = t.table("instruments").filter(F.col("instrument_type").isin(*instruments.FUTURE_TYPES)).select(
+    sinks.append_new(q, path, list(ticks.TICK_KEY) + ["trade_date"], ["trade_date"])
+    futures = t.scan.filter(F.col("instrument_type").isin(*instruments.FUTURE_TYPES)).select(
         "security_id", F.col("underlying_symbol").alias("underlying")
     ).distinct()
-    usable = t.futures_quotes.join(fut, "security_id")
+    quotes = t.futures_quotes.withColumn("trade_date", ist_date("fetched_at")).join(futures, "security_id")
+    nearest = instruments.nearest_future(quotes.select("underlying", "trade_date"), t.scan)
+    nearest = nearest.select("underlying", "trade_date", F.col("future_id").alias("security_id"))
+    usable = quotes.join(nearest, ["underlying", "trade_date", "security_id"])
     latest = usable.groupBy("underlying").agg(
         F.max_by(F.struct("security_id", "fetched_at", "price"), F.struct("fetched_at", "price")).alias("_q")
     ).select("underlying", "_q.*")
     sinks.overwrite(latest, _path(spark, source_dir, "futures_latest"))
-    _heartbeats(spark, source_dir, _tick_writes(new))
+    _heartbeats(spark, source_dir, _tick_writes(q))
     stored = sinks.read_stored(spark, path, q.schema)
     return stored.select(*ticks.QUOTE_TICK_COLUMNS, "trade_date")
 
@@ -245,9 +251,9 @@ def global_indices_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         "trade_date", ist_date("fetched_at")
     )
     path = _path(spark, source_dir, "global_indices")
-    new = sinks.append_new(rows, path, ["symbol", "minute", "trade_date"], ["trade_date"])
-    _heartbeats(spark, source_dir, new.select(F.lit("global_indices").alias("stream"),
-                                              F.col("fetched_at").alias("written_at")))
+    sinks.append_new(rows, path, ["symbol", "minute", "trade_date"], ["trade_date"])
+    _heartbeats(spark, source_dir, rows.select(F.lit("global_indices").alias("stream"),
+                                               F.col("fetched_at").alias("written_at")))
     stored = sinks.read_stored(spark, path, rows.schema)
     return stored.select("symbol", "minute", "quote_id", "fetched_at", "value", "change_pct")
 
@@ -302,10 +308,10 @@ def news_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
     sinks.append_new(firsts, path, ["url"])
     stored = sinks.read_stored(spark, path, firsts.schema)
     skipped = feeds.skipped_per_poll(t.news, stored).filter(F.col("skipped") > 0)
-    msg = F.format_string("news_connector: skipped %d duplicate-url article(s) this cycle", F.col("skipped"))
+    msg = F.format_string("poll brought known articles: skipped %d duplicate(s)", F.col("skipped"))
     _append_log(spark, source_dir, _log_rows(skipped.withColumn("_msg", msg), "news_connector", "info", "batch_id", "_msg"))
     polls = t.table("news_batches").select(F.lit("news_sentiment").alias("stream"), F.col("fetched_at").alias("written_at"))
-    _heartbeats(spark, source_dir, polls)
+    sinks.append_new(polls.distinct(), _path(spark, source_dir, "heartbeats"), ["stream", "written_at"])
     return stored.select(*feeds.NEWS_COLUMNS)
 
 

@@ -1071,8 +1071,8 @@ emit(underlying, t) AS (
 )
 SELECT c.underlying, c.s.expiry AS expiry, c.fetched_at, c.s.reason AS reason, c.s.age AS quote_age_seconds,
     CASE WHEN c.s.reason = 'stale'
-         THEN 'Cached futures quote is stale (' || format('{{:.0f}}', c.s.age) || 's old) -- skipping futures_basis'
-         ELSE 'No cached futures quote yet -- skipping futures_basis' END AS message
+         THEN c.underlying || ': no futures basis, the nearest contract last traded ' || format('{{:.0f}}', c.s.age) || ' seconds earlier'
+         ELSE c.underlying || ': no futures basis, the nearest contract has no price' END AS message
 FROM cand c JOIN emit e ON c.underlying = e.underlying AND c.t = e.t
 """
 

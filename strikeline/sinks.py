@@ -3,8 +3,8 @@
 Stored tables live under the shared folder the cluster names in
 `spark.checkpoint.dir`, so every executor can reach them and a lost executor
 only costs a task retry. Appends are idempotent: rows whose key is already
-stored are dropped with a left-anti join before writing, and the anti join
-includes the partition column so that only the touched partitions are read.
+stored are dropped with a left-anti join before writing, which reads only the
+stored partitions that the new rows touch.
 A job that failed half-way is therefore repaired by simply running it again.
 """
 
@@ -14,7 +14,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 STORE_CONF = "strikeline.store.dir"
@@ -63,31 +63,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
-def append_new(
-    df: DataFrame,
-    path: str,
-    key: list[str],
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Append the rows of `df` whose key is not stored yet; returns the rows written.
+def touched(df: DataFrame, column: str) -> list:
+    """The distinct non-null values of a partition column, such as a batch's trade dates: one value per partition."""
+    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
 
-    `df` must already hold one row per key. The key should include the
-    partition column, which lets dynamic partition pruning restrict the
-    stored side of the anti join to the partitions the batch touches.
+
+def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
+    """Append the rows of `df` whose key is not stored yet.
+
+    `df` must already hold one row per key; nulls in a key are equal. An anti
+    join doesn't prune partitions by itself, so the stored side is filtered to
+    the values that the first partition column has in `df`.
     """
-    spark = df.sparkSession
     new = df
-    if table_exists(spark, path):
-        stored = spark.read.schema(df.schema).parquet(path).select(*key)
-        new = df.join(stored, key, "left_anti")
-    # Materialise the new rows before writing: the anti join reads the table
-    # this write changes, so the returned rows must not be recomputed after it.
-    new = cut_lineage(new)
+    if table_exists(df.sparkSession, path):
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+        if partition_by:
+            column = F.col(partition_by[0])
+            stored = stored.filter(column.isin(touched(df, partition_by[0])) | column.isNull())
+        stored = stored.select(*(F.col(k).alias(f"_stored_{k}") for k in key))
+        new = df.join(stored, [df[k].eqNullSafe(stored[f"_stored_{k}"]) for k in key], "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return new
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

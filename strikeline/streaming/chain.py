@@ -6,13 +6,15 @@ batch touched with the batch operators, reading the stored state only for
 those keys and the trade dates within the look-back (partition pruning).
 Results are written as versions stamped with the batch id; the current
 result of a key is its latest version. Out-of-order arrivals therefore
-revise earlier answers instead of leaving them wrong, and a replayed batch
-is skipped because its version is already committed.
+revise earlier answers instead of leaving them wrong, and a batch that runs
+again after a failure replaces its own version.
 """
 
 from __future__ import annotations
 
+import math
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from strikeline.operators import asof, chain, instruments, quality, rolling
 from strikeline.plans.pipeline import Landed, unpivot_snapshot_metrics
 from strikeline.schemas import CHAIN_LEGS, REST_RESPONSES
 from strikeline.sources import payloads
-from strikeline.streaming.common import checkpoint_dir, committed, read_stream, run_available
+from strikeline.streaming.common import checkpoint_dir, read_stream, run_available
 
 _MICROS = 1_000_000
 
@@ -35,13 +37,9 @@ def latest_versions(path: str, spark: SparkSession, key: list[str]) -> DataFrame
     return v.withColumn("_last", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_last")).drop("_last")
 
 
-def _touched_dates(df: DataFrame, lookback_days: int) -> DataFrame:
-    """Trade dates from `lookback_days` before the earliest touched date onward."""
-    return df.agg(F.date_sub(F.min("trade_date"), lookback_days).alias("_from"))
-
-
-def _stored_since(stored: DataFrame, since: DataFrame) -> DataFrame:
-    return stored.join(F.broadcast(since), stored["trade_date"] >= since["_from"]).drop("_from")
+def _write_version(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's results as its version; a batch that runs again replaces what it had written."""
+    sinks.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
 
 # Per-response snapshot metrics ------------------------------------------------------------------
@@ -67,45 +65,43 @@ def stream_chain_metrics(
     stream = read_stream(spark, stream_dir or source_dir, "rest_responses", REST_RESPONSES, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, metrics_path, batch_id):
-            return
         flat = payloads.chain_flatten(batch)
         valid = quality.with_chain_validation(flat).filter("valid").drop("error_count", "errors", "valid")
         first = chain.dedup_first_arrival(valid, ("landed_at", "response_id"))
         clean = first.withColumn("data_quality_flags", quality.quality_flags_column()).withColumn(
             "trade_date", ist_date("fetched_at")
         )
-        new_legs = sinks.append_new(clean, legs_path, list(chain.LEG_KEY) + ["trade_date"], ["trade_date"])
+        sinks.append_new(clean, legs_path, list(chain.LEG_KEY) + ["trade_date"], ["trade_date"])
         quotes = payloads.futures_quotes(batch).withColumn("trade_date", ist_date("fetched_at"))
-        new_quotes = sinks.append_new(
+        sinks.append_new(
             quotes, quotes_path, ["security_id", "fetched_at", "response_id", "trade_date"], ["trade_date"]
         )
-        if not sinks.table_exists(spark, legs_path):
-            return
-        stored = sinks.read_stored(spark, legs_path, clean.schema)
-        touched = new_legs.select(*chain.SNAPSHOT, "trade_date").distinct()
-        if sinks.table_exists(spark, quotes_path) and not new_quotes.isEmpty():
-            snaps = stored.select("underlying", *chain.SNAPSHOT[1:], "trade_date").distinct()
-            futs = instruments.nearest_future(snaps.select("underlying", "trade_date"), scan)
-            cand = snaps.join(futs, ["underlying", "trade_date"])
-            q = new_quotes.select(F.col("security_id").alias("_fid"), F.col("fetched_at").alias("_qt"))
-            hit = cand.join(
-                q,
-                (cand["future_id"] == q["_fid"])
-                & (micros_between(cand["fetched_at"], q["_qt"]) >= 0)
-                & (micros_between(cand["fetched_at"], q["_qt"]) <= int(max_age_seconds * _MICROS)),
-            ).select(*chain.SNAPSHOT, "trade_date")
-            touched = touched.unionByName(hit).distinct()
+        # Keys come from the batch, not from the rows newly stored: when a batch runs again
+        # after a failure its rows are stored already, but its results may be missing.
+        fresh = F.expr(f"timestampadd(microsecond, {int(max_age_seconds * _MICROS)}, fetched_at)")
+        reached = quotes.select("trade_date").union(quotes.select(ist_date(fresh)))
+        dates = sinks.touched(clean.select("trade_date").union(reached), "trade_date")
+        stored = sinks.read_stored(spark, legs_path, clean.schema).filter(F.col("trade_date").isin(dates))
+        snaps = stored.select(*chain.SNAPSHOT, "trade_date").distinct()
+        futs = instruments.nearest_future(snaps.select("underlying", "trade_date"), scan)
+        cand = snaps.join(futs, ["underlying", "trade_date"])
+        q = quotes.select(F.col("security_id").alias("_fid"), F.col("fetched_at").alias("_qt"))
+        hit = cand.join(
+            q,
+            (cand["future_id"] == q["_fid"])
+            & (micros_between(cand["fetched_at"], q["_qt"]) >= 0)
+            & (micros_between(cand["fetched_at"], q["_qt"]) <= int(max_age_seconds * _MICROS)),
+        ).select(*chain.SNAPSHOT, "trade_date")
+        touched = clean.select(*chain.SNAPSHOT, "trade_date").unionByName(hit).distinct()
         legs = stored.join(touched, [*chain.SNAPSHOT, "trade_date"], "left_semi")
         metrics = chain.snapshot_metrics(legs)
         snaps = metrics.select(*chain.SNAPSHOT, "spot").withColumn("trade_date", ist_date("fetched_at"))
         futures = instruments.nearest_future(snaps.select("underlying", "trade_date"), scan)
-        all_quotes = sinks.read_stored(spark, quotes_path, quotes.schema) if sinks.table_exists(
-            spark, quotes_path) else quotes.limit(0)
+        day_before = [d - timedelta(days=1) for d in dates]
+        all_quotes = sinks.read_stored(spark, quotes_path, quotes.schema).filter(F.col("trade_date").isin(dates + day_before))
         basis = asof.futures_basis(snaps, futures, all_quotes.drop("trade_date"), max_age_seconds)
         wide = metrics.join(basis, list(chain.SNAPSHOT), "left")
-        rows = unpivot_snapshot_metrics(wide).withColumn("batch_id", F.lit(batch_id))
-        rows.write.mode("append").partitionBy("batch_id").parquet(metrics_path)
+        _write_version(unpivot_snapshot_metrics(wide), metrics_path, batch_id)
 
     run_available(stream.writeStream.foreachBatch(process), checkpoint_dir(spark, source_dir, "stream_chain_metrics"))
     if not sinks.table_exists(spark, metrics_path):
@@ -122,14 +118,16 @@ def stream_rolling_state(
     stream_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     late_seconds: int = 600,
-    lookback_days: int = 2,
 ) -> DataFrame:
     """oi_change, volume_zscore and the snapshot's partial flag for every clean, non-late leg.
 
     The state is the stored leg table; a batch recomputes only the contracts
-    and expiries it touched, over stored legs of the look-back window, and
-    emits new versions for legs at or after the earliest newly arrived one.
+    and expiries it touched and emits new versions for legs at or after the
+    earliest one that arrived. Results look back over a fixed number of
+    observations with limited gaps between them, so stored legs older than
+    their product can't matter and aren't read.
     """
+    lookback_days = math.ceil(config.ROLLING_HISTORY * config.ROLLING_TTL_SECONDS / 86_400) + 1
     store = sinks.store_for(spark, source_dir)
     legs_path = os.path.join(store, "stream_rolling_legs")
     out_path = os.path.join(store, "stream_rolling_state")
@@ -137,17 +135,16 @@ def stream_rolling_state(
     on_time = micros_between(F.col("landed_at"), F.col("fetched_at")) <= late_seconds * _MICROS
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, out_path, batch_id):
-            return
         clean = chain.clean_legs(batch.filter(on_time))
-        new = sinks.append_new(clean, legs_path, list(chain.LEG_KEY) + ["trade_date"], ["trade_date"])
-        if new.isEmpty():
+        sinks.append_new(clean, legs_path, list(chain.LEG_KEY) + ["trade_date"], ["trade_date"])
+        dates = sinks.touched(clean, "trade_date")
+        if not dates:
             return
-        stored = sinks.read_stored(spark, legs_path, clean.schema)
-        recent = _stored_since(stored, _touched_dates(new, lookback_days))
-        # Every result that can change lies at or after the earliest new leg of its expiry:
+        since = min(dates) - timedelta(days=lookback_days)
+        recent = sinks.read_stored(spark, legs_path, clean.schema).filter(F.col("trade_date") >= F.lit(since))
+        # Every result that can change lies at or after the batch's earliest leg of its expiry:
         # later legs of the same contracts, and legs of later snapshots whose flag may flip.
-        expiries = new.groupBy("underlying", "expiry").agg(F.min("fetched_at").alias("_since"))
+        expiries = clean.groupBy("underlying", "expiry").agg(F.min("fetched_at").alias("_since"))
         legs = recent.join(expiries.select("underlying", "expiry"), ["underlying", "expiry"], "left_semi")
         partial = rolling.partial_snapshot(legs).select(*chain.SNAPSHOT, "partial")
         rows = (
@@ -157,7 +154,7 @@ def stream_rolling_state(
             .drop("_since")
             .join(partial, list(chain.SNAPSHOT), "left")
         )
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(out_path)
+        _write_version(rows, out_path, batch_id)
 
     run_available(stream.writeStream.foreachBatch(process), checkpoint_dir(spark, source_dir, "stream_rolling_state"))
     cols = [*chain.CONTRACT, "fetched_at", "oi_change", "volume_zscore", "partial"]

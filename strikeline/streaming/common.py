@@ -2,7 +2,7 @@
 
 Sources are Parquet file streams with explicit schemas. Sinks are written
 from `foreachBatch` with idempotent writes (keyed anti-joins, or versions
-stamped with the batch id and skipped when already committed), so a query
+stamped with the batch id, which a repeated batch replaces), so a query
 restarted from its checkpoint after a failure neither loses nor duplicates
 rows. Bounded runs use the availableNow trigger, which processes everything
 present at start and stops, in as many micro-batches as the rate limits ask.
@@ -52,8 +52,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-
-
-def committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether a versioned sink already holds the output of `batch_id`."""
-    return sinks.table_exists(spark, os.path.join(path, f"batch_id={batch_id}"))

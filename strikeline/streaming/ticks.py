@@ -3,27 +3,24 @@
 Both run as file streams processed in micro-batches. Within a batch the
 least msg_id per storage key wins; across batches the stored table is the
 deduplication state, consulted through a keyed anti-join restricted to the
-touched trade dates (ingestion) or to the duplicate horizon (filter), so the
-state lookup stays proportional to the batch, not to the history.
+touched trade dates, so the lookup doesn't grow with the history.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline import config, sinks
-from strikeline.functions.timecols import ist_date, micros_between
+from strikeline import sinks
+from strikeline.functions.timecols import ist_date
 from strikeline.operators import instruments, ticks
 from strikeline.plans import jobs
 from strikeline.plans.pipeline import Landed
 from strikeline.schemas import TICK_MESSAGES
 from strikeline.streaming.common import checkpoint_dir, read_stream, run_available
 
-_MICROS = 1_000_000
-
 
 def stream_tick_ingest(
     spark: SparkSession,
@@ -45,46 +42,32 @@ def stream_tick_ingest(
         jobs.store_tick_batch(spark, source_dir, labelled, table="stream_ticks", batch_ref=f"batch {batch_id}")
 
     run_available(stream.writeStream.foreachBatch(store), checkpoint_dir(spark, source_dir, "stream_tick_ingest"))
-    stored = sinks.read_stored(spark, os.path.join(sinks.store_for(spark, source_dir), "stream_ticks"))
-    return stored.select(*ticks.TICK_COLUMNS, "trade_date")
+    return jobs.stored_ticks(spark, source_dir, "stream_ticks").select(*ticks.TICK_COLUMNS, "trade_date")
 
 
 DEDUP_COLUMNS = ("security_id", "source_account", "fetched_at", "msg_id", "ltp", "ltt_epoch", "volume", "oi")
 
 
-def first_sightings(batch: DataFrame, kept: DataFrame | None,
-                    horizon_seconds: int = config.STREAM_DEDUP_SECONDS) -> DataFrame:
-    """Rows of a batch whose key was not kept within the horizon before them; least msg_id first.
-
-    The key holds the event time, so a kept row with the same key always lies
-    inside the horizon; the stored side is pruned to the horizon before the
-    batch's earliest event.
-    """
-    key = list(ticks.TICK_KEY)
-    rows = batch.filter(F.col("security_id").isNotNull()).select(*DEDUP_COLUMNS)
-    w = Window.partitionBy(*key).orderBy("fetched_at", "msg_id")
-    first = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    if kept is None:
-        return first
-    lo = first.agg(F.min("fetched_at").alias("lo"))
-    recent = kept.join(lo, micros_between(kept["fetched_at"], lo["lo"]) >= -horizon_seconds * _MICROS).select(*key)
-    return first.join(recent, key, "left_anti")
-
-
 def stream_dedup(
     spark: SparkSession,
     source_dir: str,
     stream_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Drop stream records whose key was first seen less than the horizon earlier."""
-    path = os.path.join(sinks.store_for(spark, source_dir), "stream_dedup")
+    """Drop stream records that repeat a key; the one with the least msg_id stays.
+
+    The key holds the event time, so repeats lie on one stored date, and only
+    the dates of a batch are looked up. A repeat with a smaller msg_id may come
+    in a later batch: it is stored beside the first, and the result has the least.
+    """
+    store = sinks.store_for(spark, source_dir)
+    path = os.path.join(store, "stream_dedup")
     stream = read_stream(spark, stream_dir or source_dir, "tick_messages", TICK_MESSAGES, max_files_per_trigger)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        kept = sinks.read_stored(spark, path) if sinks.table_exists(spark, path) else None
-        new = first_sightings(batch, kept).withColumn("ist_date", ist_date("fetched_at"))
-        new.write.mode("append").partitionBy("ist_date").parquet(path)
+        rows = batch.filter(F.col("security_id").isNotNull()).select(*DEDUP_COLUMNS)
+        first = ticks.dedup_ticks(rows, "msg_id").withColumn("ist_date", ist_date("fetched_at"))
+        sinks.append_new(first, path, [*ticks.TICK_KEY, "msg_id", "ist_date"], ["ist_date"])
 
     run_available(stream.writeStream.foreachBatch(keep), checkpoint_dir(spark, source_dir, "stream_dedup"))
-    return sinks.read_stored(spark, path).select(*DEDUP_COLUMNS)
+    return ticks.dedup_ticks(sinks.read_stored(spark, path), "msg_id").select(*DEDUP_COLUMNS)

@@ -54,8 +54,8 @@ def test_basis_warnings_follow_the_skipped_snapshots_once_per_cooldown(spark, co
         last = None
         for fetched_at, expiry, reason, age in sorted(rows, key=lambda r: (r[0], r[1])):
             if last is None or (fetched_at - last).total_seconds() >= 300:
-                text = (f"Cached futures quote is stale ({age:.0f}s old) -- skipping futures_basis" if reason == "stale"
-                        else "No cached futures quote yet -- skipping futures_basis")
+                text = (f"{underlying}: no futures basis, the nearest contract last traded {age:.0f} seconds earlier" if reason == "stale"
+                        else f"{underlying}: no futures basis, the nearest contract has no price")
                 want.append(compare.norm_row((underlying, expiry, fetched_at, reason, age, text)))
                 last = fetched_at
     got = compare.rows_of_spark(queries.basis_stale_warnings(spark, path))

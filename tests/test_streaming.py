@@ -100,3 +100,64 @@ def test_chain_metrics_stream_over_micro_batches_gives_the_batch_metrics(spark,
     want = unpivot_snapshot_metrics(metrics.join(basis, list(chain.SNAPSHOT), "left"))
     assert want.count() > 0
     same(got, want)
+
+
+@pytest.mark.parametrize("run", [stream_chain.stream_rolling_state, stream_chain.stream_chain_metrics])
+def test_a_batch_that_fails_between_its_writes_is_made_good(spark, data_root, isolated_store, monkeypatch, run):
+    source = os.path.join(data_root, "sf0.001")
+
+    def fail(*_):
+        raise OSError("made up: the store is full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(stream_chain, "_write_version", fail)
+        with pytest.raises(Exception):
+            run(spark, source)
+    got = run(spark, source).collect()
+    spark.conf.set(sinks.STORE_CONF, os.path.join(isolated_store, "undisturbed"))
+    want = run(spark, source).collect()
+    assert want and sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_rolling_state_reaches_back_over_slow_polls(spark, isolated_store, scratch):
+    """Polls just under six hours apart: twenty of them span five days."""
+    from datetime import datetime, timedelta
+
+    from strikeline.schemas import CHAIN_LEGS
+
+    polls = [datetime(2026, 3, 2, 4) + timedelta(hours=5, minutes=50) * i for i in range(26)]
+    names = CHAIN_LEGS.fieldNames()
+
+    def leg(i, at):
+        known = {
+            "poll_id": i, "pos": 0, "fetched_at": at, "landed_at": at, "source_account": "acct1", "underlying": "X",
+            "expiry": datetime(2026, 3, 26).date(), "strike": 100.0, "option_type": "CE", "ltp": 5.0, "oi": 10 + i,
+            "prev_oi": 1, "volume": 100 + i * i % 17, "iv": 12.0, "underlying_ltp": 101.0, "security_id": "9",
+        }
+        return tuple(known.get(n) for n in names)
+
+    for i, at in enumerate(polls):
+        folder = os.path.join(scratch, f"p{i}")
+        spark.createDataFrame([leg(i, at)], CHAIN_LEGS).coalesce(1).write.parquet(folder)
+        part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+        os.rename(os.path.join(folder, part), os.path.join(scratch, f"chain_legs-{i:03d}.parquet"))
+    got = stream_chain.stream_rolling_state(spark, scratch, max_files_per_trigger=13)
+    legs = spark.createDataFrame([leg(i, at) for i, at in enumerate(polls)], CHAIN_LEGS)
+    want = rolling.rolling_leg_metrics(chain.clean_legs(legs))
+    same(want, got)
+
+
+def test_least_msg_id_wins_when_files_arrive_in_reverse(spark, data_root, isolated_store, scratch):
+    source = os.path.join(data_root, "sf0.01")
+    landed = split_files(spark, source, "tick_messages", os.path.join(scratch, "late"), 3, [F.desc("msg_id")])
+    same(stream_ticks.stream_tick_ingest(spark, source, stream_dir=landed, max_files_per_trigger=1), queries.tick_dedup(spark, source))
+
+
+def test_appends_take_null_keys_as_equal_and_read_touched_partitions_only(spark, scratch):
+    path = os.path.join(scratch, "table")
+    rows = spark.createDataFrame([(None, "a", 1), ("x", "a", 1), ("x", None, 1)], "k string, day string, v int")
+    for _ in range(2):
+        sinks.append_new(rows, path, ["k", "day"], ["day"])
+    assert spark.read.parquet(path).count() == 3
+    sinks.append_new(rows.limit(0), path, ["k", "day"], ["day"])
+    assert sinks.touched(rows, "day") == ["a"]
