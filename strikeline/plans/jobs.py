@@ -80,6 +80,30 @@ def _partial_warnings(clean: DataFrame, job: str = "") -> DataFrame:
 
 # Option chain ---------------------------------------------------------------------------
 
+def _store_clean_legs(spark: SparkSession, source_dir: str, clean: DataFrame, validated: DataFrame) -> None:
+    """Clean legs and rejected ones go to their own tables, by trade date."""
+    sinks.append_new(
+        clean, _path(spark, source_dir, "chain"), list(chain.LEG_KEY) + ["trade_date"], ["trade_date"]
+    )
+    rejects = validated.filter(~F.col("valid")).select(
+        *chain.CHAIN_COLUMNS, "error_count", F.coalesce(ist_date("fetched_at"), ist_date("landed_at")).alias("trade_date")
+    )
+    sinks.append_new(rejects, _path(spark, source_dir, "chain_rejects"), ["poll_id", "pos", "trade_date"], ["trade_date"])
+
+
+def _log_rejects(spark: SparkSession, source_dir: str, summary: DataFrame, legs: DataFrame) -> None:
+    """One warning per poll that had legs rejected."""
+    timed = summary.join(legs.groupBy("poll_id").agg(F.max("landed_at").alias("fetched_at")), "poll_id")
+    _append_log(spark, source_dir, _log_rows(timed, "option_chain_snapshots", "warning", "poll_id", "message"))
+
+
+def _store_quarantined(spark: SparkSession, source_dir: str, polls: DataFrame, legs: DataFrame) -> None:
+    """Polls that failed as a whole go to the bad-payload table."""
+    timed = polls.join(legs.groupBy("poll_id").agg(F.max("landed_at").alias("landed_at")), "poll_id")
+    rows = timed.withColumn("component", F.lit("option_chain_snapshots"))
+    sinks.append_new(rows, _path(spark, source_dir, "bad_payloads"), ["poll_id"])
+
+
 def store_chain_batch(spark: SparkSession, source_dir: str, legs: DataFrame) -> None:
     """Store one arrival batch of landed legs.
 
@@ -88,28 +112,83 @@ def store_chain_batch(spark: SparkSession, source_dir: str, legs: DataFrame) ->
     """
     validated = quality.with_chain_validation(legs)
     clean = chain.clean_legs(legs)
-    sinks.append_new(
-        clean, _path(spark, source_dir, "chain"), list(chain.LEG_KEY) + ["trade_date"], ["trade_date"]
-    )
-    rejects = validated.filter(~F.col("valid")).select(
-        *chain.CHAIN_COLUMNS, "error_count", F.coalesce(ist_date("fetched_at"), ist_date("landed_at")).alias("trade_date")
-    )
-    sinks.append_new(rejects, _path(spark, source_dir, "chain_rejects"), ["poll_id", "pos", "trade_date"], ["trade_date"])
-    summary = quality.reject_summary(validated).join(
-        legs.groupBy("poll_id").agg(F.max("landed_at").alias("fetched_at")), "poll_id"
-    )
-    _append_log(spark, source_dir, _log_rows(summary, "option_chain_snapshots", "warning", "poll_id", "message"))
-    quarantined = quality.quarantine(validated).join(
-        legs.groupBy("poll_id").agg(F.max("landed_at").alias("landed_at")), "poll_id"
-    ).withColumn("component", F.lit("option_chain_snapshots"))
-    sinks.append_new(quarantined, _path(spark, source_dir, "bad_payloads"), ["poll_id"])
+    _store_clean_legs(spark, source_dir, clean, validated)
+    _log_rejects(spark, source_dir, quality.reject_summary(validated), legs)
+    _store_quarantined(spark, source_dir, quality.quarantine(validated), legs)
     stored = sinks.read_stored(spark, _path(spark, source_dir, "chain"), clean.schema)
     _append_log(spark, source_dir, _partial_warnings(stored))
     _heartbeats(
         spark, source_dir,
         clean.select(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
-                   F.col("fetched_at").alias("written_at")),
+                     F.col("fetched_at").alias("written_at")),
+    )
+
+
+# Single steps of the chain and report jobs, each with the table it keeps ---------------------
+
+def chain_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the clean, deduplicated legs and the rejected ones; returns the clean legs."""
+    legs = Landed(spark, source_dir).table("chain_legs")
+    clean = chain.clean_legs(legs)
+    _store_clean_legs(spark, source_dir, clean, quality.with_chain_validation(legs))
+    return sinks.read_stored(spark, _path(spark, source_dir, "chain"), clean.schema).select(*clean.columns)
+
+
+def reject_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log a warning per poll with rejected legs; returns the warnings."""
+    summary = queries.reject_summary(spark, source_dir)
+    _log_rejects(spark, source_dir, summary, Landed(spark, source_dir).table("chain_legs"))
+    return summary
+
+
+def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the polls that failed as a whole."""
+    polls = queries.quarantine(spark, source_dir)
+    _store_quarantined(spark, source_dir, polls, Landed(spark, source_dir).table("chain_legs"))
+    return polls
+
+
+def partial_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log a warning per partial snapshot; returns the verdict on every snapshot."""
+    clean = Landed(spark, source_dir, share_clean=True).clean
+    _append_log(spark, source_dir, _partial_warnings(clean))
+    return rolling.partial_snapshot(clean)
+
+
+def metrics_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the derived metrics by trade date, replacing the dates that are computed anew; returns them."""
+    rows = queries.metrics_long(spark, source_dir)
+    dated = rows.withColumn("trade_date", ist_date("fetched_at"))
+    path = _path(spark, source_dir, "derived")
+    sinks.overwrite_partitions(dated, path, ["trade_date"])
+    return sinks.read_stored(spark, path, dated.schema).select(*rows.columns)
+
+
+def tick_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the valid, deduplicated ticks by trade date; returns them."""
+    rows = queries.tick_dedup(spark, source_dir)
+    sinks.append_new(rows, _path(spark, source_dir, "ticks"), [*ticks.TICK_KEY, "msg_id", "trade_date"], ["trade_date"])
+    return stored_ticks(spark, source_dir).select(*rows.columns)
+
+
+def daily_verdict(spark: SparkSession, source_dir: str, mode: str = "safe") -> DataFrame:
+    """Write one JSON record per day with its verdict; returns the records."""
+    rows = queries.daily_verdict(spark, source_dir, mode)
+    path = _path(spark, source_dir, f"daily_verdict/mode={mode}")
+    rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(rows.schema).json(path)
+
+
+def outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log an alert for each outage that lasted long enough for one; returns all outages."""
+    outages = queries.outage_episodes(spark, source_dir)
+    alerts = outages.filter(F.col("alert_at").isNotNull()).select(
+        F.col("alert_at").alias("fetched_at"),
+        F.concat_ws("|", "source_account", F.col("started_at").cast("string")).alias("_ref"),
+        F.format_string("%s: no market feed since %s", "source_account", F.col("started_at").cast("string")).alias("_msg"),
     )
+    _append_log(spark, source_dir, _log_rows(alerts, "market_feed", "critical", "_ref", "_msg"))
+    return outages
 
 
 def chain_snapshot_store(spark: SparkSession, source_dir: str) -> DataFrame:

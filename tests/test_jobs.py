@@ -118,3 +118,25 @@ def test_chain_response_ingest_stores_first_valid_legs_and_reruns_add_nothing(sp
     assert {"underlying", "expiry", "strike", "option_type", "fetched_at"} <= set(cols)
     assert compare.diff(rows(stored.select(*cols)), rows(want.select(*cols))) is None
     assert jobs.chain_response_ingest(spark, source).count() == stored.count()
+
+
+STEPS = {
+    "chain_dedup": "chain_rejects", "tick_dedup": "ticks", "metrics_long": "derived", "reject_summary": "app_log",
+    "quarantine": "bad_payloads", "partial_snapshot": "app_log", "outage_episodes": "app_log",
+}
+
+
+@pytest.mark.parametrize("name", [*STEPS, "daily_verdict"])
+def test_a_step_keeps_its_table_and_a_rerun_adds_nothing(spark, data_root, scratch, name):
+    source = os.path.join(data_root, "sf0.01" if name in ("outage_episodes", "partial_snapshot", "quarantine") else "sf0.001")
+    spark.conf.set(sinks.STORE_CONF, scratch)
+    try:
+        want = compare.rows_of_spark(getattr(queries, name)(spark, source))
+        assert compare.diff(compare.rows_of_spark(getattr(jobs, name)(spark, source)), want) is None
+        if name in STEPS:
+            path = os.path.join(sinks.store_for(spark, source), STEPS[name])
+            kept = spark.read.parquet(path).count()
+            getattr(jobs, name)(spark, source)
+            assert spark.read.parquet(path).count() == kept > 0
+    finally:
+        spark.conf.unset(sinks.STORE_CONF)
