@@ -185,8 +185,13 @@ def _replaced(batch: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
 
-def _fragments(buckets: int):
-    """The text around each shared anchor: all windows that designate it."""
+def _fragments(buckets: int, places: bool):
+    """The text around each shared anchor: all windows that designate it.
+
+    With `places`, where each fragment stands; without, each distinct fragment
+    of a slice of documents once, with the least and greatest doc_id there. So
+    a passage in very many documents is folded up before it is shuffled.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _restored(batches):
@@ -202,16 +207,27 @@ def _fragments(buckets: int):
                 at = np.minimum(np.searchsorted(shared, key), len(shared) - 1)
                 hit = shared[at] == key
                 text, begin, end, gram = text[hit], begin[hit], end[hit], gram[hit]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ids[text]),
-                        pa.array(marks[text]),
-                        pa.array((begin - offsets[text]).astype(np.int32)),
-                        pa.array(gram.view(np.int64)),
-                        pa.array([whole[a : b + WINDOW] for a, b in zip(begin.tolist(), end.tolist())], pa.binary()),
-                    ],
-                    names=["doc_id", "text_hash", "position", "anchor", "fragment"],
-                )
+                fragments = [whole[a : b + WINDOW] for a, b in zip(begin.tolist(), end.tolist())]
+                if places:
+                    columns = {
+                        "doc_id": ids[text],
+                        "text_hash": marks[text],
+                        "position": (begin - offsets[text]).astype(np.int32),
+                        "fragment": pa.array(fragments, pa.binary()),
+                    }
+                else:
+                    number: dict[bytes, int] = {}
+                    which = np.array([number.setdefault(f, len(number)) for f in fragments], dtype=np.int64)
+                    order = np.lexsort([ids[text], which])
+                    last = np.flatnonzero(np.append(np.diff(which[order]) != 0, len(which) > 0))
+                    first = np.concatenate([[0], last[:-1] + 1]) if len(last) else last
+                    columns = {
+                        "anchor": gram[order[first]].view(np.int64),
+                        "fragment": pa.array(list(number), pa.binary()),
+                        "first_id": ids[text[order[first]]],
+                        "last_id": ids[text[order[last]]],
+                    }
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
 
     return run
 
@@ -362,12 +378,14 @@ def with_bounds(documents: DataFrame) -> DataFrame:
     keys = keep(keys.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
     kinds = [StructField(f.name, BinaryType()) if f.name == "text" else f for f in documents.schema.fields]
     dealt = documents.mapInArrow(_squeezed, StructType(kinds)).repartition(parts, "doc_id")
-    fragments = (
-        dealt.join(keys.hint("merge"), "doc_id", "left")
-        .select("doc_id", "text", "text_hash", "keys")
-        .mapInArrow(_fragments(buckets), "doc_id long, text_hash long, position int, anchor long, fragment binary")
+    keyed = dealt.join(keys.hint("merge"), "doc_id", "left").select("doc_id", "text", "text_hash", "keys")
+    fragments = keyed.mapInArrow(_fragments(buckets, True), "doc_id long, text_hash long, position int, fragment binary")
+    distinct = (
+        keyed.mapInArrow(_fragments(buckets, False), "anchor long, fragment binary, first_id long, last_id long")
+        .repartition("anchor")
+        .groupBy("anchor", "fragment")
+        .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
     )
-    distinct = fragments.select("doc_id", "anchor", "fragment").repartition("anchor").groupBy("anchor", "fragment").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     covers = (
         distinct.sortWithinPartitions("anchor")
         .mapInArrow(_covers, "anchor long, fragment binary, begin long, end long, earlier_id long")
