@@ -142,7 +142,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     )
     parsed = keep(parsed.withColumn("host", host_of(F.col("url"))))
     loose = parsed.select("host", F.coalesce("page_id", F.xxhash64("url")).alias("page"), F.explode(F.filter("blocks", lambda b: ~b["main"])).alias("b"))
-    templates = template_branches(loose.select("host", "page", "b.branch", "b.text"))
+    # Stored first, so that its real size decides whether the pages have to be shuffled for it.
+    templates = keep(template_branches(loose.select("host", "page", "b.branch", "b.text")))
     stays = F.filter("blocks", lambda b: b["main"] | ~F.coalesce(F.array_contains("templates", b["branch"]), F.lit(False)))
     text = F.array_join(F.transform(stays, lambda b: b["text"]), "\n\n")
     return parsed.join(templates, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
