@@ -235,12 +235,12 @@ def _fragments(buckets: int, places: bool):
 def maximal_repeats(fragments: list[bytes], groups: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Maximal repeats of 50 bytes or more within groups of fragments.
 
-    Builds the sorted array of all suffixes that are long enough, with the
-    length of the prefix each shares with the one before, and scans it with a
-    stack, which walks the tree of common-prefix intervals bottom-up. An
-    interval whose occurrences all follow the same byte is part of a longer
-    repeat and is skipped. Yields (length, fragments, offsets, least owner) for
-    each repeat, with every occurrence.
+    Builds the sorted array of all suffixes that share their first 50 bytes
+    with another, with the length of the prefix each shares with the one
+    before, and scans it with a stack, which walks the tree of common-prefix
+    intervals bottom-up. An interval whose occurrences all follow the same byte
+    is part of a longer repeat and is skipped. Yields (length, fragments,
+    offsets, least owner) for each repeat, with every occurrence.
     """
     sizes = np.array([len(f) for f in fragments])
     padded = np.zeros((len(fragments), 2 * FRAGMENT), dtype=np.uint8)
@@ -249,7 +249,16 @@ def maximal_repeats(fragments: list[bytes], groups: np.ndarray, owners: np.ndarr
     piece = np.repeat(np.arange(len(fragments)), counts)
     offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
     suffixes = np.lib.stride_tricks.sliding_window_view(padded, FRAGMENT, axis=1)[piece, offset]
-    order = np.lexsort([*suffixes.view(">u8").astype(np.uint64).T[::-1], groups[piece]])
+    words = suffixes.view(">u8").astype(np.uint64)
+    # Only suffixes that agree in 50 bytes have to be neighbours: order by a hash of those, then by what follows.
+    whole, rest = divmod(WINDOW, 8)
+    start = groups[piece].astype(np.uint64)
+    for word in [*words.T[:whole], words[:, whole] >> np.uint64(64 - 8 * rest)]:
+        start = spread(start * np.uint64(BASE) + word)
+    by_start = np.argsort(start)
+    same = start[by_start][1:] == start[by_start][:-1]
+    shared = by_start[np.append(same, False) | np.append(False, same)] if len(start) else by_start
+    order = shared[np.lexsort([*words[shared, whole:].T[::-1], start[shared]])]
     piece, offset, suffixes = piece[order], offset[order], suffixes[order]
     left = sizes[piece] - offset
     differ = suffixes[1:] != suffixes[:-1]
