@@ -89,6 +89,9 @@ SOAK_MAX_DOWNTIME_SECONDS = 120
 INDEX_SYMBOL = "IDX50"
 INDEX_EXPECTED_ID = "26001"
 HEAVYWEIGHT_STOCKS = ("ORBITEL", "KESTRAL", "VANTIX", "MERIDA", "TORQEN")
+# Oldest index tick that still describes the market around a chain snapshot.
+CONTEXT_INDEX_MAX_AGE_SECONDS = 7200
+
 CURRENCY_SYMBOL = "USDINR"
 
 # Monitored streams: (name, interval seconds, grace seconds, optional).

@@ -238,3 +238,35 @@ def moneyness(clean: DataFrame) -> DataFrame:
         .otherwise(F.lit("OTM"))
     )
     return legs.select(*SNAPSHOT, "strike", "option_type", label.alias("moneyness"))
+
+
+def option_day_summary(clean: DataFrame) -> DataFrame:
+    """End-of-day record per contract and trade date: price range, closing figures, change of open interest.
+
+    A price or volatility of 0 means missing, a volume or open interest of 0
+    is real. The change is against the latest earlier day that has a closing
+    open interest, however long ago. Days are reduced first, so the window over
+    a contract holds one row per day.
+    """
+    def known(name: str) -> Column:
+        return F.when(F.col(name) != 0, F.col(name))
+
+    def last(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col("fetched_at")))
+
+    price = known("ltp")
+    days = clean.groupBy(*CONTRACT, "trade_date").agg(
+        F.min_by(price, F.when(price.isNotNull(), F.col("fetched_at"))).alias("open"),
+        F.max(price).alias("high"),
+        F.min(price).alias("low"),
+        last(price).alias("close"),
+        last(F.col("volume")).alias("volume"),
+        last(F.col("oi")).alias("close_oi"),
+        last(known("iv")).alias("close_iv"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+    earlier = Window.partitionBy(*CONTRACT).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("close_oi") - F.last("close_oi", ignorenulls=True).over(earlier)
+    return days.withColumn("oi_change", change).select(
+        *CONTRACT, "trade_date", "open", "high", "low", "close", "volume", "close_oi", "oi_change", "close_iv", "snapshots"
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikeline import config
+from strikeline.functions.timecols import ist_date
 
 CASH_TYPES = ("INDEX", "EQUITY")
 FUTURE_TYPES = ("FUTIDX", "FUTSTK", "FUTCUR")
@@ -107,6 +108,32 @@ def with_nearest_future(rows: DataFrame, scan: DataFrame, row_key: list[str]) ->
     )
 
 
+def continuous_future(quotes: DataFrame, scan: DataFrame) -> DataFrame:
+    """The price of each underlying's nearest future over time, rolling to the next contract after expiry.
+
+    Each contract serves the dates after the previous expiry up to its own, so
+    a quote meets its underlying by security id and date. A roll can only
+    happen between two days with quotes: contracts are compared day by day, not
+    over an underlying's whole history. Prices are not adjusted at a roll.
+    """
+    listed = futures_candidates(scan).filter(F.col("_u").isNotNull()).groupBy("_u", "_exp").agg(F.min("_id").alias("_id"))
+    before = F.lag("_exp").over(Window.partitionBy("_u").orderBy("_exp"))
+    served = listed.withColumn("_after", before)
+    q = quotes.withColumn("day", ist_date("fetched_at"))
+    on_duty = (
+        (q["security_id"] == served["_id"]) & (q["day"] <= served["_exp"]) & (served["_after"].isNull() | (q["day"] > served["_after"]))
+    )
+    prices = q.join(served, on_duty).groupBy(F.col("_u").alias("underlying"), "day", "fetched_at").agg(
+        F.first("_id").alias("future_id"), F.first("_exp").alias("future_expiry"), F.max("price").alias("price")
+    )
+    days = prices.groupBy("underlying", "day").agg(F.min("fetched_at").alias("fetched_at"), F.first("future_id").alias("_new"))
+    old = F.lag("_new").over(Window.partitionBy("underlying").orderBy("day"))
+    rolls = days.withColumn("_old", old).filter(F.col("_old") != F.col("_new")).select("underlying", "fetched_at", F.lit(True).alias("_rolled"))
+    return prices.join(rolls, ["underlying", "fetched_at"], "left").select(
+        "underlying", "fetched_at", "future_id", "future_expiry", "price", F.coalesce("_rolled", F.lit(False)).alias("rolled")
+    )
+
+
 def id_drift(
     instruments: DataFrame,
     index_symbol: str = config.INDEX_SYMBOL,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strikeline import config
 from strikeline.functions.shipping import ship_by_value
+from strikeline.functions.timecols import ist_instant, micros_between
 from strikeline.operators.chain import SNAPSHOT, with_snapshot_atm
 
 DAY_CHAIN = ("underlying", "expiry", "trade_date")
@@ -104,3 +105,28 @@ def universe_diff(clean: DataFrame, half_width: int = config.UNIVERSE_HALF_WIDTH
     return both.select(
         "underlying", "expiry", "trade_date", "fetched_at", "security_id", action.alias("action")
     ).filter(F.col("action").isNotNull())
+
+
+def tick_coverage(changes: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Ticks and the longest silence of every subscribed option while it was subscribed.
+
+    `changes` are the rows of `universe_diff`. A subscription lasts until the
+    id leaves the universe or the session closes. It lies within one trade
+    date, so ticks meet it by security and date.
+    """
+    close = ist_instant("trade_date", config.SESSION_CLOSE_SECONDS)
+    # Entering and leaving alternate, so the next change of an id ends its subscription.
+    leaves = F.lead("fetched_at").over(Window.partitionBy(*DAY_CHAIN, "security_id").orderBy("fetched_at"))
+    spans = changes.withColumn("until_at", F.least(leaves, close)).filter((F.col("action") == "subscribe") & (F.col("fetched_at") < close))
+    key = ["underlying", "expiry", "security_id", "subscribed_at", "until_at"]
+    spans = spans.withColumnRenamed("fetched_at", "subscribed_at").select(*key, "trade_date")
+    t = ticks.select(F.col("security_id").alias("_id"), F.col("trade_date").alias("_date"), F.col("fetched_at").alias("_at"))
+    during = (
+        (spans["security_id"] == t["_id"]) & (spans["trade_date"] == t["_date"])
+        & (t["_at"] >= spans["subscribed_at"]) & (t["_at"] < spans["until_at"])
+    )
+    before = F.lag("_at", 1).over(Window.partitionBy(*key).orderBy("_at"))
+    heard = spans.join(t, during, "left").withColumn("_quiet", micros_between(F.col("_at"), F.coalesce(before, F.col("subscribed_at"))))
+    total = heard.groupBy(*key).agg(F.count("_at").alias("ticks"), F.max("_quiet").alias("_quiet"), F.max("_at").alias("_last"))
+    tail = micros_between(F.col("until_at"), F.coalesce("_last", "subscribed_at"))
+    return total.select(*key, "ticks", (F.greatest("_quiet", tail) / F.lit(1_000_000.0)).alias("longest_silence_seconds"))

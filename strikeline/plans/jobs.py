@@ -14,6 +14,7 @@ Stored tables, relative to the store folder:
 - ticks/                 pushed ticks, partitioned by trade_date
 - quote_ticks/           polled quote ticks, partitioned by trade_date
 - futures_latest/        latest usable futures quote per underlying
+- futures_current/       current point of each underlying's continuous future
 - global_indices/        overseas quotes, one per symbol and minute
 - instruments/           the instrument dimension
 - bars/                  price bars, partitioned by trade_date
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from strikeline import sinks
 from strikeline.functions.timecols import ist_date
-from strikeline.operators import chain, feeds, instruments, quality, rolling, ticks
+from strikeline.operators import bars, chain, feeds, instruments, quality, rolling, ticks
 from strikeline.plans import queries
 from strikeline.plans.pipeline import Landed, market_packet
 from strikeline.sources import payloads
@@ -322,6 +323,14 @@ def quote_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.select(*ticks.QUOTE_TICK_COLUMNS, "trade_date")
 
 
+def continuous_future(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep each underlying's current futures quote; returns the whole price history."""
+    rows = queries.continuous_future(spark, source_dir)
+    latest = rows.groupBy("underlying").agg(F.max(F.struct("fetched_at", "future_id", "future_expiry", "price")).alias("_q"))
+    sinks.overwrite(latest.select("underlying", "_q.*"), _path(spark, source_dir, "futures_current"))
+    return rows
+
+
 # Overseas quotes, instruments, bars and news -------------------------------------------
 
 def global_indices_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,24 +367,15 @@ def instrument_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return sinks.read_stored(spark, path, dim.schema)
 
 
-BAR_KEY = ["source_account", "symbol", "interval", "bar_timestamp"]
-
-
-def first_bars(bars: DataFrame) -> DataFrame:
-    """The first response's bar per key, in response order (fetched_at, response_id, entry)."""
-    w = Window.partitionBy(*BAR_KEY).orderBy("fetched_at", "response_id", "entry")
-    return bars.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "entry")
-
-
 def bars_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append downloaded bars, inserting only bars whose key is not stored yet."""
-    bars = payloads.candles_unzip(Landed(spark, source_dir).table("rest_responses"))
-    rows = first_bars(bars).withColumn("trade_date", ist_date("bar_timestamp"))
+    downloaded = payloads.candles_unzip(Landed(spark, source_dir).table("rest_responses"))
+    rows = bars.first_bars(downloaded).withColumn("trade_date", ist_date("bar_timestamp"))
     path = _path(spark, source_dir, "bars")
-    sinks.append_new(rows, path, BAR_KEY + ["trade_date"], ["trade_date"])
+    sinks.append_new(rows, path, [*bars.BAR_KEY, "trade_date"], ["trade_date"])
     stored = sinks.read_stored(spark, path, rows.schema)
     return stored.select(
-        *BAR_KEY, "security_id", "response_id", "fetched_at", "open", "high", "low", "close", "volume", "oi"
+        *bars.BAR_KEY, "security_id", "response_id", "fetched_at", "open", "high", "low", "close", "volume", "oi"
     )
 
 

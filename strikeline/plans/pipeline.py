@@ -174,6 +174,12 @@ class Landed:
     def clean_ticks(self) -> DataFrame:
         return ticks.tick_dedup(self.ticks_labelled)
 
+    @cached_property
+    def ticks_by_id(self) -> DataFrame:
+        """The clean ticks labelled by their security id alone, for results that show no display symbol."""
+        plain = ticks.tick_normalize(self.table("tick_messages")).withColumn("symbol", F.col("security_id"))
+        return ticks.tick_dedup(plain)
+
     @cached_property
     def quotes(self) -> DataFrame:
         return payloads.quote_flatten(self.table("rest_responses"))

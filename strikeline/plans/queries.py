@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strikeline.functions.timecols import in_market_hours, is_market_day, ist_date, ist_instant
 from strikeline import config
-from strikeline.operators import asof, chain, feeds, instruments, monitor, report, rolling, ticks, universe, vendor
+from strikeline.operators import asof, bars, chain, context, feeds, instruments, monitor, report, rolling, ticks, universe, vendor
 from strikeline.operators.quality import validate_chain as _validate_chain
 from strikeline.operators.quality import with_chain_validation, reject_summary as _reject_summary
 from strikeline.operators.quality import quarantine as _quarantine
@@ -75,6 +75,26 @@ def partial_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return rolling.partial_snapshot(Landed(spark, source_dir).clean)
 
 
+def option_day_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """End-of-day record of every option contract."""
+    return chain.option_day_summary(Landed(spark, source_dir).clean)
+
+
+def market_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each chain snapshot's summary with what was then known of the index, overseas markets and news."""
+    t = Landed(spark, source_dir)
+    polls = with_chain_validation(t.table("chain_legs")).filter("valid")
+    index_ticks = t.ticks_by_id.filter(F.col("security_id") == config.INDEX_EXPECTED_ID)
+    overseas = feeds.global_indices(t.global_changes, t.table("global_quotes"))
+    known = context.known_at(polls, index_ticks, overseas, t.news_stored)
+    packet = t.wide.select(
+        *chain.SNAPSHOT, F.col("spot").alias("underlying_ltp"), "pcr_oi", F.col("max_pain").cast("double").alias("max_pain"), "futures_basis"
+    )
+    return packet.join(known, "fetched_at").select(
+        *packet.columns, "index_ltp", "global_changes", "news_count", "news_sentiment"
+    )
+
+
 # Chain storage rules -------------------------------------------------------------
 
 def validate_chain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,6 +183,12 @@ def symbol_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     return Landed(spark, source_dir).ticks_labelled.select("msg_id", "security_id", "symbol")
 
 
+def continuous_future(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price of each underlying's nearest future over time, with the rolls marked."""
+    t = Landed(spark, source_dir)
+    return instruments.continuous_future(t.futures_quotes, t.scan)
+
+
 # Ticks and quotes ---------------------------------------------------------------------
 
 def tick_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,8 +196,8 @@ def tick_normalize(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_ticks(spark: SparkSession, source_dir: str) -> DataFrame:
-    labelled = Landed(spark, source_dir).ticks_labelled
-    return ticks.with_tick_validity(labelled).select("msg_id", "valid")
+    plain = ticks.tick_normalize(Landed(spark, source_dir).table("tick_messages"))
+    return ticks.with_tick_validity(plain.withColumn("symbol", F.col("security_id"))).select("msg_id", "valid")
 
 
 def tick_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,17 +210,24 @@ def quote_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Landed(spark, source_dir)
-    return asof.feed_reconcile(t.quotes, t.clean_ticks)
+    return asof.feed_reconcile(t.quotes, t.ticks_by_id)
 
 
 def latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ticks.latest_state(Landed(spark, source_dir).clean_ticks)
+    return ticks.latest_state(Landed(spark, source_dir).ticks_by_id)
 
 
 def candles_unzip(spark: SparkSession, source_dir: str) -> DataFrame:
     return payloads.candles_unzip(Landed(spark, source_dir).table("rest_responses")).drop("entry")
 
 
+def bar_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Downloaded price bars beside the bars that live ticks make."""
+    t = Landed(spark, source_dir)
+    downloaded = bars.first_bars(payloads.candles_unzip(t.table("rest_responses")))
+    return bars.bar_reconcile(downloaded, t.ticks_by_id)
+
+
 def nearest_expiry(spark: SparkSession, source_dir: str) -> DataFrame:
     lists = payloads.expiry_lists(Landed(spark, source_dir).table("rest_responses"))
     return payloads.nearest_expiry(lists)
@@ -240,6 +273,12 @@ def universe_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return universe.universe_diff(Landed(spark, source_dir).clean)
 
 
+def universe_tick_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether subscribed live options really deliver ticks."""
+    t = Landed(spark, source_dir)
+    return universe.tick_coverage(universe.universe_diff(t.clean), t.ticks_by_id)
+
+
 # Vendor calls and feed connections ---------------------------------------------------------
 
 def rate_limit_classify(spark: SparkSession, source_dir: str) -> DataFrame:

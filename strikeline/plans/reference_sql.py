@@ -1135,6 +1135,73 @@ SELECT poll_id, 'option_chain_snapshots' AS component, 'warning' AS severity, re
 FROM per_poll
 """
 
+OPTION_DAY_SUMMARY_SQL = f"""
+WITH {CLEAN_LEGS_CTE},
+d AS (
+    SELECT underlying, expiry, strike, option_type, (timezone('Asia/Kolkata', fetched_at))::DATE AS trade_date,
+        first(ltp ORDER BY fetched_at) FILTER (ltp <> 0) AS open, max(ltp) FILTER (ltp <> 0) AS high,
+        min(ltp) FILTER (ltp <> 0) AS low, last(ltp ORDER BY fetched_at) FILTER (ltp <> 0) AS close,
+        last(volume ORDER BY fetched_at) FILTER (volume IS NOT NULL) AS volume,
+        last(oi ORDER BY fetched_at) FILTER (oi IS NOT NULL) AS close_oi,
+        last(iv ORDER BY fetched_at) FILTER (iv <> 0) AS close_iv, count(*) AS snapshots
+    FROM clean GROUP BY ALL
+)
+SELECT *, close_oi - (
+    SELECT e.close_oi FROM d e
+    WHERE e.underlying IS NOT DISTINCT FROM d.underlying AND e.expiry = d.expiry AND e.strike = d.strike
+      AND e.option_type = d.option_type AND e.trade_date < d.trade_date AND e.close_oi IS NOT NULL
+    ORDER BY e.trade_date DESC LIMIT 1) AS oi_change
+FROM d
+"""
+
+CONTINUOUS_FUTURE_SQL = f"""
+WITH {_FUTURES_QUOTES_CTE},
+f AS (
+    SELECT DISTINCT underlying_symbol AS underlying, security_id,
+        try_strptime(regexp_extract(sm_expiry_date, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1), '%Y-%m-%d')::DATE AS expiry
+    FROM instruments WHERE exch_id = 'NSE' AND segment = 'D' AND starts_with(instrument_type, 'FUT')
+),
+q AS (SELECT *, (timezone('Asia/Kolkata', fetched_at))::DATE AS day FROM quotes),
+days AS (SELECT DISTINCT underlying, day FROM q, f WHERE underlying IS NOT NULL),
+near AS (
+    SELECT d.*, f.security_id, f.expiry,
+        row_number() OVER (PARTITION BY d.underlying, d.day ORDER BY f.expiry, f.security_id) AS rn
+    FROM days d JOIN f ON f.underlying = d.underlying AND f.expiry >= d.day
+),
+p AS (
+    SELECT n.underlying, q.fetched_at, n.security_id AS future_id, n.expiry AS future_expiry, max(q.price) AS price
+    FROM q JOIN near n ON n.rn = 1 AND n.day = q.day AND n.security_id = q.security_id GROUP BY ALL
+)
+SELECT *, coalesce(future_id <> lag(future_id) OVER (PARTITION BY underlying ORDER BY fetched_at), false) AS rolled FROM p
+"""
+
+BAR_RECONCILE_SQL = f"""
+WITH {_CLEAN_TICKS_CTE},
+c AS ({CANDLES_UNZIP_SQL}),
+stored AS (
+    SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY source_account, symbol, interval, bar_timestamp ORDER BY fetched_at, response_id) AS n FROM c) WHERE n = 1
+),
+b AS (
+    SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY security_id, interval, bar_timestamp ORDER BY fetched_at, response_id) AS m
+        FROM stored WHERE security_id IS NOT NULL AND interval IN ('1min', '5min', '15min')) WHERE m = 1
+),
+k AS (SELECT * FROM (VALUES ('1min', 60), ('5min', 300), ('15min', 900)) v(interval, seconds)),
+t AS (
+    SELECT security_id, k.interval,
+        make_timestamp((epoch_us(ltt) // (seconds * 1000000)) * seconds * 1000000)::TIMESTAMPTZ AS bar_timestamp,
+        first(ltp ORDER BY ltt, fetched_at, msg_id) AS tick_open, max(ltp) AS tick_high, min(ltp) AS tick_low,
+        last(ltp ORDER BY ltt, fetched_at, msg_id) AS tick_close, count(*) AS n_ticks
+    FROM clean_ticks, k WHERE ltt IS NOT NULL AND ltp <> 0 GROUP BY ALL
+)
+SELECT security_id, interval, bar_timestamp,
+    CASE WHEN b.m IS NULL THEN 'tick_only' WHEN t.n_ticks IS NULL THEN 'bar_only' ELSE 'both' END AS status,
+    b.open AS bar_open, b.high AS bar_high, b.low AS bar_low, b.close AS bar_close,
+    tick_open, tick_high, tick_low, tick_close, coalesce(n_ticks, 0) AS ticks, tick_close - b.close AS close_diff
+FROM b FULL JOIN t USING (security_id, interval, bar_timestamp)
+"""
+
 # Query name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "put_call_ratio": PUT_CALL_RATIO_SQL,
@@ -1196,4 +1263,7 @@ REFERENCE_SQL: dict[str, str] = {
     "watch_coverage": WATCH_COVERAGE_SQL,
     "id_drift": ID_DRIFT_SQL,
     "reject_summary": REJECT_SUMMARY_SQL,
+    "option_day_summary": OPTION_DAY_SUMMARY_SQL,
+    "continuous_future": CONTINUOUS_FUTURE_SQL,
+    "bar_reconcile": BAR_RECONCILE_SQL,
 }
