@@ -89,6 +89,15 @@ SOAK_MAX_DOWNTIME_SECONDS = 120
 INDEX_SYMBOL = "IDX50"
 INDEX_EXPECTED_ID = "26001"
 HEAVYWEIGHT_STOCKS = ("ORBITEL", "KESTRAL", "VANTIX", "MERIDA", "TORQEN")
+# Vendor calls are given up after this attempt.
+LAST_ATTEMPT = 4
+
+# The trading day reported when none is named: the first with data.
+FIRST_DAY = "2026-03-02"
+
+# Chain legs that land later than this after their poll are left out of the streams.
+STREAM_LATE_SECONDS = 600
+
 # Oldest index tick that still describes the market around a chain snapshot.
 CONTEXT_INDEX_MAX_AGE_SECONDS = 7200
 

@@ -45,8 +45,10 @@ def news_sentiment_score(batches: DataFrame) -> DataFrame:
 def _parse_iso(text: Column) -> Column:
     """ISO-8601 date-time text with a zone (Z or an offset); anything else gives null."""
     t = F.trim(text)
-    ok = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})$")
-    return F.when(ok, F.try_to_timestamp(t))
+    ok = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$")
+    # In the form that Spark reads: microseconds at most, and a colon in the offset.
+    plain = F.regexp_replace(F.regexp_replace(t, r"(\.\d{6})\d+", "$1"), r"([+-]\d{2})(\d{2})$", "$1:$2")
+    return F.when(ok, F.try_to_timestamp(plain))
 
 
 def news_normalize(batches: DataFrame) -> DataFrame:

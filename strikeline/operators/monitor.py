@@ -143,6 +143,9 @@ GAP_SCHEMA = (
 )
 
 
+ALERT_COLUMNS = ("check_time", "data_type", "severity", "gap_seconds", "expected_fetch_time")
+
+
 def _cooldown_fold(pdf: pd.DataFrame, order: list[str], cooldown_micros: int) -> pd.DataFrame:
     pdf = pdf.sort_values(order, kind="mergesort")
     times = pdf[order[0]].astype("int64").to_numpy() // 1000  # nanoseconds to microseconds
@@ -192,5 +195,4 @@ def once_per_cooldown(
 
 def alert_cooldown(gaps: DataFrame, cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS) -> DataFrame:
     """Emit a stream's first gap row, then only rows at least `cooldown_seconds` after the last emitted one."""
-    cols = ["check_time", "data_type", "severity", "gap_seconds", "expected_fetch_time"]
-    return once_per_cooldown(gaps.select(*cols), ["data_type"], "check_time", cooldown_seconds)
+    return once_per_cooldown(gaps.select(*ALERT_COLUMNS), ["data_type"], "check_time", cooldown_seconds)

@@ -325,3 +325,45 @@ def soak_summary(
         "run_ready", (F.col("run_days") == n) & F.min(F.col("day_ok").cast("int")).over(per_run).cast("boolean")
     )
 
+
+def day_sections(cycles: DataFrame, ticks: DataFrame, feeds: DataFrame, log: DataFrame, app_log: DataFrame,
+                 gap_log: DataFrame, mode: str = "safe") -> DataFrame:
+    """One day's report in long form: a value per section, account and item.
+
+    `cycles` holds the counts of the one day that is reported, and the other
+    inputs the rows of that day only.
+    """
+    def values(df: DataFrame, section: str, item: Column, value: Column | str, account: Column | None = None) -> DataFrame:
+        value = F.col(value) if isinstance(value, str) else value
+        account = F.lit(None).cast("string") if account is None else account
+        return df.select(F.lit(section).alias("section"), account.alias("account"), item.alias("item"), value.cast("double").alias("value"))
+
+    comp, api, latency = completeness(cycles, mode), api_counts(log), api_latency(log)
+    verdict = daily_verdict(cycles, api, gap_log, mode)
+    rejects = reject_counts(app_log)
+    day = cycles.select("day")
+    totals = day.join(rejects.filter("component is null").groupBy("day").agg(F.max("rows").alias("rejects")), "day", "left").join(
+        duplicate_news_count(app_log), "day", "left"
+    )
+    account, family = F.col("source_account"), F.col("endpoint_family")
+    parts = [
+        values(comp, "actual", F.col("stream"), "actual"),
+        values(comp, "expected", F.col("stream"), "expected"),
+        *[values(cycles, "rows", F.lit(c), c) for c in ("option_chain_rows", "derived_rows", "derived_cycles")],
+        values(feeds, "rows", F.col("feed"), "rows"),
+        values(tick_counts(ticks), "ticks", F.col("symbol"), "ticks", account),
+        values(api, "requests", family, "requests", account),
+        values(api, "rate_limited", family, "rate_limited", account),
+        values(latency, "latency_ms", F.lit("mean"), "mean_latency_ms"),
+        values(latency, "latency_ms", F.lit("max"), "max_latency_ms"),
+        values(rejects.filter("component is not null"), "rejects", F.col("component"), "rows"),
+        values(totals, "totals", F.lit("reject_rows"), F.coalesce("rejects", F.lit(0))),
+        values(totals, "totals", F.lit("skipped_news"), F.coalesce("skipped", F.lit(0))),
+        values(longest_gaps(gap_log), "longest_gap", F.col("data_type"), "longest_gap_seconds"),
+        values(verdict, "verdict", F.col("verdict"), F.lit(1)),
+        values(verdict.select(F.posexplode("reasons")), "reasons", F.col("col"), F.col("pos") + 1),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.filter(F.col("value").isNotNull())

@@ -20,9 +20,11 @@ Stored tables, relative to the store folder:
 - bars/                  price bars, partitioned by trade_date
 - news/                  news articles, one per URL
 - app_log/               warning and info rows written by the jobs
+- gap_log/               gap alerts as they were raised
 - bad_payloads/          quarantined polls
 - heartbeats/            (stream, written_at) write events
 - daily_report/          one JSON record per IST day
+- day_report/            the full report of single days, as JSON
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strikeline import sinks
+from strikeline import config, sinks
 from strikeline.functions.timecols import ist_date
 from strikeline.operators import bars, chain, feeds, instruments, quality, rolling, ticks
 from strikeline.plans import queries
@@ -192,6 +194,30 @@ def outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return outages
 
 
+def log_gap_alerts(spark: SparkSession, source_dir: str, alerts: DataFrame) -> None:
+    """Append gap alerts that aren't logged yet to the gap log, and a row for each to the application log."""
+    dated = alerts.withColumn("trade_date", ist_date("check_time"))
+    sinks.append_new(dated, _path(spark, source_dir, "gap_log"), ["data_type", "check_time", "trade_date"], ["trade_date"])
+    quiet = F.format_string("%s has been silent for %.0f seconds", "data_type", "gap_seconds")
+    ref = F.concat_ws("|", "data_type", F.col("check_time").cast("string"))
+    _append_log(spark, source_dir, alerts.select(
+        F.lit("gap_watch").alias("component"), "severity", ref.alias("ref"), quiet.alias("error_message"),
+        F.col("check_time").alias("fetched_at"), ist_date("check_time").alias("trade_date"),
+    ))
+
+
+def alert_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every operational alert in one timeline, each also logged once."""
+    rows = sinks.cut_lineage(queries.alert_timeline(spark, source_dir))
+    logged = rows.select(
+        F.concat(F.lit("alert:"), F.col("kind")).alias("component"), "severity",
+        F.concat_ws("|", "subject", F.col("alert_at").cast("string")).alias("ref"), F.col("message").alias("error_message"),
+        F.col("alert_at").alias("fetched_at"), ist_date("alert_at").alias("trade_date"),
+    )
+    _append_log(spark, source_dir, logged.dropDuplicates(APP_LOG_KEY))
+    return rows
+
+
 def chain_snapshot_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate, deduplicate, flag and append the landed chain legs."""
     legs = Landed(spark, source_dir).table("chain_legs")
@@ -400,3 +426,11 @@ def daily_report(spark: SparkSession, source_dir: str, mode: str = "safe") -> Da
     path = _path(spark, source_dir, f"daily_report/mode={mode}")
     rows.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(rows.schema).json(path)
+
+
+def day_report(spark: SparkSession, source_dir: str, day: str = config.FIRST_DAY, mode: str = "safe") -> DataFrame:
+    """The full report of one trading day, also written as JSON; other days' reports stay."""
+    rows = queries.day_report_rows(spark, source_dir, day, mode)
+    path = _path(spark, source_dir, f"day_report/mode={mode}/day={day}")
+    rows.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(rows.schema).json(path)

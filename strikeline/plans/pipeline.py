@@ -7,17 +7,21 @@ prunes columns and pushes filters into the Parquet scans.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strikeline import sinks
-from strikeline.functions.timecols import ist_date
+from strikeline import config, sinks
+from strikeline.functions.timecols import ist_date, ist_instant
 from strikeline.operators import asof, chain, feeds, instruments, rolling, ticks
 from strikeline.sources import payloads
 from strikeline.sources.tables import read_table
 
+#: Days before a leg that its rolling metrics can reach: so many observations with limited gaps.
+LOOKBACK_DAYS = math.ceil(config.ROLLING_HISTORY * config.ROLLING_TTL_SECONDS / 86_400) + 1
+
 SNAPSHOT_METRICS = (
     ("pcr_oi", "pcr_oi"),
     ("pcr_volume", "pcr_volume"),
@@ -95,20 +99,33 @@ def market_packet(wide: DataFrame) -> DataFrame:
 class Landed:
     """The landed tables under one folder and the views derived from them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, share_clean: bool = False):
+    def __init__(self, spark: SparkSession, source_dir: str, share_clean: bool = False, day: str | None = None):
         """`share_clean` materialises the clean legs once in the checkpoint folder.
 
         Jobs that feed several outputs from the clean legs (per-snapshot,
         per-contract and per-leg metrics, reports, heartbeats) set it, so the
         scan, validation and deduplication shuffle run once instead of once
         per consumer; single-output queries keep the fully pipelined plan.
+
+        `day` narrows the scans to what the results of that IST day need: the
+        day itself, of chain legs and quotes also the days that rolling
+        metrics look back on, of news everything before, as a URL counts once.
         """
         self.spark = spark
         self.source_dir = source_dir
         self.share_clean = share_clean
+        self.day = day
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        rows = read_table(self.spark, self.source_dir, name)
+        if self.day is None or name == "instruments":
+            return rows
+        day = F.lit(self.day).cast("date")
+        rows = rows.filter(F.col("fetched_at") < ist_instant(F.date_add(day, 1), 0))
+        if name == "news_batches":
+            return rows
+        back = LOOKBACK_DAYS if name in ("chain_legs", "rest_responses") else 0
+        return rows.filter(F.col("fetched_at") >= ist_instant(F.date_sub(day, back), 0))
 
     # Option chain -------------------------------------------------------
     @cached_property
@@ -163,7 +180,9 @@ class Landed:
     # Ticks and quotes ---------------------------------------------------
     @cached_property
     def symbols(self) -> DataFrame:
-        return instruments.symbol_map(self.table("instruments"), self.clean)
+        # An option's label comes from its latest leg of all days.
+        clean = self.clean if self.day is None else Landed(self.spark, self.source_dir).clean
+        return instruments.symbol_map(self.table("instruments"), clean)
 
     @cached_property
     def ticks_labelled(self) -> DataFrame:

@@ -7,11 +7,11 @@ tables are in `strikeline.plans.jobs`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline.functions.timecols import in_market_hours, is_market_day, ist_date, ist_instant
-from strikeline import config
+from strikeline import config, sinks
 from strikeline.operators import asof, bars, chain, context, feeds, instruments, monitor, report, rolling, ticks, universe, vendor
 from strikeline.operators.quality import validate_chain as _validate_chain
 from strikeline.operators.quality import with_chain_validation, reject_summary as _reject_summary
@@ -412,3 +412,57 @@ def daily_report_rows(spark: SparkSession, source_dir: str, mode: str = "safe")
         report.daily_verdict(cycles, api, gap_log, mode),
         mode,
     )
+
+
+def day_report_rows(spark: SparkSession, source_dir: str, day: str = config.FIRST_DAY, mode: str = "safe") -> DataFrame:
+    """Every section of one trading day's report, reading no more days than it needs."""
+    t = Landed(spark, source_dir, share_clean=True, day=day)
+    that_day = F.lit(day).cast("date")
+    on_day = ist_date("fetched_at") == that_day
+    spine = spark.range(1).select(that_day.alias("day"))
+    stored = t.stored_ticks.filter(on_day)
+    cycles = sinks.cut_lineage(report.cycle_counts(spine, t.clean.filter(on_day), t.metrics_long.filter(on_day), stored))
+    app = t.table("app_log")
+    feed_rows = report.feed_counts(spine, t.global_minutes, t.news_stored.filter(on_day), app)
+    return report.day_sections(cycles, stored, feed_rows, t.table("request_log"), app, t.table("gap_log"), mode)
+
+
+# Alerts of all kinds ---------------------------------------------------------------------------
+
+def alert_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps, feed outages, partial snapshots, rejects, rate limits and failed calls, one row per alert."""
+    t = Landed(spark, source_dir, share_clean=True)
+    legs, log = t.table("chain_legs"), t.table("request_log")
+
+    def alerts(df: DataFrame, kind: str, at: str, subject: Column, severity: Column, message: Column) -> DataFrame:
+        return df.select(
+            F.col(at).alias("alert_at"), F.lit(kind).alias("kind"), subject.cast("string").alias("subject"),
+            severity.alias("severity"), message.alias("message"),
+        )
+
+    gaps = monitor.alert_cooldown(monitor.gap_detect(t.writes))
+    down = vendor.outage_episodes(t.table("feed_events")).filter("alert_at is not null")
+    partial = rolling.partial_snapshot(t.clean).filter("partial")
+    arrivals = legs.groupBy("poll_id").agg(F.min("landed_at").alias("landed_at"))
+    rejects = _reject_summary(with_chain_validation(legs)).join(arrivals, "poll_id")
+    finished = log.groupBy("request_id").agg(F.min("fetched_at").alias("fetched_at"))
+    limited = vendor.incident_tiers(log).join(finished, "request_id")
+    failed = log.filter(~F.col("success") & (F.col("attempt") == config.LAST_ATTEMPT) & ~vendor.rate_limit_signal())
+    chain_name = F.concat_ws(" ", "underlying", F.col("expiry").cast("string"))
+    parts = [
+        alerts(gaps, "gap", "check_time", F.col("data_type"), F.col("severity"),
+               F.format_string("%s has been silent for %.0f seconds", "data_type", "gap_seconds")),
+        alerts(down, "feed_down", "alert_at", F.col("source_account"), F.lit("error"),
+               F.format_string("%s: no market feed since %s", "source_account", F.col("started_at").cast("string"))),
+        alerts(partial, "partial_snapshot", "fetched_at", chain_name, F.lit("warning"),
+               F.format_string("%s: %d legs where %.0f are usual", chain_name, "stored_count", F.col("history_median").cast("double"))),
+        alerts(rejects, "rejects", "landed_at", F.col("poll_id"), F.lit("warning"), F.col("message")),
+        alerts(limited, "rate_limit", "fetched_at", F.col("request_id"), F.lit("critical"),
+               F.format_string("%s: rate limit number %d in this run", "source_account", "incident_no")),
+        alerts(failed, "call_failed", "fetched_at", F.col("request_id"), F.lit("error"),
+               F.concat_ws(" ", F.col("endpoint_name"), F.lit("failed on its last attempt:"), F.coalesce("remarks", "vendor_status"))),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -184,9 +184,9 @@ TABLES: dict[str, StructType] = {
 # JSON payload schemas: only the fields the jobs read.
 CHAIN_LEG_PAYLOAD = _struct(
     ("last_price", DoubleType()),
-    ("oi", LongType()),
-    ("previous_oi", LongType()),
-    ("volume", LongType()),
+    ("oi", DoubleType()),
+    ("previous_oi", DoubleType()),
+    ("volume", DoubleType()),
     ("implied_volatility", DoubleType()),
     (
         "greeks",
@@ -217,8 +217,8 @@ CHAIN_REQUEST = _struct(("underlying", StringType()), ("expiry", StringType()))
 QUOTE_PAYLOAD = _struct(
     ("last_price", DoubleType()),
     ("last_trade_time", StringType()),
-    ("volume", LongType()),
-    ("oi", LongType()),
+    ("volume", DoubleType()),
+    ("oi", DoubleType()),
     ("depth", _struct(("buy", DEPTH_LIST), ("sell", DEPTH_LIST))),
 )
 

@@ -51,9 +51,9 @@ def chain_flatten(responses: DataFrame) -> DataFrame:
         F.col("strike_key").try_cast("double").alias("strike"),
         F.when(F.col("side") == "ce", F.lit("CE")).otherwise(F.lit("PE")).alias("option_type"),
         F.col("leg.last_price").alias("ltp"),
-        F.col("leg.oi").alias("oi"),
-        F.col("leg.previous_oi").alias("prev_oi"),
-        F.col("leg.volume").alias("volume"),
+        F.col("leg.oi").cast("long").alias("oi"),
+        F.col("leg.previous_oi").cast("long").alias("prev_oi"),
+        F.col("leg.volume").cast("long").alias("volume"),
         F.col("leg.implied_volatility").alias("iv"),
         F.col("leg.greeks.delta").alias("delta"),
         F.col("leg.greeks.theta").alias("theta"),
@@ -100,8 +100,8 @@ def quote_flatten(responses: DataFrame) -> DataFrame:
         "security_id",
         F.col("q.last_price").alias("ltp"),
         ist_wall_text_to_instant(F.col("q.last_trade_time")).alias("ltt"),
-        F.col("q.volume").alias("volume"),
-        F.col("q.oi").alias("oi"),
+        F.col("q.volume").cast("long").alias("volume"),
+        F.col("q.oi").cast("long").alias("oi"),
         depth("buy").alias("bid_depth"),
         depth("sell").alias("ask_depth"),
     )

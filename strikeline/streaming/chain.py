@@ -1,4 +1,4 @@
-"""Streaming option-chain jobs: per-response metrics and rolling per-contract state.
+"""Streaming option-chain jobs: per-response metrics, rolling per-contract state, the live universe.
 
 Each micro-batch appends its new clean legs to a stored leg table, which is
 the keyed state of the query, then recomputes the results of the keys the
@@ -12,7 +12,6 @@ again after a failure replaces its own version.
 
 from __future__ import annotations
 
-import math
 import os
 from datetime import timedelta
 
@@ -21,8 +20,8 @@ from pyspark.sql import functions as F
 
 from strikeline import config, sinks
 from strikeline.functions.timecols import ist_date, micros_between
-from strikeline.operators import asof, chain, instruments, quality, rolling
-from strikeline.plans.pipeline import Landed, unpivot_snapshot_metrics
+from strikeline.operators import asof, chain, instruments, quality, rolling, universe
+from strikeline.plans.pipeline import LOOKBACK_DAYS, Landed, unpivot_snapshot_metrics
 from strikeline.schemas import CHAIN_LEGS, REST_RESPONSES
 from strikeline.sources import payloads
 from strikeline.streaming.common import checkpoint_dir, read_stream, run_available
@@ -117,7 +116,7 @@ def stream_rolling_state(
     source_dir: str,
     stream_dir: str | None = None,
     max_files_per_trigger: int | None = None,
-    late_seconds: int = 600,
+    late_seconds: int = config.STREAM_LATE_SECONDS,
 ) -> DataFrame:
     """oi_change, volume_zscore and the snapshot's partial flag for every clean, non-late leg.
 
@@ -127,7 +126,6 @@ def stream_rolling_state(
     observations with limited gaps between them, so stored legs older than
     their product can't matter and aren't read.
     """
-    lookback_days = math.ceil(config.ROLLING_HISTORY * config.ROLLING_TTL_SECONDS / 86_400) + 1
     store = sinks.store_for(spark, source_dir)
     legs_path = os.path.join(store, "stream_rolling_legs")
     out_path = os.path.join(store, "stream_rolling_state")
@@ -140,7 +138,7 @@ def stream_rolling_state(
         dates = sinks.touched(clean, "trade_date")
         if not dates:
             return
-        since = min(dates) - timedelta(days=lookback_days)
+        since = min(dates) - timedelta(days=LOOKBACK_DAYS)
         recent = sinks.read_stored(spark, legs_path, clean.schema).filter(F.col("trade_date") >= F.lit(since))
         # Every result that can change lies at or after the batch's earliest leg of its expiry:
         # later legs of the same contracts, and legs of later snapshots whose flag may flip.
@@ -163,3 +161,50 @@ def stream_rolling_state(
             [], "underlying string, expiry date, strike double, option_type string, fetched_at timestamp, "
                 "oi_change bigint, volume_zscore double, partial boolean")
     return latest_versions(out_path, spark, list(chain.LEG_KEY)).select(*cols)
+
+
+# Live option universe ---------------------------------------------------------------------------
+
+def stream_universe(
+    spark: SparkSession,
+    source_dir: str,
+    stream_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    late_seconds: int = config.STREAM_LATE_SECONDS,
+) -> DataFrame:
+    """Subscription changes of the live option universe as chain legs arrive.
+
+    A universe starts empty on each trade date, so a batch concerns only the
+    chains and dates it has legs of. Their changes are computed anew from the
+    stored legs and replace the earlier answer: a snapshot whose legs are split
+    over batches, or that comes late, ends up as if it had come at once.
+    """
+    store = sinks.store_for(spark, source_dir)
+    legs_path = os.path.join(store, "stream_universe_legs")
+    out_path = os.path.join(store, "stream_universe")
+    stream = read_stream(spark, stream_dir or source_dir, "chain_legs", CHAIN_LEGS, max_files_per_trigger)
+    on_time = micros_between(F.col("landed_at"), F.col("fetched_at")) <= late_seconds * _MICROS
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        valid = quality.with_chain_validation(batch.filter(on_time)).filter("valid").select(*chain.CHAIN_COLUMNS)
+        dated = valid.withColumns({"trade_date": ist_date("fetched_at"), "batch_id": F.lit(batch_id)})
+        sinks.overwrite_partitions(dated, legs_path, ["trade_date", "batch_id"])
+        dates = sinks.touched(dated, "trade_date")
+        if not dates:
+            return
+        stored = sinks.read_stored(spark, legs_path, dated.schema).filter(F.col("trade_date").isin(dates))
+        chains = dated.select(*universe.DAY_CHAIN).distinct()
+        met = [stored[c].eqNullSafe(chains[c]) for c in universe.DAY_CHAIN]
+        legs = stored.join(chains, met, "left_semi").drop("trade_date", "batch_id")
+        changes = universe.universe_diff(chain.clean_legs(legs))
+        # A chain without changes gets an empty row, so that its earlier answer is replaced all the same.
+        answered = chains.select(*universe.DAY_CHAIN, *[F.lit(None).cast(k).alias(c) for c, k in (
+            ("fetched_at", "timestamp"), ("security_id", "string"), ("action", "string"))])
+        _write_version(changes.unionByName(answered), out_path, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(process), checkpoint_dir(spark, source_dir, "stream_universe"))
+    if not sinks.table_exists(spark, out_path):
+        return spark.createDataFrame(
+            [], "underlying string, expiry date, trade_date date, fetched_at timestamp, security_id string, action string")
+    latest = latest_versions(out_path, spark, list(universe.DAY_CHAIN)).filter(F.col("action").isNotNull())
+    return latest.select(*universe.DAY_CHAIN, "fetched_at", "security_id", "action")

@@ -1,98 +1,55 @@
 """Live gap alerts while the feeds run.
 
-The landed tables are read as streams, each mapped to heartbeat writes
-(stream name, write time) with the same rules as the batch heartbeats. A
-micro-batch reduces its writes to the latest write per stream and minute
-(for the overseas quotes, the first quote per symbol and minute, which is
-the stored row) and appends them to a checkpointed write table whose size
-follows minutes x streams, not the data. The alerts are then recomputed from
-that table, so streams that never write still alert from the watch list and
-writes arriving late for earlier minutes revise the result.
+One query reads all landed tables as streams, so the feeds advance together.
+Every row is a write of its monitored stream, by the same rules as the batch
+heartbeats. Writes are kept per stream and minute, a table that grows with time
+and not with the data; of chain snapshots, which several accounts may poll at
+the same instant, the accounts that got legs stored are kept per snapshot.
+After each micro-batch the gap checks run over that table up to the latest
+write of any feed. New alerts go to the gap log and the application log at
+once. Rows that come late for earlier minutes revise the result, not the logs.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline import config, sinks
-from strikeline.functions.timecols import minute_ceil, minute_floor
-from strikeline.operators import feeds, instruments, monitor, quality, ticks
+from strikeline.functions.timecols import ist_date, minute_ceil, minute_floor
+from strikeline.operators import chain, feeds, instruments, monitor, quality, ticks
+from strikeline.plans import jobs
 from strikeline.plans.pipeline import Landed
 from strikeline.schemas import CHAIN_LEGS, GLOBAL_QUOTES, NEWS_BATCHES, REST_RESPONSES, TICK_MESSAGES
 from strikeline.sources import payloads
+from strikeline.streaming.chain import latest_versions
 from strikeline.streaming.common import checkpoint_dir, read_stream, run_available
 
-WRITE_COLUMNS = ("stream", "sub", "minute", "written_at")
+LEG_COLUMNS = (*chain.LEG_KEY, "landed_at", "poll_id", "pos", "source_account")
 
 
-def _chain_writes(legs: DataFrame) -> DataFrame:
-    valid = quality.with_chain_validation(legs).filter("valid")
-    per_account = valid.select(
-        F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
-        F.col("fetched_at").alias("written_at"),
-    )
-    # Every snapshot with a clean leg stores derived metrics at its poll time.
-    derived = valid.select(F.lit("derived_analytics").alias("stream"), F.col("fetched_at").alias("written_at"))
-    return per_account.unionByName(derived)
-
+def _write(stream: Column, *more: Column) -> list[Column]:
+    return [stream.alias("stream"), F.col("fetched_at").alias("written_at"), *more]
 
-def _tick_writes(rows: DataFrame) -> DataFrame:
-    valid = ticks.with_tick_validity(rows).filter("valid")
-    return valid.select(
-        F.concat_ws(":", F.lit("tick_data"), F.col("source_account"), F.col("symbol")).alias("stream"),
-        F.col("fetched_at").alias("written_at"),
-    )
 
+def _tick_writes(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    valid = ticks.with_tick_validity(instruments.symbol_enrich(rows, symbols)).filter("valid")
+    return valid.select(_write(F.concat_ws(":", F.lit("tick_data"), F.col("source_account"), F.col("symbol"))))
 
-def batch_writes(kind: str, batch: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Heartbeat writes of one micro-batch of one landed table, reduced per stream and minute."""
-    if kind == "chain_legs":
-        w = _chain_writes(batch).withColumn("sub", F.lit(""))
-    elif kind == "tick_messages":
-        w = _tick_writes(instruments.symbol_enrich(ticks.tick_normalize(batch), symbols)).withColumn("sub", F.lit(""))
-    elif kind == "rest_responses":
-        w = _tick_writes(instruments.symbol_enrich(payloads.quote_flatten(batch), symbols)).withColumn(
-            "sub", F.lit("")
-        )
-    elif kind == "global_quotes":
-        w = feeds.global_quote_changes(batch).select(
-            F.lit("global_indices").alias("stream"), F.col("symbol").alias("sub"), F.col("fetched_at").alias("written_at")
-        )
-    else:
-        w = batch.select(F.lit("news_sentiment").alias("stream"), F.lit("").alias("sub"),
-                         F.col("fetched_at").alias("written_at"))
-    first_wins = F.col("stream") == "global_indices"
-    # Overseas quotes keep the first quote per symbol and UTC minute; other
-    # streams keep the latest write per check minute (the first whole minute
-    # at or after the write), which is all the gap checks look at.
-    w = w.filter(F.col("written_at").isNotNull()).withColumn(
-        "minute", F.when(first_wins, minute_floor("written_at")).otherwise(minute_ceil("written_at"))
-    )
-    return w.groupBy("stream", "sub", "minute").agg(
-        F.min("written_at").alias("_first"), F.max("written_at").alias("_last")
-    ).select("stream", "sub", "minute", F.when(first_wins, F.col("_first")).otherwise(F.col("_last")).alias("written_at"))
 
+def _reduced(writes: DataFrame) -> DataFrame:
+    """One write per stream and minute: all that the gap checks look at.
 
-def stored_writes(spark: SparkSession, path: str) -> DataFrame:
-    """The write times implied by the stored per-minute reductions."""
-    w = sinks.read_stored(spark, path)
+    Overseas quotes are stored once per symbol and UTC minute, the first one;
+    of other streams the latest write before each whole minute counts.
+    """
     first_wins = F.col("stream") == "global_indices"
-    red = w.groupBy("stream", "sub", "minute").agg(
-        F.min("written_at").alias("_first"), F.max("written_at").alias("_last")
-    )
-    return red.select("stream", F.when(first_wins, F.col("_first")).otherwise(F.col("_last")).alias("written_at"))
-
-
-SOURCES = (
-    ("chain_legs", CHAIN_LEGS),
-    ("tick_messages", TICK_MESSAGES),
-    ("rest_responses", REST_RESPONSES),
-    ("global_quotes", GLOBAL_QUOTES),
-    ("news_batches", NEWS_BATCHES),
-)
+    minute = F.when(first_wins, minute_floor("written_at")).otherwise(minute_ceil("written_at"))
+    return writes.filter(F.col("written_at").isNotNull()).groupBy("stream", "symbol", minute.alias("minute")).agg(
+        F.when(F.first(first_wins), F.min("written_at")).otherwise(F.max("written_at")).alias("written_at")
+    ).drop("minute")
 
 
 def stream_gap_alerts(
@@ -103,29 +60,58 @@ def stream_gap_alerts(
     news_enabled: bool = True,
     cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS,
 ) -> DataFrame:
-    """Gap alerts that survive the cooldown, maintained while the landed tables stream in."""
+    """Gap alerts that survive the cooldown, raised while the landed tables stream in."""
     store = sinks.store_for(spark, source_dir)
-    writes_path = os.path.join(store, "stream_writes")
-    alerts_path = os.path.join(store, "stream_gap_alerts")
-    symbols = Landed(spark, source_dir).symbols
-
-    def refresh_alerts() -> None:
-        writes = stored_writes(spark, writes_path)
-        alerts = monitor.alert_cooldown(monitor.gap_detect(writes, news_enabled), cooldown_seconds)
-        sinks.overwrite(sinks.cut_lineage(alerts), alerts_path)
-
-    for kind, schema in SOURCES:
-        stream = read_stream(spark, stream_dir or source_dir, kind, schema, max_files_per_trigger)
-
-        def record(batch: DataFrame, batch_id: int, kind: str = kind) -> None:
-            w = batch_writes(kind, batch, symbols).withColumn("source", F.lit(kind))
-            sinks.append_new(w, writes_path, ["source", "stream", "sub", "minute", "written_at"])
-
-        run_available(stream.writeStream.foreachBatch(record),
-                      checkpoint_dir(spark, source_dir, f"stream_gap_alerts_{kind}"))
-    if not sinks.table_exists(spark, writes_path):
-        return spark.createDataFrame([], monitor.GAP_SCHEMA).select(
-            "check_time", "data_type", "severity", "gap_seconds", "expected_fetch_time")
-    refresh_alerts()
+    legs_path, snapshots_path, writes_path, alerts_path = (
+        os.path.join(store, f"stream_gap_{name}") for name in ("legs", "snapshots", "writes", "alerts")
+    )
+    symbols = sinks.cut_lineage(Landed(spark, source_dir).symbols)
+
+    def landed(table: str, schema) -> DataFrame:
+        return read_stream(spark, stream_dir or source_dir, table, schema, max_files_per_trigger)
+
+    legs = quality.with_chain_validation(landed("chain_legs", CHAIN_LEGS)).filter("valid")
+    parts = [
+        legs.select(F.struct(*LEG_COLUMNS).alias("leg")),
+        _tick_writes(ticks.tick_normalize(landed("tick_messages", TICK_MESSAGES)), symbols),
+        _tick_writes(payloads.quote_flatten(landed("rest_responses", REST_RESPONSES)), symbols),
+        feeds.global_quote_changes(landed("global_quotes", GLOBAL_QUOTES)).select(_write(F.lit("global_indices"), F.col("symbol"))),
+        landed("news_batches", NEWS_BATCHES).select(_write(F.lit("news_sentiment"))),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+
+    def writes() -> DataFrame:
+        found = _reduced(sinks.read_stored(spark, writes_path)).select("stream", "written_at")
+        if not sinks.table_exists(spark, snapshots_path):
+            return found
+        # Every stored snapshot has derived metrics.
+        polls = latest_versions(snapshots_path, spark, list(chain.SNAPSHOT))
+        streams = F.array(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")), F.lit("derived_analytics"))
+        return found.unionByName(polls.select(F.explode(streams).alias("stream"), F.col("fetched_at").alias("written_at")))
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        stamp = F.lit(batch_id).alias("batch_id")
+        new = batch.filter("leg is not null").select("leg.*", ist_date("leg.fetched_at").alias("trade_date"), stamp)
+        sinks.overwrite_partitions(new, legs_path, ["trade_date", "batch_id"])
+        others = _reduced(batch.filter("leg is null").select("stream", "symbol", "written_at"))
+        # An empty batch still leaves the table, with a row that no check counts.
+        none = spark.createDataFrame([(None, None, None)], others.schema)
+        sinks.overwrite_partitions(others.unionByName(none).select("*", stamp), writes_path, ["batch_id"])
+        dates = sinks.touched(new, "trade_date")
+        if dates:
+            stored = sinks.read_stored(spark, legs_path, new.schema).filter(F.col("trade_date").isin(dates))
+            polls = new.select(*chain.SNAPSHOT).distinct()
+            polled = stored.join(polls, [stored[c].eqNullSafe(polls[c]) for c in chain.SNAPSHOT], "left_semi")
+            first = chain.dedup_first_arrival(polled, ("landed_at", "poll_id", "pos"))
+            accounts = first.select(*chain.SNAPSHOT, "source_account").distinct()
+            sinks.overwrite_partitions(accounts.select("*", stamp), snapshots_path, ["batch_id"])
+        alerts = sinks.cut_lineage(monitor.alert_cooldown(monitor.gap_detect(writes(), news_enabled), cooldown_seconds))
+        jobs.log_gap_alerts(spark, source_dir, alerts)
+        sinks.overwrite(alerts, alerts_path)
+
+    run_available(rows.writeStream.foreachBatch(record), checkpoint_dir(spark, source_dir, "stream_gap_alerts"))
+    if not sinks.table_exists(spark, alerts_path):
+        return spark.createDataFrame([], monitor.GAP_SCHEMA).select(*monitor.ALERT_COLUMNS)
     return sinks.read_stored(spark, alerts_path)
-

@@ -102,3 +102,63 @@ def test_the_current_future_quote_is_replaced(spark, data_root):
         assert {r.underlying: r.fetched_at for r in current} == {
             u: max(r.fetched_at for r in rows if r.underlying == u) for u in {r.underlying for r in rows}
         }
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_a_days_report_equals_that_day_in_the_full_results(spark, data_root, folder):
+    source = os.path.join(data_root, folder)
+    if not os.path.isdir(source):
+        pytest.skip(f"{folder} tables not present")
+    day = "2026-03-02"
+    got = {(r.section, r.account, r.item): r.value for r in jobs.day_report(spark, source, day).collect()}
+
+    def full(query):
+        return [r for r in query(spark, source).collect() if str(r.day) == day]
+
+    want = {}
+    for r in full(queries.completeness):
+        want |= {("actual", None, r.stream): r.actual, ("expected", None, r.stream): r.expected}
+    for r in full(queries.cycle_counts):
+        want |= {("rows", None, c): r[c] for c in ("option_chain_rows", "derived_rows", "derived_cycles")}
+    want |= {("rows", None, r.feed): r.rows for r in full(queries.feed_counts)}
+    want |= {("ticks", r.source_account, r.symbol): r.ticks for r in full(queries.tick_counts)}
+    for r in full(queries.api_counts):
+        want |= {("requests", r.source_account, r.endpoint_family): r.requests, ("rate_limited", r.source_account, r.endpoint_family): r.rate_limited}
+    for r in full(queries.api_latency):
+        want |= {("latency_ms", None, "mean"): r.mean_latency_ms, ("latency_ms", None, "max"): r.max_latency_ms}
+    rejects = full(queries.reject_counts)
+    want |= {("rejects", None, r.component): r.rows for r in rejects if r.component is not None}
+    want["totals", None, "reject_rows"] = max([r.rows for r in rejects if r.component is None], default=0)
+    want["totals", None, "skipped_news"] = sum(r.skipped for r in full(queries.duplicate_news_count))
+    want |= {("longest_gap", None, r.data_type): r.longest_gap_seconds for r in full(queries.longest_gaps)}
+    for r in full(queries.daily_verdict):
+        want |= {("verdict", None, r.verdict): 1} | {("reasons", None, x): i + 1 for i, x in enumerate(r.reasons)}
+    assert got == {k: pytest.approx(v) for k, v in want.items() if v is not None}
+
+
+def test_a_day_without_data_is_graded_and_leaves_other_reports_alone(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    jobs.day_report(spark, source)
+    got = {(r.section, r.item): r.value for r in jobs.day_report(spark, source, "2025-01-06").collect()}
+    assert got["actual", "option_chain"] == got["totals", "reject_rows"] == got["totals", "skipped_news"] == 0
+    assert got["verdict", "WARN"] == 1
+    assert spark.read.json(jobs._path(spark, source, "day_report")).select("day").distinct().count() == 2
+
+
+def test_every_alert_is_on_the_timeline_and_logged_once(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    for _ in range(2):
+        rows = jobs.alert_timeline(spark, source).collect()
+        logged = spark.read.parquet(jobs._path(spark, source, "app_log")).filter("component like 'alert:%'")
+        assert logged.count() == len({(r.kind, r.subject, r.alert_at) for r in rows})
+    kinds = {}
+    for r in rows:
+        kinds[r.kind] = kinds.get(r.kind, 0) + 1
+    want = {
+        "gap": queries.alert_cooldown(spark, source).count(),
+        "feed_down": queries.outage_episodes(spark, source).filter("alert_at is not null").count(),
+        "partial_snapshot": queries.partial_snapshot(spark, source).filter("partial").count(),
+        "rejects": queries.reject_summary(spark, source).count(),
+        "rate_limit": queries.incident_tiers(spark, source).count(),
+    }
+    assert {k: v for k, v in kinds.items() if k != "call_failed"} == {k: v for k, v in want.items() if v}

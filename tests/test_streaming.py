@@ -34,10 +34,11 @@ def split_files(spark, source, table, folder, parts, order):
     os.makedirs(folder, exist_ok=True)
     ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(*order)))
     for i in range(1, parts + 1):
-        ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
-        for f in os.listdir(os.path.join(folder, f"part{i:03d}")):
+        written = os.path.join(folder, f"part{i:03d}-{table}")
+        ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(written)
+        for f in os.listdir(written):
             if f.endswith(".parquet"):
-                os.rename(os.path.join(folder, f"part{i:03d}", f), os.path.join(folder, f"{table}-{i:03d}.parquet"))
+                os.rename(os.path.join(written, f), os.path.join(folder, f"{table}-{i:03d}.parquet"))
     return folder
 
 
@@ -161,3 +162,60 @@ def test_appends_take_null_keys_as_equal_and_read_touched_partitions_only(spark,
     assert spark.read.parquet(path).count() == 3
     sinks.append_new(rows.limit(0), path, ["k", "day"], ["day"])
     assert sinks.touched(rows, "day") == ["a"]
+
+
+def test_universe_stream_equals_the_batch_however_snapshots_are_split(spark, data_root, isolated_store, scratch, monkeypatch):
+    from strikeline.operators import universe
+
+    source = os.path.join(data_root, "sf0.001")
+    legs = Landed(spark, source).table("chain_legs")
+    landed = split_files(spark, source, "chain_legs", os.path.join(scratch, "legs"), 3, ["landed_at", "poll_id", "pos"])
+    with monkeypatch.context() as broken:
+        broken.setattr(stream_chain, "_write_version", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            stream_chain.stream_universe(spark, source, stream_dir=landed, max_files_per_trigger=1)
+    got = stream_chain.stream_universe(spark, source, stream_dir=landed, max_files_per_trigger=1)
+    on_time = legs.filter("timestampdiff(microsecond, fetched_at, landed_at) <= 600000000")
+    want = universe.universe_diff(chain.clean_legs(on_time))
+    assert want.count() > 0
+    same(got, want)
+    same(stream_chain.stream_universe(spark, source, stream_dir=landed), want)
+
+
+def test_gap_alerts_are_logged_before_the_input_ends(spark, data_root, isolated_store, scratch, monkeypatch):
+    """Every feed lands in two files; after the first batch its alerts are in the log already."""
+    from strikeline.plans import jobs
+    from strikeline.streaming import monitor as stream_monitor
+
+    source = os.path.join(data_root, "sf0.001")
+    landed = os.path.join(scratch, "feeds")
+    for table, tie in (("chain_legs", "poll_id"), ("tick_messages", "msg_id"), ("rest_responses", "response_id"),
+                       ("global_quotes", "quote_id"), ("news_batches", "batch_id")):
+        split_files(spark, source, table, landed, 2, ["fetched_at", tie])
+    logged = []
+    log = jobs.log_gap_alerts
+
+    def counted(spark, source_dir, alerts):
+        log(spark, source_dir, alerts)
+        logged.append(spark.read.parquet(jobs._path(spark, source_dir, "gap_log")).count())
+
+    monkeypatch.setattr(jobs, "log_gap_alerts", counted)
+    got = stream_monitor.stream_gap_alerts(spark, source, stream_dir=landed, max_files_per_trigger=1)
+    same(got, queries.alert_cooldown(spark, source))
+    assert len(logged) == 2 and 0 < logged[0] < logged[1]
+
+
+def test_an_account_whose_legs_all_came_second_has_not_written(spark, isolated_store, scratch):
+    from builders import at, leg, legs_df
+    from strikeline.schemas import TABLES
+    from strikeline.streaming import monitor as stream_monitor
+
+    rows = [leg(100.0, "CE", account="acct1", poll_id=1, landed=at(1)), leg(100.0, "CE", account="acct2", poll_id=2, landed=at(2)),
+            leg(100.0, "CE", account="acct1", poll_id=3, t=3600)]
+    for name in ("tick_messages", "rest_responses", "global_quotes", "news_batches", "instruments", "chain_legs"):
+        df = legs_df(spark, rows) if name == "chain_legs" else spark.createDataFrame([], TABLES[name])
+        df.coalesce(1).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    landed = split_files(spark, scratch, "chain_legs", os.path.join(scratch, "landed"), 1, ["landed_at"])
+    got = stream_monitor.stream_gap_alerts(spark, scratch, stream_dir=landed)
+    same(got, queries.alert_cooldown(spark, scratch))
+    assert got.filter("data_type like '%acct2' and severity = 'warning'").count() == 0

@@ -147,3 +147,24 @@ def test_latest_state_keeps_a_tick_exactly_two_hours_before_the_close(spark):
     got = {r["security_id"]: r["age_seconds"] for r in latest_state(ticks).collect()}
     # A tick after the close is not yet known at the close.
     assert got == {"A": 7200.0}
+
+
+def test_published_times_may_have_long_fractions_and_plain_offsets(spark):
+    from datetime import datetime
+
+    from strikeline.operators.feeds import _parse_iso
+
+    texts = ["2026-03-02T10:00:00.1234567Z", "2026-03-02T15:30:00+0530", "2026-03-02T15:30:00+05:30", "2026-03-02", "2026-03-02T10:00:00"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(_parse_iso(F.col("t"))).collect()
+    day = datetime(2026, 3, 2, 10)
+    assert [r[0] for r in rows] == [day.replace(microsecond=123456), day, day, None, None]
+
+
+def test_counts_written_with_a_point_are_read(spark):
+    from strikeline.schemas import REST_RESPONSES
+    from strikeline.sources import payloads
+
+    body = '{"data":{"data":{"last_price":100.0,"oc":{"100.0":{"ce":{"last_price":1.5,"oi":5.0,"volume":7}}}}}}'
+    known = {"response_id": 1, "endpoint": "optionchain", "request": '{"underlying":"X","expiry":"2026-03-26"}', "status_code": 200, "body": body}
+    row = payloads.chain_flatten(spark.createDataFrame([tuple(known.get(n) for n in REST_RESPONSES.fieldNames())], REST_RESPONSES)).first()
+    assert (row.oi, row.volume) == (5, 7)
