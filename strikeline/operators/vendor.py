@@ -2,8 +2,8 @@
 
 These logs are one row per call or connection event, so they are orders of
 magnitude smaller than the market data. Sequential rules are expressed as
-window frames per account (and run or endpoint family); episode boundaries
-come from running sums, never from a driver-side loop.
+window frames per account and day; what one day hands to the next comes from a
+table with one row per account and day, so no task holds an account's history.
 """
 
 from __future__ import annotations
@@ -52,6 +52,19 @@ def incident_tiers(log: DataFrame) -> DataFrame:
     )
 
 
+def _with_other_days(rows: DataFrame, key: list[str], at: str, per_day: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
+    """Add `_day`, the UTC day of `at`, and what other days of the same key hand over.
+
+    `per_day` aggregates a key's rows of one day; `carried` are windows over
+    those, one row per day. Null keys are equal.
+    """
+    rows = rows.withColumn("_day", F.floor(F.unix_micros(at) / F.lit(86_400 * _MICROS)).cast("long"))
+    keys = [*key, "_day"]
+    days = rows.groupBy(*keys).agg(*[c.alias(n) for n, c in per_day.items()])
+    days = days.select(*[F.col(k).alias(f"_of_{k}") for k in keys], *[c.alias(n) for n, c in carried.items()])
+    return rows.join(days, [rows[k].eqNullSafe(days[f"_of_{k}"]) for k in keys]).drop(*[f"_of_{k}" for k in keys])
+
+
 def call_spacing_audit(log: DataFrame, spacing: dict[str, float] | None = None) -> DataFrame:
     """Calls that started closer to the previous call of their family than its minimum spacing."""
     spacing = spacing or config.CALL_MIN_SPACING_SECONDS
@@ -63,8 +76,11 @@ def call_spacing_audit(log: DataFrame, spacing: dict[str, float] | None = None)
     calls = log.filter(F.col("endpoint_family").isin(*spacing) & F.col("latency_ms").isNotNull())
     start = F.timestamp_micros(F.unix_micros("fetched_at") - F.col("latency_ms") * F.lit(1000))
     df = calls.withColumn("start_at", start)
-    w = Window.partitionBy("source_account", "endpoint_family").orderBy("start_at", "request_id")
-    df = df.withColumn("_prev", F.lag("start_at").over(w)).filter(F.col("_prev").isNotNull())
+    key = ["source_account", "endpoint_family"]
+    day_before = F.lag("_last").over(Window.partitionBy(*key).orderBy("_day"))
+    df = _with_other_days(df, key, "start_at", {"_last": F.max("start_at")}, {"_carry": day_before})
+    w = Window.partitionBy(*key, "_day").orderBy("start_at", "request_id")
+    df = df.withColumn("_prev", F.coalesce(F.lag("start_at").over(w), "_carry")).filter(F.col("_prev").isNotNull())
     gap = seconds_between(F.col("start_at"), F.col("_prev"))
     return df.select(
         "request_id", "source_account", "endpoint_family", "start_at",
@@ -79,16 +95,20 @@ def outage_episodes(events: DataFrame, alert_after_seconds: int = config.OUTAGE_
     The connects seen so far number the stretches between reconnects; the
     closes and errors of a stretch form its outage, ended by the next connect.
     """
-    w = Window.partitionBy("source_account").orderBy("fetched_at", "event_id")
-    is_connect = (F.col("event") == "connect").cast("int")
-    df = events.withColumn("_stretch", F.sum(is_connect).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    connects = F.count_if(F.col("event") == "connect")
+    connect_at = F.min(F.when(F.col("event") == "connect", F.col("fetched_at")))
+    days = Window.partitionBy("source_account").orderBy("_day")
+    df = _with_other_days(
+        events, ["source_account"], "fetched_at", {"_connects": connects, "_first": connect_at},
+        {
+            "_connects_before": F.coalesce(F.sum("_connects").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "_later_connect": F.min("_first").over(days.rowsBetween(1, Window.unboundedFollowing)),
+        },
+    )
+    w = Window.partitionBy("source_account", "_day").orderBy("fetched_at", "event_id")
+    df = df.withColumn("_stretch", F.col("_connects_before") + connects.over(w.rowsBetween(Window.unboundedPreceding, 0)))
     df = df.withColumn(
-        "_next_connect",
-        F.min(F.when(F.col("event") == "connect", F.col("fetched_at"))).over(
-            Window.partitionBy("source_account")
-            .orderBy(F.col("fetched_at").desc(), F.col("event_id").desc())
-            .rowsBetween(Window.unboundedPreceding, -1)
-        ),
+        "_next_connect", F.coalesce(connect_at.over(w.rowsBetween(1, Window.unboundedFollowing)), "_later_connect")
     )
     down = df.filter(F.col("event").isin("close", "error"))
     down = down.withColumn("_start", F.min("fetched_at").over(Window.partitionBy("source_account", "_stretch")))

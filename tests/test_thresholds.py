@@ -168,3 +168,25 @@ def test_counts_written_with_a_point_are_read(spark):
     known = {"response_id": 1, "endpoint": "optionchain", "request": '{"underlying":"X","expiry":"2026-03-26"}', "status_code": 200, "body": body}
     row = payloads.chain_flatten(spark.createDataFrame([tuple(known.get(n) for n in REST_RESPONSES.fieldNames())], REST_RESPONSES)).first()
     assert (row.oi, row.volume) == (5, 7)
+
+
+def test_spacing_and_outages_carry_over_midnight(spark):
+    def t(day, hour, minute=0, second=0):
+        return dt.datetime(2026, 3, day, hour, minute, second)
+
+    calls = spark.createDataFrame(
+        [(1, t(2, 23, 59, 59), None, "option_chain", 0), (2, t(3, 0, 0, 0), None, "option_chain", 0), (3, t(6, 1), None, "option_chain", 0)],
+        "request_id long, fetched_at timestamp, source_account string, endpoint_family string, latency_ms long",
+    )
+    gaps = vendor.call_spacing_audit(calls, {"option_chain": 3.0}).orderBy("request_id").collect()
+    assert [(r.request_id, r.gap_seconds, r.too_close) for r in gaps] == [(2, 1.0, True), (3, 262800.0, False)]
+
+    events = spark.createDataFrame(
+        [(1, t(2, 10), "a", "connect"), (2, t(2, 23, 50), "a", "close"), (3, t(3, 0, 10), "a", "error"), (4, t(5, 9), "a", "connect"),
+         (5, t(5, 10), "a", "error")],
+        "event_id long, fetched_at timestamp, source_account string, event string",
+    )
+    out = vendor.outage_episodes(events).orderBy("started_at").collect()
+    assert [(r.started_at, r.ended_at, r.events, r.alert_at) for r in out] == [
+        (t(2, 23, 50), t(5, 9), 2, t(3, 0, 10)), (t(5, 10), None, 1, None),
+    ]
