@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -15,12 +14,18 @@ from strikeline.llm.tables import by_bytes, keep, read_table
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "canvas", "iframe", "object", "select", "button", "textarea"}
 #: Elements whose markup says that they aren't the article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-#: Words in class, id or role with the same meaning.
-ASIDE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-    "cookie", "cookies", "disclaimer", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
-    "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+#: Names in class, id or role of sections that hold articles of others: readers' comments and teasers.
+COMPANIONS = {"comment", "comments", "comments-area", "comment-list", "related", "related-posts"}
+#: All names in class, id or role that say that an element isn't the article. Only whole
+#: names count, since "has-sidebar" or "with-header" describe what stands beside the article.
+ASIDE_NAMES = COMPANIONS | {
+    "ad", "ads", "ad-box", "ad-slot", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "consent",
+    "cookie", "cookies", "cookie-banner", "cookie-consent", "cookie-notice", "disclaimer", "footer", "header", "main-menu", "main-nav",
+    "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "share", "share-buttons", "sidebar",
+    "site-footer", "site-header", "site-nav", "social", "social-share", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: What may stand in a head; anything else ends it, with or without </head>.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that hold the article where a page has them.
 MAIN = {"article", "main"}
 #: Elements that begin and end a block of text.
@@ -38,35 +43,60 @@ LEAST_PAGES, LEAST_SHARE = 5, 0.25
 
 
 class Blocks(HTMLParser):
-    """Splits a page into blocks of text: (branch, in the article, text)."""
+    """Splits a page into blocks of text: (branch, in the article, text).
+
+    An element that is aside by its name only is judged when the page has been
+    read: if it turned out to hold an article or main element, its text stays.
+    Sections for readers' comments and teasers may hold such elements, but not
+    the page's first.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        #: Open elements: tag, label in the branch, aside, in the article.
-        self.open: list[tuple[str, str, bool, bool]] = []
-        self.text: list[str] = []
-        self.found: list[tuple[str, bool, str]] = []
+        #: Open elements: tag, label in the branch, aside, in the article, numbers of the elements around that are aside by name.
+        self.open: list[tuple[str, str, bool, bool, frozenset[int]]] = []
+        self.text: list[tuple[frozenset[int], str]] = []
+        self.found: list[tuple[str, bool, list[tuple[frozenset[int], str]]]] = []
+        #: By number, whether an element that is aside by name is for comments or teasers.
+        self.companion: list[bool] = []
+        #: Numbers of those that hold the article after all.
+        self.cleared: set[int] = set()
+        self.seen: set[str] = set()
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text = []
-        if text and not (self.open and self.open[-1][2]):
-            branch = "/".join(label for tag, label, _, _ in self.open if tag in BLOCKS)
-            self.found.append((branch, bool(self.open and self.open[-1][3]), text))
+        if self.text:
+            branch = "/".join(x[1] for x in self.open if x[0] in BLOCKS)
+            self.found.append((branch, bool(self.open and self.open[-1][3]), self.text))
+            self.text = []
+
+    def end_head(self) -> None:
+        for i, x in enumerate(self.open):
+            if x[0] == "head":
+                del self.open[i:]
+                break
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.flush()
             if self.open and self.open[-1][0] == "p" or tag == "li" and self.open and self.open[-1][0] == "li":
                 self.open.pop()
         elif tag == "br":
-            self.text.append("\n")
+            self.text.append((frozenset(), "\n"))
         if tag in VOID:
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        aside, main = self.open[-1][2:] if self.open else (False, False)
-        aside = aside or tag in ASIDE or tag in HIDDEN or bool(named and ASIDE_WORDS.intersection(re.split(r"[^a-z]+", named)))
-        self.open.append((tag, f"{tag}.{named}" if named else tag, aside, main or tag in MAIN))
+        aside, main, around = self.open[-1][2:] if self.open else (False, False, frozenset())
+        aside = aside or tag in ASIDE or tag in HIDDEN
+        names = ASIDE_NAMES.intersection(named.split()) if named and tag not in ("html", "body") else ()
+        if names:
+            around = around | {len(self.companion)}
+            self.companion.append(not COMPANIONS.isdisjoint(names))
+        if tag in MAIN and not aside:
+            self.cleared.update(i for i in around if tag not in self.seen or not self.companion[i])
+            self.seen.add(tag)
+        self.open.append((tag, f"{tag}.{named}" if named else tag, aside, main or tag in MAIN, around))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -79,14 +109,19 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
+        if not self.open:
+            self.text.append((frozenset(), data))
+        elif not self.open[-1][2]:
+            self.text.append((self.open[-1][4], data))
 
     def split(self, html: str) -> list[tuple[str, bool, str]]:
         self.feed(html)
         self.close()
         self.flush()
-        return self.found
+        texts = (" ".join("".join(t for around, t in pieces if around <= self.cleared).split()) for _, _, pieces in self.found)
+        return [(branch, main, text) for (branch, main, _), text in zip(self.found, texts) if text]
 
 
 BLOCK_TYPE = "array<struct<branch: string, main: boolean, text: string>>"

@@ -29,6 +29,20 @@ def test_main_text(spark):
     assert main_text.main_text(pages(spark, [])).count() == 0
 
 
+def test_articles_stay_whatever_the_elements_around_them_are_called(spark):
+    html = [
+        "<body class='home has-sidebar'><p>story</p><div class=sidebar>links</div></body>",
+        "<div class='page with-header'><div class=header>site</div><p>story</p></div>",
+        "<html><head><title>t</title><body><p>story</p></body></html>",
+        "<html><head><meta charset=utf-8><title>t</title><p>story</p></html>",
+        "<body class=widget><div class='notice'><h1>story</h1><article class=promo>told</article></div></body>",
+        "<main><article>story</article><div id=comments><article>first!</article></div></main>",
+        "<div class=comments><article>story</article></div>",
+    ]
+    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, [(i, f"http://{i}.org/", h) for i, h in enumerate(html)])).collect()}
+    assert got == {i: "story\n\ntold" if i == 4 else "story" for i in range(len(html))}
+
+
 def test_text_that_a_site_repeats_is_a_template(spark):
     rows = [(i, f"http://s.org/{i}", f"<div class=box>Always the same</div><div class=story>{prose(i, 20)}</div>") for i in range(12)]
     got = main_text.main_text(pages(spark, rows)).collect()
