@@ -95,36 +95,48 @@ RATES = {
     "symbol_rate": "n_symbols / n_words",
     "dup_line_rate": "n_dup_lines / n_words",
 }
-#: A document may stray from its group's median by this many times the distance
-#: between the median and the lower quartile, which junk hardly moves ...
-SPREADS = 10
-#: ... and by this much in any case, so that a very uniform group loses nothing.
-SLACK = {"word_length": 2.5, "symbol_rate": 0.15, "dup_line_rate": 0.05}
+#: A group's usual values reach as far as this share of its documents. Rarer kinds
+#: of text, as junk is, don't move them; tables or code in every fifth document do.
+SHARE = 0.9
+#: A document may have so many times the highest usual value ...
+TIMES = {"word_length": 1, "symbol_rate": 4, "dup_line_rate": 4}
+#: ... and this much more in any case, so that a very uniform group loses nothing.
+SLACK = {"word_length": 2, "symbol_rate": 0.15, "dup_line_rate": 0.05}
 #: Rates of short texts scatter more: this over the square root of the word count is added.
 SCATTER = {"word_length": 10, "symbol_rate": 0, "dup_line_rate": 0.3}
-#: Groups with fewer documents use the limits of their language.
-LEAST_GROUP = 50
+#: A source is judged as if it held so many more documents that are usual for its
+#: language. They decide for a handful of documents and fade as the source grows.
+PRIOR = 40
 
 
 def group_limits(measured: DataFrame) -> DataFrame:
-    """Median and allowed distance of each rate per language and source, and per language (is_language = 1).
+    """Least and most of each rate that a document may have, per language and source.
 
     Quantiles come from sketches that Spark builds per task and merges, so
     memory doesn't grow with a group.
     """
     sketches = {r: F.kll_sketch_agg_double(r).alias(r) for r in RATES}
     good = measured.where("not base_failed")
-    groups = good.rollup("lang", "source").agg(
-        F.grouping_id().alias("level"), F.count("*").alias("n"), *sketches.values()
-    )
-    limits = groups.where("level <= 1").withColumn("is_language", F.col("level") == 1)
+    groups = good.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.count("*").alias("n"), *sketches.values())
+    groups = keep(groups.where("level <= 1"))
+    percent = F.array(*(F.lit(i / 100) for i in range(101)))
+    quantiles = [F.kll_sketch_get_quantile_double(r, percent).alias(r) for r in RATES]
+    own = groups.where("level = 0").select("lang", "source", "n", *quantiles).alias("own")
+    wide = groups.where("level = 1").select("lang", *quantiles).alias("wide")
+
+    # The added documents may all lie below the highest tenth, so it begins lower among the source's own.
+    share = SHARE - (1 - SHARE) * PRIOR / F.col("own.n")
+    at, top = F.round(F.greatest(share, F.lit(0.0)) * 100).cast("int"), round(SHARE * 100)
+    weight = PRIOR / (PRIOR + F.col("own.n"))
+    limits = []
     for r in RATES:
-        middle = F.kll_sketch_get_quantile_double(r, F.lit(0.5))
-        low = F.kll_sketch_get_quantile_double(r, F.lit(0.25))
-        limits = limits.withColumn(f"{r}_middle", middle).withColumn(
-            f"{r}_reach", F.greatest((middle - low) * SPREADS, F.lit(SLACK[r]))
-        )
-    return limits.drop(*RATES, "level")
+        mine, usual = F.col(f"own.{r}"), F.col(f"wide.{r}")
+        low = F.when(share > 0, mine[100 - at]).otherwise(usual[100 - top])
+        high = F.when(share > 0, mine[at]).otherwise(usual[top])
+        low = low - weight * F.greatest(low - usual[100 - top], F.lit(0.0))
+        high = high + weight * F.greatest(usual[top] - high, F.lit(0.0))
+        limits += [(low - SLACK[r]).alias(f"{r}_least"), (high * TIMES[r] + SLACK[r]).alias(f"{r}_most")]
+    return own.join(wide, F.col("own.lang").eqNullSafe(F.col("wide.lang"))).select("own.lang", "own.source", *limits)
 
 
 def _rated(measured: DataFrame) -> DataFrame:
@@ -135,19 +147,16 @@ def _rated(measured: DataFrame) -> DataFrame:
 
 
 def _verdicts(rated: DataFrame, limits: DataFrame) -> DataFrame:
-    """Add kept by the limits of each row's group, or of its language where the group is small."""
-    own = limits.where(f"not is_language and n >= {LEAST_GROUP}").drop("is_language", "n").alias("own")
-    wide = limits.where("is_language").drop("is_language", "source", "n").alias("wide")
+    """Add kept by the limits of each row's group."""
     lang, source = (F.col(f"d.{c}").cast("string") for c in ("lang", "source"))
-    joined = rated.alias("d").join(own, lang.eqNullSafe(F.col("own.lang")) & source.eqNullSafe(F.col("own.source")), "left")
-    joined = joined.join(wide, lang.eqNullSafe(F.col("wide.lang")), "left")
+    same = lang.eqNullSafe(F.col("own.lang")) & source.eqNullSafe(F.col("own.source"))
+    joined = rated.alias("d").join(limits.alias("own"), same, "left")
     usual = F.lit(True)
     for r in RATES:
-        middle, reach = (F.coalesce(f"own.{r}_{x}", f"wide.{r}_{x}") for x in ("middle", "reach"))
-        away = F.col(f"d.{r}") - middle
+        scatter = SCATTER[r] / F.sqrt(F.greatest("d.n_words", F.lit(1)))
+        usual = usual & (F.col(f"d.{r}") <= F.col(f"own.{r}_most") + scatter)
         if r == "word_length":
-            away = F.abs(away)
-        usual = usual & (away <= reach + SCATTER[r] / F.sqrt("d.n_words"))
+            usual = usual & (F.col(f"d.{r}") >= F.col(f"own.{r}_least") - scatter)
     return joined.select("d.*", (~F.col("d.base_failed") & F.coalesce(usual, F.lit(True))).alias("kept"))
 
 

@@ -110,6 +110,18 @@ def test_quality_measures_and_verdicts(documents):
     assert kept.columns == documents(rows).columns and kept.count() == sum(r.kept for x in got.values() for r in x)
 
 
+def with_symbols(seed, share):
+    """Made-up prose with a symbol after this share of its words, like a table or source code."""
+    return " ".join(w + " |"[: 2 * (i * share % 1 < share)] for i, w in enumerate(prose(seed, 80).split()))
+
+
+def test_small_sources_of_unusual_texts_are_judged_by_their_own_limits(documents):
+    rows = [(i, prose(i, 80), "en", "news") for i in range(300)]
+    rows += [(1000 * n + i, with_symbols(i, 0.3 + i % 5 / 10), "en", f"code{n}") for n in (8, 20, 49, 50) for i in range(n)]
+    junk = [(900 + i, " ".join(w + "###" for w in prose(i, 60).split()), "en", "tiny") for i in range(2)]
+    assert {r.doc_id for r in quality.judge(documents(rows + junk)).collect() if r.kept} == {i for i, *_ in rows}
+
+
 def test_mix_meets_targets(documents):
     rows = [(i, prose(i, 30 + i % 50), "en", s) for s, n in (("a", 300), ("b", 60), (None, 40), ("c", 5)) for i in range(n)] + ODD
     line, pieces = mixing.mix_schedule(documents(rows))
