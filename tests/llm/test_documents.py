@@ -122,6 +122,13 @@ def test_small_sources_of_unusual_texts_are_judged_by_their_own_limits(documents
     assert {r.doc_id for r in quality.judge(documents(rows + junk)).collect() if r.kept} == {i for i, *_ in rows}
 
 
+def test_tables_in_some_texts_of_a_source_are_usual_there(documents):
+    rows = [(i, with_symbols(i, 0.3 + i % 5 / 10) if i % 10 < 3 else prose(i, 80), "en", "shop") for i in range(100)]
+    junk = [(100, " ".join(w + "#######" for w in prose(5, 60).split()), "en", "shop")]
+    rows += [(200 + i, prose(200 + i, 80), "en", "news") for i in range(200)]
+    assert {r.doc_id for r in quality.judge(documents(rows + junk)).collect() if r.kept} == {i for i, *_ in rows}
+
+
 def test_mix_meets_targets(documents):
     rows = [(i, prose(i, 30 + i % 50), "en", s) for s, n in (("a", 300), ("b", 60), (None, 40), ("c", 5)) for i in range(n)] + ODD
     line, pieces = mixing.mix_schedule(documents(rows))
