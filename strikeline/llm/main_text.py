@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,8 +39,10 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 
 #: A branch is a template's if its importance stays below this ...
 IMPORTANCE = 0.3
-#: ... over at least so many pages of the site, and on this share of them.
-LEAST_PAGES, LEAST_SHARE = 5, 0.25
+#: ... over at least so many different pages that have it.
+LEAST_PAGES = 5
+#: The more layouts a branch has, the more their variety counts beside that of its texts: 1 less this to the power of their number.
+LAYOUT_DECAY = 0.9
 
 
 class Blocks(HTMLParser):
@@ -96,7 +99,8 @@ class Blocks(HTMLParser):
         if tag in MAIN and not aside:
             self.cleared.update(i for i in around if tag not in self.seen or not self.companion[i])
             self.seen.add(tag)
-        self.open.append((tag, f"{tag}.{named}" if named else tag, aside, main or tag in MAIN, around))
+        # Numbers, as in post-123, differ between pages of one layout.
+        self.open.append((tag, f"{tag}.{re.sub('[0-9]+', '0', named)}" if named else tag, aside, main or tag in MAIN, around))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -143,22 +147,26 @@ def host_of(url: Column) -> Column:
 
 
 def template_branches(blocks: DataFrame) -> DataFrame:
-    """Per host the branches of its merged style tree that hold a template's text.
-
-    `blocks` has host, branch and text, one row for each page and block. A text
-    that stands on c of the m pages with its branch has entropy log c / log m
-    over them: 0 for text of one page, 1 for text of all. A branch's
-    importance is one less the mean entropy of its texts. Only branches on a
-    good share of a host's pages count, so each host has few.
+    """The branches (host, branch) of each host's merged style tree that hold a template's text.
+
+    `blocks` has host, page, branch and text, one row for each page and block.
+    Each branch is judged over the m pages that have it, however many others
+    the host has. A text on c of them has entropy log c / log m: 0 for text of
+    one page, 1 for text of all; the texts' importance is one less the mean.
+    A branch's layout on a page is the number of its blocks there; the layouts'
+    importance is their entropy to the base m: 0 if all pages have the same.
     """
-    texts = blocks.groupBy("host", "branch", F.xxhash64("text").alias("text")).agg(F.count_distinct("page").alias("c"))
-    pages = blocks.groupBy("host", "branch").agg(F.count_distinct("page").alias("m"))
-    hosts = blocks.groupBy("host").agg(F.count_distinct("page").alias("pages"))
-    entropy = F.sum(F.col("c") * F.log("c")) / F.sum("c")
-    branches = texts.groupBy("host", "branch").agg(entropy.alias("entropy")).join(pages, ["host", "branch"]).join(hosts, "host")
-    low = (F.col("m") >= LEAST_PAGES) & (F.col("m") >= LEAST_SHARE * F.col("pages"))
-    low = low & (1 - F.col("entropy") / F.log("m") < IMPORTANCE)
-    return branches.where(low).groupBy("host").agg(F.collect_list("branch").alias("templates"))
+    branch = ["host", "branch"]
+    texts = blocks.groupBy(*branch, F.xxhash64("text").alias("text")).agg(F.count_distinct("page").alias("c"))
+    texts = texts.groupBy(*branch).agg((F.sum(F.col("c") * F.log("c")) / F.sum("c")).alias("repeated"))
+    layouts = blocks.groupBy(*branch, "page").agg(F.count_distinct("at").alias("size")).groupBy(*branch, "size").agg(F.count("*").alias("c"))
+    layouts = layouts.groupBy(*branch).agg(
+        F.sum("c").alias("m"), F.count("*").alias("layouts"), (F.sum(F.col("c") * F.log("c")) / F.sum("c")).alias("alike")
+    )
+    often = layouts.where(F.col("m") >= LEAST_PAGES).join(texts, branch)
+    own = F.pow(F.lit(LAYOUT_DECAY), "layouts")
+    importance = (1 - own) * (1 - F.col("alike") / F.log("m")) + own * (1 - F.col("repeated") / F.log("m"))
+    return often.where(importance < IMPORTANCE).select(*branch)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -175,13 +183,18 @@ def main_text(pages: DataFrame) -> DataFrame:
     parsed = pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
         _blocks, f"page_id long, url string, blocks {BLOCK_TYPE}"
     )
-    parsed = keep(parsed.withColumn("host", host_of(F.col("url"))))
-    loose = parsed.select("host", F.coalesce("page_id", F.xxhash64("url")).alias("page"), F.explode(F.filter("blocks", lambda b: ~b["main"])).alias("b"))
-    # Stored first, so that its real size decides whether the pages have to be shuffled for it.
-    templates = keep(template_branches(loose.select("host", "page", "b.branch", "b.text")))
+    parsed = keep(parsed.withColumns({"host": host_of(F.col("url")), "row": F.monotonically_increasing_id()}))
+    # Copies of a page count as one, so that an article isn't taken for a template where it stands at several addresses.
+    page = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
+    loose = parsed.select("host", "row", page.alias("page"), F.posexplode("blocks").alias("at", "b")).where("not b.main")
+    loose = loose.select("host", "row", "page", "at", "b.branch", "b.text")
+    # Stored first, so that their real sizes decide whether larger tables have to be shuffled for them.
+    templates = keep(template_branches(loose))
+    found = loose.select("host", "row", "branch").join(templates, ["host", "branch"])
+    found = keep(found.groupBy("row").agg(F.collect_set("branch").alias("templates")))
     stays = F.filter("blocks", lambda b: b["main"] | ~F.coalesce(F.array_contains("templates", b["branch"]), F.lit(False)))
     text = F.array_join(F.transform(stays, lambda b: b["text"]), "\n\n")
-    return parsed.join(templates, "host", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return parsed.join(found, "row", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,6 +49,14 @@ def test_text_that_a_site_repeats_is_a_template(spark):
     assert {r.page_id: r.text for r in got} == {i: prose(i, 20) for i in range(12)}
 
 
+def test_each_layout_of_a_large_site_has_its_own_templates(spark):
+    rows = [(i, f"http://s.org/{i}", f"<div class=box{'abcdefgh'[i % 8]}>Notice {i % 8}</div><div class=story>{prose(i, 20)}</div>") for i in range(80)]
+    copied = f"<div class=essay>{prose(99, 20)}</div>"
+    rows += [(100 + i, f"http://s.org/essay?visit={i}", copied) for i in range(6)]
+    got = {r.page_id: r.text for r in main_text.main_text(pages(spark, rows)).collect()}
+    assert got == {i: prose(i if i < 100 else 99, 20) for i, *_ in rows}
+
+
 def test_url_rules(spark):
     want = {
         "http://A.example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
