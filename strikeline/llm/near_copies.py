@@ -167,15 +167,28 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     )
 
 
+def _with_keys(documents: DataFrame) -> DataFrame:
+    """Add _key: the doc_id, or for further texts under the same doc_id a high number of their own."""
+    text = F.xxhash64("text")
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").alias("_id"), text.alias("_text")).groupBy("_id")
+    shared = keep(texts.agg(F.min("_text").alias("_first"), F.max("_text").alias("_last")).where("_first <> _last").drop("_last"))
+    own = F.lit(2**62) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)
+    key = F.when(text != F.col("_first"), own).otherwise(F.col("doc_id").cast("long"))
+    return documents.join(shared, F.col("doc_id") == F.col("_id"), "left").withColumn("_key", key).drop("_id", "_first")
+
+
 def drop_near_copies(documents: DataFrame) -> DataFrame:
     """The documents without near copies: of each group the one with the least doc_id stays, once.
 
-    Columns are those of `documents`; rows without a doc_id stay.
+    Columns are those of `documents`; rows without a doc_id stay. Different
+    texts under one doc_id are judged each by itself.
     """
-    kept = near_copy_groups(documents).where("kept and doc_id is not null").select(F.col("doc_id").alias("_kept_id")).distinct()
+    keyed = _with_keys(documents)
+    groups = near_copy_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("_kept_id")).distinct()
     first = F.row_number().over(Window.partitionBy("_kept_id").orderBy("_kept_id"))
-    stay = documents.where("doc_id is not null").hint("merge").join(kept, F.col("doc_id") == F.col("_kept_id"))
-    stay = stay.withColumn("_copy", first).where("_copy = 1").drop("_copy", "_kept_id")
+    stay = keyed.where("doc_id is not null").hint("merge").join(kept, F.col("_key") == F.col("_kept_id"))
+    stay = stay.withColumn("_copy", first).where("_copy = 1").drop("_copy", "_kept_id", "_key")
     return stay.unionByName(documents.where("doc_id is null"))
 
 

@@ -43,6 +43,13 @@ def test_near_copies_match_all_pairs(documents):
     assert left.columns == documents(ODD).columns
 
 
+def test_different_texts_under_one_id_all_stay(documents):
+    rows = [(1, BASE), (5, prose(7, 40)), (5, prose(8, 40)), (5, prose(8, 40)), (5, BASE + " end"), (6, prose(7, 40))]
+    left = near_copies.drop_near_copies(documents(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in left if r.text != prose(7, 40)) == sorted([rows[0], rows[2]])
+    assert [r.text for r in left].count(prose(7, 40)) == 1
+
+
 def test_large_groups_of_near_copies_are_split_without_losing_links(documents, monkeypatch):
     monkeypatch.setattr(near_copies, "LIST_BLOCK", 4)
     rows = [(i, f"{BASE} end{i} {i * 7}") for i in range(40)]
