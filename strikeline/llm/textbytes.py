@@ -8,8 +8,6 @@ never splits a multi-byte character.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +17,8 @@ BASE = 0x9E3779B97F4A7C15
 #: Bytes hashed at a time; arrays of this length stay in the processor's cache.
 CHUNK = 1 << 18
 SHINGLE_WORDS = 5
+#: Arrays that a worker computes once: powers by (base, size), byte values by fold_case.
+KNOWN: dict = {}
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -39,20 +39,22 @@ def spread(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-@cache
 def byte_values(fold_case: bool) -> np.ndarray:
     """A random 64-bit value for each byte; with `fold_case`, A-Z share those of a-z."""
-    values = np.random.default_rng(20260301).integers(0, 2**64, 256, dtype=np.uint64)
-    if fold_case:
-        values[65:91] = values[97:123]
-    return values
+    if fold_case not in KNOWN:
+        values = np.random.default_rng(20260301).integers(0, 2**64, 256, dtype=np.uint64)
+        if fold_case:
+            values[65:91] = values[97:123]
+        KNOWN[fold_case] = values
+    return KNOWN[fold_case]
 
 
-@cache
 def powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    if (base, size) not in KNOWN:
+        out = np.full(size, base, dtype=np.uint64)
+        out[0] = 1
+        KNOWN[base, size] = np.multiply.accumulate(out)
+    return KNOWN[base, size]
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
