@@ -2,9 +2,9 @@
 
 Recompression names runs and pairs of words in rounds, so equal passages get
 equal names inside, wherever they stand. Every window of 20 words thereby
-points to the highest boundary between two symbols that its own words
-determine. Windows meet by what surrounds that boundary, and of equal ones all
-but the earliest are repeats.
+points to one of the boundaries between symbols that its own words determine.
+Windows meet by what surrounds that boundary, and of equal ones all but the
+earliest are repeats.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from strikeline.llm.textbytes import BASE, flat_bytes, powers, spread, word_boun
 
 #: Words of a window.
 WINDOW = 20
-#: Rounds of recompression; what determines a boundary grows by a symbol on both sides each time.
-ROUNDS = 8
+#: Rounds of recompression. What determines a boundary grows by a symbol on both sides
+#: each time; after three it is about seven words, few enough to lie inside most windows.
+ROUNDS = 3
 #: Windows that one task compares for one boundary; more of them are dealt out one by one.
 TOGETHER = 1 << 20
 
-POSTED = "key long, doc_id long, text_hash long, start long, windows array<long>, size long"
-FOUND = "doc_id long, text_hash long, begin long, end long, window long"
+POSTED = "key long, doc_id long, text_hash int, start long, windows array<long>, size long"
+FOUND = "doc_id long, text_hash int, begin long, end long, window long"
 
 
 def window_hashes(words: np.ndarray) -> np.ndarray:
@@ -55,10 +56,10 @@ def boundaries(words: np.ndarray, firsts: np.ndarray) -> list[tuple[np.ndarray,
     fixed = np.zeros(len(words), dtype=bool)
     fixed[firsts[firsts < len(words)]] = True
     low = high = np.arange(len(words) + 1)
-    out, names = [(low, high)], words
+    out, names = [], words
     for number in range(ROUNDS):
         size = len(names)
-        names, first = named_pairs(names, fixed, number) if number % 2 else named_runs(names, fixed)
+        names, first = named_runs(names, fixed) if number % 2 else named_pairs(names, fixed, number)
         fixed, left = fixed[first], np.append(first, size)
         low = np.where(left > 0, low[left - 1], -1)
         high = np.append(high, len(words) + WINDOW)[left + 1]
@@ -67,7 +68,11 @@ def boundaries(words: np.ndarray, firsts: np.ndarray) -> list[tuple[np.ndarray,
 
 
 def _surroundings(words: np.ndarray, firsts: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For the window at each start a hash of the words that determine its highest boundary."""
+    """For the window at each start a hash of the words that determine the boundary it points to.
+
+    That is the boundary of the last round with the least such hash. A window
+    inside a long run may have none; it points to one of an earlier round.
+    """
     out = np.zeros(len(starts), dtype=np.uint64)
     size = 1 << len(words).bit_length()
     total = np.zeros(len(words) + 1, dtype=np.uint64)
@@ -76,11 +81,22 @@ def _surroundings(words: np.ndarray, firsts: np.ndarray, starts: np.ndarray) ->
     left = np.arange(len(starts))
     for low, high in reversed(boundaries(words, firsts)):
         own = starts[left]
-        at = np.minimum(np.searchsorted(low, own), len(low) - 1)
-        inside = (low[at] >= own) & (high[at] <= own + WINDOW)
-        a, b = low[at[inside]], high[at[inside]]
-        out[left[inside]] = spread((total[b] - total[a]) * back[a] + (b - a).astype(np.uint64))
-        left = left[~inside]
+        a, b = np.searchsorted(low, own), np.searchsorted(high, own + WINDOW, side="right")
+        some = np.flatnonzero(b > a)
+        a, b = a[some], b[some]
+        lo, hi = np.maximum(low, 0), np.minimum(high, len(words))
+        least = spread((total[hi] - total[lo]) * back[lo] + (hi - lo).astype(np.uint64))
+        wide, k = np.frexp((b - a).astype(np.float64))[1] - 1, 0
+        while len(some):
+            now = wide == k
+            out[left[some[now]]] = np.minimum(least[a[now]], least[b[now] - (1 << k)])
+            if k == (wide.max() if len(wide) else 0):
+                break
+            least = np.minimum(least[: -(1 << k)], least[1 << k :])
+            k += 1
+        left = np.delete(left, some)
+        if not len(left):
+            break
     return out
 
 
@@ -243,7 +259,7 @@ def cut_repeated_windows(documents: DataFrame) -> DataFrame:
     window that starts first stays. Rows without a doc_id stay whole and take
     nothing from others. Other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text").withColumn("text_hash", F.xxhash64("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), "text").withColumn("text_hash", F.hash("text"))
     ranges = repeated_ranges(texts).groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "begin", "end")).alias("ranges"))
     return texts.join(ranges, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
 
