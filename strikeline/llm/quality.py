@@ -102,10 +102,12 @@ SHARE = 0.9
 TIMES = {"word_length": 1, "symbol_rate": 4, "dup_line_rate": 4}
 #: ... and this much more in any case, so that a very uniform group loses nothing.
 SLACK = {"word_length": 2, "symbol_rate": 0.15, "dup_line_rate": 0.05}
+#: A few documents tell little about what is usual for a source, so limits leave this much more room the smaller it is.
+ROOM = {"word_length": 1, "symbol_rate": 1, "dup_line_rate": 0.1}
 #: Rates of short texts scatter more: this over the square root of the word count is added.
 SCATTER = {"word_length": 10, "symbol_rate": 0, "dup_line_rate": 0.3}
 #: A source is judged as if it held so many more documents that are usual for its
-#: language. They decide for a handful of documents and fade as the source grows.
+#: language. They weigh most for a handful of documents and fade as the source grows.
 PRIOR = 40
 
 
@@ -125,17 +127,16 @@ def group_limits(measured: DataFrame) -> DataFrame:
     wide = groups.where("level = 1").select("lang", *quantiles).alias("wide")
 
     # The added documents may all lie below the highest tenth, so it begins lower among the source's own.
-    share = SHARE - (1 - SHARE) * PRIOR / F.col("own.n")
-    at, top = F.round(F.greatest(share, F.lit(0.0)) * 100).cast("int"), round(SHARE * 100)
+    share = F.greatest(SHARE - (1 - SHARE) * PRIOR / F.col("own.n"), F.lit(0.0))
+    at, top = F.round(share * 100).cast("int"), round(SHARE * 100)
     weight = PRIOR / (PRIOR + F.col("own.n"))
     limits = []
     for r in RATES:
         mine, usual = F.col(f"own.{r}"), F.col(f"wide.{r}")
-        low = F.when(share > 0, mine[100 - at]).otherwise(usual[100 - top])
-        high = F.when(share > 0, mine[at]).otherwise(usual[top])
-        low = low - weight * F.greatest(low - usual[100 - top], F.lit(0.0))
-        high = high + weight * F.greatest(usual[top] - high, F.lit(0.0))
-        limits += [(low - SLACK[r]).alias(f"{r}_least"), (high * TIMES[r] + SLACK[r]).alias(f"{r}_most")]
+        low = (1 - weight) * mine[100 - at] + weight * usual[100 - top]
+        high = (1 - weight) * mine[at] + weight * usual[top]
+        slack = SLACK[r] + weight * ROOM[r]
+        limits += [(low - slack).alias(f"{r}_least"), (high * TIMES[r] + slack).alias(f"{r}_most")]
     return own.join(wide, F.col("own.lang").eqNullSafe(F.col("wide.lang"))).select("own.lang", "own.source", *limits)
 
 

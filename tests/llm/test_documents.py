@@ -123,9 +123,9 @@ def with_symbols(seed, share):
 
 
 def test_small_sources_of_unusual_texts_are_judged_by_their_own_limits(documents):
-    rows = [(i, prose(i, 80), "en", "news") for i in range(300)]
-    rows += [(1000 * n + i, with_symbols(i, 0.3 + i % 5 / 10), "en", f"code{n}") for n in (8, 20, 49, 50) for i in range(n)]
-    junk = [(900 + i, " ".join(w + "###" for w in prose(i, 60).split()), "en", "tiny") for i in range(2)]
+    rows = [(i, prose(i, 80), "en", "news") for i in range(2000)]
+    rows += [(1000 * n + 2000 + i, with_symbols(i, 0.3 + i % 5 / 10), "en", f"code{n}") for n in (*range(1, 11), 20, 49, 50) for i in range(n)]
+    junk = [(99000 + i, " ".join(w + "###" for w in prose(i, 60).split()), "en", "tiny") for i in range(2)]
     assert {r.doc_id for r in quality.judge(documents(rows + junk)).collect() if r.kept} == {i for i, *_ in rows}
 
 
@@ -136,6 +136,36 @@ def test_tables_in_some_texts_of_a_source_are_usual_there(documents):
     assert {r.doc_id for r in quality.judge(documents(rows + junk)).collect() if r.kept} == {i for i, *_ in rows}
 
 
+def test_extra_columns_of_any_name_come_through(spark):
+    names = ["doc_id", "text", "lang", "source", "_id", "_key", "_copy", "_slot", "_hash", "turn", "c1"]
+    rows = [(i, prose(i, 40), "en", "a", *(f"{n}{i}" for n in names[4:])) for i in range(9)]
+    table = spark.createDataFrame([*rows, (9, *rows[0][1:])], names)
+    for made in (near_copies.drop_near_copies(table), quality.drop_poor(table), repeats.drop_repeats(table)):
+        assert made.columns == names and {tuple(r) for r in made.collect()} >= set(rows)
+    assert {tuple(r) for r in mixing.mix(table).collect()} <= {*rows, (9, *rows[0][1:])} and mixing.mix(table).columns == names
+
+
+def direct_targets(sizes):
+    """Share by weight; whatever goes over twice a size is shared among the others, until nothing does."""
+    weights = [(3, 1, 2)[i % 3] for i in range(len(sizes))]
+    targets, left = [0.0] * len(sizes), 1.5 * sum(sizes)
+    while left > 1e-6:
+        free = [i for i, n in enumerate(sizes) if targets[i] < 2 * n]
+        total = sum(weights[i] for i in free)
+        for i in free:
+            targets[i] += left * weights[i] / total
+        left = sum(max(0.0, t - 2 * n) for t, n in zip(targets, sizes))
+        targets = [min(t, 2.0 * n) for t, n in zip(targets, sizes)]
+    return targets
+
+
+def test_targets_follow_the_weights(spark):
+    for names, sizes in ((["a", "b", "c"], [600, 600, 600]), (["Z", "a", "é", None], [100, 900, 800, 5]), (["a", None], [1, 0]), (list("abcdefg"), [9, 5000, 3, 70, 1, 800, 2])):
+        rows = [(n, 1, size) for n, size in zip(names, sizes)]
+        made = mixing.source_targets(spark.createDataFrame(rows[::-1], "source string, n_rows long, source_size long"))
+        assert [r.target for r in made.orderBy("source_no").collect()] == pytest.approx(direct_targets(sizes))
+
+
 def test_mix_meets_targets(documents):
     rows = [(i, prose(i, 30 + i % 50), "en", s) for s, n in (("a", 300), ("b", 60), (None, 40), ("c", 5)) for i in range(n)] + ODD
     line, pieces = mixing.mix_schedule(documents(rows))
