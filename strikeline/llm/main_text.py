@@ -25,6 +25,12 @@ ASIDE_NAMES = COMPANIONS | {
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "share", "share-buttons", "sidebar",
     "site-footer", "site-header", "site-nav", "social", "social-share", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Names that also count as the last part of another, as in "top-menu" or "article-comments" ...
+ASIDE_ENDS = {"ad", "ads", "breadcrumbs", "comments", "footer", "menu", "nav", "navbar", "newsletter", "sidebar"}
+#: ... or as the first part, as in "cookie-bar" ...
+ASIDE_STARTS = {"cookie", "cookies"}
+#: ... but not after these, which describe what stands beside the article.
+BESIDE = {"has", "with", "no", "without", "is"}
 #: What may stand in a head; anything else ends it, with or without </head>.
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that hold the article where a page has them.
@@ -37,14 +43,26 @@ BLOCKS = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-#: A branch is a template's if its importance stays below this ...
-IMPORTANCE = 0.3
-#: ... over at least so many different pages that have it.
-LEAST_PAGES = 5
-#: The more layouts a branch has, the more their variety counts beside that of its texts: 1 less this to the power of their number.
+#: A branch is a template's if its importance stays below this.
+IMPORTANCE = 0.35
+#: The more layouts a branch has, the more their variety protects it: 1 less this to the power of their number.
 LAYOUT_DECAY = 0.9
 
 
+def aside_names(named: str) -> set[str]:
+    """Which names in a class, id or role say that an element isn't the article."""
+    found = set()
+    for name in named.split():
+        first, *_, last = name.split("-") if "-" in name else (name, name)
+        if name in ASIDE_NAMES:
+            found.add(name)
+        elif first in ASIDE_STARTS:
+            found.add(first)
+        elif last in ASIDE_ENDS and first not in BESIDE:
+            found.add(last)
+    return found
+
+
 class Blocks(HTMLParser):
     """Splits a page into blocks of text: (branch, in the article, text).
 
@@ -91,8 +109,10 @@ class Blocks(HTMLParser):
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         aside, main, around = self.open[-1][2:] if self.open else (False, False, frozenset())
-        aside = aside or tag in ASIDE or tag in HIDDEN
-        names = ASIDE_NAMES.intersection(named.split()) if named and tag not in ("html", "body") else ()
+        aside = aside or tag in HIDDEN or tag in ASIDE and not (main and tag == "header")  # an article's own header holds its title
+        names = aside_names(named) if named and tag not in ("html", "body") else set()
+        if main:
+            names.discard("header")
         if names:
             around = around | {len(self.companion)}
             self.companion.append(not COMPANIONS.isdisjoint(names))
@@ -147,26 +167,31 @@ def host_of(url: Column) -> Column:
 
 
 def template_branches(blocks: DataFrame) -> DataFrame:
-    """The branches (host, branch) of each host's merged style tree that hold a template's text.
+    """The texts (host, branch, text_hash) that a template repeats, by the host's merged style tree.
 
-    `blocks` has host, page, branch and text, one row for each page and block.
+    `blocks` has host, page, branch, at and text_hash, one row for each page and block.
     Each branch is judged over the m pages that have it, however many others
-    the host has. A text on c of them has entropy log c / log m: 0 for text of
+    the host has, and one more page of its own, so that two or three pages
+    prove nothing. A text on c of them has entropy log c / log m: 0 for text of
     one page, 1 for text of all; the texts' importance is one less the mean.
     A branch's layout on a page is the number of its blocks there; the layouts'
-    importance is their entropy to the base m: 0 if all pages have the same.
+    entropy to the base m is 0 if all pages have the same. It raises the
+    importance and never lowers it. Of a branch with little importance the
+    texts go that stand on several pages; text of one page always stays.
     """
     branch = ["host", "branch"]
-    texts = blocks.groupBy(*branch, F.xxhash64("text").alias("text")).agg(F.count_distinct("page").alias("c"))
-    texts = texts.groupBy(*branch).agg((F.sum(F.col("c") * F.log("c")) / F.sum("c")).alias("repeated"))
+    counts = blocks.groupBy(*branch, "text_hash").agg(F.count_distinct("page").alias("c"))
+    texts = counts.groupBy(*branch).agg((F.sum(F.col("c") * F.log("c")) / F.sum("c")).alias("repeated"))
     layouts = blocks.groupBy(*branch, "page").agg(F.count_distinct("at").alias("size")).groupBy(*branch, "size").agg(F.count("*").alias("c"))
     layouts = layouts.groupBy(*branch).agg(
         F.sum("c").alias("m"), F.count("*").alias("layouts"), (F.sum(F.col("c") * F.log("c")) / F.sum("c")).alias("alike")
     )
-    often = layouts.where(F.col("m") >= LEAST_PAGES).join(texts, branch)
-    own = F.pow(F.lit(LAYOUT_DECAY), "layouts")
-    importance = (1 - own) * (1 - F.col("alike") / F.log("m")) + own * (1 - F.col("repeated") / F.log("m"))
-    return often.where(importance < IMPORTANCE).select(*branch)
+    share = F.col("m") / (F.col("m") + 1) / F.log(F.col("m") + 1)
+    content, layout = 1 - F.col("repeated") * share, 1 - F.col("alike") * share
+    varied = 1 - F.pow(F.lit(LAYOUT_DECAY), F.col("layouts") - 1)
+    importance = content + (1 - content) * varied * layout
+    templates = layouts.join(texts, branch).where(importance < IMPORTANCE).select(*branch)
+    return counts.where("c > 1").join(templates, branch).select(*branch, "text_hash")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -175,8 +200,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     Returns for every row page_id, url, text and n_chars. Blocks of text keep
     their order and are joined by an empty line; white space within a block
     becomes one space. Menus, headers, footers, sidebars, notices, adverts,
-    forms and reader comments go by their markup; other branches outside an
-    article element go if the site repeats their text from page to page. On
+    forms and reader comments go by their markup; other text outside an
+    article element goes if the site repeats it and its branch from page to page. On
     pages that have an article element, nothing in it goes by repetition. A
     null or empty page has an empty text.
     """
@@ -187,12 +212,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     # Copies of a page count as one, so that an article isn't taken for a template where it stands at several addresses.
     page = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
     loose = parsed.select("host", "row", page.alias("page"), F.posexplode("blocks").alias("at", "b")).where("not b.main")
-    loose = loose.select("host", "row", "page", "at", "b.branch", "b.text")
+    loose = loose.select("host", "row", "page", "at", "b.branch", F.xxhash64("b.text").alias("text_hash"))
     # Stored first, so that their real sizes decide whether larger tables have to be shuffled for them.
     templates = keep(template_branches(loose))
-    found = loose.select("host", "row", "branch").join(templates, ["host", "branch"])
-    found = keep(found.groupBy("row").agg(F.collect_set("branch").alias("templates")))
-    stays = F.filter("blocks", lambda b: b["main"] | ~F.coalesce(F.array_contains("templates", b["branch"]), F.lit(False)))
+    found = loose.drop("page").join(templates, ["host", "branch", "text_hash"])
+    found = keep(found.groupBy("row").agg(F.collect_set("at").alias("templates")))
+    stays = F.filter("blocks", lambda b, at: ~F.coalesce(F.array_contains("templates", at), F.lit(False)))
     text = F.array_join(F.transform(stays, lambda b: b["text"]), "\n\n")
     return parsed.join(found, "row", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

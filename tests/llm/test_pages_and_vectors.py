@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import random
+import re
 import tempfile
 
 import numpy as np
@@ -38,6 +40,8 @@ def test_articles_stay_whatever_the_elements_around_them_are_called(spark):
         "<body class=widget><div class='notice'><h1>story</h1><article class=promo>told</article></div></body>",
         "<main><article>story</article><div id=comments><article>first!</article></div></main>",
         "<div class=comments><article>story</article></div>",
+        "<div class='top-menu'>a</div><article>story</article><div class='cookie-bar'>b</div><div class='article-comments'>c</div>",
+        "<header>site</header><article><header class='header'><h1>story</h1></header><footer>share</footer></article>",
     ]
     got = {r.page_id: r.text for r in main_text.main_text(pages(spark, [(i, f"http://{i}.org/", h) for i, h in enumerate(html)])).collect()}
     assert got == {i: "story\n\ntold" if i == 4 else "story" for i in range(len(html))}
@@ -57,6 +61,36 @@ def test_each_layout_of_a_large_site_has_its_own_templates(spark):
     assert got == {i: prose(i if i < 100 else 99, 20) for i, *_ in rows}
 
 
+def test_text_of_a_single_page_stays_on_sites_of_any_size(spark):
+    def page(i, n):
+        story = "".join(f"<div>{prose(i * 10 + k, 6)}</div>" for k in range(2 + i % 4))
+        return i, f"http://s{n}.org/{i}", f"<div class=box>Always the same</div><section class=story>{story}</section>"
+
+    rows = [page(i, n) for n in (4, 40, 10_000) for i in range(n)]
+    got = main_text.main_text(pages(spark, rows)).collect()
+    expected = {(f"http://s{n}.org/{i}", "\n\n".join(prose(i * 10 + k, 6) for k in range(2 + i % 4))) for n in (4, 40, 10_000) for i in range(n)}
+    assert {(r.url, r.text) for r in got} == expected
+
+
+def random_urls(count):
+    pick = random.Random(4)
+    hosts = ["net", "a.net", "example.net", "EN.example.net", "example.com", "a.b.example.com", "badexample.com", "org", "x.org", "com", ""]
+    paths = ["", "/", "/en", "/en/", "/en/a", "/de/", "/de/fr/", "/fr/", "/fr/x?q=/de/", "?x=/en/", "#/fr/", "/EN/", "/en/../de/"]
+    return [f"{pick.choice(['http://', 'x://', '://', '', 'http:/'])}{pick.choice(hosts)}{pick.choice(paths)}" for _ in range(count)]
+
+
+def test_url_verdicts_match_all_rules_tried_in_turn(spark):
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+    urls = random_urls(2000)
+    for r in url_rules.judge_urls(pages(spark, [(i, u, None) for i, u in enumerate(urls)])).collect():
+        found = re.match(r"^.*?://([^/?#]*)([^?#]*)", urls[r.page_id])
+        host, path = (found[1].lower(), found[2]) if found else ("", "")
+        fits = [x for x in rules if (host == x[0] or host.endswith("." + x[0])) and path.startswith(x[1])]
+        best = max(fits, key=lambda x: len(x[0] + x[1]), default=None)
+        assert (r.host, r.path) == (host, path)
+        assert (r.rule, r.verdict) == ((best[0] + best[1], best[2]) if best else (None, "allow"))
+
+
 def test_url_rules(spark):
     want = {
         "http://A.example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
