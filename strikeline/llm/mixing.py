@@ -154,8 +154,10 @@ def mix(documents: DataFrame) -> DataFrame:
     turns = pieces.groupBy("row_key", "turn").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("_slot"))
     turns = turns.join(line, "row_key").where("2 * taken >= size")
     turns = turns.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "turn").agg(F.min("_slot").alias("_slot"))
+    names = documents.columns
+    texts = documents.toDF(*(n if n in ("doc_id", "text") else f"c{i}" for i, n in enumerate(names)))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return documents.hint("merge").join(turns, same).sortWithinPartitions("_slot").select(*(documents[c] for c in documents.columns))
+    return texts.hint("merge").join(turns, same).sortWithinPartitions("_slot").select(*texts.columns).toDF(*names)
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -168,7 +168,7 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
 
 
 def _with_keys(documents: DataFrame) -> DataFrame:
-    """Add _key: the doc_id, or for further texts under the same doc_id a high number of their own."""
+    """Add _key to the columns doc_id, text and any without an underscore in front: the doc_id, or for further texts under the same doc_id a high number of their own."""
     text = F.xxhash64("text")
     texts = documents.where("doc_id is not null").select(F.col("doc_id").alias("_id"), text.alias("_text")).groupBy("_id")
     shared = keep(texts.agg(F.min("_text").alias("_first"), F.max("_text").alias("_last")).where("_first <> _last").drop("_last"))
@@ -183,13 +183,15 @@ def drop_near_copies(documents: DataFrame) -> DataFrame:
     Columns are those of `documents`; rows without a doc_id stay. Different
     texts under one doc_id are judged each by itself.
     """
+    names = documents.columns
+    documents = documents.toDF(*(n if n in ("doc_id", "text") else f"c{i}" for i, n in enumerate(names)))
     keyed = _with_keys(documents)
     groups = near_copy_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
     kept = groups.where("kept and doc_id is not null").select(F.col("doc_id").alias("_kept_id")).distinct()
     first = F.row_number().over(Window.partitionBy("_kept_id").orderBy("_kept_id"))
     stay = keyed.where("doc_id is not null").hint("merge").join(kept, F.col("_key") == F.col("_kept_id"))
     stay = stay.withColumn("_copy", first).where("_copy = 1").drop("_copy", "_kept_id", "_key")
-    return stay.unionByName(documents.where("doc_id is null"))
+    return stay.unionByName(documents.where("doc_id is null")).toDF(*names)
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
