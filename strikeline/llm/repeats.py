@@ -26,7 +26,7 @@ WINDOW = 50
 #: Bytes of an anchor.
 ANCHOR = 16
 #: Window starts handled at a time; positions within fit the low bits of a sort key.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 #: Room for the longest fragment (all windows that can share one anchor) in whole machine words.
 FRAGMENT = math.ceil((2 * WINDOW - ANCHOR) / 8) * 8
 
@@ -75,7 +75,7 @@ def _postings(buckets: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", 4 * TEXT_BYTES):
+        for batch in by_bytes(batches, "text", 2 * TEXT_BYTES):
             ids = batch.column("doc_id").to_numpy()
             data, offsets = flat_bytes(batch.column("text"))
             found = [(ids[text], gram) for text, _, _, gram in _anchors(data, offsets)]

@@ -15,7 +15,7 @@ from strikeline.sinks import work_root
 #: Members of a group that one task compares with each other; larger groups are split.
 BLOCK = 1024
 #: Bytes of text that a task works on at a time.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
