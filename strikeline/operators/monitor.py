@@ -1,10 +1,8 @@
 """Stream heartbeats, the watch list, minute gap checks and alert cooldown.
 
 Writes are derived from the stored tables, one heartbeat event per stored
-row. Gap checks form a grid of whole minutes times watched streams; the
-latest write at or before each check is a running maximum computed per
-(stream, UTC day) with the carry from earlier days taken from a small
-per-day table, so no stream's whole history is ever scanned by one task.
+row. Gap checks look at the stretches between neighbouring writes of a stream,
+one write per stream and minute, and list single checks only where it is stale.
 """
 
 from __future__ import annotations
@@ -13,13 +11,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strikeline import config
+from strikeline import config, sinks
 from strikeline.functions.shipping import ship_by_value
-from strikeline.functions.timecols import micros_between
 
 _MICROS = 1_000_000
 _MINUTE = 60 * _MICROS
-_DAY_MINUTES = 1440
 
 ship_by_value(__name__)
 
@@ -63,78 +59,92 @@ def watch_coverage(spark: SparkSession, beats: DataFrame, news_enabled: bool = T
     )
 
 
-def gap_detect(writes: DataFrame, news_enabled: bool = True,
-               stale_factor: int = config.GAP_STALE_FACTOR) -> DataFrame:
-    """Stale and never-written streams at every whole UTC minute of the monitored period."""
-    spark = writes.sparkSession
-    wm = writes.select(
-        "stream",
-        F.unix_micros("written_at").alias("t"),
-        # The check that first sees a write is the first whole minute at or after it.
-        (-F.floor(-F.unix_micros("written_at") / F.lit(_MINUTE))).cast("long").alias("cm"),
-    )
-    bounds = wm.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], GAP_SCHEMA)
-    first_check = -(-bounds["lo"] // _MINUTE)
-    last_check = bounds["hi"] // _MINUTE
-    if last_check < first_check:
-        return spark.createDataFrame([], GAP_SCHEMA)
-    grid = (
-        spark.range(first_check, last_check + 1)
-        .select(F.col("id").alias("cm"), F.explode(_watch_array(news_enabled)).alias("w"))
-        .select("cm", "w.*")
-        .withColumn("day", F.floor(F.col("cm") / _DAY_MINUTES).cast("long"))
-    )
-    per_minute = wm.groupBy("stream", "cm").agg(F.max("t").alias("t_max"))
-    per_day = (
-        per_minute.withColumn("day", F.floor(F.col("cm") / _DAY_MINUTES).cast("long"))
-        .groupBy("stream", "day")
-        .agg(F.max("t_max").alias("day_max"))
-    )
-    g = grid.join(per_minute, ["stream", "cm"], "left")
-    run = F.max("t_max").over(
-        Window.partitionBy("stream", "day").orderBy("cm").rowsBetween(Window.unboundedPreceding, 0)
+def stale_stretches(
+    writes: DataFrame, news_enabled: bool = True, stale_factor: int = config.GAP_STALE_FACTOR
+) -> DataFrame:
+    """Stretches of minute checks that find a watched stream stale or never written.
+
+    Checks run at whole UTC minutes from the first to the last write of any
+    stream. Between two neighbouring writes the stale checks are those from a
+    fixed time after the first on, so a stretch is one row however long it is.
+    Columns: stream, first and last stale check (minutes since the epoch),
+    since (microseconds: the last write, or the first check if there is none),
+    written and interval_seconds.
+    """
+    micros = F.unix_micros("written_at")
+    # The check that first sees a write is the first whole minute at or after it.
+    seen = (-F.floor(-micros / F.lit(_MINUTE))).cast("long")
+    marks = sinks.cut_lineage(
+        writes.withColumn("seen", seen).groupBy("stream", "seen").agg(F.min(micros).alias("low"), F.max(micros).alias("since"))
     )
-    g = g.withColumn("run", run)
-    g = _attach_carry(g, per_day)
-    last = F.greatest(F.col("run"), F.col("carry"))
-    c = F.col("cm") * F.lit(_MINUTE)
-    start = F.lit(first_check * _MINUTE)
-    interval = F.col("interval_seconds").cast("long") * F.lit(_MICROS)
-    stale = last.isNotNull() & ((c - last) > interval * stale_factor)
-    never = last.isNull() & ((c - start) >= F.col("grace_seconds").cast("long") * F.lit(_MICROS))
-    out = g.withColumn("_last", last).filter(stale | never)
+    bounds = marks.agg(F.min("seen").alias("begin"), F.expr(f"max(since) div {_MINUTE}").alias("end")).where("begin <= end")
+    watched = bounds.select("begin", "end", F.explode(_watch_array(news_enabled)).alias("w")).select("begin", "end", "w.*")
+    own = marks.select("stream", "seen", "since").join(watched, "stream")
+    following = F.coalesce(F.lead("seen").over(Window.partitionBy("stream").orderBy("seen")) - 1, F.col("end"))
+    limit = F.col("interval_seconds") * F.lit(stale_factor * _MICROS)
+    late = F.floor((F.col("since") + limit) / F.lit(_MINUTE)).cast("long") + 1
+    stale = own.withColumns({"last": F.least(following, F.col("end")), "first": F.greatest(F.col("seen"), late), "written": F.lit(True)})
+    started = marks.groupBy("stream").agg(F.min("seen").alias("seen"))
+    never = watched.join(started, "stream", "left").withColumns({
+        "last": F.least(F.coalesce(F.col("seen") - 1, F.col("end")), F.col("end")),
+        "first": F.col("begin") + F.ceil(F.col("grace_seconds") / 60),
+        "since": F.col("begin") * F.lit(_MINUTE),
+        "written": F.lit(False),
+    })
+    columns = ["stream", "first", "last", "since", "written", "interval_seconds"]
+    return stale.select(columns).union(never.select(columns)).where("first <= last")
+
+
+def _gap_rows(stretches: DataFrame, minutes: int) -> DataFrame:
+    """One row for every so many minutes of each stretch, from its first check on."""
+    rows = stretches.withColumn("at", F.explode(F.expr(f"sequence(first, last, {minutes}L)")))
+    rows = rows.withColumn("at", F.col("at") * F.lit(_MINUTE))
+    check = F.timestamp_micros("at")
     parts = F.split(F.col("stream"), ":")
-    return out.select(
-        F.timestamp_micros(c).alias("check_time"),
+    expected = F.when(F.col("written"), F.timestamp_micros(F.col("since") + F.col("interval_seconds") * F.lit(_MICROS)))
+    return rows.select(
+        check.alias("check_time"),
         F.col("stream").alias("data_type"),
-        F.when(F.col("_last").isNotNull(), F.lit("warning")).otherwise(F.lit("critical")).alias("severity"),
-        (F.when(F.col("_last").isNotNull(), c - F.col("_last")).otherwise(c - start) / F.lit(float(_MICROS))).alias(
-            "gap_seconds"
-        ),
-        F.when(F.col("_last").isNotNull(), F.timestamp_micros(F.col("_last") + interval))
-        .otherwise(F.timestamp_micros(c))
-        .alias("expected_fetch_time"),
-        F.timestamp_micros(c).alias("actual_fetch_time"),
+        F.when(F.col("written"), "warning").otherwise("critical").alias("severity"),
+        ((F.col("at") - F.col("since")) / F.lit(float(_MICROS))).alias("gap_seconds"),
+        F.coalesce(expected, check).alias("expected_fetch_time"),
+        check.alias("actual_fetch_time"),
         F.get(parts, 1).alias("source_account"),
         F.get(parts, 2).alias("symbol"),
     )
 
 
-def _attach_carry(grid: DataFrame, per_day: DataFrame) -> DataFrame:
-    """Latest write strictly before each grid row's UTC day, from the per-day maxima.
+def gap_detect(writes: DataFrame, news_enabled: bool = True,
+               stale_factor: int = config.GAP_STALE_FACTOR) -> DataFrame:
+    """Stale and never-written streams at every whole UTC minute of the monitored period."""
+    return _gap_rows(stale_stretches(writes, news_enabled, stale_factor), 1)
+
+
+def _first_alerts(pdf: pd.DataFrame, minutes: int) -> pd.DataFrame:
+    """Move the beginning of each stretch to its first alert; stretches without one go."""
+    pdf = pdf.sort_values("first", ignore_index=True)
+    begins, last = [], None
+    for first, end in zip(pdf["first"].tolist(), pdf["last"].tolist()):
+        first = first if last is None else max(first, last + minutes)
+        begins.append(first)
+        if first <= end:
+            last = end - (end - first) % minutes
+    pdf["first"] = begins
+    return pdf[pdf["first"] <= pdf["last"]]
+
+
+def gap_alerts(
+    writes: DataFrame, news_enabled: bool = True, cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS
+) -> DataFrame:
+    """The rows of `gap_detect` that survive the cooldown, found without listing the others.
 
-    The per-day table has one row per stream and active day, so the running
-    maximum over it is small; it is joined to the grid by an as-of on day via
-    a dense day spine per stream.
+    Inside a stale stretch alerts come at fixed steps, so only where each
+    stretch begins to alert depends on the one before: a fold over one row per stretch.
     """
-    days = grid.select("stream", "day").distinct()
-    marks = per_day.select("stream", "day", F.col("day_max").alias("_m"))
-    spine = days.join(marks, ["stream", "day"], "full")
-    w = Window.partitionBy("stream").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = spine.withColumn("carry", F.max("_m").over(w)).select("stream", "day", "carry")
-    return grid.join(carry, ["stream", "day"], "left")
+    minutes = -(-cooldown_seconds // 60)
+    stretches = stale_stretches(writes, news_enabled)
+    begun = stretches.groupBy("stream").applyInPandas(lambda pdf: _first_alerts(pdf, minutes), stretches.schema)
+    return _gap_rows(begun, minutes).select(*ALERT_COLUMNS)
 
 
 GAP_SCHEMA = (

@@ -333,7 +333,7 @@ def basis_stale_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alert_cooldown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitor.alert_cooldown(monitor.gap_detect(Landed(spark, source_dir, share_clean=True).writes))
+    return monitor.gap_alerts(Landed(spark, source_dir, share_clean=True).writes)
 
 
 # Daily report --------------------------------------------------------------------------------
@@ -440,7 +440,7 @@ def alert_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
             severity.alias("severity"), message.alias("message"),
         )
 
-    gaps = monitor.alert_cooldown(monitor.gap_detect(t.writes))
+    gaps = monitor.gap_alerts(t.writes)
     down = vendor.outage_episodes(t.table("feed_events")).filter("alert_at is not null")
     partial = rolling.partial_snapshot(t.clean).filter("partial")
     arrivals = legs.groupBy("poll_id").agg(F.min("landed_at").alias("landed_at"))

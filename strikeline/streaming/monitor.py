@@ -107,7 +107,7 @@ def stream_gap_alerts(
             first = chain.dedup_first_arrival(polled, ("landed_at", "poll_id", "pos"))
             accounts = first.select(*chain.SNAPSHOT, "source_account").distinct()
             sinks.overwrite_partitions(accounts.select("*", stamp), snapshots_path, ["batch_id"])
-        alerts = sinks.cut_lineage(monitor.alert_cooldown(monitor.gap_detect(writes(), news_enabled), cooldown_seconds))
+        alerts = sinks.cut_lineage(monitor.gap_alerts(writes(), news_enabled, cooldown_seconds))
         jobs.log_gap_alerts(spark, source_dir, alerts)
         sinks.overwrite(alerts, alerts_path)
 
