@@ -32,7 +32,7 @@ def watch_list(spark: SparkSession, news_enabled: bool = True) -> DataFrame:
     )
 
 
-def _watch_array(news_enabled: bool) -> Column:
+def watched_streams(news_enabled: bool) -> Column:
     """The enabled watch list as a literal array, for exploding into a check grid."""
     items = [
         F.struct(F.lit(n).alias("stream"), F.lit(i).alias("interval_seconds"), F.lit(g).alias("grace_seconds"))
@@ -78,7 +78,7 @@ def stale_stretches(
         writes.withColumn("seen", seen).groupBy("stream", "seen").agg(F.min(micros).alias("low"), F.max(micros).alias("since"))
     )
     bounds = marks.agg(F.min("seen").alias("begin"), F.expr(f"max(since) div {_MINUTE}").alias("end")).where("begin <= end")
-    watched = bounds.select("begin", "end", F.explode(_watch_array(news_enabled)).alias("w")).select("begin", "end", "w.*")
+    watched = bounds.select("begin", "end", F.explode(watched_streams(news_enabled)).alias("w")).select("begin", "end", "w.*")
     own = marks.select("stream", "seen", "since").join(watched, "stream")
     following = F.coalesce(F.lead("seen").over(Window.partitionBy("stream").orderBy("seen")) - 1, F.col("end"))
     limit = F.col("interval_seconds") * F.lit(stale_factor * _MICROS)

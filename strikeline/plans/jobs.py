@@ -21,6 +21,7 @@ Stored tables, relative to the store folder:
 - news/                  news articles, one per URL
 - app_log/               warning and info rows written by the jobs
 - gap_log/               gap alerts as they were raised
+- silences/              silent stretches of watched streams, partitioned by trade_date
 - bad_payloads/          quarantined polls
 - heartbeats/            (stream, written_at) write events
 - daily_report/          one JSON record per IST day
@@ -206,6 +207,28 @@ def log_gap_alerts(spark: SparkSession, source_dir: str, alerts: DataFrame) -> N
     ))
 
 
+def log_silence_alerts(spark: SparkSession, source_dir: str, alerts: DataFrame) -> None:
+    """Log alerts (stream, alert_at, silent_from, severity) of streams that are silent in a session.
+
+    Of each stream only those count that come a full cooldown after the last one logged on that day.
+    """
+    path = _path(spark, source_dir, "app_log")
+    alerts = alerts.withColumn("trade_date", ist_date("alert_at"))
+    if sinks.table_exists(spark, path):
+        dates = sinks.touched(alerts, "trade_date")
+        logged = sinks.read_stored(spark, path).where((F.col("component") == "feed_silence") & F.col("trade_date").isin(dates))
+        last = logged.groupBy(F.split("ref", r"\|")[0].alias("stream"), "trade_date").agg(F.max("fetched_at").alias("last_at"))
+        due = F.col("alert_at") >= F.col("last_at") + F.make_dt_interval(secs=F.lit(config.GAP_ALERT_COOLDOWN_SECONDS))
+        alerts = alerts.join(last, ["stream", "trade_date"], "left").where(F.col("last_at").isNull() | due)
+    silent = F.unix_timestamp("alert_at") - F.unix_timestamp("silent_from")
+    _append_log(spark, source_dir, alerts.select(
+        F.lit("feed_silence").alias("component"), "severity",
+        F.concat_ws("|", "stream", F.col("alert_at").cast("string")).alias("ref"),
+        F.format_string("%s has written nothing for %d seconds of the session", "stream", silent).alias("error_message"),
+        F.col("alert_at").alias("fetched_at"), "trade_date",
+    ))
+
+
 def alert_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every operational alert in one timeline, each also logged once."""
     rows = sinks.cut_lineage(queries.alert_timeline(spark, source_dir))

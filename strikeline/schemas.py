@@ -168,6 +168,13 @@ GAP_LOG = _struct(
     ("resolved_at", TimestampType()),
 )
 
+HOLIDAYS = _struct(
+    ("holiday_id", LongType()),
+    ("exch_id", StringType()),
+    ("day", DateType()),
+    ("name", StringType()),
+)
+
 TABLES: dict[str, StructType] = {
     "chain_legs": CHAIN_LEGS,
     "rest_responses": REST_RESPONSES,
@@ -179,6 +186,7 @@ TABLES: dict[str, StructType] = {
     "app_log": APP_LOG,
     "feed_events": FEED_EVENTS,
     "gap_log": GAP_LOG,
+    "holidays": HOLIDAYS,
 }
 
 # JSON payload schemas: only the fields the jobs read.

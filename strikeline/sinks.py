@@ -79,6 +79,7 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     if table_exists(df.sparkSession, path):
         stored = df.sparkSession.read.schema(df.schema).parquet(path)
         if partition_by:
+            df = cut_lineage(df)  # read twice, for the dates it touches and for the rows
             column = F.col(partition_by[0])
             stored = stored.filter(column.isin(touched(df, partition_by[0])) | column.isNull())
         stored = stored.select(*(F.col(k).alias(f"_stored_{k}") for k in key))

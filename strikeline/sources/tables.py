@@ -18,6 +18,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def exchange_holidays(spark: SparkSession, base_dir: str, exch_id: str = "NSE") -> DataFrame:
+    """The days (one column, day) on which an exchange is closed, each once, by its holiday calendar."""
+    listed = read_table(spark, base_dir, "holidays")
+    return listed.where((listed["exch_id"] == exch_id) & listed["day"].isNotNull()).select("day").distinct()
+
+
 class Tables:
     """Lazy accessor for the landed tables under one folder."""
 

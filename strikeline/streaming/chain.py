@@ -31,7 +31,11 @@ _MICROS = 1_000_000
 
 def latest_versions(path: str, spark: SparkSession, key: list[str]) -> DataFrame:
     """The rows of the latest committed batch per key of a versioned table."""
-    v = sinks.read_stored(spark, path)
+    return latest_batch(sinks.read_stored(spark, path), key)
+
+
+def latest_batch(v: DataFrame, key: list[str]) -> DataFrame:
+    """Of each key the rows of its latest batch."""
     w = Window.partitionBy(*key)
     return v.withColumn("_last", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_last")).drop("_last")
 

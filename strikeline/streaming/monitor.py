@@ -24,7 +24,7 @@ from strikeline.plans import jobs
 from strikeline.plans.pipeline import Landed
 from strikeline.schemas import CHAIN_LEGS, GLOBAL_QUOTES, NEWS_BATCHES, REST_RESPONSES, TICK_MESSAGES
 from strikeline.sources import payloads
-from strikeline.streaming.chain import latest_versions
+from strikeline.streaming.chain import latest_batch
 from strikeline.streaming.common import checkpoint_dir, read_stream, run_available
 
 LEG_COLUMNS = (*chain.LEG_KEY, "landed_at", "poll_id", "pos", "source_account")
@@ -40,16 +40,84 @@ def _tick_writes(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def _reduced(writes: DataFrame) -> DataFrame:
-    """One write per stream and minute: all that the gap checks look at.
+    """The first and last write per stream and minute: all that checks at whole minutes look at.
 
     Overseas quotes are stored once per symbol and UTC minute, the first one;
-    of other streams the latest write before each whole minute counts.
+    of other streams those between two whole minutes belong together.
     """
     first_wins = F.col("stream") == "global_indices"
     minute = F.when(first_wins, minute_floor("written_at")).otherwise(minute_ceil("written_at"))
-    return writes.filter(F.col("written_at").isNotNull()).groupBy("stream", "symbol", minute.alias("minute")).agg(
-        F.when(F.first(first_wins), F.min("written_at")).otherwise(F.max("written_at")).alias("written_at")
-    ).drop("minute")
+    ends = writes.filter(F.col("written_at").isNotNull()).groupBy("stream", "symbol", minute.alias("minute")).agg(
+        F.min("written_at").alias("low"), F.max("written_at").alias("high")
+    )
+    kept = F.when(first_wins, F.array("low")).otherwise(F.array_distinct(F.array("low", "high")))
+    return ends.select("stream", "symbol", F.explode(kept).alias("written_at"))
+
+
+class FeedWrites:
+    """The writes of all monitored streams, kept while the landed tables stream in.
+
+    `name` keeps the tables of different queries apart. All are partitioned by
+    trade date and batch, so a batch that runs again replaces its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, name: str):
+        self.spark, self.source_dir = spark, source_dir
+        store = sinks.store_for(spark, source_dir)
+        self.legs, self.snapshots, self.others = (os.path.join(store, f"{name}_{part}") for part in ("legs", "snapshots", "writes"))
+
+    def landed(self, stream_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
+        """All feeds as one stream: valid legs in `leg`, other writes as stream, symbol and written_at."""
+        symbols = sinks.cut_lineage(Landed(self.spark, self.source_dir).symbols)
+
+        def table(name: str, schema) -> DataFrame:
+            return read_stream(self.spark, stream_dir or self.source_dir, name, schema, max_files_per_trigger)
+
+        legs = quality.with_chain_validation(table("chain_legs", CHAIN_LEGS)).filter("valid")
+        parts = [
+            legs.select(F.struct(*LEG_COLUMNS).alias("leg")),
+            _tick_writes(ticks.tick_normalize(table("tick_messages", TICK_MESSAGES)), symbols),
+            _tick_writes(payloads.quote_flatten(table("rest_responses", REST_RESPONSES)), symbols),
+            feeds.global_quote_changes(table("global_quotes", GLOBAL_QUOTES)).select(_write(F.lit("global_indices"), F.col("symbol"))),
+            table("news_batches", NEWS_BATCHES).select(_write(F.lit("news_sentiment"))),
+        ]
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        return rows
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        stamp, keys = F.lit(batch_id).alias("batch_id"), ["trade_date", "batch_id"]
+        new = batch.filter("leg is not null").select("leg.*", ist_date("leg.fetched_at").alias("trade_date"), stamp)
+        sinks.overwrite_partitions(new, self.legs, keys)
+        others = _reduced(batch.filter("leg is null").select("stream", "symbol", "written_at"))
+        # An empty batch still leaves the table, with a row that no check counts.
+        none = self.spark.createDataFrame([(None, None, None)], others.schema)
+        others = others.unionByName(none).select("*", ist_date("written_at").alias("trade_date"), stamp)
+        sinks.overwrite_partitions(others, self.others, keys)
+        dates = sinks.touched(new, "trade_date")
+        if dates:
+            stored = sinks.read_stored(self.spark, self.legs, new.schema).filter(F.col("trade_date").isin(dates))
+            polls = new.select(*chain.SNAPSHOT).distinct()
+            polled = stored.join(polls, [stored[c].eqNullSafe(polls[c]) for c in chain.SNAPSHOT], "left_semi")
+            first = chain.dedup_first_arrival(polled, ("landed_at", "poll_id", "pos"))
+            accounts = first.select(*chain.SNAPSHOT, "source_account").distinct()
+            sinks.overwrite_partitions(accounts.select("*", ist_date("fetched_at").alias("trade_date"), stamp), self.snapshots, keys)
+
+    def writes(self, dates: list | None = None) -> DataFrame:
+        """Stored writes as (stream, written_at), of all days or of some trade dates, which are all that is read then."""
+
+        def read(path: str) -> DataFrame:
+            rows = sinks.read_stored(self.spark, path)
+            return rows if dates is None else rows.filter(F.col("trade_date").isin(dates))
+
+        found = _reduced(read(self.others)).select("stream", "written_at")
+        if not sinks.table_exists(self.spark, self.snapshots):
+            return found
+        # Every stored snapshot has derived metrics.
+        polls = latest_batch(read(self.snapshots), list(chain.SNAPSHOT))
+        streams = F.array(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")), F.lit("derived_analytics"))
+        return found.unionByName(polls.select(F.explode(streams).alias("stream"), F.col("fetched_at").alias("written_at")))
 
 
 def stream_gap_alerts(
@@ -61,56 +129,16 @@ def stream_gap_alerts(
     cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS,
 ) -> DataFrame:
     """Gap alerts that survive the cooldown, raised while the landed tables stream in."""
-    store = sinks.store_for(spark, source_dir)
-    legs_path, snapshots_path, writes_path, alerts_path = (
-        os.path.join(store, f"stream_gap_{name}") for name in ("legs", "snapshots", "writes", "alerts")
-    )
-    symbols = sinks.cut_lineage(Landed(spark, source_dir).symbols)
-
-    def landed(table: str, schema) -> DataFrame:
-        return read_stream(spark, stream_dir or source_dir, table, schema, max_files_per_trigger)
-
-    legs = quality.with_chain_validation(landed("chain_legs", CHAIN_LEGS)).filter("valid")
-    parts = [
-        legs.select(F.struct(*LEG_COLUMNS).alias("leg")),
-        _tick_writes(ticks.tick_normalize(landed("tick_messages", TICK_MESSAGES)), symbols),
-        _tick_writes(payloads.quote_flatten(landed("rest_responses", REST_RESPONSES)), symbols),
-        feeds.global_quote_changes(landed("global_quotes", GLOBAL_QUOTES)).select(_write(F.lit("global_indices"), F.col("symbol"))),
-        landed("news_batches", NEWS_BATCHES).select(_write(F.lit("news_sentiment"))),
-    ]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
-
-    def writes() -> DataFrame:
-        found = _reduced(sinks.read_stored(spark, writes_path)).select("stream", "written_at")
-        if not sinks.table_exists(spark, snapshots_path):
-            return found
-        # Every stored snapshot has derived metrics.
-        polls = latest_versions(snapshots_path, spark, list(chain.SNAPSHOT))
-        streams = F.array(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")), F.lit("derived_analytics"))
-        return found.unionByName(polls.select(F.explode(streams).alias("stream"), F.col("fetched_at").alias("written_at")))
+    feed = FeedWrites(spark, source_dir, "stream_gap")
+    alerts_path = os.path.join(sinks.store_for(spark, source_dir), "stream_gap_alerts")
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        stamp = F.lit(batch_id).alias("batch_id")
-        new = batch.filter("leg is not null").select("leg.*", ist_date("leg.fetched_at").alias("trade_date"), stamp)
-        sinks.overwrite_partitions(new, legs_path, ["trade_date", "batch_id"])
-        others = _reduced(batch.filter("leg is null").select("stream", "symbol", "written_at"))
-        # An empty batch still leaves the table, with a row that no check counts.
-        none = spark.createDataFrame([(None, None, None)], others.schema)
-        sinks.overwrite_partitions(others.unionByName(none).select("*", stamp), writes_path, ["batch_id"])
-        dates = sinks.touched(new, "trade_date")
-        if dates:
-            stored = sinks.read_stored(spark, legs_path, new.schema).filter(F.col("trade_date").isin(dates))
-            polls = new.select(*chain.SNAPSHOT).distinct()
-            polled = stored.join(polls, [stored[c].eqNullSafe(polls[c]) for c in chain.SNAPSHOT], "left_semi")
-            first = chain.dedup_first_arrival(polled, ("landed_at", "poll_id", "pos"))
-            accounts = first.select(*chain.SNAPSHOT, "source_account").distinct()
-            sinks.overwrite_partitions(accounts.select("*", stamp), snapshots_path, ["batch_id"])
-        alerts = sinks.cut_lineage(monitor.gap_alerts(writes(), news_enabled, cooldown_seconds))
+        feed.store(batch, batch_id)
+        alerts = sinks.cut_lineage(monitor.gap_alerts(feed.writes(), news_enabled, cooldown_seconds))
         jobs.log_gap_alerts(spark, source_dir, alerts)
         sinks.overwrite(alerts, alerts_path)
 
+    rows = feed.landed(stream_dir, max_files_per_trigger)
     run_available(rows.writeStream.foreachBatch(record), checkpoint_dir(spark, source_dir, "stream_gap_alerts"))
     if not sinks.table_exists(spark, alerts_path):
         return spark.createDataFrame([], monitor.GAP_SCHEMA).select(*monitor.ALERT_COLUMNS)

@@ -9,6 +9,7 @@ touched trade dates, so the lookup doesn't grow with the history.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from strikeline.operators import instruments, ticks
 from strikeline.plans import jobs
 from strikeline.plans.pipeline import Landed
 from strikeline.schemas import TICK_MESSAGES
-from strikeline.streaming.common import checkpoint_dir, read_stream, run_available
+from strikeline.streaming.common import checkpoint_dir, read_stream, run, run_available
 
 
 def stream_tick_ingest(
@@ -27,21 +28,25 @@ def stream_tick_ingest(
     source_dir: str,
     stream_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    stop: Callable[[], bool] | None = None,
+    every_seconds: float = 10,
 ) -> DataFrame:
     """Ingest pushed feed messages continuously into the validated, deduplicated tick table.
 
     `stream_dir` is the folder the messages land in (default: the source
     folder); the instrument master and chain legs of `source_dir` label them.
-    Returns the stored table once all available input is processed.
+    Returns the stored table once all available input is processed; given
+    `stop`, runs on while messages land, until that is true.
     """
-    symbols = Landed(spark, source_dir).symbols
+    symbols = sinks.cut_lineage(Landed(spark, source_dir).symbols)
     stream = read_stream(spark, stream_dir or source_dir, "tick_messages", TICK_MESSAGES, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         labelled = instruments.symbol_enrich(ticks.tick_normalize(batch), symbols)
         jobs.store_tick_batch(spark, source_dir, labelled, table="stream_ticks", batch_ref=f"batch {batch_id}")
 
-    run_available(stream.writeStream.foreachBatch(store), checkpoint_dir(spark, source_dir, "stream_tick_ingest"))
+    checkpoint = checkpoint_dir(spark, source_dir, "stream_tick_ingest")
+    run(stream.writeStream.foreachBatch(store), checkpoint, stop, every_seconds)
     return jobs.stored_ticks(spark, source_dir, "stream_ticks").select(*ticks.TICK_COLUMNS, "trade_date")
 
 
