@@ -1,9 +1,10 @@
 """Streaming option-chain jobs: per-response metrics, rolling per-contract state, the live universe.
 
-Each micro-batch appends its new clean legs to a stored leg table, which is
-the keyed state of the query, then recomputes the results of the keys the
+Rolling metrics keep their state by contract in the stream's own checkpoint.
+In the other jobs each micro-batch appends its new clean legs to a stored leg
+table, which is the keyed state of the query, then recomputes the results of the keys the
 batch touched with the batch operators, reading the stored state only for
-those keys and the trade dates within the look-back (partition pruning).
+those keys and their trade dates (partition pruning).
 Results are written as versions stamped with the batch id; the current
 result of a key is its latest version. Out-of-order arrivals therefore
 revise earlier answers instead of leaving them wrong, and a batch that runs
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from strikeline import config, sinks
 from strikeline.functions.timecols import ist_date, micros_between
-from strikeline.operators import asof, chain, instruments, quality, rolling, universe
-from strikeline.plans.pipeline import LOOKBACK_DAYS, Landed, unpivot_snapshot_metrics
+from strikeline.operators import asof, chain, contract_state, instruments, quality, rolling, universe
+from strikeline.plans.pipeline import Landed, unpivot_snapshot_metrics
 from strikeline.schemas import CHAIN_LEGS, REST_RESPONSES
 from strikeline.sources import payloads
 from strikeline.streaming.common import checkpoint_dir, read_stream, run_available
@@ -124,47 +125,28 @@ def stream_rolling_state(
 ) -> DataFrame:
     """oi_change, volume_zscore and the snapshot's partial flag for every clean, non-late leg.
 
-    The state is the stored leg table; a batch recomputes only the contracts
-    and expiries it touched and emits new versions for legs at or after the
-    earliest one that arrived. Results look back over a fixed number of
-    observations with limited gaps between them, so stored legs older than
-    their product can't matter and aren't read.
+    The state is kept by contract, so a batch costs as much as its own legs,
+    whatever came before. A late leg revises the results of those after it.
+    The partial flag needs one count per snapshot, taken from the results.
     """
-    store = sinks.store_for(spark, source_dir)
-    legs_path = os.path.join(store, "stream_rolling_legs")
-    out_path = os.path.join(store, "stream_rolling_state")
+    out_path = os.path.join(sinks.store_for(spark, source_dir), "stream_rolling_state")
     stream = read_stream(spark, stream_dir or source_dir, "chain_legs", CHAIN_LEGS, max_files_per_trigger)
     on_time = micros_between(F.col("landed_at"), F.col("fetched_at")) <= late_seconds * _MICROS
+    valid = quality.with_chain_validation(stream.filter(on_time)).filter("valid")
+    updates = contract_state.rolling_updates(valid, late_seconds)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        clean = chain.clean_legs(batch.filter(on_time))
-        sinks.append_new(clean, legs_path, list(chain.LEG_KEY) + ["trade_date"], ["trade_date"])
-        dates = sinks.touched(clean, "trade_date")
-        if not dates:
-            return
-        since = min(dates) - timedelta(days=LOOKBACK_DAYS)
-        recent = sinks.read_stored(spark, legs_path, clean.schema).filter(F.col("trade_date") >= F.lit(since))
-        # Every result that can change lies at or after the batch's earliest leg of its expiry:
-        # later legs of the same contracts, and legs of later snapshots whose flag may flip.
-        expiries = clean.groupBy("underlying", "expiry").agg(F.min("fetched_at").alias("_since"))
-        legs = recent.join(expiries.select("underlying", "expiry"), ["underlying", "expiry"], "left_semi")
-        partial = rolling.partial_snapshot(legs).select(*chain.SNAPSHOT, "partial")
-        rows = (
-            rolling.rolling_leg_metrics(legs)
-            .join(expiries, ["underlying", "expiry"])
-            .filter(F.col("fetched_at") >= F.col("_since"))
-            .drop("_since")
-            .join(partial, list(chain.SNAPSHOT), "left")
-        )
-        _write_version(rows, out_path, batch_id)
+        _write_version(batch, out_path, batch_id)
 
-    run_available(stream.writeStream.foreachBatch(process), checkpoint_dir(spark, source_dir, "stream_rolling_state"))
-    cols = [*chain.CONTRACT, "fetched_at", "oi_change", "volume_zscore", "partial"]
+    checkpoint = checkpoint_dir(spark, source_dir, "stream_rolling_state")
+    run_available(updates.writeStream.outputMode("update").foreachBatch(process), checkpoint)
     if not sinks.table_exists(spark, out_path):
         return spark.createDataFrame(
             [], "underlying string, expiry date, strike double, option_type string, fetched_at timestamp, "
                 "oi_change bigint, volume_zscore double, partial boolean")
-    return latest_versions(out_path, spark, list(chain.LEG_KEY)).select(*cols)
+    latest = latest_versions(out_path, spark, list(chain.LEG_KEY)).drop("batch_id")
+    partial = rolling.partial_snapshot(latest).select(*chain.SNAPSHOT, "partial")
+    return latest.join(partial, list(chain.SNAPSHOT), "left").select(*chain.LEG_KEY, "oi_change", "volume_zscore", "partial")
 
 
 # Live option universe ---------------------------------------------------------------------------

@@ -148,6 +148,39 @@ def test_rolling_state_reaches_back_over_slow_polls(spark, isolated_store, scrat
     same(want, got)
 
 
+def test_late_and_repeated_legs_revise_what_a_contract_had(spark, isolated_store, scratch):
+    """Made-up polls: one lands nine minutes late, one comes twice, one has no oi, and one follows an idle night."""
+    from datetime import datetime, timedelta
+
+    from strikeline.schemas import CHAIN_LEGS
+
+    start = datetime(2026, 3, 2, 4)
+    # (minute polled, minute landed, oi), in three files
+    files = [
+        [(m, m, 100 + m * m % 7) for m in range(0, 12)],
+        [(13, 13, None), (15, 15, 140), (6.5, 15.2, 90), (15, 15.3, 999)],
+        [(16, 16, 150), (900, 900, 160), (901, 901, 170)],
+    ]
+    rows = []
+    for i, polls in enumerate(files):
+        for polled, landed, oi in polls:
+            known = {
+                "poll_id": len(rows), "pos": 0, "fetched_at": start + timedelta(minutes=polled),
+                "landed_at": start + timedelta(minutes=landed), "source_account": "acct1", "underlying": "X",
+                "expiry": datetime(2026, 3, 26).date(), "strike": 100.0, "option_type": "CE", "ltp": 5.0, "oi": oi,
+                "volume": len(rows) ** 2 % 23, "iv": 12.0, "underlying_ltp": 101.0, "security_id": "9",
+            }
+            rows.append(tuple(known.get(n) for n in CHAIN_LEGS.fieldNames()))
+        folder = os.path.join(scratch, f"part{i}")
+        spark.createDataFrame(rows[-len(polls):], CHAIN_LEGS).coalesce(1).write.parquet(folder)
+        part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+        os.rename(os.path.join(folder, part), os.path.join(scratch, f"chain_legs-{i}.parquet"))
+    got = stream_chain.stream_rolling_state(spark, scratch, max_files_per_trigger=1)
+    clean = chain.clean_legs(spark.createDataFrame(rows, CHAIN_LEGS))
+    assert clean.count() == len(rows) - 1
+    same(rolling.rolling_leg_metrics(clean), got)
+
+
 def test_least_msg_id_wins_when_files_arrive_in_reverse(spark, data_root, isolated_store, scratch):
     source = os.path.join(data_root, "sf0.01")
     landed = split_files(spark, source, "tick_messages", os.path.join(scratch, "late"), 3, [F.desc("msg_id")])
