@@ -18,12 +18,13 @@ Stored tables, relative to the store folder:
 - global_indices/        overseas quotes, one per symbol and minute
 - instruments/           the instrument dimension
 - bars/                  price bars, partitioned by trade_date
-- news/                  news articles, one per URL
+- news/                  news articles, one per URL, partitioned by a hash of it
 - app_log/               warning and info rows written by the jobs
 - gap_log/               gap alerts as they were raised
 - silences/              silent stretches of watched streams, partitioned by trade_date
 - bad_payloads/          quarantined polls
 - heartbeats/            (stream, written_at) write events
+- day_cycles/            stored rows and poll cycles per IST day, for the reports
 - daily_report/          one JSON record per IST day
 - day_report/            the full report of single days, as JSON
 """
@@ -39,9 +40,11 @@ from strikeline import config, sinks
 from strikeline.functions.timecols import ist_date
 from strikeline.operators import bars, chain, feeds, instruments, quality, rolling, ticks
 from strikeline.plans import queries
-from strikeline.plans.pipeline import Landed, market_packet
+from strikeline.plans.pipeline import METRIC_COLUMNS, Landed, market_packet
 from strikeline.sources import payloads
 
+#: Stored news lie in so many folders by their URL; an append looks for its URLs in their own.
+NEWS_BUCKETS = 64
 APP_LOG_KEY = ["component", "ref", "trade_date"]
 
 
@@ -154,7 +157,7 @@ def quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def partial_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log a warning per partial snapshot; returns the verdict on every snapshot."""
-    clean = Landed(spark, source_dir, share_clean=True).clean
+    clean = Landed(spark, source_dir, share_clean=METRIC_COLUMNS).clean
     _append_log(spark, source_dir, _partial_warnings(clean))
     return rolling.partial_snapshot(clean)
 
@@ -291,7 +294,7 @@ def chain_response_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def derived_metrics_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute and store all derived metrics and the latest market packet per chain."""
-    t = Landed(spark, source_dir, share_clean=True)
+    t = Landed(spark, source_dir, share_clean=METRIC_COLUMNS)
     long = t.metrics_long.withColumn("trade_date", ist_date("fetched_at"))
     path = _path(spark, source_dir, "derived")
     # Rerun dates are replaced as a whole, so reruns never duplicate metric rows.
@@ -432,8 +435,9 @@ def news_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store unseen news URLs, log skipped duplicates per poll, and beat per poll."""
     t = Landed(spark, source_dir)
     firsts = feeds.first_per_url(t.news)
+    firsts = firsts.withColumn("bucket", F.expr(f"cast(pmod(xxhash64(url), {NEWS_BUCKETS}) as int)"))
     path = _path(spark, source_dir, "news")
-    sinks.append_new(firsts, path, ["url"])
+    sinks.append_new(firsts, path, ["url", "bucket"], ["bucket"])
     stored = sinks.read_stored(spark, path, firsts.schema)
     skipped = feeds.skipped_per_poll(t.news, stored).filter(F.col("skipped") > 0)
     msg = F.format_string("poll brought known articles: skipped %d duplicate(s)", F.col("skipped"))

@@ -22,6 +22,11 @@ from strikeline.sources.tables import read_table
 #: Days before a leg that its rolling metrics can reach: so many observations with limited gaps.
 LOOKBACK_DAYS = math.ceil(config.ROLLING_HISTORY * config.ROLLING_TTL_SECONDS / 86_400) + 1
 
+#: What metrics and counts need of a clean leg.
+METRIC_COLUMNS = (*chain.LEG_KEY, "trade_date", "oi", "volume", "iv", "underlying_ltp")
+#: What heartbeats need of a clean leg.
+WRITE_COLUMNS = (*chain.LEG_KEY, "source_account", "security_id")
+
 SNAPSHOT_METRICS = (
     ("pcr_oi", "pcr_oi"),
     ("pcr_volume", "pcr_volume"),
@@ -99,8 +104,9 @@ def market_packet(wide: DataFrame) -> DataFrame:
 class Landed:
     """The landed tables under one folder and the views derived from them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, share_clean: bool = False, day: str | None = None):
-        """`share_clean` materialises the clean legs once in the checkpoint folder.
+    def __init__(self, spark: SparkSession, source_dir: str, share_clean: bool | tuple[str, ...] = False,
+                 day: str | None = None, last_day: str | None = None):
+        """`share_clean` materialises the clean legs once in the checkpoint folder, given columns only those.
 
         Jobs that feed several outputs from the clean legs (per-snapshot,
         per-contract and per-leg metrics, reports, heartbeats) set it, so the
@@ -110,18 +116,20 @@ class Landed:
         `day` narrows the scans to what the results of that IST day need: the
         day itself, of chain legs and quotes also the days that rolling
         metrics look back on, of news everything before, as a URL counts once.
+        With `last_day` the results are those of all days from `day` to that one.
         """
         self.spark = spark
         self.source_dir = source_dir
         self.share_clean = share_clean
         self.day = day
+        self.last_day = last_day or day
 
     def table(self, name: str) -> DataFrame:
         rows = read_table(self.spark, self.source_dir, name)
         if self.day is None or name == "instruments":
             return rows
-        day = F.lit(self.day).cast("date")
-        rows = rows.filter(F.col("fetched_at") < ist_instant(F.date_add(day, 1), 0))
+        day, last = (F.lit(d).cast("date") for d in (self.day, self.last_day))
+        rows = rows.filter(F.col("fetched_at") < ist_instant(F.date_add(last, 1), 0))
         if name == "news_batches":
             return rows
         back = LOOKBACK_DAYS if name in ("chain_legs", "rest_responses") else 0
@@ -131,6 +139,8 @@ class Landed:
     @cached_property
     def clean(self) -> DataFrame:
         clean = chain.clean_legs(self.table("chain_legs"))
+        if isinstance(self.share_clean, tuple):
+            clean = clean.select(*self.share_clean)
         return sinks.cut_lineage(clean) if self.share_clean else clean
 
     @cached_property
@@ -215,6 +225,16 @@ class Landed:
     def stored_ticks(self) -> DataFrame:
         return ticks.stored_ticks(self.clean_ticks, self.quote_ticks)
 
+    @cached_property
+    def named_ticks(self) -> DataFrame:
+        """The stored ticks labelled by the instrument master alone, so no chain leg is read.
+
+        For results that show indices, futures and stocks only: options keep their security id.
+        """
+        names = instruments.symbol_map(self.table("instruments"), self.table("chain_legs").limit(0))
+        pushed = instruments.symbol_enrich(ticks.tick_normalize(self.table("tick_messages")), names)
+        return ticks.stored_ticks(ticks.tick_dedup(pushed), ticks.quote_ticks(instruments.symbol_enrich(self.quotes, names)))
+
     # News and overseas quotes ------------------------------------------
     @cached_property
     def news(self) -> DataFrame:
@@ -236,20 +256,33 @@ class Landed:
     @cached_property
     def writes(self) -> DataFrame:
         """One heartbeat event (stream, written_at) per stored row of every table."""
+        legs = self.clean.select(
+            F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
+            F.col("fetched_at").alias("written_at"),
+        )
+        # Every snapshot stores its totals, which are never null, so each
+        # snapshot writes derived metrics.
+        snapshots = self.clean.select(*chain.SNAPSHOT).distinct()
+        derived = snapshots.select(F.lit("derived_analytics").alias("stream"), F.col("fetched_at").alias("written_at"))
+        return self._with_other_writes(legs.unionByName(derived), self.stored_ticks)
+
+    @cached_property
+    def watched_writes(self) -> DataFrame:
+        """When each stream wrote, without the number of rows: enough for gap checks, in one pass over the legs.
+
+        Streams of options are named by security id, as none of them is watched.
+        """
+        streams = F.array(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")), F.lit("derived_analytics"))
+        legs = self.clean.select(F.explode(streams).alias("stream"), F.col("fetched_at").alias("written_at"))
+        return self._with_other_writes(legs, self.named_ticks)
+
+    def _with_other_writes(self, legs: DataFrame, stored_ticks: DataFrame) -> DataFrame:
         w = [
-            self.clean.select(
-                F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
-                F.col("fetched_at").alias("written_at"),
-            ),
-            self.stored_ticks.select(
+            legs,
+            stored_ticks.select(
                 F.concat_ws(":", F.lit("tick_data"), F.col("source_account"), F.col("symbol")).alias("stream"),
                 F.col("fetched_at").alias("written_at"),
             ),
-            # Every snapshot stores its totals, which are never null, so each
-            # snapshot writes derived metrics.
-            self.metrics.select(
-                F.lit("derived_analytics").alias("stream"), F.col("fetched_at").alias("written_at")
-            ),
             self.global_minutes.select(F.lit("global_indices").alias("stream"), F.col("fetched_at").alias("written_at")),
             self.table("news_batches").select(
                 F.lit("news_sentiment").alias("stream"), F.col("fetched_at").alias("written_at")

@@ -17,7 +17,8 @@ from strikeline.operators.quality import validate_chain as _validate_chain
 from strikeline.operators.quality import with_chain_validation, reject_summary as _reject_summary
 from strikeline.operators.quality import quarantine as _quarantine
 from strikeline.operators.quality import reject_rule_counts as _reject_rule_counts
-from strikeline.plans.pipeline import Landed, market_packet as _market_packet
+from strikeline.plans.day_cycles import day_cycles
+from strikeline.plans.pipeline import METRIC_COLUMNS, WRITE_COLUMNS, Landed, market_packet as _market_packet
 from strikeline.sources import payloads
 
 
@@ -60,7 +61,7 @@ def market_packet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metrics_long(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Landed(spark, source_dir, share_clean=True).metrics_long
+    return Landed(spark, source_dir, share_clean=METRIC_COLUMNS).metrics_long
 
 
 def oi_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,16 +301,15 @@ def outage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 # Monitoring ----------------------------------------------------------------------------------
 
 def heartbeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitor.heartbeats(Landed(spark, source_dir, share_clean=True).writes)
+    return monitor.heartbeats(Landed(spark, source_dir, share_clean=WRITE_COLUMNS).writes)
 
 
 def watch_coverage(spark: SparkSession, source_dir: str, news_enabled: bool = True) -> DataFrame:
-    beats = monitor.heartbeats(Landed(spark, source_dir, share_clean=True).writes)
-    return monitor.watch_coverage(spark, beats, news_enabled)
+    return monitor.watch_coverage(spark, Landed(spark, source_dir).watched_writes, news_enabled)
 
 
 def gap_detect(spark: SparkSession, source_dir: str, news_enabled: bool = True) -> DataFrame:
-    return monitor.gap_detect(Landed(spark, source_dir, share_clean=True).writes, news_enabled)
+    return monitor.gap_detect(Landed(spark, source_dir).watched_writes, news_enabled)
 
 
 def basis_stale_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,18 +333,14 @@ def basis_stale_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alert_cooldown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitor.gap_alerts(Landed(spark, source_dir, share_clean=True).writes)
+    return monitor.gap_alerts(Landed(spark, source_dir).watched_writes)
 
 
 # Daily report --------------------------------------------------------------------------------
 
-def _cycles(t: Landed) -> DataFrame:
-    spine = report.day_spine(t.table("chain_legs"))
-    return report.cycle_counts(spine, t.clean, t.metrics_long, t.stored_ticks)
-
-
 def cycle_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _cycles(Landed(spark, source_dir, share_clean=True))
+    """Counts per IST day; only days with newly landed rows are counted, the others are read back."""
+    return day_cycles(spark, source_dir)
 
 
 def tick_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,27 +374,27 @@ def longest_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def completeness(spark: SparkSession, source_dir: str, mode: str = "safe") -> DataFrame:
-    return report.completeness(_cycles(Landed(spark, source_dir, share_clean=True)), mode)
+    return report.completeness(day_cycles(spark, source_dir), mode)
 
 
 def daily_verdict(spark: SparkSession, source_dir: str, mode: str = "safe") -> DataFrame:
-    t = Landed(spark, source_dir, share_clean=True)
+    t = Landed(spark, source_dir)
     api = report.api_counts(t.table("request_log"))
-    return report.daily_verdict(_cycles(t), api, t.table("gap_log"), mode)
+    return report.daily_verdict(day_cycles(spark, source_dir), api, t.table("gap_log"), mode)
 
 
 def soak_summary(spark: SparkSession, source_dir: str, first_day: str | None = None) -> DataFrame:
     """Each trading day of seven-day soak runs graded against the soak targets."""
-    t = Landed(spark, source_dir, share_clean=True)
+    t = Landed(spark, source_dir)
     outages = vendor.outage_episodes(t.table("feed_events"))
-    return report.soak_summary(_cycles(t), report.api_counts(t.table("request_log")), outages, first_day)
+    return report.soak_summary(day_cycles(spark, source_dir), report.api_counts(t.table("request_log")), outages, first_day)
 
 
 def daily_report_rows(spark: SparkSession, source_dir: str, mode: str = "safe") -> DataFrame:
     """The daily summary records, without writing them."""
-    t = Landed(spark, source_dir, share_clean=True)
+    t = Landed(spark, source_dir)
     app = t.table("app_log")
-    cycles = _cycles(t)
+    cycles = day_cycles(spark, source_dir)
     api = report.api_counts(t.table("request_log"))
     gap_log = t.table("gap_log")
     return report.daily_report(
@@ -440,7 +436,7 @@ def alert_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
             severity.alias("severity"), message.alias("message"),
         )
 
-    gaps = monitor.gap_alerts(t.writes)
+    gaps = monitor.gap_alerts(t.watched_writes)
     down = vendor.outage_episodes(t.table("feed_events")).filter("alert_at is not null")
     partial = rolling.partial_snapshot(t.clean).filter("partial")
     arrivals = legs.groupBy("poll_id").agg(F.min("landed_at").alias("landed_at"))
