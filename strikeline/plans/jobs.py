@@ -32,6 +32,7 @@ Stored tables, relative to the store folder:
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ from strikeline import config, sinks
 from strikeline.functions.timecols import ist_date
 from strikeline.operators import bars, chain, feeds, instruments, quality, rolling, ticks
 from strikeline.plans import queries
-from strikeline.plans.pipeline import METRIC_COLUMNS, Landed, market_packet
+from strikeline.plans.pipeline import LOOKBACK_DAYS, METRIC_COLUMNS, Landed, market_packet
 from strikeline.sources import payloads
 
 #: Stored news lie in so many folders by their URL; an append looks for its URLs in their own.
@@ -85,6 +86,14 @@ def _partial_warnings(clean: DataFrame, job: str = "") -> DataFrame:
     return _log_rows(p.withColumn("_msg", msg).withColumn("_ref", ref), "option_chain_snapshots", "warning", "_ref", "_msg")
 
 
+def _log_partial(spark: SparkSession, source_dir: str, stored: DataFrame, landed: DataFrame, job: str = "") -> None:
+    """Warn of partial snapshots from the first day that `landed` touches on, reading only the stored legs they look back on."""
+    days = sinks.touched(landed.select(ist_date("fetched_at").alias("trade_date")), "trade_date")
+    if days:
+        recent = stored.filter(F.col("trade_date") >= F.lit(min(days) - timedelta(days=LOOKBACK_DAYS)))
+        _append_log(spark, source_dir, _partial_warnings(recent, job).filter(F.col("trade_date") >= F.lit(min(days))))
+
+
 # Option chain ---------------------------------------------------------------------------
 
 def _store_clean_legs(spark: SparkSession, source_dir: str, clean: DataFrame, validated: DataFrame) -> None:
@@ -123,7 +132,7 @@ def store_chain_batch(spark: SparkSession, source_dir: str, legs: DataFrame) ->
     _log_rejects(spark, source_dir, quality.reject_summary(validated), legs)
     _store_quarantined(spark, source_dir, quality.quarantine(validated), legs)
     stored = sinks.read_stored(spark, _path(spark, source_dir, "chain"), clean.schema)
-    _append_log(spark, source_dir, _partial_warnings(stored))
+    _log_partial(spark, source_dir, stored, legs)
     _heartbeats(
         spark, source_dir,
         clean.select(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),
@@ -279,7 +288,7 @@ def chain_response_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     ).withColumn("component", F.lit("option_chain_snapshots"))
     sinks.append_new(quarantined, _path(spark, source_dir, "bad_payloads_responses"), ["poll_id"])
     stored = sinks.read_stored(spark, path, clean.schema)
-    _append_log(spark, source_dir, _partial_warnings(stored, "response"))
+    _log_partial(spark, source_dir, stored, responses, "response")
     _heartbeats(
         spark, source_dir,
         clean.select(F.concat(F.lit("option_chain_snapshots:"), F.col("source_account")).alias("stream"),

@@ -65,17 +65,18 @@ def stream_chain_metrics(
     legs_path = os.path.join(store, "stream_chain")
     quotes_path = os.path.join(store, "stream_futures_quotes")
     metrics_path = os.path.join(store, "stream_chain_metrics")
+    arrival = ("landed_at", "response_id")
     scan = Landed(spark, source_dir).scan
     stream = read_stream(spark, stream_dir or source_dir, "rest_responses", REST_RESPONSES, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         flat = payloads.chain_flatten(batch)
         valid = quality.with_chain_validation(flat).filter("valid").drop("error_count", "errors", "valid")
-        first = chain.dedup_first_arrival(valid, ("landed_at", "response_id"))
+        first = chain.dedup_first_arrival(valid, arrival)
         clean = first.withColumn("data_quality_flags", quality.quality_flags_column()).withColumn(
             "trade_date", ist_date("fetched_at")
         )
-        sinks.append_new(clean, legs_path, list(chain.LEG_KEY) + ["trade_date"], ["trade_date"])
+        sinks.append_new(clean, legs_path, [*chain.LEG_KEY, *arrival, "trade_date"], ["trade_date"])
         quotes = payloads.futures_quotes(batch).withColumn("trade_date", ist_date("fetched_at"))
         sinks.append_new(
             quotes, quotes_path, ["security_id", "fetched_at", "response_id", "trade_date"], ["trade_date"]
@@ -85,7 +86,9 @@ def stream_chain_metrics(
         fresh = F.expr(f"timestampadd(microsecond, {int(max_age_seconds * _MICROS)}, fetched_at)")
         reached = quotes.select("trade_date").union(quotes.select(ist_date(fresh)))
         dates = sinks.touched(clean.select("trade_date").union(reached), "trade_date")
-        stored = sinks.read_stored(spark, legs_path, clean.schema).filter(F.col("trade_date").isin(dates))
+        arrived = sinks.read_stored(spark, legs_path, clean.schema).filter(F.col("trade_date").isin(dates))
+        # A repeat that landed earlier may be read later: it is stored too, and the first arrival counts.
+        stored = chain.dedup_first_arrival(arrived, arrival)
         snaps = stored.select(*chain.SNAPSHOT, "trade_date").distinct()
         futs = instruments.nearest_future(snaps.select("underlying", "trade_date"), scan)
         cand = snaps.join(futs, ["underlying", "trade_date"])

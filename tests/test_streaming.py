@@ -79,7 +79,8 @@ def test_gap_alerts_stream_gives_the_batch_alerts(spark, data_root, isolated_sto
     same(got, queries.alert_cooldown(spark, source))
 
 
-def test_chain_metrics_stream_over_micro_batches_gives_the_batch_metrics(spark, data_root, isolated_store, scratch):
+@pytest.mark.parametrize("direction", ["asc", "desc"])
+def test_chain_metrics_stream_over_micro_batches_gives_the_batch_metrics(spark, data_root, isolated_store, scratch, direction):
     from strikeline.functions.timecols import ist_date
     from strikeline.operators import asof, instruments, quality
     from strikeline.plans.pipeline import unpivot_snapshot_metrics
@@ -87,7 +88,7 @@ def test_chain_metrics_stream_over_micro_batches_gives_the_batch_metrics(spark,
 
     source = os.path.join(data_root, "sf0.01")
     landed = split_files(spark, source, "rest_responses", os.path.join(scratch, "responses"), 3,
-                         ["landed_at", "response_id"])
+                         [getattr(F, direction)(c) for c in ("landed_at", "response_id")])
     got = stream_chain.stream_chain_metrics(spark, source, stream_dir=landed, max_files_per_trigger=1)
 
     t = Landed(spark, source)
