@@ -123,7 +123,8 @@ def gap_detect(writes: DataFrame, news_enabled: bool = True,
 def _first_alerts(pdf: pd.DataFrame, minutes: int) -> pd.DataFrame:
     """Move the beginning of each stretch to its first alert; stretches without one go."""
     pdf = pdf.sort_values("first", ignore_index=True)
-    begins, last = [], None
+    before = pdf["alerted"].dropna()
+    begins, last = [], int(before.iloc[0]) if len(before) else None
     for first, end in zip(pdf["first"].tolist(), pdf["last"].tolist()):
         first = first if last is None else max(first, last + minutes)
         begins.append(first)
@@ -134,15 +135,31 @@ def _first_alerts(pdf: pd.DataFrame, minutes: int) -> pd.DataFrame:
 
 
 def gap_alerts(
-    writes: DataFrame, news_enabled: bool = True, cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS
+    writes: DataFrame,
+    news_enabled: bool = True,
+    cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS,
+    start: Column | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `gap_detect` that survive the cooldown, found without listing the others.
 
     Inside a stale stretch alerts come at fixed steps, so only where each
     stretch begins to alert depends on the one before: a fold over one row per stretch.
+
+    Given `start`, a whole minute, only alerts from then on are found, as they
+    follow on those in `earlier` (data_type, check_time). Of the writes before
+    `start` it then takes no more than each stream's last one and the first of all.
     """
     minutes = -(-cooldown_seconds // 60)
     stretches = stale_stretches(writes, news_enabled)
+    if start is not None:
+        begin = F.floor(F.unix_micros(start) / F.lit(_MINUTE)).cast("long")
+        stretches = stretches.withColumn("first", F.greatest("first", begin)).where("first <= last")
+    if earlier is None:
+        stretches = stretches.withColumn("alerted", F.lit(None).cast("long"))
+    else:
+        minute = F.floor(F.unix_micros(F.max("check_time")) / F.lit(_MINUTE)).cast("long")
+        stretches = stretches.join(earlier.groupBy(F.col("data_type").alias("stream")).agg(minute.alias("alerted")), "stream", "left")
     begun = stretches.groupBy("stream").applyInPandas(lambda pdf: _first_alerts(pdf, minutes), stretches.schema)
     return _gap_rows(begun, minutes).select(*ALERT_COLUMNS)
 

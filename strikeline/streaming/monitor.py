@@ -5,20 +5,22 @@ Every row is a write of its monitored stream, by the same rules as the batch
 heartbeats. Writes are kept per stream and minute, a table that grows with time
 and not with the data; of chain snapshots, which several accounts may poll at
 the same instant, the accounts that got legs stored are kept per snapshot.
-After each micro-batch the gap checks run over that table up to the latest
-write of any feed. New alerts go to the gap log and the application log at
-once. Rows that come late for earlier minutes revise the result, not the logs.
+After each micro-batch the gap checks run from its first day up to the latest
+write of any feed; of the days before, only each stream's last write and last
+alert matter. New alerts go to the gap log and the application log at once.
+Rows that come late for earlier minutes revise the result, not the logs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strikeline import config, sinks
-from strikeline.functions.timecols import ist_date, minute_ceil, minute_floor
+from strikeline.functions.timecols import ist_date, ist_instant, minute_ceil, minute_floor
 from strikeline.operators import chain, feeds, instruments, monitor, quality, ticks
 from strikeline.plans import jobs
 from strikeline.plans.pipeline import Landed
@@ -120,6 +122,24 @@ class FeedWrites:
         return found.unionByName(polls.select(F.explode(streams).alias("stream"), F.col("fetched_at").alias("written_at")))
 
 
+def days_to_check(batch: DataFrame, times: list[str], days_path: str) -> list[dt.date]:
+    """All days from the first that a micro-batch touches to the latest one known, from `days_path` or the batch."""
+    at = batch.select(F.explode(F.array(*times)).alias("at"))
+    dates = sinks.touched(at.select(ist_date("at").alias("day")), "day")
+    if not dates:
+        return []
+    if sinks.table_exists(batch.sparkSession, days_path):
+        known = sinks.read_stored(batch.sparkSession, days_path)
+        dates += sinks.touched(known.agg(F.max("trade_date").alias("day")), "day")
+    return [min(dates) + dt.timedelta(days=i) for i in range((max(dates) - min(dates)).days + 1)]
+
+
+def replace_days(rows: DataFrame, path: str, days: DataFrame) -> None:
+    """Store rows by trade date; a day without any keeps an empty one, so that older ones go."""
+    rows = sinks.cut_lineage(rows.unionByName(days, allowMissingColumns=True))
+    sinks.overwrite_partitions(rows, path, ["trade_date"])
+
+
 def stream_gap_alerts(
     spark: SparkSession,
     source_dir: str,
@@ -128,18 +148,44 @@ def stream_gap_alerts(
     news_enabled: bool = True,
     cooldown_seconds: int = config.GAP_ALERT_COOLDOWN_SECONDS,
 ) -> DataFrame:
-    """Gap alerts that survive the cooldown, raised while the landed tables stream in."""
+    """Gap alerts that survive the cooldown, raised while the landed tables stream in.
+
+    Each micro-batch checks the days from its first to the latest known, which
+    is one day while feeds are on time, and replaces their alerts. What it needs
+    of earlier days is one row per watched stream and day, and the alerts of the
+    last cooldown.
+    """
     feed = FeedWrites(spark, source_dir, "stream_gap")
-    alerts_path = os.path.join(sinks.store_for(spark, source_dir), "stream_gap_alerts")
+    store = sinks.store_for(spark, source_dir)
+    alerts_path, days_path = (os.path.join(store, name) for name in ("stream_gap_alerts", "stream_gap_days"))
+    watched = [name for name, *_ in config.WATCH_LIST]
 
     def record(batch: DataFrame, batch_id: int) -> None:
         feed.store(batch, batch_id)
-        alerts = sinks.cut_lineage(monitor.gap_alerts(feed.writes(), news_enabled, cooldown_seconds))
+        listed = days_to_check(batch, ["written_at", "leg.fetched_at"], days_path)
+        if not listed:
+            return
+        days = spark.createDataFrame([(day,) for day in listed], "trade_date date")
+        writes = sinks.cut_lineage(feed.writes(listed))
+        # Streams that nobody watches only tell when monitoring began.
+        stream = F.when(F.col("stream").isin(watched), F.col("stream")).alias("stream")
+        ends = writes.groupBy(stream, ist_date("written_at").alias("trade_date"))
+        replace_days(ends.agg(F.min("written_at").alias("first_at"), F.max("written_at").alias("last_at")), days_path, days)
+        before = sinks.read_stored(spark, days_path).where(F.col("trade_date") < F.lit(listed[0]))
+        begun = before.agg(F.min("first_at").alias("written_at")).select(F.lit(None).cast("string").alias("stream"), "written_at")
+        last = before.where("stream is not null").groupBy("stream").agg(F.max("last_at").alias("written_at"))
+        known = writes.unionByName(last).unionByName(begun.where("written_at is not null"))
+        earlier = None
+        if sinks.table_exists(spark, alerts_path):
+            recent = listed[0] - dt.timedelta(days=1 + cooldown_seconds // 86_400)
+            earlier = sinks.read_stored(spark, alerts_path).where((F.col("trade_date") >= F.lit(recent)) & (F.col("trade_date") < F.lit(listed[0])))
+        found = monitor.gap_alerts(known, news_enabled, cooldown_seconds, ist_instant(F.lit(listed[0]), 0), earlier)
+        alerts = sinks.cut_lineage(found)
         jobs.log_gap_alerts(spark, source_dir, alerts)
-        sinks.overwrite(alerts, alerts_path)
+        replace_days(alerts.withColumn("trade_date", ist_date("check_time")), alerts_path, days)
 
     rows = feed.landed(stream_dir, max_files_per_trigger)
     run_available(rows.writeStream.foreachBatch(record), checkpoint_dir(spark, source_dir, "stream_gap_alerts"))
     if not sinks.table_exists(spark, alerts_path):
         return spark.createDataFrame([], monitor.GAP_SCHEMA).select(*monitor.ALERT_COLUMNS)
-    return sinks.read_stored(spark, alerts_path)
+    return sinks.read_stored(spark, alerts_path).where("data_type is not null").select(*monitor.ALERT_COLUMNS)

@@ -16,7 +16,7 @@ from strikeline.operators.silence import silences
 from strikeline.plans import jobs
 from strikeline.sources.tables import exchange_holidays
 from strikeline.streaming.common import checkpoint_dir, read_stream, run
-from strikeline.streaming.monitor import FeedWrites
+from strikeline.streaming.monitor import FeedWrites, days_to_check, replace_days
 
 SILENCE = "stream string, trade_date date, silent_from timestamp, detected_at timestamp, resumed_at timestamp, severity string"
 #: Makes a stream with a column clock, the times at which the feeds are checked.
@@ -66,28 +66,19 @@ def feed_silence(
     holidays = sinks.cut_lineage(exchange_holidays(spark, source_dir))
     clock = clock or (wall_clock if stop else None)
 
-    def replace(rows: DataFrame, path: str, days: DataFrame) -> None:
-        """Store rows by trade date; a day without any keeps an empty one, so that older ones go."""
-        rows = sinks.cut_lineage(rows.unionByName(days, allowMissingColumns=True))
-        sinks.overwrite_partitions(rows, path, ["trade_date"])
-
     def record(batch: DataFrame, batch_id: int) -> None:
         now = batch.agg(F.max("clock")).first()[0] if clock else None
         feed.store(batch.where("clock is null").drop("clock") if clock else batch, batch_id)
-        times = F.array("written_at", "leg.fetched_at", *(["clock"] if clock else []))
-        dates = sinks.touched(batch.select(F.explode(times).alias("at")).select(ist_date("at").alias("day")), "day")
-        if dates and sinks.table_exists(spark, days_path):
-            dates += sinks.touched(sinks.read_stored(spark, days_path).agg(F.max("trade_date").alias("day")), "day")
-        if not dates:
-            return
         # Up to the latest day known: whether a stream has ever written may change for days that follow.
-        listed = [min(dates) + dt.timedelta(days=i) for i in range((max(dates) - min(dates)).days + 1)]
+        listed = days_to_check(batch, ["written_at", "leg.fetched_at", *(["clock"] if clock else [])], days_path)
+        if not listed:
+            return
         days = spark.createDataFrame([(day,) for day in listed], "trade_date date")
         writes = sinks.cut_lineage(feed.writes(listed))
         firsts = writes.groupBy("stream", ist_date("written_at").alias("trade_date")).agg(F.min("written_at").alias("first_at"))
-        replace(firsts, days_path, days)
+        replace_days(firsts, days_path, days)
         first_writes = sinks.read_stored(spark, days_path).where("stream is not null").groupBy("stream").agg(F.min("first_at").alias("first_at"))
-        replace(silences(writes, days, first_writes, holidays, now, news_enabled), found_path, days)
+        replace_days(silences(writes, days, first_writes, holidays, now, news_enabled), found_path, days)
         found = sinks.read_stored(spark, found_path).where(F.col("stream").isNotNull() & F.col("trade_date").isin(listed))
         jobs.log_silence_alerts(spark, source_dir, _due(found, now))
 

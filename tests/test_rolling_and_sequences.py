@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import UTC, at, leg, legs_df
 from strikeline.operators import chain, monitor, rolling, universe, vendor
@@ -167,3 +168,16 @@ def test_universe_diff_matches_set_differences_of_successive_universes(spark, da
     assert want, "the tables should re-centre at least once"
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_gap_alerts_of_a_day_need_only_the_last_writes_and_alerts_before_it(spark):
+    start = dt.datetime(2026, 3, 3, 18, 30)  # midnight in India
+    news, legs = "news_sentiment", "option_chain_snapshots:acct1"
+    old = [(news, start - dt.timedelta(minutes=m)) for m in (3000, 1500, 47)] + [(legs, start - dt.timedelta(seconds=s)) for s in (90_000, 185, 30)]
+    new = [(news, start + dt.timedelta(minutes=m)) for m in (95, 96, 300)] + [(legs, start + dt.timedelta(minutes=7))]
+    schema = "stream string, written_at timestamp"
+    alerts = monitor.gap_alerts(spark.createDataFrame(old + new, schema))
+    state = [(None, old[0][1]), old[2], old[5]]
+    later = monitor.gap_alerts(spark.createDataFrame(state + new, schema), start=F.lit(start), earlier=alerts.filter(F.col("check_time") < F.lit(start)))
+    want = sorted(map(tuple, alerts.filter(F.col("check_time") >= F.lit(start)).collect()))
+    assert len(want) > 100 and sorted(map(tuple, later.collect())) == want

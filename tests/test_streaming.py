@@ -239,6 +239,21 @@ def test_gap_alerts_are_logged_before_the_input_ends(spark, data_root, isolated_
     assert len(logged) == 2 and 0 < logged[0] < logged[1]
 
 
+def test_days_that_land_late_revise_the_gap_alerts(spark, data_root, isolated_store, scratch):
+    """The last days land first, then the earlier ones in order."""
+    from strikeline.streaming import monitor as stream_monitor
+
+    source = os.path.join(data_root, "sf0.001")
+    landed = os.path.join(scratch, "feeds")
+    for table, tie in (("chain_legs", "poll_id"), ("tick_messages", "msg_id"), ("rest_responses", "response_id"),
+                       ("global_quotes", "quote_id"), ("news_batches", "batch_id")):
+        files = split_files(spark, source, table, landed, 3, ["fetched_at", tie])
+        for age, part in enumerate((3, 1, 2)):
+            os.utime(os.path.join(files, f"{table}-{part:03d}.parquet"), (1_000_000 + age, 1_000_000 + age))
+    got = stream_monitor.stream_gap_alerts(spark, source, stream_dir=landed, max_files_per_trigger=1)
+    same(got, queries.alert_cooldown(spark, source))
+
+
 def test_an_account_whose_legs_all_came_second_has_not_written(spark, isolated_store, scratch):
     from builders import at, leg, legs_df
     from strikeline.schemas import TABLES
