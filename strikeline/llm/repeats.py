@@ -5,7 +5,9 @@ designates its 16 bytes with the least hash, so equal windows designate equal
 anchors. Anchors that occur in one document only are dropped; around the
 others, fragments of text meet by anchor, and a suffix array over the
 fragments, with the tree of its common-prefix intervals, yields the maximal
-repeats with all their occurrences.
+repeats with all their occurrences. An anchor with too many different
+surroundings for one task is left to a second way: there the windows themselves
+are shuffled and find their equals.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from strikeline.llm.tables import TEXT_BYTES, by_bytes, keep, read_table, whole_groups
@@ -27,6 +29,8 @@ WINDOW = 50
 ANCHOR = 16
 #: Window starts handled at a time; positions within fit the low bits of a sort key.
 STRETCH = 1 << 18
+#: Different surroundings of an anchor that one task compares.
+CROWD = 8192
 #: Room for the longest fragment (all windows that can share one anchor) in whole machine words.
 FRAGMENT = math.ceil((2 * WINDOW - ANCHOR) / 8) * 8
 
@@ -312,6 +316,27 @@ def _covers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _crowded_covers(fragments: DataFrame) -> DataFrame:
+    """The same parts as `_covers` finds, of fragments whose anchors are too crowded for one task.
+
+    Windows meet by their own hash, and equal ones are folded up before they are
+    shuffled, so no group grows with the number of surroundings. Neighbouring
+    windows that the same earlier document has come out as one part.
+    """
+    windows = fragments.select(
+        "anchor", "fragment", "first_id", "last_id", F.explode(F.sequence(F.lit(0), F.length("fragment") - WINDOW)).alias("begin")
+    ).select(
+        "anchor", F.xxhash64("fragment").alias("fragment_hash"), F.length("fragment").alias("size"), "first_id", "last_id", "begin",
+        F.xxhash64(F.expr(f"substring(fragment, begin + 1, {WINDOW})")).alias("window"),
+    )
+    least = windows.groupBy("anchor", "window").agg(F.min("first_id").alias("earlier_id"), F.max("last_id").alias("latest_id"))
+    found = windows.join(least.where("earlier_id < latest_id"), ["anchor", "window"]).where("earlier_id < last_id")
+    part = ["fragment_hash", "size", "earlier_id"]
+    step = F.col("begin") - F.row_number().over(Window.partitionBy(part).orderBy("begin"))
+    joined = found.withColumn("step", step).groupBy(*part, "step").agg(F.min("begin").alias("begin"), F.max("begin").alias("last"))
+    return joined.selectExpr("fragment_hash", "size", "bigint(begin) as begin", f"bigint(last + {WINDOW}) as end", "earlier_id")
+
+
 def _without(bounds: list[dict] | None, size: int) -> tuple[np.ndarray, int]:
     """Which bytes of a text stay, and the number of removed runs."""
     step = np.zeros(size + 1, dtype=np.int64)
@@ -394,11 +419,15 @@ def with_bounds(documents: DataFrame) -> DataFrame:
         .repartition("anchor")
         .groupBy("anchor", "fragment")
         .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+        .withColumn("crowd", F.count("*").over(Window.partitionBy("anchor")))
     )
     covers = (
-        distinct.sortWithinPartitions("anchor")
+        distinct.where(F.col("crowd") <= CROWD)
+        .drop("crowd")
+        .sortWithinPartitions("anchor")
         .mapInArrow(_covers, "anchor long, fragment binary, begin long, end long, earlier_id long")
         .select(F.xxhash64("fragment").alias("fragment_hash"), F.length("fragment").alias("size"), "begin", "end", "earlier_id")
+        .union(_crowded_covers(distinct.where(F.col("crowd") > CROWD)))
     )
     found = (
         fragments.select("doc_id", "text_hash", "position", F.xxhash64("fragment").alias("fragment_hash"), F.length("fragment").alias("size"))

@@ -72,10 +72,19 @@ def without_repeats(rows):
         yield i, len(data), len(gone), spans, bytes(b for k, b in enumerate(data) if k not in gone)
 
 
-def test_repeats_match_every_window(documents):
-    got = repeats.cut_repeats(documents(ODD)).collect()
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
+def test_repeats_match_every_window(documents, monkeypatch, crowd):
+    """Whether surroundings of an anchor are compared in one task or, being too many, by their windows."""
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    phrase = " in the course of the following "
+    crossed = [(100 + i, prose(300 + i % 7, 9)[-20:] + phrase + prose(400 + i % 5, 9)[:20]) for i in range(60)]
+    rows = [*ODD, *crossed]
+    got = repeats.cut_repeats(documents(rows)).collect()
     key = lambda r: (r[0] is None, r)
-    assert sorted(((*r[:4], bytes(r[4])) for r in got), key=key) == sorted(without_repeats(ODD), key=key)
+    assert sorted(((*r[:4], bytes(r[4])) for r in got), key=key) == sorted(without_repeats(rows), key=key)
+
+
+def test_shortened_texts_keep_rows_and_columns(documents):
     shorter = repeats.drop_repeats(documents(ODD))
     assert shorter.columns == documents(ODD).columns and shorter.count() == len(ODD)
     texts = {r.doc_id: r.text for r in shorter.collect()}
