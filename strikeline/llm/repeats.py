@@ -330,7 +330,9 @@ def _crowded_covers(fragments: DataFrame) -> DataFrame:
         F.xxhash64(F.expr(f"substring(fragment, begin + 1, {WINDOW})")).alias("window"),
     )
     least = windows.groupBy("anchor", "window").agg(F.min("first_id").alias("earlier_id"), F.max("last_id").alias("latest_id"))
-    found = windows.join(least.where("earlier_id < latest_id"), ["anchor", "window"]).where("earlier_id < last_id")
+    # Either the earlier document has another fragment, or this one has later documents. With the same columns used on
+    # both sides of the join, and none that may be null, Spark reads the fragments from one shuffle throughout.
+    found = windows.join(least.where("earlier_id < latest_id"), ["anchor", "window"]).where("earlier_id < first_id or first_id < last_id")
     part = ["fragment_hash", "size", "earlier_id"]
     step = F.col("begin") - F.row_number().over(Window.partitionBy(part).orderBy("begin"))
     joined = found.withColumn("step", step).groupBy(*part, "step").agg(F.min("begin").alias("begin"), F.max("begin").alias("last"))
@@ -415,7 +417,7 @@ def with_bounds(documents: DataFrame) -> DataFrame:
     keyed = dealt.join(keys.hint("merge"), "doc_id", "left").select("doc_id", "text", "text_hash", "keys")
     fragments = keyed.mapInArrow(_fragments(buckets, True), "doc_id long, text_hash long, position int, fragment binary")
     distinct = (
-        keyed.mapInArrow(_fragments(buckets, False), "anchor long, fragment binary, first_id long, last_id long")
+        keyed.mapInArrow(_fragments(buckets, False), "anchor long not null, fragment binary not null, first_id long not null, last_id long not null")
         .repartition("anchor")
         .groupBy("anchor", "fragment")
         .agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
