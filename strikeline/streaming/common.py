@@ -32,13 +32,14 @@ def read_stream(
 ) -> DataFrame:
     """A file stream of one landed table under `directory`.
 
-    By default only the file named after the table is picked up, so a folder
-    holding several landed tables can feed several streams.
+    By default only what is named after the table is picked up, so a folder
+    holding several landed tables can feed several streams. A table may be one
+    file, several, or a folder of part files as Spark writes it.
     """
-    reader = spark.readStream.schema(schema or TABLES[table]).option("pathGlobFilter", glob or f"{table}*.parquet")
+    reader = spark.readStream.schema(schema or TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(directory)
+    return reader.parquet(os.path.join(directory, glob or f"{table}*.parquet"))
 
 
 def checkpoint_dir(spark: SparkSession, source_dir: str, query: str) -> str:

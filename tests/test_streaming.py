@@ -59,6 +59,20 @@ def test_stream_dedup_keeps_least_msg_id(spark, data_root, isolated_store):
     same(got.select("security_id", "source_account", "fetched_at", "msg_id"), want)
 
 
+@pytest.mark.parametrize("run", [stream_ticks.stream_dedup])
+def test_streams_read_tables_that_are_folders_of_part_files(spark, isolated_store, scratch, run):
+    from builders import at
+    from strikeline.schemas import TABLES
+
+    names = TABLES["tick_messages"].fieldNames()
+    known = [{"msg_id": i, "fetched_at": at(i % 3), "source_account": "acct1_ws", "security_id": "13", "ltp": "5.0"} for i in range(6)]
+    ticks = spark.createDataFrame([tuple(row.get(n) for n in names) for row in known], TABLES["tick_messages"])
+    ticks.repartition(2).write.parquet(os.path.join(scratch, "tick_messages.parquet"))
+    for name in ("instruments", "chain_legs"):
+        spark.createDataFrame([], TABLES[name]).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert sorted(r.msg_id for r in run(spark, scratch).collect()) == [0, 1, 2]
+
+
 def test_rolling_state_over_micro_batches(spark, data_root, isolated_store, scratch):
     source = os.path.join(data_root, "sf0.01")
     landed = split_files(spark, source, "chain_legs", os.path.join(scratch, "legs"), 3, ["landed_at", "poll_id", "pos"])
