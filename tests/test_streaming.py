@@ -59,7 +59,7 @@ def test_stream_dedup_keeps_least_msg_id(spark, data_root, isolated_store):
     same(got.select("security_id", "source_account", "fetched_at", "msg_id"), want)
 
 
-@pytest.mark.parametrize("run", [stream_ticks.stream_dedup])
+@pytest.mark.parametrize("run", [stream_ticks.stream_dedup, stream_ticks.stream_tick_ingest])
 def test_streams_read_tables_that_are_folders_of_part_files(spark, isolated_store, scratch, run):
     from builders import at
     from strikeline.schemas import TABLES
