@@ -10,6 +10,8 @@ cannot concentrate a hot underlying in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ SNAPSHOT = ("underlying", "expiry", "fetched_at")
 CONTRACT = ("underlying", "expiry", "strike", "option_type")
 LEG_KEY = CONTRACT + ("fetched_at",)
 
+#: So many legs go to one task. Legs compress well when they are shuffled, so that tasks of equal
+#: shuffled size would hold millions of them, several times over, in their sorts and windows.
+LEGS_PER_TASK = 200_000
+
 CHAIN_COLUMNS = (
     "poll_id", "pos", "fetched_at", "landed_at", "source_account", "underlying", "expiry", "strike",
     "option_type", "ltp", "oi", "prev_oi", "volume", "iv", "delta", "theta", "gamma", "vega", "bid", "ask",
@@ -35,8 +41,19 @@ def _is_put() -> Column:
     return F.col("option_type") == "PE"
 
 
-def dedup_first_arrival(valid: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """Keep the first row per leg key, by `order`, partitioned by snapshot.
+def tasks_for(legs: DataFrame) -> int:
+    """How many tasks should share these legs, 1 if they are few; counts them, so best asked of a stored table."""
+    tasks = math.ceil(legs.count() / LEGS_PER_TASK)
+    return max(tasks, legs.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
+def deal_out(legs: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """Legs partitioned by a key, over just so many tasks; with 1 Spark chooses the number by size."""
+    return legs.repartition(tasks, *key) if tasks > 1 else legs.repartition(*key)
+
+
+def dedup_first_arrival(valid: DataFrame, order: tuple[str, ...], tasks: int = 1) -> DataFrame:
+    """Keep the first row per leg key, by `order`, partitioned by snapshot (see `deal_out` for `tasks`).
 
     Repartitioning by the snapshot key (a subset of the leg key) satisfies the
     window's distribution, so downstream snapshot aggregates reuse this one
@@ -44,21 +61,21 @@ def dedup_first_arrival(valid: DataFrame, order: tuple[str, ...]) -> DataFrame:
     """
     w = Window.partitionBy(*LEG_KEY).orderBy(*order)
     return (
-        valid.repartition(*SNAPSHOT)
+        deal_out(valid, tasks, *SNAPSHOT)
         .withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )
 
 
-def clean_legs(legs: DataFrame) -> DataFrame:
+def clean_legs(legs: DataFrame, tasks: int = 1) -> DataFrame:
     """The stored chain table: first valid arrival per contract and poll time.
 
     The account is not in the key. Adds data_quality_flags and the IST
     trade_date; duplicates are not rejects.
     """
     valid = with_chain_validation(legs).filter(F.col("valid")).select(*CHAIN_COLUMNS)
-    first = dedup_first_arrival(valid, ("landed_at", "poll_id", "pos"))
+    first = dedup_first_arrival(valid, ("landed_at", "poll_id", "pos"), tasks)
     return first.withColumn("data_quality_flags", quality_flags_column()).withColumn(
         "trade_date", ist_date("fetched_at")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strikeline import config
 from strikeline.functions.timecols import micros_between
-from strikeline.operators.chain import CONTRACT, SNAPSHOT
+from strikeline.operators.chain import CONTRACT, SNAPSHOT, deal_out
 
 _MICROS = 1_000_000
 
@@ -32,8 +32,9 @@ def rolling_leg_metrics(
     history: int = config.ROLLING_HISTORY,
     min_history: int = config.ROLLING_MIN_HISTORY,
     ttl_seconds: int = config.ROLLING_TTL_SECONDS,
+    tasks: int = 1,
 ) -> DataFrame:
-    """oi_change and volume_zscore of every clean leg, from one contract partitioning.
+    """oi_change and volume_zscore of every clean leg, from one contract partitioning over `tasks` tasks.
 
     oi_change: oi minus the contract's previous non-null oi, if at most
     `ttl_seconds` older (oi 0 is a value; null oi gives null and is not
@@ -41,17 +42,19 @@ def rolling_leg_metrics(
     `history` preceding volumes of the contract session, population
     deviation, null below `min_history` values or at zero deviation.
     """
-    w = Window.partitionBy(*CONTRACT).orderBy("fetched_at")
+    # Spark matches no partitioning by a double with a window over it, so a hash stands for the strike.
+    key = (*CONTRACT, "_strike")
+    w = Window.partitionBy(*key).orderBy("fetched_at")
     prev = F.last(F.when(F.col("oi").isNotNull(), F.struct("oi", "fetched_at")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1)
     )
-    df = clean.select(
-        *CONTRACT, "fetched_at", "oi", F.coalesce(F.col("volume"), F.lit(0)).cast("double").alias("_v")
-    ).withColumn("_prev", prev)
+    volume = F.coalesce(F.col("volume"), F.lit(0)).cast("double")
+    df = clean.select(*CONTRACT, "fetched_at", "oi", volume.alias("_v"), F.hash("strike").alias("_strike"))
+    df = deal_out(df, tasks, "underlying", "expiry", "option_type", "_strike").withColumn("_prev", prev)
     fresh = micros_between(F.col("fetched_at"), F.col("_prev.fetched_at")) <= F.lit(ttl_seconds * _MICROS)
     df = df.withColumn("oi_change", F.when(F.col("oi").isNotNull() & fresh, F.col("oi") - F.col("_prev.oi")).cast("long"))
-    df = with_sessions(df, CONTRACT, ttl_seconds)
-    ws = Window.partitionBy(*CONTRACT, "_session").orderBy("fetched_at").rowsBetween(-history, -1)
+    df = with_sessions(df, key, ttl_seconds)
+    ws = Window.partitionBy(*key, "_session").orderBy("fetched_at").rowsBetween(-history, -1)
     n = F.count("_v").over(ws)
     mean = F.avg("_v").over(ws)
     sd = F.stddev_pop("_v").over(ws)
@@ -59,14 +62,14 @@ def rolling_leg_metrics(
     return df.select(*CONTRACT, "fetched_at", "oi_change", z.alias("volume_zscore"))
 
 
-def oi_change(clean: DataFrame, ttl_seconds: int = config.ROLLING_TTL_SECONDS) -> DataFrame:
-    return rolling_leg_metrics(clean, ttl_seconds=ttl_seconds).select(*CONTRACT, "fetched_at", "oi_change")
+def oi_change(clean: DataFrame, ttl_seconds: int = config.ROLLING_TTL_SECONDS, tasks: int = 1) -> DataFrame:
+    return rolling_leg_metrics(clean, ttl_seconds=ttl_seconds, tasks=tasks).select(*CONTRACT, "fetched_at", "oi_change")
 
 
 def volume_zscore(clean: DataFrame, history: int = config.ROLLING_HISTORY,
                   min_history: int = config.ROLLING_MIN_HISTORY,
-                  ttl_seconds: int = config.ROLLING_TTL_SECONDS) -> DataFrame:
-    return rolling_leg_metrics(clean, history, min_history, ttl_seconds).select(
+                  ttl_seconds: int = config.ROLLING_TTL_SECONDS, tasks: int = 1) -> DataFrame:
+    return rolling_leg_metrics(clean, history, min_history, ttl_seconds, tasks).select(
         *CONTRACT, "fetched_at", "volume_zscore"
     )
 

@@ -127,7 +127,7 @@ def store_chain_batch(spark: SparkSession, source_dir: str, legs: DataFrame) ->
     earlier batch keeps its first arrival.
     """
     validated = quality.with_chain_validation(legs)
-    clean = chain.clean_legs(legs)
+    clean = chain.clean_legs(legs, chain.tasks_for(legs))
     _store_clean_legs(spark, source_dir, clean, validated)
     _log_rejects(spark, source_dir, quality.reject_summary(validated), legs)
     _store_quarantined(spark, source_dir, quality.quarantine(validated), legs)
@@ -145,7 +145,7 @@ def store_chain_batch(spark: SparkSession, source_dir: str, legs: DataFrame) ->
 def chain_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the clean, deduplicated legs and the rejected ones; returns the clean legs."""
     legs = Landed(spark, source_dir).table("chain_legs")
-    clean = chain.clean_legs(legs)
+    clean = chain.clean_legs(legs, chain.tasks_for(legs))
     _store_clean_legs(spark, source_dir, clean, quality.with_chain_validation(legs))
     return sinks.read_stored(spark, _path(spark, source_dir, "chain"), clean.schema).select(*clean.columns)
 

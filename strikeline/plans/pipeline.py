@@ -136,16 +136,26 @@ class Landed:
         return rows.filter(F.col("fetched_at") >= ist_instant(F.date_sub(day, back), 0))
 
     # Option chain -------------------------------------------------------
+    @cached_property
+    def leg_tasks(self) -> int:
+        """How many tasks share the chain legs: the longer the history, the more."""
+        return chain.tasks_for(self.table("chain_legs"))
+
     @cached_property
     def clean(self) -> DataFrame:
-        clean = chain.clean_legs(self.table("chain_legs"))
+        clean = chain.clean_legs(self.table("chain_legs"), self.leg_tasks)
         if isinstance(self.share_clean, tuple):
             clean = clean.select(*self.share_clean)
         return sinks.cut_lineage(clean) if self.share_clean else clean
 
+    @cached_property
+    def clean_by_snapshot(self) -> DataFrame:
+        """The clean legs with each snapshot in one task; those read back from the checkpoint folder are dealt out anew."""
+        return chain.deal_out(self.clean, self.leg_tasks, *chain.SNAPSHOT) if self.share_clean else self.clean
+
     @cached_property
     def metrics(self) -> DataFrame:
-        return chain.snapshot_metrics(self.clean)
+        return chain.snapshot_metrics(self.clean_by_snapshot)
 
     @cached_property
     def scan(self) -> DataFrame:
@@ -177,11 +187,11 @@ class Landed:
 
     @cached_property
     def rolling_legs(self) -> DataFrame:
-        return rolling.rolling_leg_metrics(self.clean)
+        return rolling.rolling_leg_metrics(self.clean, tasks=self.leg_tasks)
 
     @cached_property
     def moneyness(self) -> DataFrame:
-        return chain.moneyness(self.clean)
+        return chain.moneyness(self.clean_by_snapshot)
 
     @cached_property
     def metrics_long(self) -> DataFrame:

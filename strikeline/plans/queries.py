@@ -65,11 +65,13 @@ def metrics_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def oi_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rolling.oi_change(Landed(spark, source_dir).clean)
+    t = Landed(spark, source_dir)
+    return rolling.oi_change(t.clean, tasks=t.leg_tasks)
 
 
 def volume_zscore(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rolling.volume_zscore(Landed(spark, source_dir).clean)
+    t = Landed(spark, source_dir)
+    return rolling.volume_zscore(t.clean, tasks=t.leg_tasks)
 
 
 def partial_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -185,7 +185,7 @@ def stream_universe(
         chains = dated.select(*universe.DAY_CHAIN).distinct()
         met = [stored[c].eqNullSafe(chains[c]) for c in universe.DAY_CHAIN]
         legs = stored.join(chains, met, "left_semi").drop("trade_date", "batch_id")
-        changes = universe.universe_diff(chain.clean_legs(legs))
+        changes = universe.universe_diff(chain.clean_legs(legs, chain.tasks_for(stored)))
         # A chain without changes gets an empty row, so that its earlier answer is replaced all the same.
         answered = chains.select(*universe.DAY_CHAIN, *[F.lit(None).cast(k).alias(c) for c, k in (
             ("fetched_at", "timestamp"), ("security_id", "string"), ("action", "string"))])
