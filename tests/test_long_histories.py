@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import builders
 import compare
 from strikeline.operators import chain
-from strikeline.plans import queries
+from strikeline.plans import jobs, queries
 from strikeline.plans.pipeline import METRIC_COLUMNS, Landed
 from strikeline.schemas import TABLES
 
@@ -29,7 +29,7 @@ def test_no_task_gets_a_long_history(spark, source, monkeypatch, view):
     assert sum(sizes) == 240 and max(sizes) <= 120
 
 
-@pytest.mark.parametrize("query", [queries.cycle_counts])
+@pytest.mark.parametrize("query", [queries.cycle_counts, jobs.derived_metrics_run])
 def test_the_number_of_tasks_changes_no_result(spark, source, monkeypatch, query):
     want = compare.rows_of_spark(query(spark, source))
     monkeypatch.setattr(chain, "LEGS_PER_TASK", 10)
