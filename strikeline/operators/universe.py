@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strikeline import config
 from strikeline.functions.shipping import ship_by_value
 from strikeline.functions.timecols import ist_instant, micros_between
-from strikeline.operators.chain import SNAPSHOT, with_snapshot_atm
+from strikeline.operators.chain import SNAPSHOT, deal_out, with_snapshot_atm
 
 DAY_CHAIN = ("underlying", "expiry", "trade_date")
 
@@ -71,8 +71,11 @@ def _hysteresis_fold(pdf: pd.DataFrame, max_shift: int) -> pd.DataFrame:
     )
 
 
-def universe_hysteresis(clean: DataFrame, max_shift: int = config.UNIVERSE_RECENTRE_POSITIONS) -> DataFrame:
-    """Re-centre only when the anchor is unset or unlisted, or ATM moved more than `max_shift` strikes."""
+def universe_hysteresis(clean: DataFrame, max_shift: int = config.UNIVERSE_RECENTRE_POSITIONS, tasks: int = 1) -> DataFrame:
+    """Re-centre only when the anchor is unset or unlisted, or ATM moved more than `max_shift` strikes.
+
+    `tasks` tasks share the chains and days.
+    """
     legs = with_snapshot_atm(clean)
     snaps = legs.groupBy(*SNAPSHOT, "trade_date").agg(
         F.max("atm_strike").alias("atm_strike"),
@@ -82,13 +85,13 @@ def universe_hysteresis(clean: DataFrame, max_shift: int = config.UNIVERSE_RECEN
         "underlying string, expiry date, trade_date date, fetched_at timestamp, atm_strike double, "
         "anchor_strike double, recentred boolean"
     )
-    return snaps.groupBy(*DAY_CHAIN).applyInPandas(lambda pdf: _hysteresis_fold(pdf, max_shift), schema)
+    return deal_out(snaps, tasks, *DAY_CHAIN).groupBy(*DAY_CHAIN).applyInPandas(lambda pdf: _hysteresis_fold(pdf, max_shift), schema)
 
 
 def universe_diff(clean: DataFrame, half_width: int = config.UNIVERSE_HALF_WIDTH,
-                  max_shift: int = config.UNIVERSE_RECENTRE_POSITIONS) -> DataFrame:
+                  max_shift: int = config.UNIVERSE_RECENTRE_POSITIONS, tasks: int = 1) -> DataFrame:
     """Ids to subscribe and unsubscribe at each re-centring, the universe starting empty each day."""
-    rec = universe_hysteresis(clean, max_shift).filter("recentred")
+    rec = universe_hysteresis(clean, max_shift, tasks).filter("recentred")
     w = Window.partitionBy(*DAY_CHAIN).orderBy("fetched_at")
     rec = rec.withColumn("k", F.row_number().over(w)).withColumn("next_at", F.lead("fetched_at").over(w))
     uni = atm_universe(clean, half_width).select(*SNAPSHOT, "security_id").distinct()

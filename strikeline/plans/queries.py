@@ -269,17 +269,19 @@ def atm_universe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def universe_hysteresis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return universe.universe_hysteresis(Landed(spark, source_dir).clean).drop("trade_date")
+    t = Landed(spark, source_dir)
+    return universe.universe_hysteresis(t.clean, tasks=t.leg_tasks).drop("trade_date")
 
 
 def universe_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    return universe.universe_diff(Landed(spark, source_dir).clean)
+    t = Landed(spark, source_dir)
+    return universe.universe_diff(t.clean, tasks=t.leg_tasks)
 
 
 def universe_tick_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether subscribed live options really deliver ticks."""
     t = Landed(spark, source_dir)
-    return universe.tick_coverage(universe.universe_diff(t.clean), t.ticks_by_id)
+    return universe.tick_coverage(universe.universe_diff(t.clean, tasks=t.leg_tasks), t.ticks_by_id)
 
 
 # Vendor calls and feed connections ---------------------------------------------------------
