@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import builders
 import compare
+from strikeline import sinks
 from strikeline.operators import chain
 from strikeline.plans import jobs, queries
 from strikeline.plans.pipeline import METRIC_COLUMNS, Landed
@@ -29,8 +30,12 @@ def test_no_task_gets_a_long_history(spark, source, monkeypatch, view):
     assert sum(sizes) == 240 and max(sizes) <= 120
 
 
-@pytest.mark.parametrize("query", [queries.cycle_counts, jobs.derived_metrics_run, queries.metrics_long, queries.universe_diff, queries.universe_tick_coverage, queries.atm_universe])
+@pytest.mark.parametrize("query", [
+    queries.cycle_counts, jobs.derived_metrics_run, queries.metrics_long,
+    queries.universe_diff, queries.universe_tick_coverage, queries.atm_universe,
+])
 def test_the_number_of_tasks_changes_no_result(spark, source, monkeypatch, query):
     want = compare.rows_of_spark(query(spark, source))
     monkeypatch.setattr(chain, "LEGS_PER_TASK", 10)
+    monkeypatch.setattr(sinks, "store_for", lambda *_: f"{source}/second")  # so that nothing stored is read back
     assert want and compare.diff(compare.rows_of_spark(query(spark, source)), want) is None
