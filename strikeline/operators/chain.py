@@ -22,6 +22,10 @@ SNAPSHOT = ("underlying", "expiry", "fetched_at")
 CONTRACT = ("underlying", "expiry", "strike", "option_type")
 LEG_KEY = CONTRACT + ("fetched_at",)
 
+#: The snapshot key as windows and groups take it: rows are sorted by it, and the poll time tells most of them
+#: apart at once, while names and expiries are nearly always equal.
+BY_POLL = ("fetched_at", "underlying", "expiry")
+
 #: So many legs go to one task. Legs compress well when they are shuffled, so that tasks of equal
 #: shuffled size would hold millions of them, several times over, in their sorts and windows.
 LEGS_PER_TASK = 200_000
@@ -59,7 +63,7 @@ def dedup_first_arrival(valid: DataFrame, order: tuple[str, ...], tasks: int = 1
     window's distribution, so downstream snapshot aggregates reuse this one
     exchange instead of shuffling again.
     """
-    w = Window.partitionBy(*LEG_KEY).orderBy(*order)
+    w = Window.partitionBy(*BY_POLL, "strike", "option_type").orderBy(*order)
     return (
         deal_out(valid, tasks, *SNAPSHOT)
         .withColumn("_rn", F.row_number().over(w))
@@ -91,7 +95,7 @@ def _spot_and_atm(spot_col: str = "underlying_ltp") -> tuple[Column, Column]:
     Spot is the largest non-null value among the legs; a zero spot means
     missing. ATM is the listed strike nearest spot, ties to the lower strike.
     """
-    w = Window.partitionBy(*SNAPSHOT)
+    w = Window.partitionBy(*BY_POLL)
     spot = F.max(spot_col).over(w)
     usable = F.when(spot != 0, spot)
     atm = F.min_by(F.col("strike"), F.struct(F.abs(F.col("strike") - usable), F.col("strike"))).over(w)
@@ -111,7 +115,7 @@ def strike_table(clean: DataFrame) -> DataFrame:
     side-specific maxima below are that leg's values.
     """
     ce, pe = _is_call(), _is_put()
-    return clean.groupBy(*SNAPSHOT, "strike").agg(
+    return clean.groupBy(*BY_POLL, "strike").agg(
         F.max("underlying_ltp").alias("spot_s"),
         F.sum(F.when(ce, F.coalesce(F.col("oi"), F.lit(0)))).alias("c_oi"),
         F.sum(F.when(pe, F.coalesce(F.col("oi"), F.lit(0)))).alias("p_oi"),
@@ -130,26 +134,24 @@ def strike_table(clean: DataFrame) -> DataFrame:
 def _with_payout(strikes: DataFrame) -> DataFrame:
     """Writers' payout at expiry if the underlying settles at each strike.
 
-    payout(K) = K*C(<=K) - SC(<=K) + SP(>=K) - K*P(>=K) with running sums of
-    call oi (C), strike-weighted call oi (SC) and the put equivalents from the
-    top. Exact decimal arithmetic keeps ties exact, so "ties go to the lowest
-    strike" holds; the linear scan replaces a quadratic search.
+    payout(K) = K*Q(<=K) - SQ(<=K) + SP - K*P with running sums of the oi of
+    both sides (Q) and of strike-weighted oi (SQ), and the snapshot's totals of
+    put oi (P) and strike-weighted put oi (SP): one order of strikes serves
+    calls and puts. Exact decimal arithmetic keeps ties exact, so "ties go to
+    the lowest strike" holds; the linear scan replaces a quadratic search.
     """
     k = F.col("strike").cast("decimal(24,6)")
     c = F.coalesce(F.col("c_oi"), F.lit(0)).cast("decimal(24,0)")
     p = F.coalesce(F.col("p_oi"), F.lit(0)).cast("decimal(24,0)")
-    up = Window.partitionBy(*SNAPSHOT).orderBy("strike").rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*SNAPSHOT).orderBy(F.col("strike").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    snapshot = Window.partitionBy(*BY_POLL)
+    up = snapshot.orderBy("strike").rowsBetween(Window.unboundedPreceding, 0)
     return (
         strikes.withColumn("_k", k)
-        .withColumn("_c_le", F.sum(c).over(up))
-        .withColumn("_sc_le", F.sum(c * k).over(up))
-        .withColumn("_p_ge", F.sum(p).over(down))
-        .withColumn("_sp_ge", F.sum(p * k).over(down))
-        .withColumn(
-            "payout",
-            F.col("_k") * F.col("_c_le") - F.col("_sc_le") + F.col("_sp_ge") - F.col("_k") * F.col("_p_ge"),
-        )
+        .withColumn("_q_le", F.sum(c + p).over(up))
+        .withColumn("_sq_le", F.sum((c + p) * k).over(up))
+        .withColumn("_p", F.sum(p).over(snapshot))
+        .withColumn("_sp", F.sum(p * k).over(snapshot))
+        .withColumn("payout", F.col("_k") * F.col("_q_le") - F.col("_sq_le") + F.col("_sp") - F.col("_k") * F.col("_p"))
     )
 
 
@@ -170,7 +172,7 @@ def snapshot_metrics(clean: DataFrame) -> DataFrame:
         has = F.col(value).isNotNull()
         return F.max_by(F.when(has, strike), F.when(has, F.struct(F.col(value), -strike)))
 
-    agg = s.groupBy(*SNAPSHOT).agg(
+    agg = s.groupBy(*BY_POLL).agg(
         F.max("spot").alias("spot"),
         F.max("atm_strike").alias("atm_strike"),
         F.coalesce(F.sum("c_oi"), F.lit(0)).cast("long").alias("total_call_oi"),

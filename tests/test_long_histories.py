@@ -1,4 +1,6 @@
-"""Chain legs go to more tasks as their history grows, so that no task holds more of them; results stay the same."""
+"""Long histories: chain legs go to more tasks, so that none holds more of them, and are sorted no more than needed."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 import builders
 import compare
 from strikeline import sinks
-from strikeline.operators import chain
+from strikeline.operators import chain, rolling, ticks, universe
 from strikeline.plans import jobs, queries
 from strikeline.plans.pipeline import METRIC_COLUMNS, Landed
 from strikeline.schemas import TABLES
@@ -39,3 +41,12 @@ def test_the_number_of_tasks_changes_no_result(spark, source, monkeypatch, query
     monkeypatch.setattr(chain, "LEGS_PER_TASK", 10)
     monkeypatch.setattr(sinks, "store_for", lambda *_: f"{source}/second")  # so that nothing stored is read back
     assert want and compare.diff(compare.rows_of_spark(query(spark, source)), want) is None
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_calls_and_puts_share_one_order_of_strikes(spark):
+    legs = builders.legs_df(spark, builders.six_leg_chain())
+    assert len(re.findall(r"Sort \[.*strike#", _plan(chain.snapshot_metrics(legs)))) == 1
