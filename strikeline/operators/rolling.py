@@ -42,15 +42,16 @@ def rolling_leg_metrics(
     `history` preceding volumes of the contract session, population
     deviation, null below `min_history` values or at zero deviation.
     """
-    # Spark matches no partitioning by a double with a window over it, so a hash stands for the strike.
-    key = (*CONTRACT, "_strike")
+    # A hash stands for the contract when legs are dealt out, as Spark matches no partitioning by a double
+    # with a window over it, and comes first when they are sorted, as it tells contracts apart at once.
+    key = ("_contract", *CONTRACT)
     w = Window.partitionBy(*key).orderBy("fetched_at")
     prev = F.last(F.when(F.col("oi").isNotNull(), F.struct("oi", "fetched_at")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1)
     )
     volume = F.coalesce(F.col("volume"), F.lit(0)).cast("double")
-    df = clean.select(*CONTRACT, "fetched_at", "oi", volume.alias("_v"), F.hash("strike").alias("_strike"))
-    df = deal_out(df, tasks, "underlying", "expiry", "option_type", "_strike").withColumn("_prev", prev)
+    df = clean.select(*CONTRACT, "fetched_at", "oi", volume.alias("_v"), F.xxhash64(*CONTRACT).alias("_contract"))
+    df = deal_out(df, tasks, "_contract").withColumn("_prev", prev)
     fresh = micros_between(F.col("fetched_at"), F.col("_prev.fetched_at")) <= F.lit(ttl_seconds * _MICROS)
     df = df.withColumn("oi_change", F.when(F.col("oi").isNotNull() & fresh, F.col("oi") - F.col("_prev.oi")).cast("long"))
     df = with_sessions(df, key, ttl_seconds)

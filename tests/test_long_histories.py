@@ -50,3 +50,8 @@ def _plan(rows):
 def test_calls_and_puts_share_one_order_of_strikes(spark):
     legs = builders.legs_df(spark, builders.six_leg_chain())
     assert len(re.findall(r"Sort \[.*strike#", _plan(chain.snapshot_metrics(legs)))) == 1
+
+
+def test_contracts_are_told_apart_by_one_number(spark):
+    legs = builders.legs_df(spark, builders.six_leg_chain())
+    assert set(re.findall(r"Sort \[(\w+)#", _plan(rolling.rolling_leg_metrics(legs)))) == {"_contract"}
