@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strikeline import config
 from strikeline.functions.shipping import ship_by_value
 from strikeline.functions.timecols import ist_instant, micros_between
-from strikeline.operators.chain import SNAPSHOT, deal_out, with_snapshot_atm
+from strikeline.operators.chain import BY_POLL, SNAPSHOT, deal_out, with_snapshot_atm
 
 DAY_CHAIN = ("underlying", "expiry", "trade_date")
 
@@ -25,7 +25,7 @@ ship_by_value(__name__)
 def with_strike_numbers(clean: DataFrame) -> DataFrame:
     """Clean legs with atm_strike, the strike's number and the ATM strike's number."""
     legs = with_snapshot_atm(clean)
-    w = Window.partitionBy(*SNAPSHOT)
+    w = Window.partitionBy(*BY_POLL)
     legs = legs.withColumn("strike_no", F.dense_rank().over(w.orderBy("strike")))
     return legs.withColumn(
         "atm_no", F.max(F.when(F.col("strike") == F.col("atm_strike"), F.col("strike_no"))).over(w)

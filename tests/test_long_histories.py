@@ -55,3 +55,8 @@ def test_calls_and_puts_share_one_order_of_strikes(spark):
 def test_contracts_are_told_apart_by_one_number(spark):
     legs = builders.legs_df(spark, builders.six_leg_chain())
     assert set(re.findall(r"Sort \[(\w+)#", _plan(rolling.rolling_leg_metrics(legs)))) == {"_contract"}
+
+
+def test_snapshots_are_sorted_by_time_first(spark):
+    dated = builders.legs_df(spark, builders.six_leg_chain()).withColumn("trade_date", F.to_date("fetched_at"))
+    assert set(re.findall(r"Sort \[(\w+)#", _plan(universe.atm_universe(dated)))) == {"fetched_at"}
