@@ -32,9 +32,9 @@ def parse_price_text(text: Column) -> tuple[Column, Column]:
     """(price, bad): empty or null text is a missing price; other non-numbers are bad."""
     t = F.trim(text)
     present = text.isNotNull() & (t != "")
-    value = F.when(present & t.rlike(_NUMBER), t.cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value), present & ~F.coalesce(finite, F.lit(False))
+    # Spark works out each mention of the match anew, so there is just one.
+    finite = present & t.rlike(_NUMBER) & (F.abs(t.try_cast("double")) < F.lit(float("inf")))
+    return F.when(finite, t.try_cast("double")), present & ~F.coalesce(finite, F.lit(False))
 
 
 def tick_normalize(messages: DataFrame) -> DataFrame:

@@ -60,3 +60,12 @@ def test_contracts_are_told_apart_by_one_number(spark):
 def test_snapshots_are_sorted_by_time_first(spark):
     dated = builders.legs_df(spark, builders.six_leg_chain()).withColumn("trade_date", F.to_date("fetched_at"))
     assert set(re.findall(r"Sort \[(\w+)#", _plan(universe.atm_universe(dated)))) == {"fetched_at"}
+
+
+def test_the_text_of_a_price_is_matched_once_per_result(spark):
+    texts = spark.createDataFrame([("12.5",), (" 7 ",), ("",), (None,), ("x",), ("1e999",), ("-3",)], "t string")
+    price, bad = ticks.parse_price_text(F.col("t"))
+    rows = texts.select(price.alias("price"), bad.alias("bad"))
+    got = [(r["price"], r["bad"]) for r in rows.collect()]
+    assert got == [(12.5, False), (7.0, False), (None, False), (None, False), (None, True), (None, True), (-3.0, False)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
